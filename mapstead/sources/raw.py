@@ -1,0 +1,70 @@
+"""The raw tables that the analyses read: one Parquet file or folder each, in a common folder."""
+
+from collections.abc import Callable, Iterable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from mapstead.functions import boxes
+from mapstead.model.layers import (
+    BBOX,
+    BUILDINGS,
+    DOUBLE,
+    INT,
+    LAYERS,
+    LONG,
+    PLACES,
+    TEXT,
+    TIME,
+    Layer,
+    column,
+    struct,
+)
+
+DELIVERY = column("delivery", INT, "Number of the batch that brought the record; 0 is the release.")
+
+SCHEMAS = {
+    **{f"raw_{layer.name}": layer.source_schema for layer in LAYERS},
+    "raw_places_next": PLACES.source_schema,
+    "building_deliveries": T.StructType([*BUILDINGS.source_schema, DELIVERY]),
+    "geocode_requests": struct(
+        request_id=LONG, device_id=LONG, requested_at=TIME, received_at=TIME, lon=DOUBLE, lat=DOUBLE
+    ),
+    "viewports": struct(
+        viewport_id=LONG, zoom=INT, lang=TEXT, category=TEXT, **dict.fromkeys(boxes.SIDES, DOUBLE)
+    ),
+    "search_areas": struct(area_id=LONG, name=TEXT, geometry=T.BinaryType(), bbox=BBOX),
+}
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """All rows of one of the tables in ``SCHEMAS``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+
+def rows(spark: SparkSession, folder: str, layer: Layer) -> DataFrame:
+    """All rows of a layer, copies included."""
+    return table(spark, folder, f"raw_{layer.name}")
+
+
+def once(layer: Layer, selected: DataFrame, key: str = "id") -> DataFrame:
+    """One row per feature. Only layers that can have copies pay a shuffle for this."""
+    return selected.dropDuplicates([key]) if layer.has_copies else selected
+
+
+def features(spark: SparkSession, folder: str, layer: Layer, *columns: str | Column) -> DataFrame:
+    """The id and the given columns of each feature of a layer, copies counted once."""
+    return once(layer, rows(spark, folder, layer).select("id", *columns))
+
+
+def by_layer(select: Callable[[Layer], DataFrame], layers: Iterable[Layer] = LAYERS) -> DataFrame:
+    """Stack the same selection from several layers, behind a ``layer`` column."""
+    parts = [select(layer).select(F.lit(layer.name).alias("layer"), "*") for layer in layers]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def each_layer() -> Column:
+    """A ``layer`` column that repeats a row for every layer."""
+    return F.explode(F.lit([layer.name for layer in LAYERS])).alias("layer")
