@@ -17,7 +17,7 @@ def record(**fields: pa.DataType) -> pa.DataType:
 
 def batch_function(result: pa.DataType) -> Callable[[Callable], Callable[..., Column]]:
     """Turn a function of Arrow arrays into a column function. Needs no running session."""
-    return F.arrow_udf(from_arrow_type(result), F.ArrowUDFType.SCALAR)
+    return F.arrow_udf(from_arrow_type(result))
 
 
 def with_fields(rows: DataFrame, value: Column) -> DataFrame:

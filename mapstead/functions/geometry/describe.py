@@ -44,7 +44,7 @@ def _lengths_m(shapes: Shapes) -> np.ndarray:
 
 
 @batch_function(record(dimension=INT, envelope=ENVELOPE))
-def extent(geometry):
+def extent(geometry: pa.Array) -> pa.Array:
     """Dimension (0, 1 or 2) and true envelope of a usable geometry, otherwise null."""
     shapes = wkb.decode(geometry)
     return ragged.struct(
@@ -62,7 +62,7 @@ def extent(geometry):
         envelope=ENVELOPE,
     )
 )
-def profile(geometry):
+def profile(geometry: pa.Array) -> pa.Array:
     """A geometry's status and, if that is ``ok``, its type, size and true envelope."""
     shapes, status, members, _ = wkb.parse(geometry)
 
@@ -80,21 +80,21 @@ def profile(geometry):
 
 
 @batch_function(record(area_m2=DOUBLE, length_m=DOUBLE))
-def measures(geometry):
+def measures(geometry: pa.Array) -> pa.Array:
     """Area without holes, and great-circle length of all lines and rings; null if unusable."""
     shapes = wkb.decode(geometry)
     return ragged.struct(shapes.usable, area_m2=_areas_m2(shapes), length_m=_lengths_m(shapes))
 
 
 @batch_function(DOUBLE)
-def polygon_area_m2(geometry):
+def polygon_area_m2(geometry: pa.Array) -> pa.Array:
     """The area of a usable polygon in square metres; null for any other geometry."""
     shapes = _polygons(geometry)
     return pa.array(_areas_m2(shapes), mask=~shapes.usable)
 
 
 @batch_function(record(start=BINARY, end=BINARY, length=DOUBLE, envelope=ENVELOPE))
-def line_course(geometry):
+def line_course(geometry: pa.Array) -> pa.Array:
     """The ends and length in metres of a usable LineString; null for any other geometry.
 
     The ends are WKB points, with equal bytes for equal positions.
@@ -115,13 +115,13 @@ def _edge_lists(edges: Edges, count: int) -> pa.Array:
 
 
 @batch_function(pa.list_(EDGE))
-def ring_edges(geometry):
+def ring_edges(geometry: pa.Array) -> pa.Array:
     """A usable polygon's edges that have a length, in stored order and direction."""
     return _edge_lists(_polygons(geometry).edges.with_length(), len(geometry))
 
 
 @batch_function(pa.list_(EDGE))
-def border_edges(geometry):
+def border_edges(geometry: pa.Array) -> pa.Array:
     """A usable polygon's distinct edges, each from its lesser to its greater end."""
     edges = _polygons(geometry).edges.with_length()
     edges = edges.flipped((edges.x0 > edges.x1) | ((edges.x0 == edges.x1) & (edges.y0 > edges.y1)))
@@ -130,7 +130,7 @@ def border_edges(geometry):
 
 
 @batch_function(record(crossings_within=LONG, crossings_between=LONG))
-def ring_crossings(geometry):
+def ring_crossings(geometry: pa.Array) -> pa.Array:
     """How many pairs of a polygon's edges cross: from one ring, and from two different rings."""
     edges = _polygons(geometry).edges
     met = segments.contacts(edges, edges)
@@ -163,7 +163,7 @@ def coordinates_column(shapes: Shapes, members: np.ndarray) -> pa.Array:
 
 
 @batch_function(COORDINATES)
-def oriented_coordinates(geometry):
+def oriented_coordinates(geometry: pa.Array) -> pa.Array:
     """A usable geometry's coordinates, outer rings counter-clockwise and holes clockwise."""
     parsed = wkb.parse(geometry)
     return coordinates_column(parsed.shapes.oriented(), parsed.members)
@@ -200,7 +200,7 @@ def _inner_points(shapes: Shapes) -> np.ndarray:
 
 
 @batch_function(record(centroid_lon=DOUBLE, centroid_lat=DOUBLE, label_lon=DOUBLE, label_lat=DOUBLE))
-def label_points(geometry):
+def label_points(geometry: pa.Array) -> pa.Array:
     """The centroid of a polygon and a point strictly inside it; null without a positive area."""
     shapes = _polygons(geometry)
     weight = _ring_weights(shapes)

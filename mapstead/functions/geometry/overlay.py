@@ -85,19 +85,19 @@ def _overlay(shapes: Shapes, polygons: Shapes) -> pa.Array:
 
 
 @batch_function(OVERLAY)
-def overlay_polygon(geometry, polygon):
+def overlay_polygon(geometry: pa.Array, polygon: pa.Array) -> pa.Array:
     """Whether a geometry meets a polygon, its planar length or area, and how much is inside."""
     return _overlay(wkb.decode(geometry), wkb.decode(polygon))
 
 
 @batch_function(OVERLAY)
-def overlay_box(geometry, box):
+def overlay_box(geometry: pa.Array, box: pa.Array) -> pa.Array:
     """Like :func:`overlay_polygon`, for a valid box."""
     return _overlay(wkb.decode(geometry), box_shapes(box))
 
 
 @batch_function(DOUBLE)
-def intersection_over_union(polygon, other):
+def intersection_over_union(polygon: pa.Array, other: pa.Array) -> pa.Array:
     """The area two polygons share, divided by the area either covers; 0 if they cover none."""
     area, other_area, shared = _areas(wkb.decode(polygon), wkb.decode(other))
     union = area + other_area - shared
@@ -105,7 +105,7 @@ def intersection_over_union(polygon, other):
 
 
 @batch_function(pa.list_(record(edge=INT, x0=DOUBLE, y0=DOUBLE, x1=DOUBLE, y1=DOUBLE)))
-def hidden_stretches(polygon, other, other_has_priority):
+def hidden_stretches(polygon: pa.Array, other: pa.Array, other_has_priority: pa.Array) -> pa.Array:
     """The parts of a polygon's outline that vanish in its union with another.
 
     Both must be valid with their inside on the left. A part vanishes inside the other polygon and

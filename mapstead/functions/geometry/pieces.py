@@ -105,7 +105,7 @@ def grid_pieces(
     reach = 1.001 * reach_m / METRES_PER_DEGREE
 
     @batch_function(pa.list_(PIECE))
-    def pieces(geometry):
+    def pieces(geometry: pa.Array) -> pa.Array:
         shapes = wkb.decode(geometry)
         west, south, east, north = np.nan_to_num(shapes.envelopes)
         fits = cells.width(np.arange(1, cells.POINT_LEVEL))[:, None]

@@ -43,14 +43,14 @@ def share_a_point(a: Shapes, b: Shapes) -> np.ndarray:
 
 
 @batch_function(BOOLEAN)
-def intersects(geometry, other):
+def intersects(geometry: pa.Array, other: pa.Array) -> pa.Array:
     """Whether two geometries share a point; null unless both are usable."""
     a, b = wkb.decode(geometry), wkb.decode(other)
     return pa.array(share_a_point(a, b), mask=~(a.usable & b.usable))
 
 
 @batch_function(record(intersects=BOOLEAN, is_within=BOOLEAN))
-def box_relation(geometry, box):
+def box_relation(geometry: pa.Array, box: pa.Array) -> pa.Array:
     """Whether a usable geometry shares a point with a valid box, and whether it is wholly in it."""
     shapes, windows = wkb.decode(geometry), box_shapes(box)
     low, high = np.split(shapes.envelopes, 2)
@@ -67,7 +67,7 @@ def intersects_box(geometry: str | Column, box: str | Column) -> Column:
 
 
 @batch_function(BOOLEAN)
-def covers_point(geometry, lon, lat):
+def covers_point(geometry: pa.Array, lon: pa.Array, lat: pa.Array) -> pa.Array:
     """Whether a geometry of any type holds a position."""
     shapes, x, y = wkb.decode(geometry), lon.to_numpy(), lat.to_numpy()
     hit = _in_polygons(shapes, np.arange(len(shapes)), x, y)
@@ -78,7 +78,7 @@ def covers_point(geometry, lon, lat):
 
 
 @batch_function(BOOLEAN)
-def covers_vertices(polygon, geometry):
+def covers_vertices(polygon: pa.Array, geometry: pa.Array) -> pa.Array:
     """Whether a polygon holds every vertex of a usable geometry."""
     outer, inner = wkb.decode(polygon), wkb.decode(geometry)
     row = inner.row[inner.vertex_path]
@@ -87,7 +87,7 @@ def covers_vertices(polygon, geometry):
 
 
 @batch_function(DOUBLE)
-def distance_m(geometry, lon, lat):
+def distance_m(geometry: pa.Array, lon: pa.Array, lat: pa.Array) -> pa.Array:
     """Metres from a position to a usable geometry, in a plane at that position; 0 inside."""
     shapes, x, y = wkb.decode(geometry), lon.to_numpy(), lat.to_numpy()
     row, _, x0, y0, x1, y1 = shapes.edges

@@ -92,14 +92,14 @@ def _redrawn(geometry: pa.Array, even_odd: bool) -> pa.Array:
 
 
 @batch_function(pa.list_(pa.string()))
-def polygon_defects(geometry):
+def polygon_defects(geometry: pa.Array) -> pa.Array:
     """The ``DEFECTS`` of a polygon; empty if it is valid, or is no readable polygon at all."""
     row, defect = np.nonzero(_read(geometry)[1])
     return ragged.lists(row, pa.array(DEFECTS).take(defect), len(geometry))
 
 
 @batch_function(BINARY)
-def intended_ground(geometry):
+def intended_ground(geometry: pa.Array) -> pa.Array:
     """A valid polygon over all that an outer ring encloses and its own holes do not.
 
     Loops and members that overlap stay covered. Null if no ground is left.
@@ -108,6 +108,6 @@ def intended_ground(geometry):
 
 
 @batch_function(BINARY)
-def even_odd_ground(geometry):
+def even_odd_ground(geometry: pa.Array) -> pa.Array:
     """A valid polygon over what the even-odd rule puts inside. Null if that is nothing."""
     return _redrawn(geometry, even_odd=True)

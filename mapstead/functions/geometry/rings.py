@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
 from mapstead.functions import ragged
@@ -79,7 +80,7 @@ def assemble(edges: Edges, count: int) -> Shapes:
 
 
 @batch_function(BINARY)
-def polygon_from_edges(edge_lists):
+def polygon_from_edges(edge_lists: pa.Array) -> pa.Array:
     """WKB of the ground to the left of a list of edges that meet only at their ends."""
     row, flat = pc.list_parent_indices(edge_lists).to_numpy(), edge_lists.flatten()
     edges = Edges(row, row, *(flat.field(name).to_numpy() for name in EDGE.names))

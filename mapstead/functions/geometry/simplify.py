@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 
 from mapstead.functions import ragged
@@ -29,7 +30,9 @@ def simplify(shapes: Shapes, tolerance: float) -> Shapes:
         farthest = vertex[peaks[ragged.changes(run[peaks])]]
 
         path = shapes.vertex_path[start]
-        divide = (widest > tolerance**2) | (lacking[path] > 0)
+        by_width = np.lexsort((-widest, path))
+        widest_of_path = ragged.marked(by_width[ragged.changes(path[by_width])], len(path))
+        divide = (widest > tolerance**2) | (widest_of_path & (lacking[path] > 0))
         lacking -= np.bincount(path[divide], minlength=len(lacking))
         keep[farthest[divide]] = True
         start = np.concatenate((start[divide], farthest[divide]))
@@ -42,7 +45,7 @@ def simplified_polygon(tolerance: float) -> Callable[..., Column]:
     """A column function that simplifies a usable polygon; null for any other geometry."""
 
     @batch_function(record(vertices_before=INT, vertices_after=INT, outline=COORDINATES))
-    def simplified(geometry):
+    def simplified(geometry: pa.Array) -> pa.Array:
         shapes, _, members, _ = wkb.parse(geometry)
         before = shapes.keep_paths(shapes.is_ring)
         after = simplify(before, tolerance)

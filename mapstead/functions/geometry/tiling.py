@@ -79,7 +79,9 @@ def _commands(shapes: Shapes) -> pa.Array:
 
 
 @batch_function(pa.list_(record(tile_x=INT, tile_y=INT, vertex_count=INT, commands=BINARY)))
-def tile_drawings(geometry, zoom, block_x, block_y):
+def tile_drawings(
+    geometry: pa.Array, zoom: pa.Array, block_x: pa.Array, block_y: pa.Array
+) -> pa.Array:
     """A geometry's simplified, clipped and encoded drawing in each tile of a block that has one."""
     shapes, tiles_across = wkb.decode(geometry), 2 ** zoom.to_numpy().astype(np.int64)
     scale = np.repeat(tiles_across * EXTENT, shapes.vertex_counts)

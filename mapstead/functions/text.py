@@ -16,7 +16,7 @@ INSTANT_PATTERN = rf"\A{_DATE}(?:T{_CLOCK}:[0-5][0-9](?:\.[0-9]+)?(?:Z|[+-]{_CLO
 
 
 @batch_function(pa.string())
-def normalized_name(names):
+def normalized_name(names: pa.Array) -> pa.Array:
     """Unicode NFC, lower case, white space runs as one space, trimmed; null if nothing is left.
 
     Spark has no Unicode normalization. Each distinct name of a batch is handled once.

@@ -66,7 +66,8 @@ def _index(shapes: DataFrame, levels: Collection[int], widest: float, reach_m: f
             f"_piece.level + IF(_piece.column IS NULL, NULL, {grid.PINNED}) AS _tier",
             "_piece.column AS _column",
             "_piece.row AS _row",
-            "_piece.finest_probe AS _finest_probe",
+            "nvl2(_piece.column, _piece.level + 1, 0) AS _coarsest",
+            "_piece.finest_probe AS _finest",
         )
     )
     entries = usable(shapes.where(~detailed)).unionByName(cut, allowMissingColumns=True)
@@ -87,8 +88,8 @@ def candidates(probes: DataFrame, shapes: DataFrame, condition: Column | None =
     """
     side = grid.measured(usable(probes), "envelope")
     index = _index(shapes, list(side.weights), side.widest, reach_m=0.0)
-    served = F.expr(f"_finest_probe IS NULL OR {side.tier} <= _finest_probe")
-    return grid.join_sides(side, index, _both(served, condition)).drop("_finest_probe")
+    served = F.expr(f"_finest IS NULL OR {side.tier} BETWEEN _coarsest AND _finest")
+    return grid.join_sides(side, index, _both(served, condition)).drop("_coarsest", "_finest")
 
 
 def box_candidates(probes: DataFrame, shapes: DataFrame) -> DataFrame:

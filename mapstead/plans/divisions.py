@@ -18,7 +18,7 @@ SUBTYPE_RANK = f"int(nullif(array_position(array{listed(DIVISION_SUBTYPES)}, sub
 
 def subtype_of_rank(rank: str) -> str:
     """SQL for the inverse of ``SUBTYPE_RANK``."""
-    return f"element_at(array{listed(DIVISION_SUBTYPES)}, {rank})"
+    return f"get(array{listed(DIVISION_SUBTYPES)}, {rank} - 1)"
 
 
 def land_areas(spark: SparkSession, folder: str) -> DataFrame:

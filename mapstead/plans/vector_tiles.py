@@ -81,7 +81,7 @@ def drawings(features: DataFrame) -> DataFrame:
     )
 
 
-def encoded_tiles(drawn: DataFrame, features_per_part: int = FEATURES_PER_PART) -> DataFrame:
+def encoded_tiles(drawn: DataFrame, features_per_part: int) -> DataFrame:
     """Group :func:`drawings` into tiles, in parts of about ``features_per_part`` at most."""
     drawn, key = store(drawn), [*tiles.TILE, "part"]
     parts = drawn.groupBy(*tiles.TILE).agg(F.ceil(F.count("*") / features_per_part).alias("parts"))
@@ -114,7 +114,12 @@ def encoded_tiles(drawn: DataFrame, features_per_part: int = FEATURES_PER_PART)
     )
 
 
-def vector_tiles(spark: SparkSession, folder: str, styles: Sequence[Style] = STYLES) -> DataFrame:
+def vector_tiles(
+    spark: SparkSession,
+    folder: str,
+    styles: Sequence[Style] = STYLES,
+    features_per_part: int = FEATURES_PER_PART,
+) -> DataFrame:
     """All layers as clipped, simplified and encoded vector tiles, one row per tile and part."""
 
     def styled(style: Style) -> DataFrame:
@@ -123,4 +128,5 @@ def vector_tiles(spark: SparkSession, folder: str, styles: Sequence[Style] = STY
         settings = {"layer": style.name, "min_zoom": style.min_zoom, "max_zoom": style.max_zoom}
         return raw.once(style.layer, rows).withColumns({k: F.lit(v) for k, v in settings.items()})
 
-    return encoded_tiles(drawings(reduce(DataFrame.unionByName, map(styled, styles))))
+    features = reduce(DataFrame.unionByName, map(styled, styles))
+    return encoded_tiles(drawings(features), features_per_part)
