@@ -1,64 +1,175 @@
-"""Command line: ``python -m mapstead land | inventory | recluster``."""
+"""Land open map features as clustered tables, keep them current, and run analyses on them."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from mapstead import jobs
 from mapstead.functions.boxes import SIDES, Box
-from mapstead.model.layers import LAYERS
-from mapstead.plans import landing, layout
+from mapstead.model.layers import BUILDINGS, LAYERS
+from mapstead.plans import geocoding, landing, layout, updates
 from mapstead.session import build_session
-from mapstead.sources import releases, tables
+from mapstead.sources import inputs, releases, tables
+from mapstead.streaming.buildings import BuildingLanding, BuildingUpserts
+from mapstead.streaming.requests import HourlyCountryCounts, LocalityVisits
 
 LAYERS_BY_NAME = {layer.name: layer for layer in LAYERS}
 
+# Each stream by the name of the table that it keeps, with the areas that it looks positions up in.
+STREAMS = {
+    "delivered_buildings": (BuildingLanding, None),
+    "current_buildings": (BuildingUpserts, None),
+    "hourly_requests": (HourlyCountryCounts, geocoding.countries),
+    "locality_visits": (LocalityVisits, geocoding.localities),
+}
 
-def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    target = args.catalog, args.schema, args.location
-    return landing.land_release(spark, args.source_root, args.release, Box(*args.region), *target)
 
+def _target(args: argparse.Namespace) -> tables.Target:
+    """The chosen schema. Landed tables that the catalog has forgotten are entered again."""
+    target = tables.Target(build_session(), args.catalog, args.schema, args.location)
+    for layer in LAYERS:
+        target.table(layer).read()
+    return target
 
-def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return releases.inventory(spark, args.source_root).orderBy("release", "theme", "type")
+
+def _report(rows: DataFrame) -> None:
+    """Print a short report, one JSON object per line."""
+    for (line,) in rows.selectExpr("to_json(struct(*))").collect():
+        print(line)
+
+
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    """Write a result of any size to a new folder, or show its first rows."""
+    if args.save:
+        rows.write.parquet(args.save)
+    else:
+        rows.show()
+
+
+def _inventory(args: argparse.Namespace) -> None:
+    """List the releases, themes and types under a source root."""
+    found = releases.inventory(build_session(), args.source_root)
+    _report(found.orderBy("release", "theme", "type"))
+
+
+def _land(args: argparse.Namespace) -> None:
+    """Land the four tables of a release, or finish an update that stopped."""
+    source = args.source_root, args.release, Box(*args.region)
+    _report(landing.land_release(build_session(), *source, args.catalog, args.schema, args.location))
+
+
+def _describe(args: argparse.Namespace) -> None:
+    """Print the documentation of the landed tables, as the catalog holds it."""
+    _report(landing.stored_documentation(_target(args)))
+
+
+def _window(args: argparse.Namespace) -> None:
+    """Find the features of a landed table that touch a rectangle, skipping all other files."""
+    table = _target(args).table(LAYERS_BY_NAME[args.table])
+    _deliver(layout.features_in_window(table, Box(*args.box)), args)
 
 
-def _recluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    target = tables.Target(spark, args.catalog, args.schema, args.location)
-    return layout.recluster(target.table(LAYERS_BY_NAME[args.table]))
+def _recluster(args: argparse.Namespace) -> None:
+    """Rewrite a landed table into well-clustered files."""
+    _report(layout.recluster(_target(args).table(LAYERS_BY_NAME[args.table])))
+
+
+def _merge(args: argparse.Namespace) -> None:
+    """Merge building deliveries into table current_buildings, which starts from a release."""
+    target, region = _target(args), Box(*args.region)
+    table = updates.versioned_buildings(target)
+    if not table.records.batches():
+        release = releases.Release(args.source_root, args.release)
+        updates.load_release(table, release.read(target.spark, BUILDINGS), region)
+    reader = target.spark.read.schema(inputs.SCHEMAS["building_deliveries"])
+    updates.merge_deliveries(table, reader.parquet(args.deliveries), region)
+    _report(table.read().groupBy("delivery").count().orderBy("delivery"))
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Keep a table current from the files that arrive in a folder."""
+    target, (kind, areas) = _target(args), STREAMS[args.table]
+    job = kind(target, areas(target.spark, args.folder or target)) if areas else kind(target)
+    job.start(args.inbox, args.every).awaitTermination()
+    _report(job.result().selectExpr("count(*) AS table_rows"))
+
+
+def _jobs(args: argparse.Namespace) -> None:
+    """List the analyses that 'run' offers."""
+    for topic, members in jobs.TOPICS.items():
+        print(topic)
+        for job in members:
+            print(f"  {job.__name__:26} {jobs.summary(job)}")
+
+
+def _run(args: argparse.Namespace) -> None:
+    """Run an analysis on the landed tables, or on a folder of raw ones."""
+    job = jobs.BY_NAME[args.job]
+    chosen = {name: value for name, value in vars(args).items() if name in jobs.options(job)}
+    chosen |= {name: Box(*value) for name, value in chosen.items() if isinstance(value, list)}
+    _deliver(job(build_session(), args.folder or _target(args), **chosen), args)
+
+
+def _add_options(parser: argparse.ArgumentParser, defaults: dict[str, object]) -> None:
+    """Offer the keyword arguments that are a box, a number or a text as command line options."""
+    for name, default in defaults.items():
+        flag, about = f"--{name.replace('_', '-')}", f"default: {default}"
+        if isinstance(default, Box):
+            parser.add_argument(flag, nargs=4, type=float, metavar=SIDES, default=default, help=about)
+        elif default is None:
+            parser.add_argument(flag)
+        elif isinstance(default, int | float | str):
+            parser.add_argument(flag, type=type(default), default=default, help=about)
 
 
 def _parser() -> argparse.ArgumentParser:
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("source_root", help="the folder that holds release/<name>/theme=...")
-    target = argparse.ArgumentParser(add_help=False)
-    target.add_argument("--catalog", default=tables.DEFAULT_CATALOG)
-    target.add_argument("--schema", default=tables.DEFAULT_SCHEMA)
-    target.add_argument("--location", help="where the tables' files go; default: the schema's")
-
-    parser = argparse.ArgumentParser(prog="mapstead")
+    root, release, target, folder, save = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    root.add_argument("source_root", help="the folder that holds release/<name>/theme=...")
+    _add_options(release, {"release": releases.DEFAULT_RELEASE, "region": landing.REGION})
+    _add_options(target, {"catalog": tables.DEFAULT_CATALOG, "schema": tables.DEFAULT_SCHEMA})
+    target.add_argument("--location", help="where the tables' files are; default: the schema's")
+    folder.add_argument("--folder", help="read this folder of raw tables, not the landed ones")
+    save.add_argument("--save", help="write the result to this new folder as Parquet")
+
+    parser = argparse.ArgumentParser(prog="mapstead", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    land = commands.add_parser("land", parents=[source, target], help="land a release's tables")
-    land.add_argument("--release", default=releases.DEFAULT_RELEASE)
-    land.add_argument("--region", nargs=4, type=float, metavar=SIDES, default=landing.REGION)
-    land.set_defaults(run=_land)
-    inventory = commands.add_parser("inventory", parents=[source], help="list the releases")
-    inventory.set_defaults(run=_inventory)
-    recluster = commands.add_parser("recluster", parents=[target], help="lay a table out anew")
-    recluster.add_argument("table", choices=LAYERS_BY_NAME)
-    recluster.set_defaults(run=_recluster)
+
+    def command(action, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name, about = action.__name__.lstrip("_"), jobs.summary(action)
+        added = commands.add_parser(name, parents=parents, help=about, description=about)
+        added.set_defaults(action=action)
+        return added
+
+    command(_inventory, root)
+    command(_land, root, release, target)
+    command(_describe, target)
+    window = command(_window, target, save)
+    window.add_argument("table", choices=LAYERS_BY_NAME)
+    window.add_argument("--box", nargs=4, type=float, metavar=SIDES, required=True)
+    command(_recluster, target).add_argument("table", choices=LAYERS_BY_NAME)
+    command(_merge, root, release, target).add_argument("deliveries", help="their Parquet files")
+    stream = command(_stream, target, folder)
+    stream.add_argument("table", choices=STREAMS)
+    stream.add_argument("inbox", help="the folder that Parquet files arrive in")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    command(_jobs)
+    analyses = command(_run).add_subparsers(dest="job", metavar="job", required=True)
+    for name, job in jobs.BY_NAME.items():
+        about = {"help": jobs.summary(job), "description": inspect.getdoc(job)}
+        analysis = analyses.add_parser(name, parents=[target, folder, save], **about)
+        _add_options(analysis, jobs.options(job))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print its short report, one JSON object per line."""
+    """Run one command."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("mapstead").setLevel(logging.INFO)
-    report = args.run(build_session(), args)
-    for (line,) in report.selectExpr("to_json(struct(*))").collect():
-        print(line)
+    args.action(args)
 
 
 if __name__ == "__main__":

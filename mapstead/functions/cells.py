@@ -14,6 +14,8 @@ FINEST_LEVEL = 9
 # The level given to points and to boxes much smaller than the finest cell.
 POINT_LEVEL = FINEST_LEVEL + 1
 
+LEVELS = range(POINT_LEVEL + 1)
+
 
 def width(level):
     """The width in degrees of the cells of a level, or of an array of levels."""
@@ -31,12 +33,17 @@ def level_sql(box: str, finest: int) -> str:
     return f"int(log({SPLIT}D, {ROOT_DEGREES}D / {bounded}))"
 
 
-def cell_sql(coordinate: str, level: str) -> str:
+def cell_sql(coordinate: str, level: int = FINEST_LEVEL) -> str:
     """The column or row that holds a coordinate. Values far off the globe share the outermost."""
     bounded = f"least({ROOT_DEGREES / 2}D, greatest({-ROOT_DEGREES / 2}D, {coordinate}))"
-    return f"floor({bounded} * shiftleft(1L, 2 * {level}) * {1 / ROOT_DEGREES}D)"
+    return f"floor({bounded} * {1 / width(level)}D)"
+
+
+def coarser_sql(finest_cell: str, level: str) -> str:
+    """The column or row of a level that holds one of the finest level."""
+    return f"shiftright({finest_cell}, shiftleft({FINEST_LEVEL} - {level}, 1))"
 
 
 def district_sql(lon: str, lat: str, level: int) -> str:
     """One number for a position's cell, to bring work on nearby rows into one task."""
-    return f"hash({cell_sql(lon, str(level))}, {cell_sql(lat, str(level))})"
+    return f"hash({cell_sql(lon, level)}, {cell_sql(lat, level)})"

@@ -2,13 +2,14 @@
 
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BITS = 28
+# The curve is followed this many bits of each coordinate at a time.
 STEP_BITS = 4
 STEP_VALUES = 1 << STEP_BITS
 
+# The two flags of a turn, which says how the curve is oriented inside a cell.
 SWAPPED, MIRRORED = 1, 2
 
 
@@ -33,19 +34,23 @@ def _steps_sql() -> str:
     return f"CAST(split('{steps}', ',') AS ARRAY<BIGINT>)"
 
 
-def hilbert_key(lon: str, lat: str) -> Column:
-    """The curve position of a point, to about 15 cm. Values off the globe count as its edge."""
+def with_curve_position(
+    rows: DataFrame, name: str, lon: str, lat: str, bits: int = 28
+) -> DataFrame:
+    """Add a point's position on the curve. Values off the globe count as its edge.
 
-    def step_bits(degrees: str) -> list[str]:
-        cell = f"int(least({2**BITS - 1}D, greatest(0D, ({degrees} + 180) * {2**BITS / 360}D)))"
-        return [f"(shiftright({cell}, {shift}) & {STEP_VALUES - 1})" for shift in shifts]
+    ``bits`` per axis, a multiple of ``STEP_BITS``, set the resolution: 16 tell about 600 metres
+    apart and 28 about 15 centimetres. Each step is one array lookup in generated code.
+    """
 
-    shifts = range(BITS - STEP_BITS, -1, -STEP_BITS)
-    moves = ", ".join(f"{x} * {STEP_VALUES} + {y}" for x, y in zip(step_bits(lon), step_bits(lat)))
-    return F.expr(
-        f"""aggregate(
-            array({moves}), 0L,
-            (key, move) -> shiftleft(shiftright(key, 2), {2 * STEP_BITS + 2})
-                           | {_steps_sql()}[int(key & 3) * {STEP_VALUES**2} + move],
-            key -> shiftright(key, 2))"""
-    )
+    def cell(degrees: str) -> str:
+        return f"int(least({2**bits - 1}D, greatest(0D, ({degrees} + 180) * {2**bits / 360}D)))"
+
+    # Until the end, the column holds the digits so far and the turn in its two lowest bits.
+    rows = rows.selectExpr("*", f"{cell(lon)} AS _x", f"{cell(lat)} AS _y", f"0L AS {name}")
+    for shift in range(bits - STEP_BITS, -1, -STEP_BITS):
+        x, y = (f"(shiftright({axis}, {shift}) & {STEP_VALUES - 1})" for axis in ("_x", "_y"))
+        step = f"{_steps_sql()}[(int({name} & 3) * {STEP_VALUES} + {x}) * {STEP_VALUES} + {y}]"
+        earlier = f"shiftleft(shiftright({name}, 2), {2 * STEP_BITS + 2})"
+        rows = rows.withColumn(name, F.expr(f"{earlier} | {step}"))
+    return rows.withColumn(name, F.shiftright(name, 2)).drop("_x", "_y")

@@ -81,7 +81,8 @@ def _overlay(shapes: Shapes, polygons: Shapes) -> pa.Array:
     parts, _, inside, _ = _stretches(lines, rings, exact=False)
     size += ragged.sums(parts.row, parts.lengths(), len(shapes))
     size_inside += ragged.sums(parts.row, parts.lengths() * inside, len(shapes))
-    return ragged.struct(meets=share_a_point(shapes, polygons), size=size, size_inside=size_inside)
+    meets = share_a_point(shapes, polygons, np.arange(len(shapes)))
+    return ragged.struct(meets=meets, size=size, size_inside=size_inside)
 
 
 @batch_function(OVERLAY)

@@ -19,17 +19,19 @@ from mapstead.functions.geometry.describe import ENVELOPE, envelope_column
 from mapstead.functions.geometry.shapes import POLYGON, Shapes
 from mapstead.functions.sphere import METRES_PER_DEGREE
 
-# A piece with no more vertices than this is not cut further.
+# A piece with no more vertices than this is not cut further, nor is a shape of twice as many.
 PIECE_VERTICES = 64
 
+# A piece's cell, which a whole shape does not have, and the levels of the probes that it serves.
 PIECE = record(
     dimension=INT,
     envelope=ENVELOPE,
     geometry=BINARY,
-    level=INT,
-    column=LONG,
-    row=LONG,
-    finest_probe=INT,
+    _level=INT,
+    _column=LONG,
+    _row=LONG,
+    _coarsest=INT,
+    _finest=INT,
 )
 
 
@@ -55,7 +57,8 @@ def _bands(shapes: Shapes, axis: int, parent, width, before, after) -> tuple:
         first = np.maximum(first, parent * cells.SPLIT)
         last = np.minimum(last, (parent + 1) * cells.SPLIT - 1)
     source, cell = ragged.ranges(first, np.maximum(last - first + 1, 0) * shapes.usable)
-    window = np.array((cell * width[source] - before[source], (cell + 1) * width[source] + after[source]))
+    start, end = cell * width[source], (cell + 1) * width[source]
+    window = np.array((start - before[source], end + after[source]))
     return _trim(shapes.take(source), axis, *window), source, cell, window
 
 
@@ -81,11 +84,9 @@ def _solid(shapes: Shapes, windows: np.ndarray, outlined: np.ndarray) -> np.ndar
     return ragged.marked(rows[inside], len(shapes))
 
 
-def _records(shapes: Shapes, wanted: np.ndarray, solid: np.ndarray, *labels) -> pa.Array:
-    chosen = shapes.take(np.flatnonzero(wanted))
-    outlines = wkb.encode(chosen.keep_paths(~solid[wanted][chosen.row]))
-    columns = [chosen.dimension, envelope_column(chosen), outlines]
-    columns += [np.broadcast_to(values, len(shapes))[wanted] for values in labels]
+def _records(shapes: Shapes, *columns: np.ndarray | pa.Array) -> pa.Array:
+    """A ``PIECE`` for every row, given its fields from the geometry on."""
+    columns = shapes.dimension, envelope_column(shapes), *columns
     arrays = [pa.array(values).cast(field.type) for values, field in zip(columns, PIECE)]
     return pa.StructArray.from_arrays(arrays, PIECE.names)
 
@@ -110,11 +111,14 @@ def grid_pieces(
         west, south, east, north = np.nan_to_num(shapes.envelopes)
         fits = cells.width(np.arange(1, cells.POINT_LEVEL))[:, None]
         level = np.sum(fits >= np.maximum(east - west, north - south) + 2 * reach, axis=0)
-        wanted = shapes.usable & (probes_up_to[level] > 0)
+        detailed = shapes.vertex_counts > 2 * PIECE_VERTICES
+        finest = np.where(detailed, level, cells.POINT_LEVEL)
+        wanted = shapes.usable & (probes_up_to[finest] > 0)
+        no_cell = [pa.nulls(len(shapes))] * 3
         owners = [np.flatnonzero(wanted)]
-        found = [_records(shapes, wanted, ~wanted, level, None, None, level)]
+        found = [_records(shapes, geometry, *no_cell, np.zeros_like(level), finest).filter(wanted)]
 
-        owner = np.flatnonzero(shapes.usable & (level < finest_probe))
+        owner = np.flatnonzero(finest < finest_probe)
         shapes, column, row, level = shapes.take(owner), None, None, level[owner]
         while len(shapes):
             shapes, source, column, row, windows = _cut(
@@ -127,8 +131,10 @@ def grid_pieces(
             again &= (level + 1 < finest_probe) & (cells.width(level + 1) > reach)
             finest = np.where(again, level + 1, cells.POINT_LEVEL)
             wanted = (outlined | solid) & (probes_up_to[finest] > probes_up_to[level])
+            outlines = wkb.encode(shapes.keep_paths((wanted & outlined)[shapes.row]))
+            records = _records(shapes, outlines, level, column, row, level + 1, finest)
             owners.append(owner[wanted])
-            found.append(_records(shapes, wanted, solid, level, column, row, finest))
+            found.append(records.filter(wanted))
             shapes = shapes.take(np.flatnonzero(again))
             owner, column, row, level = owner[again], column[again], row[again], level[again] + 1
         return ragged.lists(np.concatenate(owners), pa.concat_arrays(found), len(geometry))

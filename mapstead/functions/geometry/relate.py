@@ -8,7 +8,7 @@ from mapstead.functions import ragged
 from mapstead.functions.batch import BOOLEAN, DOUBLE, batch_function, record
 from mapstead.functions.geometry import segments, wkb
 from mapstead.functions.geometry.describe import ENVELOPE
-from mapstead.functions.geometry.shapes import POLYGON, Shapes, rectangles
+from mapstead.functions.geometry.shapes import POINT, POLYGON, Shapes, rectangles
 from mapstead.functions.sphere import METRES_PER_DEGREE
 
 # Box sides beyond this are pulled in: still off the globe, but safe to multiply.
@@ -21,32 +21,41 @@ def box_shapes(boxes: pa.StructArray) -> Shapes:
     return rectangles(*(np.clip(side, -FARTHEST_SIDE, FARTHEST_SIDE) for side in sides))
 
 
-def _in_polygons(shapes: Shapes, row: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _holds(shapes: Shapes, row: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether each point is on the shape of its ``row`` or, if that is a polygon, in it."""
     west, south, east, north = shapes.envelopes[:, row]
-    inside = (x >= west) & (x <= east) & (y >= south) & (y <= north)
-    inside &= shapes.dimension[row] == POLYGON
-    if inside.any():
-        inside[inside] = segments.covered(shapes.edges, row[inside], x[inside], y[inside])
-    return inside
-
-
-def share_a_point(a: Shapes, b: Shapes) -> np.ndarray:
-    """Row by row: a path of one shape starts inside the other, or their outlines touch."""
-    hit = np.zeros(len(a), dtype=bool)
-    for inner, outer in (a, b), (b, a):
-        starts = inner.x[inner.first], inner.y[inner.first]
-        hit[inner.row[_in_polygons(outer, inner.row, *starts)]] = True
-    a_edges = a.edges.take(~hit[a.edges.row]).near(b.envelopes)
-    b_edges = b.edges.take(ragged.marked(a_edges.row, len(a))[b.edges.row]).near(a.envelopes)
-    hit[a_edges.row[segments.contacts(a_edges, b_edges).first]] = True
+    held = (x >= west) & (x <= east) & (y >= south) & (y <= north)
+    if held.any():
+        enclosed, on_boundary = segments.locate(shapes.edges, row[held], x[held], y[held])
+        held[held] = on_boundary | (enclosed & (shapes.dimension[row[held]] == POLYGON))
+    return held
+
+
+def share_a_point(shapes: Shapes, others: Shapes, partner: np.ndarray) -> np.ndarray:
+    """Whether each shape shares a point with the row of ``others`` that is its ``partner``.
+
+    Most pairs are settled by where the shape's paths start. The rest need a closer look only if
+    the partner's outline comes into the shape's envelope.
+    """
+    starts = shapes.x[shapes.first], shapes.y[shapes.first]
+    hit = ragged.marked(shapes.row[_holds(others, partner[shapes.row], *starts)], len(shapes))
+    rest = np.flatnonzero(shapes.usable & ~hit & (shapes.dimension != POINT))
+    if rest.size:
+        near = segments.in_windows(others.edges, partner[rest], shapes.envelopes[:, rest])
+        rows, number = np.unique(rest[near.row], return_inverse=True)
+        close, near = shapes.take(rows), near._replace(row=number)
+        hit[rows[number[_holds(close, number, near.x0, near.y0)]]] = True
+        near = near.take(~hit[rows[number]])
+        hit[rows[near.row[segments.contacts(near, close.edges).first]]] = True
     return hit
 
 
 @batch_function(BOOLEAN)
 def intersects(geometry: pa.Array, other: pa.Array) -> pa.Array:
     """Whether two geometries share a point; null unless both are usable."""
-    a, b = wkb.decode(geometry), wkb.decode(other)
-    return pa.array(share_a_point(a, b), mask=~(a.usable & b.usable))
+    shapes, (others, partner) = wkb.decode(geometry), wkb.decode_distinct(other)
+    both_usable = shapes.usable & others.usable[partner]
+    return pa.array(share_a_point(shapes, others, partner), mask=~both_usable)
 
 
 @batch_function(record(intersects=BOOLEAN, is_within=BOOLEAN))
@@ -57,7 +66,7 @@ def box_relation(geometry: pa.Array, box: pa.Array) -> pa.Array:
     window_low, window_high = np.split(windows.envelopes, 2)
     within = np.all((low >= window_low) & (high <= window_high), axis=0)
     rows = np.flatnonzero(np.all((high >= window_low) & (low <= window_high), axis=0) & ~within)
-    partly = ragged.marked(rows[share_a_point(shapes.take(rows), windows.take(rows))], len(shapes))
+    partly = ragged.marked(rows[share_a_point(shapes.take(rows), windows, rows)], len(shapes))
     return ragged.struct(intersects=within | partly, is_within=within)
 
 
@@ -69,31 +78,30 @@ def intersects_box(geometry: str | Column, box: str | Column) -> Column:
 @batch_function(BOOLEAN)
 def covers_point(geometry: pa.Array, lon: pa.Array, lat: pa.Array) -> pa.Array:
     """Whether a geometry of any type holds a position."""
-    shapes, x, y = wkb.decode(geometry), lon.to_numpy(), lat.to_numpy()
-    hit = _in_polygons(shapes, np.arange(len(shapes)), x, y)
-    if not shapes.is_ring.all():
-        edges = shapes.keep_paths(~shapes.is_ring).edges
-        hit[edges.row[segments.on_edge(edges, x[edges.row], y[edges.row])]] = True
-    return pa.array(hit)
+    return pa.array(_holds(*wkb.decode_distinct(geometry), lon.to_numpy(), lat.to_numpy()))
 
 
 @batch_function(BOOLEAN)
 def covers_vertices(polygon: pa.Array, geometry: pa.Array) -> pa.Array:
     """Whether a polygon holds every vertex of a usable geometry."""
-    outer, inner = wkb.decode(polygon), wkb.decode(geometry)
+    inner, (outer, partner) = wkb.decode(geometry), wkb.decode_distinct(polygon)
     row = inner.row[inner.vertex_path]
-    outside = row[~_in_polygons(outer, row, inner.x, inner.y)]
+    outside = row[~_holds(outer, partner[row], inner.x, inner.y)]
     return pa.array(inner.usable & ~ragged.marked(outside, len(inner)))
 
 
 @batch_function(DOUBLE)
 def distance_m(geometry: pa.Array, lon: pa.Array, lat: pa.Array) -> pa.Array:
     """Metres from a position to a usable geometry, in a plane at that position; 0 inside."""
-    shapes, x, y = wkb.decode(geometry), lon.to_numpy(), lat.to_numpy()
-    row, _, x0, y0, x1, y1 = shapes.edges
+    (shapes, partner), x, y = wkb.decode_distinct(geometry), lon.to_numpy(), lat.to_numpy()
+    shape, _, x0, y0, x1, y1 = shapes.edges
+    edge_counts = np.bincount(shape, minlength=len(shapes))
+    outside = shapes.usable[partner] & ~_holds(shapes, partner, x, y)
+    row, edge = ragged.ranges(ragged.offsets(edge_counts)[partner], edge_counts[partner] * outside)
+
     shrink = np.cos(np.radians(y))[row]
-    gaps = segments.squared_gaps((x0 - x[row]) * shrink, y0 - y[row], (x1 - x0) * shrink, y1 - y0)
-    least = np.zeros(len(shapes))
-    least[shapes.usable] = np.minimum.reduceat(gaps, np.flatnonzero(ragged.changes(row)))
-    least[_in_polygons(shapes, np.arange(len(shapes)), x, y)] = 0
-    return pa.array(np.sqrt(least) * METRES_PER_DEGREE, mask=~shapes.usable)
+    start = (x0[edge] - x[row]) * shrink, y0[edge] - y[row]
+    gaps = segments.squared_gaps(*start, (x1 - x0)[edge] * shrink, (y1 - y0)[edge])
+    least = np.zeros(len(x))
+    least[outside] = np.minimum.reduceat(gaps, np.flatnonzero(ragged.changes(row)))
+    return pa.array(np.sqrt(least) * METRES_PER_DEGREE, mask=~shapes.usable[partner])

@@ -10,7 +10,7 @@ from mapstead.functions import ragged
 from mapstead.functions.batch import BINARY, batch_function
 from mapstead.functions.geometry import segments, wkb
 from mapstead.functions.geometry.describe import EDGE
-from mapstead.functions.geometry.shapes import POLYGON, Edges, Shapes
+from mapstead.functions.geometry.shapes import LINE, POLYGON, Edges, Shapes
 
 
 def enclosures(shapes: Shapes) -> tuple[np.ndarray, np.ndarray]:
@@ -79,9 +79,23 @@ def assemble(edges: Edges, count: int) -> Shapes:
     return replace(rings, multi=shells > 1, member=member)
 
 
+def _listed_edges(edge_lists: pa.Array) -> Edges:
+    row, flat = pc.list_parent_indices(edge_lists).to_numpy(), edge_lists.flatten()
+    return Edges(row, row, *(flat.field(name).to_numpy() for name in EDGE.names))
+
+
 @batch_function(BINARY)
 def polygon_from_edges(edge_lists: pa.Array) -> pa.Array:
     """WKB of the ground to the left of a list of edges that meet only at their ends."""
-    row, flat = pc.list_parent_indices(edge_lists).to_numpy(), edge_lists.flatten()
-    edges = Edges(row, row, *(flat.field(name).to_numpy() for name in EDGE.names))
-    return wkb.encode(assemble(edges, len(edge_lists)))
+    return wkb.encode(assemble(_listed_edges(edge_lists), len(edge_lists)))
+
+
+@batch_function(BINARY)
+def lines_from_edges(edge_lists: pa.Array) -> pa.Array:
+    """WKB of a list of edges as a MultiLineString."""
+    row, _, x0, y0, x1, y1 = _listed_edges(edge_lists)
+    rows = np.full(len(edge_lists), LINE), np.ones(len(edge_lists), dtype=bool)
+    member = np.arange(len(row)) - np.searchsorted(row, row)
+    paths = row, member, np.zeros(len(row), dtype=bool), np.full(len(row), 2)
+    x, y = np.column_stack((x0, x1)).ravel(), np.column_stack((y0, y1)).ravel()
+    return wkb.encode(Shapes(*rows, *paths, x, y))

@@ -71,6 +71,12 @@ def _overlapping_boxes(a: Edges, b: Edges) -> Iterator[tuple[np.ndarray, np.ndar
             yield i[keep], j[keep]
 
 
+def in_windows(edges: Edges, row: np.ndarray, windows: np.ndarray) -> Edges:
+    """For each window, the edges of its ``row`` whose box overlaps it, as a batch row of its own."""
+    window, edge = map(np.concatenate, zip(*_overlapping_boxes(Edges(row, row, *windows), edges)))
+    return edges.take(edge)._replace(row=window)
+
+
 class Contacts(NamedTuple):
     """Edge pairs that share a point, and whether the second edge's ends are on the first's line."""
 
@@ -134,13 +140,18 @@ def eastward_hits(edges: Edges, row, x, y) -> Iterator[tuple[np.ndarray, ...]]:
         yield point, edge, crosses, (side == 0) & (x[point] >= west[edge])
 
 
-def covered(rings: Edges, row: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Whether each point lies in or on the polygon that its row's ring edges bound."""
+def locate(edges: Edges, row: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Whether each point is enclosed by its row's edges (even-odd), and whether it is on one."""
     crossings, on_boundary = np.zeros(len(x), dtype=np.int64), np.zeros(len(x), dtype=bool)
-    for point, _, crosses, touches in eastward_hits(rings, row, x, y):
+    for point, _, crosses, touches in eastward_hits(edges, row, x, y):
         crossings += np.bincount(point[crosses], minlength=len(x))
         on_boundary[point[touches]] = True
-    return on_boundary | (crossings % 2 == 1)
+    return crossings % 2 == 1, on_boundary
+
+
+def covered(rings: Edges, row: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether each point lies in or on the polygon that its row's ring edges bound."""
+    return np.logical_or(*locate(rings, row, x, y))
 
 
 def squared_gaps(x: np.ndarray, y: np.ndarray, dx: np.ndarray, dy: np.ndarray) -> np.ndarray:

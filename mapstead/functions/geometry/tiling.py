@@ -10,10 +10,11 @@ from mapstead.functions.batch import BINARY, INT, batch_function, record
 from mapstead.functions.geometry import wkb
 from mapstead.functions.geometry.shapes import LINE, POINT, Shapes
 from mapstead.functions.geometry.simplify import simplify
+from mapstead.functions.mvt import EXTENT, joined, varints
 from mapstead.functions.tiles import MAX_LATITUDE
 
-# Units along a tile's side, units drawn beyond it, and units that simplifying may move a line.
-EXTENT, BUFFER, TOLERANCE = 4096, 64, 2.0
+# Tile units drawn beyond a tile's side, and units that simplifying may move a line.
+BUFFER, TOLERANCE = 64, 2.0
 
 # A block is cut into squares of these many tiles in turn, so each cut handles few vertices.
 BLOCK_TILES = 32
@@ -69,13 +70,7 @@ def _commands(shapes: Shapes) -> pa.Array:
     numbers[shapes.last[shapes.is_ring], 3] = 1 << 3 | CLOSE_PATH
 
     vertex, slot = np.nonzero(numbers >= 0)
-    numbers = numbers[vertex, slot]
-    size = 1 + np.searchsorted(128 ** np.arange(1, 5), numbers, "right")
-    number, place = ragged.ranges(np.zeros_like(size), size)
-    data = numbers[number] >> 7 * place & 127 | 128 * (place < size[number] - 1)
-    bounds = ragged.offsets(np.bincount(row[vertex[number]], minlength=len(shapes)))
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data.astype(np.uint8))]
-    return pa.Array.from_buffers(pa.large_binary(), len(shapes), buffers).cast(BINARY)
+    return joined(row[vertex], varints(numbers[vertex, slot]), len(shapes))
 
 
 @batch_function(pa.list_(record(tile_x=INT, tile_y=INT, vertex_count=INT, commands=BINARY)))

@@ -1,69 +1,88 @@
-"""SQL that frames drawings as the protocol buffer messages of a vector tile (MVT 2.1).
+"""Framing drawings as the protocol buffer messages of a vector tile (MVT 2.1)."""
 
-Messages are put together as hexadecimal text, which Spark can join from arrays.
-"""
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from mapstead.functions.geometry.tiling import EXTENT
+from mapstead.functions import ragged
+from mapstead.functions.batch import BINARY, batch_function
+
+# Units along a tile's side.
+EXTENT = 4096
 
 # The keys of the fields of a tile, a layer, a feature and a value.
-TILE_LAYER = "1A"
-LAYER_NAME, LAYER_FEATURE, LAYER_KEY, LAYER_VALUE = "0A", "12", "1A", "22"
-LAYER_EXTENT, LAYER_VERSION = "28", "78"
-FEATURE_TAGS, FEATURE_TYPE, FEATURE_GEOMETRY = "12", "18", "22"
-VALUE_TEXT = "0A"
+TILE_LAYER = b"\x1a"
+LAYER_NAME, LAYER_FEATURE, LAYER_KEY, LAYER_VALUE = b"\x0a", b"\x12", b"\x1a", b"\x22"
+LAYER_EXTENT, LAYER_VERSION = b"\x28", b"\x78"
+FEATURE_TAGS, FEATURE_TYPE, FEATURE_GEOMETRY = b"\x12", b"\x18", b"\x22"
+VALUE_TEXT = b"\x0a"
+
+FORMAT_VERSION = b"\x02"
 
 PROPERTIES = ("id", "kind", "name")
 
 
-def _varint(number: str) -> str:
-    """A number below 2 ** 28, seven bits per byte; null for null."""
-    cases, lower_bytes = [], ""
-    for place in range(4):
-        rest = f"shiftright({number}, {7 * place})"
-        cases.append(f"WHEN {rest} < 128 THEN {lower_bytes} lpad(hex({rest}), 2, '0')")
-        lower_bytes += f"hex({rest} & 127 | 128) || "
-    return f"CASE {' '.join(cases)} WHEN {number} > 0 THEN raise_error('Tile too large') END"
+def varints(numbers: np.ndarray) -> pa.Array:
+    """Each number below 2 ** 35 as bytes of seven bits, the lowest first."""
+    size = 1 + np.searchsorted(128 ** np.arange(1, 5), numbers, "right")
+    number, place = ragged.ranges(np.zeros_like(size), size)
+    data = numbers[number] >> 7 * place & 127 | 128 * (place < size[number] - 1)
+    buffers = [None, pa.py_buffer(ragged.offsets(size)), pa.py_buffer(data.astype(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(numbers), buffers).cast(BINARY)
+
+
+def joined(owner: np.ndarray, parts: pa.Array, count: int) -> pa.Array:
+    """For each of ``count`` owners, its parts one after the other."""
+    return pc.binary_join(ragged.lists(owner, parts, count), b"")
 
 
-def _field(key: str, content: str) -> str:
-    return f"'{key}' || {_varint(f'octet_length({content}) DIV 2')} || {content}"
+def _concat(*parts: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
 
 
-def _fields(key: str, contents: str) -> str:
-    return f"array_join(transform({contents}, item -> {_field(key, 'item')}), '')"
+def _field(key: bytes, contents: pa.Array) -> pa.Array:
+    contents = contents.cast(BINARY)
+    return _concat(key, varints(pc.binary_length(contents).to_numpy()), contents)
 
 
-def labels_sql(features: str) -> str:
-    """The distinct kinds and names in an array of features."""
-    return f"array_except(concat({features}.kind, {features}.name), array(NULL))"
+def _tags_and_values(layer: np.ndarray, features: pa.Array, count: int) -> tuple[pa.Array, ...]:
+    """Each feature's tags, and each layer's table of the distinct values that these point into."""
+    texts = pa.concat_arrays([features.field(name) for name in PROPERTIES])
+    key, feature = np.divmod(np.flatnonzero(texts.is_valid()), len(features))
+    texts = texts.drop_null()
+    same, first = ragged.group_numbers(layer[feature], texts.dictionary_encode().indices.to_numpy())
+    # Numbering by first use makes a layer's bytes independent of the rest of the batch.
+    number, first = ragged.group_numbers(layer[feature], first[same])
+    value_layer = layer[feature[first]]
+    position = number - np.searchsorted(value_layer, layer[feature])
+    values = _field(LAYER_VALUE, _field(VALUE_TEXT, texts.take(first)))
+    return (
+        joined(feature, _concat(varints(key), varints(position)), len(features)),
+        joined(value_layer, values, count),
+    )
 
 
-def layer_sql(name: str, features: str, labels: str) -> str:
+@batch_function(BINARY)
+def encoded_layer(name: pa.Array, feature_lists: pa.Array) -> pa.Array:
     """A layer of structs with ``PROPERTIES``, ``dimension`` and ``commands``.
 
-    The layer's table of values is ``labels``, followed by the features' ids.
+    A tile is the bytes of its layers one after the other.
     """
-    numbered = f"""transform({features}, (f, i) -> struct(
-        f.dimension, hex(f.commands) AS commands, size({labels}) + i AS id,
-        array_position({labels}, f.kind) - 1 AS kind,
-        array_position({labels}, f.name) - 1 AS name))"""
-    tags = " || ".join(f"nvl('0{n}' || {_varint(f'f.{p}')}, '')" for n, p in enumerate(PROPERTIES))
-    tagged = f"transform({numbered}, f -> struct(f.dimension, f.commands, {tags} AS tags))"
-    messages = f"""transform({tagged}, f -> {_field(FEATURE_TAGS, "f.tags")}
-        || '{FEATURE_TYPE}0' || (f.dimension + 1) || {_field(FEATURE_GEOMETRY, "f.commands")})"""
-    texts = f"transform(concat({labels}, {features}.id), text -> hex(text))"
-    keys = "".join(f"{LAYER_KEY}{len(key):02X}{key.encode().hex()}" for key in PROPERTIES)
-    parts = (
-        f"'{LAYER_VERSION}02'",
-        _field(LAYER_NAME, f"hex({name})"),
-        _fields(LAYER_FEATURE, messages),
-        f"'{keys}'",
-        _fields(LAYER_VALUE, f"transform({texts}, text -> {_field(VALUE_TEXT, 'text')})"),
-        f"'{LAYER_EXTENT}' || {_varint(str(EXTENT))}",
+    layer, features = pc.list_parent_indices(feature_lists).to_numpy(), feature_lists.flatten()
+    tags, values = _tags_and_values(layer, features, len(name))
+    messages = _concat(
+        _field(FEATURE_TAGS, tags),
+        FEATURE_TYPE,
+        varints(features.field("dimension").to_numpy() + 1),
+        _field(FEATURE_GEOMETRY, features.field("commands")),
     )
-    return " || ".join(parts)
-
-
-def tile_sql(layers: str) -> str:
-    """The bytes of a tile, from an array of :func:`layer_sql` values."""
-    return f"unhex({_fields(TILE_LAYER, layers)})"
+    content = _concat(
+        LAYER_VERSION + FORMAT_VERSION,
+        _field(LAYER_NAME, name),
+        joined(layer, _field(LAYER_FEATURE, messages), len(name)),
+        b"".join(_field(LAYER_KEY, pa.array(PROPERTIES)).to_pylist()),
+        values,
+        LAYER_EXTENT,
+        varints(np.full(len(name), EXTENT)),
+    )
+    return _field(TILE_LAYER, content)

@@ -1,25 +1,46 @@
-"""Ordering rows so that each output file covers a small part of the map."""
+"""Dividing rows among output files so that each file covers a small part of the map.
+
+Rows have an ``id`` and the four flat box columns. They are ordered by one number, their *place*:
+first the size class of the box, then the curve position of its centre, then a hash of the id,
+which lets any number of rows at one position fill as many files as they need.
+"""
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mapstead.functions.curve import hilbert_key
+from mapstead.functions.curve import with_curve_position
+from mapstead.operators.ranking import top_per_group
 from mapstead.settings import ROWS_PER_FILE
 
-# Boxes beyond each of these widths in degrees are kept apart from smaller ones. One huge box would
+# Boxes of over half a degree, and of over 16, are kept apart from smaller ones. One huge box would
 # otherwise stretch the envelope of an ordinary file, which could then never be skipped.
 SIZE_CLASSES = (0.5, 16.0)
 
+# With two bits for the size class, a place has 53 bits and is exact as a double.
+CURVE_BITS, HASH_BITS = 32, 19
+
 # Small tables are split to keep the cores busy, but not into files of fewer rows than this.
 SMALLEST_FILE_ROWS = 2_000
 
+# How many places are sampled to find the files' limits: for each file, and in all.
+SAMPLES_PER_FILE = 200
+MAX_SAMPLES = 10_000_000
+
 # An optional column that tells exact copies of a row apart, so that they can fill several files.
 COPY_COLUMN = "_source_row"
 
 
+def with_source_row(rows: DataFrame) -> DataFrame:
+    """Add ``COPY_COLUMN`` to rows that are read from Parquet files."""
+    return rows.withColumn(COPY_COLUMN, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def file_count(spark: SparkSession, row_count: int, at_least: int = 1) -> int:
     """How many files to write this many rows to."""
     by_size = math.ceil(row_count / ROWS_PER_FILE(spark))
@@ -27,19 +48,69 @@ def file_count(spark: SparkSession, row_count: int, at_least: int = 1) -> int:
     return max(1, by_size, by_cores, min(at_least, row_count))
 
 
-def clustered(rows: DataFrame, files: int | None = None, within: Sequence[str] = ()) -> DataFrame:
-    """Range-partition and sort rows by the size and the curve position of their flat box.
+def _row_hash_sql(rows: DataFrame) -> str:
+    return f"xxhash64(id, {COPY_COLUMN})" if COPY_COLUMN in rows.columns else "xxhash64(id)"
 
-    Ranges come from a sample, so they hold equal numbers of rows however dense a city is, and the
-    id divides rows at one position. Without ``files``, adaptive execution sizes the ranges.
-    """
+
+def _with_place(rows: DataFrame) -> DataFrame:
+    """Add ``_place``. Rows without a box get a size class of their own, the last."""
     extent = "greatest(abs(xmax - xmin), abs(ymax - ymin))"
-    keyed = rows.withColumns(
-        {
-            "_size": F.expr(" + ".join(f"int({extent} > {limit}D)" for limit in SIZE_CLASSES)),
-            "_curve": hilbert_key("(xmin + xmax) / 2", "(ymin + ymax) / 2"),
-        }
-    )
-    order = [*within, "_size", "_curve", *(c for c in ("id", COPY_COLUMN) if c in rows.columns)]
-    ranged = keyed.repartitionByRange(files, *order) if files else keyed.repartitionByRange(*order)
-    return ranged.sortWithinPartitions(*order).drop("_size", "_curve", COPY_COLUMN)
+    size_class = " + ".join(f"int({extent} > {limit}D)" for limit in SIZE_CLASSES)
+    place = f"""(nvl({size_class}, {len(SIZE_CLASSES) + 1}) * {2**CURVE_BITS} + _place)
+        * {2**HASH_BITS} + pmod({_row_hash_sql(rows)}, {2**HASH_BITS})"""
+    centre = "(xmin + xmax) / 2", "(ymin + ymax) / 2"
+    on_curve = with_curve_position(rows, "_place", *centre, bits=CURVE_BITS // 2)
+    return on_curve.withColumn("_place", F.expr(place))
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """The places at which one file ends and the next begins."""
+
+    limits: Sequence[float]
+
+    @classmethod
+    def fitted(cls, rows: DataFrame, row_count: int, min_files: int = 1) -> "Clustering":
+        """Limits that give each file an equal share of the rows, however dense a city is.
+
+        The sample reads only ids and boxes. ``repartitionByRange`` would read all columns for its
+        own, geometry included, and so go through the whole source twice.
+        """
+        files = file_count(rows.sparkSession, row_count, min_files)
+        if files == 1:
+            return cls(())
+        fraction = min(files * SAMPLES_PER_FILE, MAX_SAMPLES, row_count) / row_count
+        sample = _with_place(rows.sample(fraction, seed=1)).select("_place").toArrow()
+        shares = np.array_split(np.unique(sample["_place"]), files)
+        return cls([float(share[0]) for share in shares[1:] if share.size])
+
+    def arrange(self, rows: DataFrame, folder_key: str | None = None) -> DataFrame:
+        """One sorted partition per file, in a single shuffle.
+
+        ``folder_key`` names a column that the writer divides each partition by. A folder gets each
+        id once: repeats have the same place, so dropping them takes no further shuffle.
+        """
+        placed = self._with_file(_with_place(rows)).repartitionById(len(self.limits) + 1, "_file")
+        if folder_key:
+            unique = top_per_group(placed, [folder_key, "_place", "id", "_file"], ["id"], 1)
+            ordered = unique.drop("rank").sortWithinPartitions(folder_key, "_place")
+        else:
+            ordered = placed.sortWithinPartitions("_place")
+        return ordered.drop("_file", "_place", COPY_COLUMN)
+
+    def _with_file(self, placed: DataFrame) -> DataFrame:
+        # The splitter needs at least one limit, and no place reaches this one.
+        splits = [-math.inf, *(self.limits or [2.0**53]), math.inf]
+        numbered = Bucketizer(splits=splits, inputCol="_place", outputCol="_file").transform(placed)
+        return numbered.withColumn("_file", F.expr("int(_file)"))
+
+
+def in_map_order(rows: DataFrame) -> DataFrame:
+    """Sort rows by place without running a job first, for writers that only take a query."""
+    return _with_place(rows).orderBy("_place").drop("_place", COPY_COLUMN)
+
+
+def scattered(rows: DataFrame, files: int) -> DataFrame:
+    """One partition per file, regardless of position."""
+    file_number = F.expr(f"int(pmod({_row_hash_sql(rows)}, {files}))")
+    return rows.repartitionById(files, file_number).drop(COPY_COLUMN)

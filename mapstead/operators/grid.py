@@ -1,5 +1,7 @@
 """Joining rows whose boxes overlap, as equi-joins on the cells of a nested grid.
 
+One side, the *index*, is stored and measured. The other side, the *probes*, is read where it lies.
+
 Boxes range from a doorstep to a continent, so no single cell size suits them. Each box belongs to
 the level that matches its size, and a pair is found on the level of its larger box. A *slot* is a
 level together with the side that is the larger one there; keeping the two apart means that small
@@ -7,182 +9,228 @@ boxes are never compared with each other in a large cell. A row takes at most fo
 slot where the other side has partners for it. Of the cells two boxes share, only the one with the
 south-west corner of their overlap reports the pair, so there are no repeats to remove.
 
-Both sides are measured first. Slots in which one side is small are joined by broadcast, which
-typically covers countries and oceans, and only the others are shuffled, with busy cells salted.
+Slots in which one side is measured to be small are joined by broadcast, which typically covers
+countries and oceans. Only the others are shuffled, with busy cells salted.
 """
 
 from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapstead.functions import boxes, cells
-from mapstead.operators.skew import join_on, row_bytes_sql, salted_join
+from mapstead.operators.skew import Lookup, join_on, row_bytes_sql, salted_join
 from mapstead.settings import BROADCAST_BYTES
 from mapstead.workspace import store_observed
 
-# A row's tier is its level, plus this offset if it is pinned to a single cell.
-PINNED = cells.POINT_LEVEL + 1
+# An index row's tier is its level, plus this offset if it is pinned to a single cell.
+PINNED = len(cells.LEVELS)
 TIERS = range(2 * PINNED)
 
+# The level of a pair's probe, which join conditions may refer to.
+PROBE_LEVEL = "_probe_level"
+
 # A key has the slot above a column and a row of this many bits each.
 AXIS_BITS = 24
 
+# What a probe is taken to weigh when choosing a route. Its true size is measured before it is sent.
+PROBE_BYTES = 256
 
-@dataclass(frozen=True)
-class Side:
-    """One side of a grid join: rows, their box and tier, and the bytes that each tier holds."""
+# The share of the broadcast limit that an index may take to be ready for probes of every size,
+# which saves the pass that finds out their sizes.
+ANY_SIZE_SHARE = 1 / 8
 
-    rows: DataFrame
-    box: str
-    tier: str
-    weights: dict[int, int]
-    widest: float = 0.0
 
+class Census(NamedTuple):
+    """About how many bytes of probes each level has, and the longest side among their boxes."""
+
+    weights: Mapping[int, int]
+    widest: float = cells.ROOT_DEGREES
 
-def _span_sql(box: str, level: str) -> list[str]:
-    """The first and last column and row that a box touches."""
-    return [cells.cell_sql(f"{box}.{side}", level) for side in boxes.SIDES]
 
+class Slot(NamedTuple):
+    """Who meets on one level. The number is twice the level, plus one if the probes are larger."""
 
-def _weighed(rows: DataFrame, box: str, tier: str) -> DataFrame:
-    """Add each row's tier, and its bytes times the cells it takes on its own or a coarser level."""
-    west, south, east, north = _span_sql(box, "_tier")
-    copies = f"IF(_tier >= {PINNED}, 1, ({east} - {west} + 1) * ({north} - {south} + 1))"
-    weight = F.expr(f"{row_bytes_sql(rows)} * {copies}")
-    return rows.withColumn("_tier", F.expr(tier)).withColumn("_weight", weight)
+    number: int
+    probe_levels: frozenset[int]
+    index_tiers: frozenset[int]
 
 
-def measured(rows: DataFrame, box: str, finest: int = cells.POINT_LEVEL) -> Side:
-    """Measure rows with valid boxes in one pass, without keeping them."""
-    tier = cells.level_sql(box, finest)
+def take_census(probes: DataFrame, box: str) -> Census:
+    """Count probes by level, in one pass that reads only what their valid box is made from."""
     totals = (
-        _weighed(rows, box, tier)
-        .groupBy("_tier")
-        .agg(F.sum("_weight"), F.expr(f"max({cells.extent_sql(box)})"))
+        probes.groupBy(F.expr(cells.level_sql(box, cells.POINT_LEVEL)))
+        .agg(F.count("*"), F.expr(f"max({cells.extent_sql(box)})"))
         .collect()
     )
-    weights = {tier: weight for tier, weight, _ in totals}
-    return Side(rows, box, tier, weights, max((widest for *_, widest in totals), default=0.0))
-
-
-def stored(rows: DataFrame, box: str, tier: str) -> Side:
-    """Store and measure index rows in one pass.
+    weights = {level: count * PROBE_BYTES for level, count, _ in totals}
+    return Census(weights, max((widest for *_, widest in totals), default=0.0))
+
+
+def _slots(probe_levels: Iterable[int], index_tiers: Iterable[int]) -> list[Slot]:
+    """The slots in which probes of these levels can meet index rows of these tiers."""
+    meetings = defaultdict(list)
+    for probe_level, tier in product(probe_levels, index_tiers):
+        level = tier % PINNED
+        if tier < PINNED or level < probe_level:
+            number = 2 * min(level, probe_level) + (probe_level < level)
+            meetings[number].append((probe_level, tier))
+    return [Slot(number, *map(frozenset, zip(*pairs))) for number, pairs in meetings.items()]
+
+
+def _lightest(
+    slots: Iterable[Slot], weight: Callable[[Slot], int], budget: int
+) -> tuple[list[Slot], list[Slot]]:
+    """As many of the slots as fit into the budget together, and the others."""
+    fitting, others = [], []
+    for slot in sorted(slots, key=weight):
+        budget -= weight(slot)
+        (fitting if budget >= 0 else others).append(slot)
+    return fitting, others
+
+
+def _keyed(
+    rows: DataFrame, box: str, tier: str, members: Mapping[int, Collection[int]], corner: str
+) -> DataFrame:
+    """Repeat each row for every cell that it takes in the slots whose ``members`` have its tier.
 
-    Rows of a ``PINNED`` tier name their cell in ``_column`` and ``_row``, and are paired only with
-    finer boxes whose south-west corner lies in it.
+    Adds the key ``_cell``, and two bits in ``corner`` for being the box's first column and row.
     """
-    metrics = {f"tier_{tier}": F.expr(f"sum(IF(_tier = {tier}, _weight, 0))") for tier in TIERS}
-    rows, totals = store_observed(_weighed(rows, box, tier), **metrics)
-    weights = {tier: totals[name] for tier, name in zip(TIERS, metrics) if totals[name]}
-    return Side(rows.drop("_weight"), box, "_tier", weights)
-
-
-def _slots(probe_tiers, index_tiers) -> tuple[dict[int, set], dict[int, set]]:
-    """For the probes and for the index: the tiers that take part in each slot."""
-    probes, index = defaultdict(set), defaultdict(set)
-    for probe_level in probe_tiers:
-        for tier in index_tiers:
-            level = tier % PINNED
-            if tier < PINNED or level < probe_level:
-                slot = 2 * min(level, probe_level) + (probe_level < level)
-                probes[slot].add(probe_level)
-                index[slot].add(tier)
-    return probes, index
-
-
-def _lightest(side: Side, tiers: dict[int, set], slots: set[int]) -> set[int]:
-    """As many of the slots as this side can be broadcast in."""
-    weight = {slot: sum(side.weights[tier] for tier in tiers[slot]) for slot in slots}
-    budget, chosen = BROADCAST_BYTES(side.rows.sparkSession), set()
-    for slot in sorted(slots, key=weight.get):
-        budget -= weight[slot]
-        if budget >= 0:
-            chosen.add(slot)
-    return chosen
-
-
-def _keyed(side: Side, tiers: dict[int, set], slots: set[int], corner: str) -> DataFrame:
-    """One row per slot and cell, with ``_cell`` and two bits for being its first column and row."""
-    by_tier = (", ".join(str(s) for s in sorted(slots) if tier in tiers[s]) for tier in TIERS)
-    table = ", ".join(f"array({chosen})" for chosen in by_tier)
-    rows = side.rows.selectExpr(
-        "*", f"explode(CAST(array({table}) AS ARRAY<ARRAY<BIGINT>>)[{side.tier}]) AS _slot"
+    slots = (", ".join(str(n) for n in sorted(members) if t in members[n]) for t in TIERS)
+    by_tier = f"array({', '.join(f'array({numbers})' for numbers in slots)})"
+    sides = boxes.SIDES[:2] if box == boxes.POINT else boxes.SIDES
+    finest = (f"{cells.cell_sql(f'{box}.{side}')} AS _{side}" for side in sides)
+    keyed = rows.selectExpr("*", *finest).selectExpr(
+        "*", f"explode(get({by_tier}::ARRAY<ARRAY<INT>>, {tier})) AS _slot"
+    )
+    west, south, east, north = (
+        cells.coarser_sql(f"_{side}", "shiftright(_slot, 1)") for side in boxes.SIDES
     )
-    west, south, east, north = _span_sql(side.box, "int(shiftright(_slot, 1))")
-    if side.box == boxes.POINT:
+    if box == boxes.POINT:
         column, row, bits = west, south, "3"
     else:
-        column, row = "_west + _step % _columns", "_south + _step DIV _columns"
-        bits = "int(_step % _columns = 0) + 2 * int(_step < _columns)"
-        if "_column" in side.rows.columns:
+        column, row, bits = "_x", "_y", f"IF(_x = {west}, 1, 0) | IF(_y = {south}, 2, 0)"
+        if "_column" in rows.columns:
             west, east = (f"nvl(_column, {edge})" for edge in (west, east))
             south, north = (f"nvl(_row, {edge})" for edge in (south, north))
             bits = f"IF(_column IS NULL, {bits}, 0)"
-        rows = rows.selectExpr(
-            "*",
-            f"{west} AS _west",
-            f"{south} AS _south",
-            f"{east} - {west} + 1 AS _columns",
-            f"{north} - {south} + 1 AS _rows",
-        ).selectExpr("*", "explode(sequence(0, int(_columns * _rows) - 1)) AS _step")
-    key = f"shiftleft(shiftleft(_slot, {AXIS_BITS}) + {column}, {AXIS_BITS}) + {row}"
-    kept = [f"`{name}`" for name in side.rows.columns if name not in ("_tier", "_column", "_row")]
-    return rows.selectExpr(*kept, f"{key} AS _cell", f"{bits} AS {corner}")
-
-
-def join_sides(probes: Side, index: Side, condition: Column | None = None) -> DataFrame:
-    """Each pair of a probe and an index row whose boxes overlap and that fulfils ``condition``."""
-    probe_tiers, index_tiers = _slots(probes.weights, index.weights)
-    slots = set(index_tiers)
-    index_sent = _lightest(index, index_tiers, slots)
-    probes_sent = _lightest(probes, probe_tiers, slots)
-    if index_sent != slots and probes_sent == slots:
-        index_sent = set()
-    probes_sent = _lightest(probes, probe_tiers, slots - index_sent)
-    shuffled = slots - index_sent - probes_sent
-
-    match = F.expr("(_probe_corner | _index_corner) = 3") & boxes.overlap(probes.box, index.box)
-    match = match if condition is None else match & condition
-
-    def keyed(chosen: set[int]) -> tuple[DataFrame, DataFrame]:
-        return (
-            _keyed(probes, probe_tiers, chosen, "_probe_corner"),
-            _keyed(index, index_tiers, chosen, "_index_corner"),
-        )
+        keyed = keyed.selectExpr("*", f"explode(sequence({west}, {east}, 1L)) AS _x")
+        keyed = keyed.selectExpr("*", f"explode(sequence({south}, {north}, 1L)) AS _y")
+    key = f"shiftleft(shiftleft(bigint(_slot), {AXIS_BITS}) + {column}, {AXIS_BITS}) + {row}"
+    kept = [f"`{name}`" for name in rows.columns if name not in ("_tier", "_column", "_row")]
+    return keyed.selectExpr(*kept, f"{key} AS _cell", f"{bits} AS {corner}")
 
-    parts = []
-    if index_sent or not slots:
-        left, right = keyed(index_sent)
-        parts.append(join_on(left, F.broadcast(right), ["_cell"], condition=match))
-    if probes_sent:
-        left, right = keyed(probes_sent)
-        parts.append(join_on(F.broadcast(left), right, ["_cell"], condition=match))
-    if shuffled:
-        parts.append(salted_join(*keyed(shuffled), ["_cell"], condition=match))
-    return reduce(DataFrame.unionByName, parts).drop("_cell", "_probe_corner", "_index_corner")
 
+@dataclass(frozen=True)
+class BoxIndex:
+    """Stored rows with a valid ``box`` and a ``_tier``, and the bytes that each tier holds."""
 
-def join_points(points: DataFrame, index: Side, condition: Column | None = None) -> DataFrame:
-    """:func:`join_sides` for finite ``lon`` and ``lat``, measured only if the index is large."""
-    if sum(index.weights.values()) > BROADCAST_BYTES(points.sparkSession):
-        return join_sides(measured(points, boxes.POINT), index, condition)
-    unmeasured = Side(points, boxes.POINT, str(cells.POINT_LEVEL), {cells.POINT_LEVEL: float("inf")})
-    return join_sides(unmeasured, index, condition)
+    rows: DataFrame
+    box: str
+    weights: Mapping[int, int]
+
+    @classmethod
+    def build(cls, rows: DataFrame, box: str) -> "BoxIndex":
+        """Store and measure rows in one pass.
+
+        A row may be pinned to one cell by columns ``_level``, ``_column`` and ``_row``. It is then
+        paired only with finer boxes whose south-west corner lies in that cell.
+        """
+        tier = cells.level_sql(box, cells.FINEST_LEVEL)
+        if "_level" in rows.columns:
+            tier = f"nvl(_level + {PINNED}, {tier})"
+        west, south, east, north = (
+            cells.coarser_sql(cells.cell_sql(f"{box}.{side}"), "_tier") for side in boxes.SIDES
+        )
+        copies = f"IF(_tier >= {PINNED}, 1, ({east} - {west} + 1) * ({north} - {south} + 1))"
+        weighed = rows.selectExpr(
+            "*", f"{tier} AS _tier", f"{row_bytes_sql(rows)} * {copies} AS _weight"
+        )
+        sums = ", ".join(f"sum(IF(_tier = {tier}, _weight, 0))" for tier in TIERS)
+        stored, found = store_observed(weighed.drop("_level"), weights=F.expr(f"array({sums})"))
+        weights = {tier: weight for tier, weight in zip(TIERS, found["weights"]) if weight}
+        return cls(stored.drop("_weight"), box, weights)
+
+    def join(
+        self,
+        probes: DataFrame,
+        box: str,
+        condition: Column | None = None,
+        census: Census | None = None,
+    ) -> DataFrame:
+        """Each pair of a probe and an index row whose boxes overlap and that fulfils ``condition``.
+
+        The probes' ``box`` must be valid, and the two sides must not share a column name.
+        """
+        index_sent, probes_sent, shuffled = self._routes(probes, box, census)
+        level = cells.POINT_LEVEL if box == boxes.POINT else cells.level_sql(box, cells.POINT_LEVEL)
+        probes = probes.selectExpr("*", f"{level} AS {PROBE_LEVEL}")
+        match = F.expr("(_probe_corner | _index_corner) = 3") & boxes.overlap(box, self.box)
+        match = match if condition is None else match & condition
+
+        def sides(slots: list[Slot]) -> tuple[DataFrame, DataFrame]:
+            probe_levels = {slot.number: slot.probe_levels for slot in slots}
+            index_tiers = {slot.number: slot.index_tiers for slot in slots}
+            return (
+                _keyed(probes, box, PROBE_LEVEL, probe_levels, "_probe_corner"),
+                _keyed(self.rows, self.box, "_tier", index_tiers, "_index_corner"),
+            )
+
+        parts = []
+        if index_sent or not (probes_sent or shuffled):
+            left, right = sides(index_sent)
+            parts.append(join_on(left, F.broadcast(right), ["_cell"], condition=match))
+        if probes_sent:
+            left, right = sides(probes_sent)
+            parts.append(Lookup(left).join(right, ["_cell"], condition=match))
+        if shuffled:
+            parts.append(salted_join(*sides(shuffled), ["_cell"], condition=match))
+        pairs = reduce(DataFrame.unionByName, parts)
+        return pairs.drop("_cell", "_probe_corner", "_index_corner", PROBE_LEVEL)
+
+    def self_join(self, condition: Column) -> DataFrame:
+        """The overlapping pairs among these rows. The second row's columns start with ``other_``."""
+        probes = self.rows.drop("_tier")
+        renamed = self.rows.withColumnsRenamed({name: f"other_{name}" for name in probes.columns})
+        others = BoxIndex(renamed, f"other_{self.box}", self.weights)
+        # As probes, the smallest rows have a level of their own. The finest tier has their bytes.
+        census = Census({**self.weights, cells.POINT_LEVEL: 0})
+        return others.join(probes, self.box, condition, census)
+
+    def _weight(self, slot: Slot) -> int:
+        return sum(self.weights[tier] for tier in slot.index_tiers)
+
+    def _routes(self, probes: DataFrame, box: str, census: Census | None) -> tuple[list[Slot], ...]:
+        """The slots in which the index is small, those with few probes, and the remaining ones."""
+        budget = BROADCAST_BYTES(probes.sparkSession)
+        if census is None:
+            only_points = box == boxes.POINT
+            slots = _slots([cells.POINT_LEVEL] if only_points else cells.LEVELS, self.weights)
+            if sum(map(self._weight, slots)) <= budget * (1 if only_points else ANY_SIZE_SHARE):
+                return slots, [], []
+            census = take_census(probes, box)
+
+        def probe_weight(slot: Slot) -> int:
+            return sum(census.weights[level] for level in slot.probe_levels)
+
+        index_sent, others = _lightest(_slots(census.weights, self.weights), self._weight, budget)
+        return index_sent, *_lightest(others, probe_weight, budget)
 
 
 def box_join(
-    left: DataFrame, left_box: str, right: DataFrame, right_box: str, condition: Column | None = None
+    rows: DataFrame, box: str, windows: DataFrame, window: str, condition: Column | None = None
 ) -> DataFrame:
-    """Each pair of rows whose boxes are valid and overlap or touch, once.
+    """Each row with every window where both boxes are valid and overlap or touch, once.
 
-    The two sides must not share a column name. ``condition`` is evaluated inside the join.
+    Either side may be large; the smaller one should be ``windows``, which is stored.
     """
-    probes = measured(left.where(boxes.is_valid(left_box)), left_box)
-    index = measured(right.where(boxes.is_valid(right_box)), right_box, cells.FINEST_LEVEL)
-    return join_sides(probes, index, condition)
+    index = BoxIndex.build(windows.where(boxes.is_valid(window)), window)
+    return index.join(rows.where(boxes.is_valid(box)), box, condition)
 
 
 def reaching(rows: DataFrame, box: str, windows: DataFrame, window: str) -> DataFrame:
@@ -193,5 +241,5 @@ def reaching(rows: DataFrame, box: str, windows: DataFrame, window: str) -> Data
     """
     ends = (f"{pick}({box}.{a}min, {box}.{a}max)" for pick in ("least", "greatest") for a in "xy")
     hulled = rows.where(boxes.is_complete(box)).withColumn("_hull", F.expr(boxes.box_sql(*ends)))
-    index = measured(windows.where(boxes.is_valid(window)), window, cells.FINEST_LEVEL)
-    return join_sides(measured(hulled, "_hull"), index, boxes.overlap(box, window)).drop("_hull")
+    index = BoxIndex.build(windows.where(boxes.is_valid(window)), window)
+    return index.join(hulled, "_hull", boxes.overlap(box, window)).drop("_hull")

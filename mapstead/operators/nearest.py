@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mapstead.functions import sphere
-from mapstead.functions.curve import hilbert_key
+from mapstead.functions.curve import with_curve_position
 from mapstead.operators.ranking import top_per_group, with_ordinal
 from mapstead.operators.skew import Lookup
 from mapstead.workspace import store
@@ -26,8 +26,9 @@ def _leaves(targets: DataFrame, target_id: str, count: int) -> DataFrame:
 
     Of several at one position only the first ``count`` ids can, since ties go to the smaller id.
     """
-    eligible = top_per_group(targets.select(target_id, "lon", "lat"), ["lon", "lat"], [target_id], count)
-    ordered = eligible.drop("rank").withColumn("_curve", hilbert_key("lon", "lat"))
+    positions = targets.select(target_id, "lon", "lat")
+    eligible = top_per_group(positions, ["lon", "lat"], [target_id], count).drop("rank")
+    ordered = with_curve_position(eligible, "_curve", "lon", "lat")
     return with_ordinal(ordered, ["_curve", "lon", "lat"], "_number").selectExpr(
         target_id,
         "_number",
@@ -39,8 +40,9 @@ def _leaves(targets: DataFrame, target_id: str, count: int) -> DataFrame:
 
 
 def _branches(leaves: DataFrame, span: int, count: int) -> DataFrame:
-    """One box per ``span`` targets, with a ball around ``count`` of them if it has that many."""
-    witness = f"_number % {span} < {count}"
+    """One box per ``span`` targets, with a ball around its middle ``count`` if it has those."""
+    first = max(span - count, 0) // 2
+    witness = f"_number % {span} BETWEEN {first} AND {first + count - 1}"
     ends = {
         axis: [f"{pick}(IF({witness}, _to_{axis}, NULL))" for pick in ("min", "max")]
         for axis in sphere.AXES
@@ -49,7 +51,7 @@ def _branches(leaves: DataFrame, span: int, count: int) -> DataFrame:
     totals = [
         *sphere.bounds_sql("_to_", "_to_"),
         *(f"({low} + {high}) / 2 AS _ball_{axis}" for axis, (low, high) in ends.items()),
-        f"IF(count(*) >= {count}, sqrt({diagonal}) / 2 + {SLACK_M}, NULL) AS _radius",
+        f"IF(count_if({witness}) = {count}, sqrt({diagonal}) / 2 + {SLACK_M}, NULL) AS _radius",
     ]
     return (
         leaves.groupBy(F.expr(f"_number DIV {span} AS _child"))

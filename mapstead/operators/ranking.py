@@ -48,7 +48,7 @@ def with_ordinal(
     return numbered.select(*rows.columns, F.expr("_serial + _shift").alias(name))
 
 
-def with_position(
+def with_row_number(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
     """Number all rows of each group from 1: by a window, or by a distributed sort if it is huge."""

@@ -43,8 +43,12 @@ def row_bytes_sql(rows: DataFrame) -> str:
 
 
 def _row_hash(rows: DataFrame) -> Column:
-    """A hash of the row's values, so that a retried task sends each row the same way again."""
-    return F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+    """A hash that a retried task computes again for each row, unlike a random number.
+
+    It includes the partition, so that even rows with equal values are spread.
+    """
+    values = (name for name, kind in rows.dtypes if "map<" not in kind)
+    return F.xxhash64(F.spark_partition_id(), *values)
 
 
 def join_on(

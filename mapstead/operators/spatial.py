@@ -8,21 +8,15 @@ country's border instead of all of it. A null ``other_geometry`` means that the
 inside the polygon and needs no test.
 """
 
-from collections.abc import Collection
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapstead.functions import boxes, cells
 from mapstead.functions.batch import with_column, with_fields
-from mapstead.functions.geometry import describe, relate, wkb
-from mapstead.functions.geometry.pieces import PIECE_VERTICES, grid_pieces
+from mapstead.functions.geometry import describe, relate
+from mapstead.functions.geometry.pieces import grid_pieces
 from mapstead.functions.sphere import METRES_PER_DEGREE
-from mapstead.operators import grid
-
-# Shapes with longer WKB than this are worth cutting into pieces.
-CUT_ABOVE_BYTES = 2 * PIECE_VERTICES * wkb.VERTEX_BYTES
+from mapstead.operators.grid import PROBE_LEVEL, BoxIndex, take_census
 
 
 def usable(features: DataFrame) -> DataFrame:
@@ -49,31 +43,11 @@ def _padded_sql(box: str, reach_m: float) -> str:
     )
 
 
-def _index(shapes: DataFrame, levels: Collection[int], widest: float, reach_m: float) -> grid.Side:
-    """Store simple shapes whole and detailed ones as pieces, for probes of the given levels."""
-    detailed = F.length("geometry") > CUT_ABOVE_BYTES
-    carried = [name for name in shapes.columns if name not in ("geometry", "dimension", "envelope")]
-    cut = (
-        shapes.where(detailed)
-        .select(*carried, "geometry")
-        .hint("rebalance")
-        .select(*carried, F.explode(grid_pieces(levels, widest, reach_m)("geometry")).alias("_piece"))
-        .selectExpr(
-            *(f"`{name}`" for name in carried),
-            "_piece.geometry",
-            "_piece.dimension",
-            "_piece.envelope",
-            f"_piece.level + IF(_piece.column IS NULL, NULL, {grid.PINNED}) AS _tier",
-            "_piece.column AS _column",
-            "_piece.row AS _row",
-            "nvl2(_piece.column, _piece.level + 1, 0) AS _coarsest",
-            "_piece.finest_probe AS _finest",
-        )
-    )
-    entries = usable(shapes.where(~detailed)).unionByName(cut, allowMissingColumns=True)
-    entries = _as_other(entries.withColumn("envelope", F.expr(_padded_sql("envelope", reach_m))))
-    tier = f"nvl(_tier, {cells.level_sql('other_envelope', cells.FINEST_LEVEL)})"
-    return grid.stored(entries, "other_envelope", tier)
+def _index(shapes: DataFrame, pieces: Column, reach_m: float = 0.0) -> BoxIndex:
+    """Store the shapes' ``pieces`` under their envelopes, widened by ``reach_m``."""
+    entries = shapes.select(*shapes.drop("geometry").columns, F.inline(pieces))
+    padded = entries.withColumn("envelope", F.expr(_padded_sql("envelope", reach_m)))
+    return BoxIndex.build(_as_other(padded), "other_envelope")
 
 
 def _both(first: Column, second: Column | None) -> Column:
@@ -86,10 +60,11 @@ def candidates(probes: DataFrame, shapes: DataFrame, condition: Column | None =
     Within the probe's envelope, ``other_geometry`` is the same as the whole right-hand shape.
     Probes that bring their own ``envelope`` need no geometry.
     """
-    side = grid.measured(usable(probes), "envelope")
-    index = _index(shapes, list(side.weights), side.widest, reach_m=0.0)
-    served = F.expr(f"_finest IS NULL OR {side.tier} BETWEEN _coarsest AND _finest")
-    return grid.join_sides(side, index, _both(served, condition)).drop("_coarsest", "_finest")
+    probes = usable(probes)
+    census = take_census(probes, "envelope")
+    index = _index(shapes, grid_pieces(list(census.weights), census.widest)("geometry"))
+    served = _both(F.expr(f"{PROBE_LEVEL} BETWEEN _coarsest AND _finest"), condition)
+    return index.join(probes, "envelope", served, census).drop("_coarsest", "_finest")
 
 
 def box_candidates(probes: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -120,32 +95,29 @@ class ShapeSet:
     """The usable features of one set, decoded and stored once for pairing with each other."""
 
     def __init__(self, features: DataFrame):
-        tier = cells.level_sql("envelope", cells.FINEST_LEVEL)
-        self._side = grid.stored(usable(features), "envelope", tier)
-        self.rows = self._side.rows.drop(self._side.tier)
+        self._index = BoxIndex.build(usable(features), "envelope")
+        self.rows = self._index.rows.drop("_tier")
 
     def candidate_pairs(self, condition: Column | None = None) -> DataFrame:
         """Pairs ``id`` < ``other_id`` whose envelopes overlap, with both shapes whole."""
-        others = self._side.rows.withColumnsRenamed({n: f"other_{n}" for n in self.rows.columns})
-        index = replace(self._side, rows=others, box="other_envelope")
-        return grid.join_sides(self._side, index, _both(F.expr("id < other_id"), condition))
+        return self._index.self_join(_both(F.expr("id < other_id"), condition))
 
 
 class PointLocator:
     """Shapes prepared once for looking up any number of ``lon``, ``lat`` positions."""
 
     def __init__(self, shapes: DataFrame, reach_m: float = 0.0):
-        self.reach_m = reach_m
-        self.index = _index(shapes, [cells.POINT_LEVEL], 0.0, reach_m)
+        pieces = grid_pieces([cells.POINT_LEVEL], widest_probe=0.0, reach_m=reach_m)
+        self.reach_m, self.index = reach_m, _index(shapes, pieces("geometry"), reach_m)
 
     def covering(self, points: DataFrame) -> DataFrame:
         """Each point with every shape whose valid bbox and usable geometry both hold it."""
         in_box = boxes.is_valid("other_bbox") & boxes.overlap(boxes.POINT, "other_bbox")
         held = F.isnull("other_geometry") | relate.covers_point("other_geometry", "lon", "lat")
-        return grid.join_points(points, self.index, in_box).where(held)
+        return self.index.join(points, boxes.POINT, in_box).where(held)
 
     def within_reach(self, points: DataFrame) -> DataFrame:
         """Each point with every shape at most ``reach_m`` away, and that ``distance_m``."""
         distance = F.nvl(relate.distance_m("other_geometry", "lon", "lat"), F.lit(0.0))
-        pairs = with_column(grid.join_points(points, self.index), "distance_m", distance)
+        pairs = with_column(self.index.join(points, boxes.POINT), "distance_m", distance)
         return pairs.where(F.col("distance_m") <= self.reach_m)

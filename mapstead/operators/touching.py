@@ -12,15 +12,6 @@ from mapstead.operators.skew import Lookup
 DISTRICT_LEVEL = 7
 
 
-def distinct_shapes(features: DataFrame) -> DataFrame:
-    """Merge rows that differ only in ``id`` into the one with the least, and count ``copies``.
-
-    A shape that is repeated a million times would otherwise form a million squared pairs.
-    """
-    shape = [name for name in features.columns if name != "id"]
-    return features.groupBy(*shape).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-
-
 def touching_pairs(shapes: spatial.ShapeSet, condition: Column | None = None) -> DataFrame:
     """The links ``a`` < ``b`` between shapes that share a point."""
     district = cells.district_sql("envelope.xmin", "envelope.ymin", DISTRICT_LEVEL)

@@ -1,4 +1,4 @@
-"""The jobs. Most take a session and the folder of raw tables, and return a DataFrame.
+"""The jobs. Most take a session and the source of their tables, and return a DataFrame.
 
 Where plain SQL can state a job's result, a constant ``<JOB>_SQL`` next to it does so in DuckDB's
 dialect, and the tests compare the two.

@@ -8,30 +8,32 @@ from mapstead.functions.batch import with_column
 from mapstead.functions.geometry import describe, overlay
 from mapstead.model.layers import BUILDINGS, PLACES
 from mapstead.operators import spatial, touching
+from mapstead.operators.copies import distinct_outlines, merge_copies
 from mapstead.operators.skew import with_group_totals
 from mapstead.plans.divisions import land_areas, totals_per_area
-from mapstead.sources import raw
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 from mapstead.workspace import store
 
 FLOOR_HEIGHT_M = 3.0
 
 
-def building_points(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+def building_points(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
     """The buildings with a valid bbox, with its centre as ``lon`` and ``lat``."""
-    buildings = raw.rows(spark, folder, BUILDINGS).where(boxes.is_valid("bbox"))
+    buildings = inputs.rows(spark, source, BUILDINGS).where(boxes.is_valid("bbox"))
     return buildings.select(*map(F.expr, columns), *boxes.centre("bbox"))
 
 
-def _footprints(spark: SparkSession, folder: str) -> DataFrame:
-    buildings = raw.rows(spark, folder, BUILDINGS).where(boxes.is_valid("bbox"))
+def _footprints(spark: SparkSession, source: Source) -> DataFrame:
+    buildings = inputs.rows(spark, source, BUILDINGS).where(boxes.is_valid("bbox"))
     return buildings.select("id", "bbox", "geometry")
 
 
 def building_vertical_extent(
-    spark: SparkSession, folder: str, floor_height_m: float = FLOOR_HEIGHT_M
+    spark: SparkSession, source: Source, floor_height_m: float = FLOOR_HEIGHT_M
 ) -> DataFrame:
     """Each building's bottom and top for 3D display, from floors where heights are missing."""
-    measured = raw.rows(spark, folder, BUILDINGS).selectExpr(
+    measured = inputs.rows(spark, source, BUILDINGS).selectExpr(
         "id",
         "nanvl(min_height, NULL) AS base",
         "nanvl(height, NULL) AS height",
@@ -63,12 +65,12 @@ BUILDING_VERTICAL_EXTENT_SQL = """
     FROM raw_buildings"""
 
 
-def places_in_buildings(spark: SparkSession, folder: str) -> DataFrame:
+def places_in_buildings(spark: SparkSession, source: Source) -> DataFrame:
     """Each place with the footprints it lies in or on, and how many places each of those holds."""
-    places = raw.rows(spark, folder, PLACES).selectExpr(
+    places = inputs.rows(spark, source, PLACES).selectExpr(
         "id AS place_id", "basic_category", "bbox", "geometry"
     )
-    buildings = raw.rows(spark, folder, BUILDINGS).selectExpr(
+    buildings = inputs.rows(spark, source, BUILDINGS).selectExpr(
         "id AS building_id", "class AS building_class", "bbox", "geometry"
     )
     columns = "place_id", "building_id", "basic_category", "building_class"
@@ -77,12 +79,12 @@ def places_in_buildings(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select(*columns, "building_places")
 
 
-def overlapping_buildings(spark: SparkSession, folder: str, min_overlap: float = 0.5) -> DataFrame:
+def overlapping_buildings(spark: SparkSession, source: Source, min_overlap: float = 0.5) -> DataFrame:
     """Footprints traced twice: pairs whose intersection is ``min_overlap`` of their union or more.
 
     Footprints whose edges cross have no reliable area and are left out.
     """
-    footprints = spatial.ShapeSet(spatial.usable(_footprints(spark, folder)).where("dimension = 2"))
+    footprints = spatial.ShapeSet(spatial.usable(_footprints(spark, source)).where("dimension = 2"))
     pairs = footprints.candidate_pairs(boxes.overlap("bbox", "other_bbox"))
     both = "geometry", "other_geometry"
     scored = with_column(pairs, "overlap", overlay.intersection_over_union(*both))
@@ -94,9 +96,9 @@ def overlapping_buildings(spark: SparkSession, folder: str, min_overlap: float =
     )
 
 
-def building_blocks(spark: SparkSession, folder: str) -> DataFrame:
+def building_blocks(spark: SparkSession, source: Source) -> DataFrame:
     """Blocks of two or more buildings that touch or overlap, with their size and extent."""
-    footprints = spatial.ShapeSet(touching.distinct_shapes(_footprints(spark, folder)))
+    footprints = spatial.ShapeSet(merge_copies(_footprints(spark, source)))
     links = touching.touching_pairs(footprints, boxes.overlap("bbox", "other_bbox"))
     return (
         touching.with_component(footprints.rows.select("id", "copies", "bbox"), links)
@@ -111,19 +113,18 @@ def building_blocks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def division_building_stock(spark: SparkSession, folder: str) -> DataFrame:
+def division_building_stock(spark: SparkSession, source: Source) -> DataFrame:
     """Buildings, footprint area and built volume of every land area, by the buildings' centres."""
     height = f"""CASE WHEN height > 0 AND height < double('inf') THEN height
                       WHEN num_floors > 0 THEN num_floors * {FLOOR_HEIGHT_M}D END AS height"""
-    buildings = building_points(spark, folder, height, "geometry")
-    buildings = with_column(buildings, "footprint", describe.polygon_area_m2("geometry"))
-    areas = land_areas(spark, folder)
-    locator = spatial.PointLocator(areas.drop("subtype"))
+    buildings = building_points(spark, source, height, "geometry")
+    buildings = buildings.withColumn("footprint", describe.polygon_area_m2("geometry"))
+    areas = land_areas(spark, source)
     return totals_per_area(
         areas,
-        locator.covering(buildings.drop("geometry").where("footprint IS NOT NULL")),
-        building_count="count(*)",
+        spatial.PointLocator(distinct_outlines(areas)).covering(buildings.drop("geometry")),
+        building_count="count(footprint)",
         footprint_m2="sum(footprint)",
-        with_height="count(height)",
+        with_height="count(footprint * height)",
         volume_m3="sum(footprint * height)",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mapstead.functions import boxes
 from mapstead.model.layers import LAYERS, SRID, Layer
-from mapstead.operators.clustering import clustered
+from mapstead.operators.clustering import in_map_order
 from mapstead.plans.landing import REGION, landed_rows
 from mapstead.sources.releases import Release
 
@@ -20,7 +20,7 @@ def declare_table(spark: SparkSession, release: Release, layer: Layer, region: b
         table_properties={"geometry.srid": str(SRID)},
     )
     def rows() -> DataFrame:
-        return clustered(landed_rows(spark.read.parquet(release.folder(layer)), region))
+        return in_map_order(landed_rows(spark.read.parquet(release.folder(layer)), region))
 
 
 def declare_tables(spark: SparkSession, release: Release, region: boxes.Box = REGION) -> None:

@@ -13,7 +13,8 @@ from mapstead.plans import statements
 from mapstead.plans.buildings import building_points
 from mapstead.plans.landing import REGION
 from mapstead.plans.places import IN_BUSINESS, most_confident_first
-from mapstead.sources import raw
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 from mapstead.workspace import store
 
 # Zoom levels that are thinned together before the next ones start from their survivors.
@@ -23,15 +24,15 @@ ZOOMS_PER_STEP = 6
 BLOCK_DEPTH = 14
 
 
-def tile_density_pyramid(spark: SparkSession, folder: str, max_zoom: int = 14) -> DataFrame:
+def tile_density_pyramid(spark: SparkSession, source: Source, max_zoom: int = 14) -> DataFrame:
     """Places and buildings per map tile at every zoom. Only the deepest zoom counts features."""
 
     def centres(layer: Layer) -> DataFrame:
-        rows = raw.rows(spark, folder, layer).where(boxes.is_valid("bbox"))
+        rows = inputs.rows(spark, source, layer).where(boxes.is_valid("bbox"))
         return rows.select(*boxes.centre("bbox")).where(tiles.on_map())
 
     return (
-        raw.by_layer(centres, (PLACES, BUILDINGS))
+        inputs.by_layer(centres, (PLACES, BUILDINGS))
         .groupBy(*tiles.tile_of(max_zoom))
         .agg(
             F.expr("count_if(layer = 'places') AS places"),
@@ -75,10 +76,10 @@ def best_per_tile(places: DataFrame, max_zoom: int, per_tile: int) -> DataFrame:
 
 
 def thin_places(
-    spark: SparkSession, folder: str, max_zoom: int = 16, per_tile: int = 4
+    spark: SparkSession, source: Source, max_zoom: int = 16, per_tile: int = 4
 ) -> DataFrame:
     """The lowest zoom at which each place is among the best of its tile; null if it never is."""
-    places = raw.rows(spark, folder, PLACES).where(IN_BUSINESS)
+    places = inputs.rows(spark, source, PLACES).where(IN_BUSINESS)
     places = points.usable_points(places.select("id", "confidence", "geometry"))
     places = places.where(tiles.on_map())
     return (
@@ -132,7 +133,7 @@ def _quadtree_leaves(finest: DataFrame, capacity: int, max_depth: int) -> DataFr
 
 def adaptive_grid(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     root: boxes.Box = REGION,
     capacity: int = 100,
     max_depth: int = 20,
@@ -142,7 +143,7 @@ def adaptive_grid(
     A cell's name is ``r`` and the path to it: 0 south-west, 1 south-east, 2 north-west and 3
     north-east.
     """
-    inside = building_points(spark, folder).where(boxes.overlap(boxes.POINT, root.sql))
+    inside = building_points(spark, source).where(boxes.overlap(boxes.POINT, root.sql))
     finest = inside.selectExpr(
         f"{_grid_index_sql('lon', root.xmin, root.xmax, max_depth)} AS x",
         f"{_grid_index_sql('lat', root.ymin, root.ymax, max_depth)} AS y",

@@ -6,38 +6,41 @@ from pyspark.sql import functions as F
 from mapstead.functions import boxes, sphere
 from mapstead.functions.geometry import describe, relate
 from mapstead.model.layers import DIVISION_AREAS
-from mapstead.model.vocabulary import DIVISION_SUBTYPES, listed
+from mapstead.model.vocabulary import DIVISION_CLASSES, DIVISION_SUBTYPES, listed
 from mapstead.operators import spatial
+from mapstead.operators.copies import by_outline, merge_copies
 from mapstead.operators.skew import Lookup, with_group_totals
 from mapstead.plans import statements
-from mapstead.sources import raw
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 
 # A subtype's position from 1 for a country to 12 for a microhood; null for any other value.
 SUBTYPE_RANK = f"int(nullif(array_position(array{listed(DIVISION_SUBTYPES)}, subtype), 0))"
 
+LAND_OR_MARITIME = f"class IN {listed(DIVISION_CLASSES)} AND division_id IS NOT NULL"
+
 
 def subtype_of_rank(rank: str) -> str:
     """SQL for the inverse of ``SUBTYPE_RANK``."""
     return f"get(array{listed(DIVISION_SUBTYPES)}, {rank} - 1)"
 
 
-def land_areas(spark: SparkSession, folder: str) -> DataFrame:
+def land_areas(spark: SparkSession, source: Source) -> DataFrame:
     """The areas that stop at the coast, each with its ``area_id`` and ``subtype``."""
-    areas = raw.rows(spark, folder, DIVISION_AREAS).where("class = 'land'")
+    areas = inputs.rows(spark, source, DIVISION_AREAS).where("class = 'land'")
     return areas.selectExpr("id AS area_id", "subtype", "bbox", "geometry")
 
 
 def totals_per_area(areas: DataFrame, matches: DataFrame, **totals: str) -> DataFrame:
-    """SQL aggregates over each area's matches, 0 for an area without any."""
-    summed = matches.groupBy("area_id").agg(*(F.expr(f"{t} AS {n}") for n, t in totals.items()))
-    return areas.join(summed, "area_id", "left").selectExpr(
-        "area_id", "subtype", *(f"nvl({name}, 0) AS {name}" for name in totals)
-    )
+    """Each area with SQL aggregates over the matches of its ``outline``; 0 if it has none."""
+    summed = matches.groupBy("outline").agg(*(F.expr(f"{t} AS {n}") for n, t in totals.items()))
+    joined = Lookup(summed).join(by_outline(areas), ["outline"], "left")
+    return joined.drop("outline").fillna(0, list(totals))
 
 
-def division_levels(spark: SparkSession, folder: str) -> DataFrame:
+def division_levels(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each area's kind, and mark the one area per division to draw and to geocode with."""
-    areas = raw.rows(spark, folder, DIVISION_AREAS)
+    areas = inputs.rows(spark, source, DIVISION_AREAS)
     # The picks are joined back by area id, which is unique, so a large division causes no skew.
     picks = (
         areas.where("is_land OR is_territorial")
@@ -68,23 +71,29 @@ DIVISION_LEVELS_SQL = f"""
     WINDOW division AS (PARTITION BY division_id, CASE WHEN division_id IS NULL THEN id END)"""
 
 
-def land_maritime_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair each division's land and maritime areas, and show the areas that lack a partner."""
+def coastal_divisions(areas: DataFrame) -> Lookup:
+    """The ``division_id`` values that occur with both classes among ``LAND_OR_MARITIME`` areas."""
+    has_both = F.expr("bool_or(class = 'land') AND bool_or(class = 'maritime') AS has_both")
+    return Lookup(areas.groupBy("division_id").agg(has_both).where("has_both").drop("has_both"))
 
-    def of_class(kind: str) -> DataFrame:
-        return (
-            raw.rows(spark, folder, DIVISION_AREAS)
-            .where(f"class = '{kind}' AND division_id IS NOT NULL")
-            .selectExpr("division_id", f"id AS {kind}_id", f"bbox AS {kind}")
-        )
 
-    # A full outer join cannot be salted, so it is put together from two joins that can.
-    land, maritime, key = of_class("land"), of_class("maritime"), ["division_id"]
-    with_land = Lookup(maritime).join(land, key, "left")
-    landless = Lookup(land.select(*key).distinct()).join(maritime, key, "left_anti")
+def land_maritime_pairs(spark: SparkSession, source: Source) -> DataFrame:
+    """Pair each division's land and maritime areas, and show the areas that lack a partner."""
+    areas = inputs.rows(spark, source, DIVISION_AREAS).where(LAND_OR_MARITIME)
+
+    def of_class(rows: DataFrame, kind: str) -> DataFrame:
+        chosen = rows.where(F.col("class") == kind)
+        return chosen.selectExpr("division_id", f"id AS {kind}_id", f"bbox AS {kind}")
+
+    # A full outer join cannot be salted, so the pairs and the single areas are found separately.
+    key = ["division_id"]
+    pairs = Lookup(of_class(areas, "maritime")).join(of_class(areas, "land"), key)
+    singles = coastal_divisions(areas).join(areas, key, "left_anti")
+    for kind in DIVISION_CLASSES:
+        pairs = pairs.unionByName(of_class(singles, kind), allowMissingColumns=True)
     pairing = "IF(land_id IS NULL, 'maritime_only', IF(maritime_id IS NULL, 'land_only', 'both'))"
     comparable = boxes.is_valid("land") & boxes.is_valid("maritime")
-    return with_land.unionByName(landless, allowMissingColumns=True).select(
+    return pairs.select(
         "division_id",
         "land_id",
         "maritime_id",
@@ -105,16 +114,17 @@ LAND_MARITIME_PAIRS_SQL = f"""
     FULL JOIN (FROM areas WHERE class = 'maritime') m USING (division_id)"""
 
 
-def division_parents(spark: SparkSession, folder: str) -> DataFrame:
+def division_parents(spark: SparkSession, source: Source) -> DataFrame:
     """Each land area's parent: the most specific broader area that covers all of its vertices."""
     land = (
-        raw.rows(spark, folder, DIVISION_AREAS)
+        inputs.rows(spark, source, DIVISION_AREAS)
         .where(f"class = 'land' AND subtype IN {listed(DIVISION_SUBTYPES)}")
         .selectExpr("id AS area_id", f"{SUBTYPE_RANK} AS rank", "country", "geometry")
     )
     children = spatial.usable(land).where("dimension = 2")
-    parents = land.where(F.col("rank") < len(DIVISION_SUBTYPES)).selectExpr(
-        "struct(-rank AS breadth, area_id, country) AS parent", "geometry"
+    parents = merge_copies(land.where(F.col("rank") < len(DIVISION_SUBTYPES)), "area_id")
+    parents = parents.selectExpr(
+        "struct(-rank AS breadth, area_id, country) AS parent", "copies", "geometry"
     )
     broader = F.expr("other_dimension = 2 AND -parent.breadth < rank")
     around = boxes.contains("other_envelope", "envelope")
@@ -122,29 +132,29 @@ def division_parents(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spatial.candidates(children, parents, broader & around)
         .where(F.isnull("other_geometry") | covers)
-        .select("area_id", "rank", "country", "parent")
+        .select("area_id", "rank", "country", "parent", "copies")
         .unionByName(children.select("area_id", "rank", "country"), allowMissingColumns=True)
         .groupBy("area_id", "rank", "country")
-        .agg(F.min("parent").alias("closest"), F.expr("int(count(parent)) AS candidate_count"))
+        .agg(F.min("parent").alias("closest"), F.sum("copies").alias("candidates"))
         .selectExpr(
             "area_id",
             f"{subtype_of_rank('rank')} AS subtype",
             "closest.area_id AS parent_id",
             f"{subtype_of_rank('-closest.breadth')} AS parent_subtype",
-            "candidate_count",
+            "int(nvl(candidates, 0)) AS candidate_count",
             "country = closest.country AS same_country",
         )
     )
 
 
-def division_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+def division_neighbours(spark: SparkSession, source: Source) -> DataFrame:
     """Land areas of one kind that share edges, with the length of their common border.
 
     Neighbours have the very same vertices, so this is an equi-join on edges. Areas with identical
     outlines take part in it as one ``shape``, and are told apart again at the end.
     """
     areas = with_group_totals(
-        raw.rows(spark, folder, DIVISION_AREAS)
+        inputs.rows(spark, source, DIVISION_AREAS)
         .where("class = 'land' AND subtype IS NOT NULL AND geometry IS NOT NULL")
         .selectExpr("id", "subtype", "geometry", "subtype || sha2(geometry, 256) AS digest"),
         "digest",

@@ -13,8 +13,9 @@ from mapstead.functions.text import normalized_name
 from mapstead.model.layers import BUILDINGS, PLACES
 from mapstead.operators.grid import box_join
 from mapstead.plans.buildings import building_points
-from mapstead.sources import raw
+from mapstead.sources import inputs
 from mapstead.sources.extracts import export
+from mapstead.sources.inputs import Source
 from mapstead.workspace import new_folder
 
 # A quantile's rank is off by at most one part in this many.
@@ -28,11 +29,11 @@ STRIPS = 440
 SLICES = 225
 
 
-def approx_height_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_height_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and the 90th and 99th percentile of building height per subtype."""
     quantiles = F.percentile_approx("height", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        raw.rows(spark, folder, BUILDINGS)
+        inputs.rows(spark, source, BUILDINGS)
         .where("height > 0 AND height < double('inf')")
         .groupBy("subtype")
         .agg(F.count("*").alias("height_count"), quantiles.alias("q"))
@@ -40,12 +41,12 @@ def approx_height_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_names(spark: SparkSession, source: Source) -> DataFrame:
     """About how many different place names each cell of 1 and of 10 degrees holds.
 
     Names are sketched once, per small cell; a large cell merges the sketches of its small ones.
     """
-    places = raw.rows(spark, folder, PLACES).where(boxes.is_valid("bbox"))
+    places = inputs.rows(spark, source, PLACES).where(boxes.is_valid("bbox"))
     places = places.select("names.primary", *boxes.centre("bbox"))
     return (
         with_column(places, "name", normalized_name("primary"))
@@ -121,8 +122,8 @@ def estimate_window_counts(summary: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def approx_window_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def approx_window_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store a summary of where the buildings are, and estimate each search area's count from it."""
-    summary = position_summary(building_points(spark, folder))
+    summary = position_summary(building_points(spark, source))
     stored = export(summary, output or new_folder(spark, "summary"))
-    return estimate_window_counts(stored, raw.table(spark, folder, "search_areas"))
+    return estimate_window_counts(stored, inputs.table(spark, source, "search_areas"))

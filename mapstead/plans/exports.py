@@ -8,12 +8,13 @@ from mapstead.functions.batch import with_column
 from mapstead.functions.geometry import describe
 from mapstead.model.layers import BUILDINGS, PLACES, WATER, Layer
 from mapstead.operators import grid, spatial
-from mapstead.operators.clustering import clustered
+from mapstead.operators.clustering import Clustering
 from mapstead.plans import statements
 from mapstead.plans.geocoding import countries
 from mapstead.plans.landing import flatten_box
-from mapstead.sources import raw
+from mapstead.sources import inputs
 from mapstead.sources.extracts import export
+from mapstead.sources.inputs import Source
 from mapstead.sources.tables import documented
 from mapstead.workspace import new_folder
 
@@ -21,18 +22,26 @@ from mapstead.workspace import new_folder
 LINE_SEPARATORS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 
-def write_extracts(rows: DataFrame, layer: Layer, key: str, root: str) -> DataFrame:
-    """Write source rows as one clustered folder per ``key``, shaped like the landed table."""
-    flat = flatten_box(rows).select(*layer.table_schema.names, key)
-    return export(clustered(documented(flat, layer.table_schema), within=[key]), root, key)
+def write_extracts(
+    members: DataFrame, layer: Layer, key: str, root: str, spread_like: DataFrame
+) -> DataFrame:
+    """Write source rows as one clustered folder per ``key``, shaped like the landed table.
+
+    The map is divided among the writing tasks according to the rows of ``spread_like``, so an
+    extract that holds most of the rows is written by most of the tasks.
+    """
+    clustering = Clustering.fitted(flatten_box(spread_like), spread_like.count())
+    flat = flatten_box(members).select(*layer.table_schema.names, key)
+    return export(clustering.arrange(documented(flat, layer.table_schema), key), root, key)
 
 
-def land_custom_regions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def land_custom_regions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the places in each search area's box to its own folder, all in one job."""
-    regions = raw.table(spark, folder, "search_areas").selectExpr("area_id", "bbox AS region")
+    regions = inputs.table(spark, source, "search_areas").selectExpr("area_id", "bbox AS region")
     regions = regions.where(boxes.is_valid("region"))
-    members = grid.reaching(raw.rows(spark, folder, PLACES), "bbox", regions, "region")
-    written = write_extracts(members, PLACES, "area_id", output or new_folder(spark, "regions"))
+    members = grid.reaching(inputs.rows(spark, source, PLACES), "bbox", regions, "region")
+    root = output or new_folder(spark, "regions")
+    written = write_extracts(members, PLACES, "area_id", root, spread_like=members)
     totals = written.groupBy("area_id").agg(F.count("*").alias("place_count"), *boxes.extremes())
     return regions.select("area_id").join(totals, "area_id", "left").fillna({"place_count": 0})
 
@@ -46,14 +55,13 @@ LAND_CUSTOM_REGIONS_SQL = f"""
 
 
 def country_building_extracts(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Write each country's buildings to its own folder. One on a border goes into both."""
-    buildings = raw.rows(spark, folder, BUILDINGS)
-    located = spatial.meeting(buildings.select("id", "bbox", "geometry"), countries(spark, folder))
-    members = buildings.join(located.select("id", "country").distinct(), "id")
+    buildings = inputs.rows(spark, source, BUILDINGS)
+    members = spatial.meeting(buildings, countries(spark, source))
     root = output or new_folder(spark, "countries")
-    written = write_extracts(members, BUILDINGS, "country", root)
+    written = write_extracts(members, BUILDINGS, "country", root, spread_like=buildings)
     # An empty country code comes back from its folder name as null.
     return written.groupBy(F.expr("nvl(country, '') AS country")).agg(
         F.count("*").alias("building_count"), *boxes.extremes()
@@ -89,10 +97,10 @@ def geojson_lines(features: DataFrame) -> DataFrame:
     )
 
 
-def export_geojson(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def export_geojson(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the water as line-delimited GeoJSON, and return what the files parse back to."""
     columns = F.expr("names.primary AS name"), "subtype", "class", "geometry"
-    lines = geojson_lines(raw.features(spark, folder, WATER, *columns))
+    lines = geojson_lines(inputs.features(spark, source, WATER, *columns))
     written = export(lines, output or new_folder(spark, "geojson"), file_format="text")
     layout = """id string, properties struct<name: string>,
         geometry struct<type: string, coordinates: string>"""

@@ -3,77 +3,82 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mapstead.functions import boxes
 from mapstead.functions.batch import with_column
 from mapstead.functions.text import normalized_name
-from mapstead.model.layers import DIVISION_AREAS, PLACES
+from mapstead.model.layers import BUILDINGS, DIVISION_AREAS, PLACES, Layer
+from mapstead.model.vocabulary import DIVISION_SUBTYPES
 from mapstead.operators import spatial
+from mapstead.operators.copies import by_outline, distinct_outlines, merge_copies
 from mapstead.operators.ranking import top_per_group
 from mapstead.operators.skew import Lookup
-from mapstead.plans.divisions import SUBTYPE_RANK, subtype_of_rank
-from mapstead.sources import raw
+from mapstead.plans import divisions
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 
 
-def countries(spark: SparkSession, folder: str) -> DataFrame:
+def countries(spark: SparkSession, source: Source) -> DataFrame:
     """The full territories of countries and dependencies, each with its ``country`` code."""
     return (
-        raw.rows(spark, folder, DIVISION_AREAS)
+        inputs.rows(spark, source, DIVISION_AREAS)
         .where("is_territorial AND subtype IN ('country', 'dependency') AND country IS NOT NULL")
         .select("country", "bbox", "geometry")
+        .distinct()
     )
 
 
-def localities(spark: SparkSession, folder: str) -> DataFrame:
+def localities(spark: SparkSession, source: Source) -> DataFrame:
     """The full territories of towns and villages, each with its ``area_id``."""
     return (
-        raw.rows(spark, folder, DIVISION_AREAS)
+        inputs.rows(spark, source, DIVISION_AREAS)
         .where("is_territorial AND subtype = 'locality'")
         .selectExpr("id AS area_id", "bbox", "geometry")
     )
 
 
-def _places(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    places = raw.rows(spark, folder, PLACES)
+def _places(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
+    places = inputs.rows(spark, source, PLACES)
     return places.selectExpr("id AS place_id", "bbox", "geometry", *columns)
 
 
-def reverse_geocode_places(spark: SparkSession, folder: str) -> DataFrame:
+def reverse_geocode_places(spark: SparkSession, source: Source) -> DataFrame:
     """Every place with its country, region, locality and most specific area.
 
     A place on a border is in both areas, and the one with the smaller id is named.
     """
-    places = _places(spark, folder)
+    places = _places(spark, source)
     areas = (
-        raw.rows(spark, folder, DIVISION_AREAS)
+        inputs.rows(spark, source, DIVISION_AREAS)
         .where("is_territorial")
-        .selectExpr("id AS area_id", f"{SUBTYPE_RANK} AS rank", "bbox", "geometry")
-    )
-    named_kinds = (
-        F.expr(f"min(IF({subtype_of_rank('rank')} = '{kind}', area_id, NULL)) AS {kind}_area_id")
-        for kind in ("country", "region", "locality")
+        .selectExpr("id AS area_id", f"{divisions.SUBTYPE_RANK} AS rank", "bbox", "geometry")
     )
+    ranks = {kind: DIVISION_SUBTYPES.index(kind) + 1 for kind in ("country", "region", "locality")}
     return (
-        spatial.meeting(places, areas)
-        .select("place_id", "area_id", "rank")
+        spatial.meeting(places, merge_copies(areas, "area_id"))
+        .select("place_id", "area_id", "rank", "copies")
         .unionByName(places.select("place_id"), allowMissingColumns=True)
         .groupBy("place_id")
         .agg(
-            F.expr("int(count(area_id)) AS match_count"),
-            *named_kinds,
+            F.expr("int(nvl(sum(copies), 0)) AS match_count"),
+            *(
+                F.expr(f"min(area_id) FILTER (WHERE rank = {rank}) AS {kind}_area_id")
+                for kind, rank in ranks.items()
+            ),
             F.expr("min(nvl2(rank, struct(-rank, area_id), NULL)).area_id AS finest_area_id"),
-            F.expr(f"{subtype_of_rank('max(rank)')} AS finest_subtype"),
+            F.expr(f"{divisions.subtype_of_rank('max(rank)')} AS finest_subtype"),
         )
     )
 
 
-def address_country_check(spark: SparkSession, folder: str) -> DataFrame:
+def address_country_check(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the country in each place's first address with the countries its position is in."""
-    places = _places(spark, folder, "upper(trim(get(addresses.country, 0))) AS stated_country")
+    places = _places(spark, source, "upper(trim(get(addresses.country, 0))) AS stated_country")
     places = places.where("stated_country IS NOT NULL")
     verdict = """CASE WHEN size(located) = 0 THEN 'unlocated'
                       WHEN array_contains(located, stated_country) THEN 'match'
                       ELSE 'mismatch' END"""
     return (
-        spatial.meeting(places, countries(spark, folder))
+        spatial.meeting(places, countries(spark, source))
         .select("place_id", "stated_country", "country")
         .unionByName(places.select("place_id", "stated_country"), allowMissingColumns=True)
         .groupBy("place_id", "stated_country")
@@ -87,17 +92,17 @@ def address_country_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def brand_presence(spark: SparkSession, folder: str) -> DataFrame:
+def brand_presence(spark: SparkSession, source: Source) -> DataFrame:
     """Each brand's outlets per country, with spelling variants of its name brought together."""
     outlets = _places(
         spark,
-        folder,
+        source,
         "brand.names.primary AS spelling",
         "brand.wikidata",
         "operating_status <=> 'open' AS is_open",
     ).where("spelling != ''")
     spellings = (
-        spatial.meeting(outlets, countries(spark, folder))
+        spatial.meeting(outlets, countries(spark, source))
         .select("place_id", "country", "spelling", "wikidata", "is_open")
         .distinct()
     )
@@ -115,17 +120,15 @@ def brand_presence(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def offshore_places(spark: SparkSession, folder: str) -> DataFrame:
+def offshore_places(spark: SparkSession, source: Source) -> DataFrame:
     """The places in a division's territorial waters: in its maritime area, but not on its land."""
-    areas = (
-        raw.rows(spark, folder, DIVISION_AREAS)
-        .where("class IN ('land', 'maritime') AND division_id IS NOT NULL")
-        .selectExpr("id", "division_id", "subtype", "class = 'land' AS dry", "bbox", "geometry")
+    areas = inputs.rows(spark, source, DIVISION_AREAS).where(divisions.LAND_OR_MARITIME)
+    shapes = areas.selectExpr(
+        "id", "division_id", "subtype", "class = 'land' AS dry", "bbox", "geometry"
     )
-    coastal = areas.groupBy("division_id").agg(F.expr("min(dry) != max(dry) AS has_both"))
-    coastal_areas = Lookup(coastal.where("has_both")).join(areas, ["division_id"], "left_semi")
+    coastal = divisions.coastal_divisions(areas).join(shapes, ["division_id"], "left_semi")
     return (
-        spatial.meeting(_places(spark, folder), coastal_areas)
+        spatial.meeting(_places(spark, source), merge_copies(coastal))
         .groupBy("place_id", "division_id")
         .agg(F.max("dry").alias("on_land"), F.min(F.struct("id", "subtype")).alias("waters"))
         .where("NOT on_land")
@@ -133,19 +136,44 @@ def offshore_places(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def division_top_categories(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
+def division_top_categories(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
     """Each locality's most frequent place categories, and how far they exceed the overall mix."""
-    places = _places(spark, folder, "basic_category").where("basic_category != ''").drop("place_id")
+    places = _places(spark, source, "basic_category").where("basic_category != ''").drop("place_id")
     overall = Lookup(places.groupBy("basic_category").count(), places=F.sum("count"))
-    in_area = F.sum("place_count").over(Window.partitionBy("area_id"))
+    areas = localities(spark, source)
+    in_area = F.sum("place_count").over(Window.partitionBy("outline"))
     local = (
-        spatial.meeting(places, localities(spark, folder))
-        .groupBy("area_id", "basic_category")
+        spatial.meeting(places, distinct_outlines(areas))
+        .groupBy("outline", "basic_category")
         .agg(F.count("*").alias("place_count"))
         .withColumn("share", F.col("place_count") / in_area)
     )
-    top = top_per_group(local, ["area_id"], [F.desc("place_count"), "basic_category"], count)
+    top = top_per_group(local, ["outline"], [F.desc("place_count"), "basic_category"], count)
     lift = F.col("share") / (F.col("count") / overall.metrics["places"])
-    return overall.join(top, ["basic_category"]).select(
-        "area_id", "rank", "basic_category", "place_count", "share", lift.alias("lift")
+    profiles = Lookup(overall.join(top, ["basic_category"]).withColumn("lift", lift))
+    return profiles.join(by_outline(areas), ["outline"]).select(
+        "area_id", "rank", "basic_category", "place_count", "share", "lift"
+    )
+
+
+def contested_ground(spark: SparkSession, source: Source) -> DataFrame:
+    """How many places and buildings lie where the territories of several countries overlap.
+
+    These features go into more than one country's extract and statistics. One row per layer and
+    set of ``countries``, with the box around the features' positions, which are their box centres.
+    """
+
+    def centres(layer: Layer) -> DataFrame:
+        rows = inputs.rows(spark, source, layer).where(boxes.is_valid("bbox"))
+        return rows.select(*boxes.centre("bbox"), "id")
+
+    features = inputs.by_layer(centres, (PLACES, BUILDINGS))
+    return (
+        spatial.PointLocator(countries(spark, source))
+        .covering(features)
+        .groupBy("id", "layer", "lon", "lat")
+        .agg(F.sort_array(F.collect_set("country")).alias("claimants"))
+        .where("size(claimants) > 1")
+        .groupBy("layer", F.array_join("claimants", ",").alias("countries"))
+        .agg(F.count("*").alias("feature_count"), *boxes.extremes(boxes.POINT))
     )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from mapstead.functions import boxes
 from mapstead.model.drift import require_schema
 from mapstead.model.layers import LAYERS, SRID, Layer
-from mapstead.operators.clustering import COPY_COLUMN
-from mapstead.sources import raw
+from mapstead.operators.clustering import with_source_row
+from mapstead.sources import inputs
 from mapstead.sources.releases import DEFAULT_RELEASE, Release
 from mapstead.sources.tables import DEFAULT_CATALOG, DEFAULT_SCHEMA, ClusteredTable, Target
 from mapstead.workspace import run_together
@@ -55,9 +55,7 @@ def land(
 ) -> None:
     """Replace a table's rows by the region's rows of a file source with the layer's columns."""
     require_schema(layer.name, source.schema, layer.source_schema)
-    if layer.has_copies:
-        position = F.expr("xxhash64(_metadata.file_path, _metadata.row_index)")
-        source = source.withColumn(COPY_COLUMN, position)
+    source = with_source_row(source) if layer.has_copies else source
     table.replace(landed_rows(source, region), label)
 
 
@@ -99,7 +97,7 @@ def refresh_table(
 ) -> DataFrame:
     """Move one table to another release. Returns its new rows, and whether each ``was_landed``."""
     table = target.table(layer)
-    before = raw.once(layer, table.read().selectExpr("id", "true AS was_landed"))
+    before = inputs.once(layer, table.read().selectExpr("id", "true AS was_landed"))
     update_tables(release, target, region, [layer])
     return table.read().join(before, "id", "left").fillna({"was_landed": False})
 
@@ -122,7 +120,7 @@ def update_summary(release: Release, target: Target, layers: Iterable[Layer] = L
             *boxes.extremes(),
         )
 
-    return raw.by_layer(summarize, layers).withColumnRenamed("layer", "table_name")
+    return inputs.by_layer(summarize, layers).withColumnRenamed("layer", "table_name")
 
 
 def land_release(
@@ -146,7 +144,7 @@ def land_raw_tables(
     """Land layers straight from a folder of raw tables."""
 
     def write(layer: Layer) -> None:
-        land(target.table(layer, min_files), layer, raw.rows(target.spark, folder, layer))
+        land(target.table(layer, min_files), layer, inputs.rows(target.spark, folder, layer))
 
     run_together(target.spark, write, layers)
     return target

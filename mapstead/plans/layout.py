@@ -12,7 +12,7 @@ from mapstead.model.layers import BUILDINGS, LAYERS, Layer
 from mapstead.operators.grid import reaching
 from mapstead.plans.landing import land, land_raw_tables
 from mapstead.plans.windows import CENTRAL_WINDOW
-from mapstead.sources import raw
+from mapstead.sources import inputs
 from mapstead.sources.tables import ClusteredTable, ScatteredTable, Target
 from mapstead.workspace import run_together
 
@@ -25,7 +25,7 @@ LAYOUTS = {"clustered": ClusteredTable, "unclustered": ScatteredTable}
 def file_envelope_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Land all layers and list each data file with its rows and the box around them."""
     target = land_raw_tables(folder, Target.fresh(spark), min_files=MIN_FILES)
-    return raw.by_layer(lambda layer: target.table(layer).manifest())
+    return inputs.by_layer(lambda layer: target.table(layer).manifest())
 
 
 def features_in_window(table: ClusteredTable, window: boxes.Box) -> DataFrame:
@@ -67,7 +67,7 @@ def skipping_report(rows: DataFrame, files: DataFrame, windows: DataFrame) -> Da
     )
     counts = ("table_rows", "rows_matched", "file_count", "files_hit", "rows_read")
     return (
-        windows.select("area_id", raw.each_layer())
+        windows.select("area_id", inputs.each_layer())
         .unionByName(hits.withColumnRenamed("layout", "only_in"), allowMissingColumns=True)
         .withColumn("layout", each_layout)
         .where("only_in IS NULL OR only_in = layout")
@@ -88,13 +88,13 @@ def layout_skipping_report(spark: SparkSession, folder: str) -> DataFrame:
 
     def write(job: tuple[Layer, str]) -> DataFrame:
         layer, layout = job
-        land(table(*job), layer, raw.rows(spark, folder, layer))
+        land(table(*job), layer, inputs.rows(spark, folder, layer))
         labels = f"'{layer.name}' AS layer", f"'{layout}' AS layout"
         return table(*job).manifest().selectExpr(*labels, "row_count", f"{boxes.FLAT} AS box")
 
     files = reduce(DataFrame.union, run_together(spark, write, product(LAYERS, LAYOUTS), workers=8))
-    rows = raw.by_layer(lambda layer: table(layer, "clustered").read().select(*boxes.SIDES))
-    windows = raw.table(spark, folder, "search_areas").where(boxes.is_valid("bbox"))
+    rows = inputs.by_layer(lambda layer: table(layer, "clustered").read().select(*boxes.SIDES))
+    windows = inputs.table(spark, folder, "search_areas").where(boxes.is_valid("bbox"))
     return skipping_report(
         rows.selectExpr("layer", f"{boxes.FLAT} AS box"), files, windows.select("area_id", "bbox")
     )

@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 from mapstead.model.layers import Layer
 from mapstead.plans import statements
-from mapstead.sources import raw
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 
 
 def localized_names(
-    spark: SparkSession, folder: str, languages: Sequence[str] = ("fr", "de", "el")
+    spark: SparkSession, source: Source, languages: Sequence[str] = ("fr", "de", "el")
 ) -> DataFrame:
     """Every named feature's display name per language tag, falling back to its primary name."""
 
     def named(layer: Layer) -> DataFrame:
-        rows = raw.rows(spark, folder, layer).where("names IS NOT NULL")
-        return raw.once(layer, rows.selectExpr("id", "names.primary AS fallback", "names.common"))
+        rows = inputs.rows(spark, source, layer).where("names IS NOT NULL")
+        return inputs.once(layer, rows.selectExpr("id", "names.primary AS fallback", "names.common"))
 
     return (
-        raw.by_layer(named)
+        inputs.by_layer(named)
         .withColumn("lang", F.explode(F.lit(list(languages))))
         .selectExpr(
             "layer",
@@ -40,18 +41,18 @@ LOCALIZED_NAMES_SQL = f"""
     WHERE names IS NOT NULL"""
 
 
-def name_variants(spark: SparkSession, folder: str, viewer_country: str = "XG") -> DataFrame:
+def name_variants(spark: SparkSession, source: Source, viewer_country: str = "XG") -> DataFrame:
     """One row per official, short or alternate name, and whether to show it in one country."""
     listed = F.array_contains("rule.perspectives.countries", viewer_country).eqNullSafe(True)
     mode = F.col("rule.perspectives.mode")
     shown = F.when(mode == "accepted_by", listed).when(mode == "disputed_by", ~listed)
 
     def ruled(layer: Layer) -> DataFrame:
-        rules = raw.rows(spark, folder, layer).select("id", "names.rules")
-        return raw.once(layer, rules.where("size(rules) > 0"))
+        rules = inputs.rows(spark, source, layer).select("id", "names.rules")
+        return inputs.once(layer, rules.where("size(rules) > 0"))
 
     return (
-        raw.by_layer(ruled)
+        inputs.by_layer(ruled)
         .select("layer", "id", F.posexplode("rules").alias("index", "rule"))
         .select(
             "layer",

@@ -15,7 +15,8 @@ from mapstead.operators.proximity import neighbours_within, with_chain
 from mapstead.operators.skew import Lookup, with_group_totals
 from mapstead.plans.buildings import building_points
 from mapstead.plans.places import IN_BUSINESS
-from mapstead.sources import raw
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 from mapstead.workspace import store, store_observed
 
 EVERYDAY_SERVICES = ("grocery", "pharmacy", "school")
@@ -23,27 +24,27 @@ EVERYDAY_SERVICES = ("grocery", "pharmacy", "school")
 POSITION = ["lon", "lat"]
 
 
-def _places(spark: SparkSession, folder: str, *columns: str, where: str = "true") -> DataFrame:
-    chosen = raw.rows(spark, folder, PLACES).where(where)
+def _places(spark: SparkSession, source: Source, *columns: str, where: str = "true") -> DataFrame:
+    chosen = inputs.rows(spark, source, PLACES).where(where)
     return points.usable_points(chosen.selectExpr(*columns, "geometry"))
 
 
-def nearest_places(spark: SparkSession, folder: str, count: int = 3) -> DataFrame:
+def nearest_places(spark: SparkSession, source: Source, count: int = 3) -> DataFrame:
     """The closest places that are still in business for every request, however far they are."""
-    requests = raw.table(spark, folder, "geocode_requests").where(points.on_globe())
+    requests = inputs.table(spark, source, "geocode_requests").where(points.on_globe())
     requests = requests.select("request_id", *POSITION).dropDuplicates(["request_id"])
-    places = _places(spark, folder, "id AS place_id", where=IN_BUSINESS)
+    places = _places(spark, source, "id AS place_id", where=IN_BUSINESS)
     nearest = nearest_neighbours(requests, "request_id", places, "place_id", count)
     return nearest.select("request_id", "rank", "place_id", "distance_m")
 
 
-def service_access(spark: SparkSession, folder: str, walk_m: float = 500.0) -> DataFrame:
+def service_access(spark: SparkSession, source: Source, walk_m: float = 500.0) -> DataFrame:
     """For every home, the everyday services within walking distance and how far the first is."""
-    homes = building_points(spark, folder, "id AS building_id", "subtype")
+    homes = building_points(spark, source, "id AS building_id", "subtype")
     homes = homes.where("subtype = 'residential'").select("building_id", *points.wrapped())
     counts = {f"{service}_count": service for service in EVERYDAY_SERVICES}
     services = (
-        _places(spark, folder, "categories.primary AS kind", where=IN_BUSINESS)
+        _places(spark, source, "categories.primary AS kind", where=IN_BUSINESS)
         .where(F.col("kind").isin(*EVERYDAY_SERVICES))
         .groupBy(*POSITION)
         .agg(*(F.expr(f"count_if(kind = '{kind}') AS {name}") for name, kind in counts.items()))
@@ -70,10 +71,10 @@ def service_access(spark: SparkSession, folder: str, walk_m: float = 500.0) -> D
 
 
 def place_clusters(
-    spark: SparkSession, folder: str, radius_m: float = 50.0, min_places: int = 5
+    spark: SparkSession, source: Source, radius_m: float = 50.0, min_places: int = 5
 ) -> DataFrame:
     """Commercial centres as dense clusters of places (DBSCAN), named after their least core id."""
-    places = _places(spark, folder, "id")
+    places = _places(spark, source, "id")
     spots = places.groupBy(*POSITION).agg(F.min("id").alias("first"), F.count("*").alias("places"))
     counted = store(
         neighbours_within(spots.drop("places"), spots, radius_m, {"places": "sum"})
@@ -96,9 +97,9 @@ def place_clusters(
     return labelled.select("id", role.alias("role"), "cluster_id", "neighbour_count")
 
 
-def duplicate_place_groups(spark: SparkSession, folder: str, radius_m: float = 50.0) -> DataFrame:
+def duplicate_place_groups(spark: SparkSession, source: Source, radius_m: float = 50.0) -> DataFrame:
     """Records of one place, found by equal names and nearness, and the best record to keep."""
-    named = _places(spark, folder, "id", "nanvl(confidence, NULL) AS confidence", "names.primary")
+    named = _places(spark, source, "id", "nanvl(confidence, NULL) AS confidence", "names.primary")
     named = with_column(named, "name", normalized_name("primary")).where("name IS NOT NULL")
     standing = "struct(confidence IS NULL AS unrated, -confidence AS doubt, id)"
     spot = ["name", *POSITION]

@@ -5,16 +5,22 @@ their outlines the other hides. What is left of every edge is coastline, directe
 its left, and a body's area and outline are plain sums over that.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mapstead.functions.curve import with_curve_position
 from mapstead.functions.geometry import describe, overlay, repair, rings
 from mapstead.model.layers import WATER
 from mapstead.operators import spatial, touching
+from mapstead.operators.copies import merge_copies
+from mapstead.operators.ranking import with_ordinal
 from mapstead.operators.skew import Lookup, with_group_totals
 from mapstead.settings import ROWS_PER_TASK
-from mapstead.sources import raw
+from mapstead.sources import inputs
 from mapstead.sources.extracts import export
+from mapstead.sources.inputs import Source
 from mapstead.workspace import new_folder, store
 
 
@@ -57,21 +63,40 @@ def _coastline(tiles: DataFrame, hidden: DataFrame) -> DataFrame:
     )
 
 
+def _outlines(coastline: DataFrame, bodies: Lookup) -> DataFrame:
+    """Each body as one polygon, or as several ``part`` rows of lines if it is too long for that."""
+    max_edges, edge = ROWS_PER_TASK(coastline.sparkSession), F.struct(*describe.EDGE.names)
+
+    def joined(parts: DataFrame, assemble: Callable[[str], Column]) -> DataFrame:
+        lists = parts.groupBy("body_id", "part").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+        return lists.select("body_id", "part", assemble("edges").alias("geometry"))
+
+    sized = bodies.join(coastline, ["body_id"])
+    whole = sized.where(F.col("edge_count") <= max_edges).selectExpr("*", "0L AS part")
+    polygons = joined(whole, rings.polygon_from_edges)
+    if (bodies.metrics["most_edges"] or 0) <= max_edges:
+        return polygons
+    huge = sized.where(F.col("edge_count") > max_edges).select(*coastline.columns)
+    huge = with_curve_position(huge, "place", "x0", "y0")
+    numbered = with_ordinal(huge, ["place", *describe.EDGE.names], "number", within=["body_id"])
+    stretches = numbered.selectExpr("*", f"number DIV {max_edges} AS part")
+    return polygons.union(joined(stretches, rings.lines_from_edges))
+
+
 def dissolve(tiles: DataFrame, output: str) -> DataFrame:
-    """Merge touching polygons (``id``, ``geometry``), and write ``coastline`` and ``bodies``.
+    """Merge touching polygons (``id``, ``geometry``) into bodies, and return their measures.
 
-    ``coastline`` has the directed edges of every body. ``bodies`` has its measures and, unless it
-    has more edges than one task is given, its outline joined up as one WKB value.
+    ``output`` gets each body's ``geometry`` as WKB. A body with more edges than one task is given
+    would not fit one value, so its coast is written in numbered parts that are MultiLineStrings.
     """
-    distinct = spatial.usable(touching.distinct_shapes(tiles))
+    distinct = spatial.usable(merge_copies(tiles))
     polygons = spatial.ShapeSet(distinct.where("dimension = 2"))
     links = store(touching.touching_pairs(polygons))
     grouped = touching.with_component(polygons.rows, links)
     named = with_group_totals(grouped, "component", F.min("id").alias("body_id"))
     valid = repair.even_odd_ground("geometry").alias("geometry")
     members = Lookup(named.select("body_id", "id", "copies", valid))
-    coastline = _coastline(members.rows, _hidden_stretches(members, links))
-    coastline = export(coastline, f"{output}/coastline")
+    coastline = store(_coastline(members.rows, _hidden_stretches(members, links)))
 
     bodies = Lookup(
         coastline.unionByName(members.rows.select("body_id", "copies"), allowMissingColumns=True)
@@ -81,20 +106,15 @@ def dissolve(tiles: DataFrame, output: str) -> DataFrame:
             F.expr("nvl(sum((x0 - x1) * (y0 + y1) / 2), 0) AS area_deg2"),
             F.expr("nvl(sum(hypot(x1 - x0, y1 - y0)), 0) AS outline_deg"),
             F.expr("count(x0) AS edge_count"),
-        )
-    )
-    fits_a_task = F.col("edge_count") <= ROWS_PER_TASK(tiles.sparkSession)
-    outlines = (
-        bodies.join(coastline, ["body_id"], condition=fits_a_task)
-        .groupBy("body_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*describe.EDGE.names))).alias("edges"))
-        .select("body_id", rings.polygon_from_edges("edges").alias("geometry"))
+        ),
+        most_edges=F.max("edge_count"),
     )
-    return export(bodies.rows.join(outlines.hint("merge"), "body_id", "left"), f"{output}/bodies")
+    export(_outlines(coastline, bodies), output)
+    return bodies.rows
 
 
-def dissolve_ocean(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def dissolve_ocean(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write the ocean without its seams, and return each body's tiles, area and coast length."""
-    tiles = raw.rows(spark, folder, WATER).where("subtype = 'ocean'").select("id", "geometry")
-    bodies = dissolve(raw.once(WATER, tiles), output or new_folder(spark, "ocean"))
+    tiles = inputs.rows(spark, source, WATER).where("subtype = 'ocean'").select("id", "geometry")
+    bodies = dissolve(inputs.once(WATER, tiles), output or new_folder(spark, "ocean"))
     return bodies.select("body_id", "tile_count", "area_deg2", "outline_deg")

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapstead.model.layers import ADDRESS, PLACES
-from mapstead.sources import raw
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 
 IN_BUSINESS = "operating_status IS DISTINCT FROM 'permanently_closed'"
 
@@ -14,10 +15,10 @@ def most_confident_first() -> list[Column]:
     return [F.expr("nanvl(confidence, NULL)").desc_nulls_last(), F.col("id")]
 
 
-def place_addresses(spark: SparkSession, folder: str) -> DataFrame:
+def place_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """One row per address. A place without any has one row at position 0."""
     return (
-        raw.rows(spark, folder, PLACES)
+        inputs.rows(spark, source, PLACES)
         .select("id", F.posexplode_outer("addresses").alias("index", "address"))
         .selectExpr("id AS place_id", "nvl(index + 1, 0) AS position", "address.*")
     )
@@ -30,12 +31,12 @@ PLACE_ADDRESSES_SQL = f"""
          unnest(CASE WHEN len(addresses) > 0 THEN range(1, len(addresses) + 1) ELSE [0] END) t(n)"""
 
 
-def place_categories(spark: SparkSession, folder: str) -> DataFrame:
+def place_categories(spark: SparkSession, source: Source) -> DataFrame:
     """Each place's primary and alternate categories as one list without blanks and repeats."""
     merged = "concat(array(categories.primary), nvl(categories.alternate, array()))"
     cleaned = F.expr(f"array_except({merged}, array('', NULL))")
     return (
-        raw.rows(spark, folder, PLACES)
+        inputs.rows(spark, source, PLACES)
         .select("id", "categories.primary", F.posexplode(cleaned).alias("index", "category"))
         .selectExpr(
             "id AS place_id",
@@ -59,13 +60,13 @@ PLACE_CATEGORIES_SQL = """
     FROM firsts"""
 
 
-def taxonomy_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def taxonomy_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """The places at and below every node of the category tree.
 
     Places are counted per full path first, so only the few distinct paths are expanded.
     """
     return (
-        raw.rows(spark, folder, PLACES)
+        inputs.rows(spark, source, PLACES)
         .groupBy("taxonomy.hierarchy")
         .count()
         .select(F.array_compact("hierarchy").alias("steps"), "count")

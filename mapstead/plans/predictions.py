@@ -16,7 +16,8 @@ from mapstead.functions.text import normalized_name
 from mapstead.model.layers import BUILDINGS, PLACES
 from mapstead.model.vocabulary import BUILDING_SUBTYPES, listed
 from mapstead.plans.buildings import FLOOR_HEIGHT_M
-from mapstead.sources import raw
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 from mapstead.workspace import store, store_observed
 
 HOLDOUT_SHARE = 0.2
@@ -38,8 +39,8 @@ def _examples(rows: DataFrame, known: str, *features: Column) -> DataFrame:
     return rows.select("id", F.expr(f"{known} AS known"), is_holdout, *features)
 
 
-def _measured_buildings(spark: SparkSession, folder: str) -> DataFrame:
-    return with_fields(raw.rows(spark, folder, BUILDINGS), describe.measures("geometry"))
+def _measured_buildings(spark: SparkSession, source: Source) -> DataFrame:
+    return with_fields(inputs.rows(spark, source, BUILDINGS), describe.measures("geometry"))
 
 
 def _classified(rows: DataFrame, known: str, terms: Column, buckets: int) -> DataFrame:
@@ -59,7 +60,7 @@ def _classified(rows: DataFrame, known: str, terms: Column, buckets: int) -> Dat
     return examples.select("id", "known", "is_holdout", predicted)
 
 
-def predict_building_height(spark: SparkSession, folder: str) -> DataFrame:
+def predict_building_height(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate every building's height from its floors, use and footprint.
 
     The model is a ridge regression on the logarithm of the height, solved in one pass. Use and
@@ -74,7 +75,7 @@ def predict_building_height(spark: SparkSession, folder: str) -> DataFrame:
     }
     columns = (F.expr(f"{value} AS {name}") for name, value in features.items())
     examples, found = store_observed(
-        _examples(_measured_buildings(spark, folder), PLAUSIBLE_HEIGHT, *columns),
+        _examples(_measured_buildings(spark, source), PLAUSIBLE_HEIGHT, *columns),
         training=F.expr(f"count_if({IS_TRAINING})"),
     )
     if found["training"]:
@@ -89,7 +90,7 @@ def predict_building_height(spark: SparkSession, folder: str) -> DataFrame:
     return estimated.toDF("id", "known_height", "is_holdout", "predicted_height")
 
 
-def predict_building_subtype(spark: SparkSession, folder: str) -> DataFrame:
+def predict_building_subtype(spark: SparkSession, source: Source) -> DataFrame:
     """Infer every building's broad use from its size, shape and materials."""
     height = f"nvl({PLAUSIBLE_HEIGHT}, {PLAUSIBLE_FLOORS} * {FLOOR_HEIGHT_M}D)"
     traits = {
@@ -100,13 +101,13 @@ def predict_building_subtype(spark: SparkSession, folder: str) -> DataFrame:
     }
     terms = F.array_compact(F.array(*(F.expr(f"'{n} ' || {value}") for n, value in traits.items())))
     known = f"IF(subtype IN {listed(BUILDING_SUBTYPES)}, subtype, NULL)"
-    classified = _classified(_measured_buildings(spark, folder), known, terms, buckets=1 << 11)
+    classified = _classified(_measured_buildings(spark, source), known, terms, buckets=1 << 11)
     return classified.toDF("id", "known_subtype", "is_holdout", "predicted_subtype")
 
 
-def predict_place_category(spark: SparkSession, folder: str) -> DataFrame:
+def predict_place_category(spark: SparkSession, source: Source) -> DataFrame:
     """Suggest a basic category for every named place from the words of its name and brand."""
-    places = raw.rows(spark, folder, PLACES).where("names.primary != ''")
+    places = inputs.rows(spark, source, PLACES).where("names.primary != ''")
     text = normalized_name(F.expr("upper(concat_ws(' ', names.primary, brand.names.primary))"))
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     known = "IF(basic_category = '', NULL, basic_category)"

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from mapstead.functions.text import parsed_instant
 from mapstead.plans import statements
-from mapstead.sources import raw
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 
 LINEAGE_FIELDS = ("property", "dataset", "license", "record_id", "update_time", "confidence")
 
@@ -17,18 +18,18 @@ STALE_BEFORE = datetime(2024, 6, 17, tzinfo=UTC)
 _ENTRIES_SQL = f"(SELECT layer, id, unnest(sources) AS s FROM {statements.all_features('sources')})"
 
 
-def _sources(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+def _sources(spark: SparkSession, source: Source, *fields: str) -> DataFrame:
     """Every feature with its ``sources``, of which only the given fields are read."""
     entries = F.expr(f"arrays_zip({', '.join(f'sources.{name}' for name in fields)}) AS sources")
-    return raw.by_layer(lambda layer: raw.features(spark, folder, layer, entries))
+    return inputs.by_layer(lambda layer: inputs.features(spark, source, layer, entries))
 
 
-def source_lineage(spark: SparkSession, folder: str) -> DataFrame:
+def source_lineage(spark: SparkSession, source: Source) -> DataFrame:
     """One row per source of every feature. A feature without any has one row at position 0."""
     return (
-        _sources(spark, folder, *LINEAGE_FIELDS)
-        .select("layer", "id", F.posexplode_outer("sources").alias("index", "source"))
-        .selectExpr("layer", "id", "nvl(index + 1, 0) AS position", "source.*")
+        _sources(spark, source, *LINEAGE_FIELDS)
+        .select("layer", "id", F.posexplode_outer("sources").alias("index", "entry"))
+        .selectExpr("layer", "id", "nvl(index + 1, 0) AS position", "entry.*")
     )
 
 
@@ -40,11 +41,11 @@ SOURCE_LINEAGE_SQL = f"""
 
 
 def source_freshness(
-    spark: SparkSession, folder: str, stale_before: datetime = STALE_BEFORE
+    spark: SparkSession, source: Source, stale_before: datetime = STALE_BEFORE
 ) -> DataFrame:
     """How old each dataset's records are per layer, and how many give no readable time."""
     return (
-        _sources(spark, folder, "dataset", "update_time")
+        _sources(spark, source, "dataset", "update_time")
         .select("layer", F.inline("sources"))
         .withColumn("updated", parsed_instant("update_time"))
         .groupBy("layer", "dataset")
@@ -74,22 +75,22 @@ SOURCE_FRESHNESS_SQL = rf"""
     FROM times GROUP BY ALL"""
 
 
-def license_attribution(spark: SparkSession, folder: str) -> DataFrame:
+def license_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each layer, and of all layers, comes from each dataset under each licence.
 
     A feature is counted at the first of its entries with a dataset and licence, which needs no
     distinct count over ids.
     """
     return (
-        _sources(spark, folder, "dataset", "license", "confidence")
+        _sources(spark, source, "dataset", "license", "confidence")
         .selectExpr("*", "arrays_zip(sources.dataset, sources.license) AS credits")
-        .selectExpr("layer", "credits", "posexplode(sources) AS (index, source)")
-        .groupBy("layer", "source.dataset", "source.license")
+        .selectExpr("layer", "credits", "posexplode(sources) AS (index, entry)")
+        .groupBy("layer", "entry.dataset", "entry.license")
         .agg(
             F.count("*").alias("entries"),
             F.expr("count_if(array_position(credits, credits[index]) = index + 1) AS features"),
-            F.expr("sum(nanvl(source.confidence, NULL)) AS confidence"),
-            F.expr("count(nanvl(source.confidence, NULL)) AS rated"),
+            F.expr("sum(nanvl(entry.confidence, NULL)) AS confidence"),
+            F.expr("count(nanvl(entry.confidence, NULL)) AS rated"),
         )
         .withColumn("layer", F.expr("explode(array(layer, 'all'))"))
         .groupBy("layer", "dataset", "license")

@@ -12,8 +12,9 @@ from mapstead.functions.batch import with_column
 from mapstead.functions.geometry import describe
 from mapstead.model.layers import BUILDINGS, DIVISION_AREAS, LAYERS, PLACES, WATER, Layer
 from mapstead.model.vocabulary import DIVISION_SUBTYPES, listed
-from mapstead.sources import raw
+from mapstead.sources import inputs
 from mapstead.sources.extracts import export
+from mapstead.sources.inputs import Source
 from mapstead.workspace import new_folder, run_together
 
 # How far a vertex may lie beyond its bbox, whose sides are single-precision numbers.
@@ -144,31 +145,31 @@ def inspected(rows: DataFrame, layer: Layer) -> DataFrame:
     return shaped.withColumn("findings", findings).drop("shape")
 
 
-def quality_places(spark: SparkSession, folder: str) -> DataFrame:
+def quality_places(spark: SparkSession, source: Source) -> DataFrame:
     """How many places break each documented value rule."""
-    return rule_report(raw.rows(spark, folder, PLACES), PLACE_RULES)
+    return rule_report(inputs.rows(spark, source, PLACES), PLACE_RULES)
 
 
-def quality_buildings(spark: SparkSession, folder: str) -> DataFrame:
+def quality_buildings(spark: SparkSession, source: Source) -> DataFrame:
     """How many buildings break each documented value rule."""
-    return rule_report(raw.rows(spark, folder, BUILDINGS), BUILDING_RULES)
+    return rule_report(inputs.rows(spark, source, BUILDINGS), BUILDING_RULES)
 
 
-def quality_water(spark: SparkSession, folder: str) -> DataFrame:
+def quality_water(spark: SparkSession, source: Source) -> DataFrame:
     """How many water rows break each documented value rule."""
-    return rule_report(inspected(raw.rows(spark, folder, WATER), WATER), WATER_RULES)
+    return rule_report(inspected(inputs.rows(spark, source, WATER), WATER), WATER_RULES)
 
 
-def quality_division_areas(spark: SparkSession, folder: str) -> DataFrame:
+def quality_division_areas(spark: SparkSession, source: Source) -> DataFrame:
     """How many administrative areas break each documented value rule."""
-    return rule_report(raw.rows(spark, folder, DIVISION_AREAS), DIVISION_RULES)
+    return rule_report(inputs.rows(spark, source, DIVISION_AREAS), DIVISION_RULES)
 
 
-def quality_geometry(spark: SparkSession, folder: str) -> DataFrame:
+def quality_geometry(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows of each layer have a repeated id, or a faulty box or geometry."""
 
     def report(layer: Layer) -> DataFrame:
-        rows = raw.rows(spark, folder, layer).select("id", "bbox", "geometry")
+        rows = inputs.rows(spark, source, layer).select("id", "bbox", "geometry")
         unique_ids = (
             rows.groupBy("id")
             .count()
@@ -176,7 +177,7 @@ def quality_geometry(spark: SparkSession, folder: str) -> DataFrame:
         )
         return rule_report(inspected(rows, layer), GEOMETRY_RULES).union(unique_ids)
 
-    return raw.by_layer(report)
+    return inputs.by_layer(report)
 
 
 def quarantine(rows: DataFrame, layer: Layer, output: str) -> DataFrame:
@@ -189,15 +190,15 @@ def quarantine(rows: DataFrame, layer: Layer, output: str) -> DataFrame:
     return export(judged.drop("findings"), output, "verdict", "reasons")
 
 
-def quarantine_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def quarantine_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Set apart each layer's rows that are unfit for spatial queries; list them with reasons."""
     root = output or new_folder(spark, "quarantine")
 
     def split(layer: Layer) -> DataFrame:
-        written = quarantine(raw.rows(spark, folder, layer), layer, f"{root}/{layer.name}")
+        written = quarantine(inputs.rows(spark, source, layer), layer, f"{root}/{layer.name}")
         return written.where("verdict = 'quarantined'").select("id", "reasons")
 
-    held = raw.by_layer(dict(zip(LAYERS, run_together(spark, split, LAYERS))).get)
+    held = inputs.by_layer(dict(zip(LAYERS, run_together(spark, split, LAYERS))).get)
     return held.groupBy("layer", "id", "reasons").agg(F.count("*").alias("copies"))
 
 
@@ -225,6 +226,6 @@ def completeness(rows: DataFrame) -> DataFrame:
     )
 
 
-def column_completeness(spark: SparkSession, folder: str) -> DataFrame:
+def column_completeness(spark: SparkSession, source: Source) -> DataFrame:
     """How well each column of each layer is filled."""
-    return raw.by_layer(lambda layer: completeness(raw.rows(spark, folder, layer)))
+    return inputs.by_layer(lambda layer: completeness(inputs.rows(spark, source, layer)))

@@ -5,39 +5,40 @@ from pyspark.sql import functions as F
 
 from mapstead.functions import cells
 from mapstead.functions.batch import with_fields
-from mapstead.functions.curve import hilbert_key
+from mapstead.functions.curve import with_curve_position
 from mapstead.functions.geometry import describe
 from mapstead.model.layers import WATER
 from mapstead.operators.components import connected_components
 from mapstead.operators.routing import outlet_distances
 from mapstead.operators.skew import Lookup, with_group_totals
-from mapstead.sources import raw
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 from mapstead.workspace import store
 
 # Lines are first merged within grid cells of this level, two degrees wide.
 DISTRICT_LEVEL = 4
 
 
-def _networked_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _networked_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Every usable LineString with its ends, length, envelope and a label for its network."""
-    water = raw.rows(spark, folder, WATER).select("id", "geometry")
+    water = inputs.rows(spark, source, WATER).select("id", "geometry")
     courses = with_fields(water, describe.line_course("geometry")).where("length IS NOT NULL")
-    lines = store(raw.once(WATER, courses.drop("geometry")))
+    lines = store(inputs.once(WATER, courses.drop("geometry")))
     district = cells.district_sql("envelope.xmin", "envelope.ymin", DISTRICT_LEVEL)
     links = lines.selectExpr("start AS a", "end AS b", f"{district} AS district")
     return Lookup(connected_components(links).toDF("start", "network")).join(lines, ["start"])
 
 
-def water_networks(spark: SparkSession, folder: str) -> DataFrame:
+def water_networks(spark: SparkSession, source: Source) -> DataFrame:
     """Each water line with the network of lines that it is joined to end to end."""
     totals = {"network_id": "min(id)", "line_count": "count(*)", "network_length_m": "sum(length)"}
-    lines = _networked_lines(spark, folder).select("id", "network", "length")
+    lines = _networked_lines(spark, source).select("id", "network", "length")
     aggregates = (F.expr(f"{total} AS {name}") for name, total in totals.items())
     return with_group_totals(lines, "network", *aggregates).select("id", *totals)
 
 
-def river_outlet_distance(spark: SparkSession, folder: str) -> DataFrame:
+def river_outlet_distance(spark: SparkSession, source: Source) -> DataFrame:
     """Each water line with its nearest outlet downstream, and the distance along the water."""
-    place = hilbert_key("envelope.xmin", "envelope.ymin")
-    arcs = _networked_lines(spark, folder).withColumn("place", place).drop("envelope")
+    lines = _networked_lines(spark, source)
+    arcs = with_curve_position(lines, "place", "envelope.xmin", "envelope.ymin").drop("envelope")
     return outlet_distances(arcs).toDF("id", "outlet_id", "distance_m")

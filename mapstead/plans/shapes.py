@@ -14,24 +14,25 @@ from mapstead.functions.batch import with_column, with_fields
 from mapstead.functions.geometry import describe, repair
 from mapstead.functions.geometry.simplify import simplified_polygon
 from mapstead.model.layers import DIVISION_AREAS, LAYERS, SHAPED_LAYERS, SRID, WATER, Layer
-from mapstead.sources import raw
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 
 
 def _described(
-    spark: SparkSession, folder: str, layers: Iterable[Layer], fields: Column, keep: str = "true"
+    spark: SparkSession, source: Source, layers: Iterable[Layer], fields: Column, keep: str = "true"
 ) -> DataFrame:
     """``layer``, ``id`` and the fields of a geometry function, for the features to ``keep``."""
 
     def select(layer: Layer) -> DataFrame:
-        rows = raw.rows(spark, folder, layer).select("id", "geometry")
-        return raw.once(layer, with_fields(rows, fields).drop("geometry").where(keep))
+        rows = inputs.rows(spark, source, layer).select("id", "geometry")
+        return inputs.once(layer, with_fields(rows, fields).drop("geometry").where(keep))
 
-    return raw.by_layer(select, layers)
+    return inputs.by_layer(select, layers)
 
 
-def geometry_profile(spark: SparkSession, folder: str) -> DataFrame:
+def geometry_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The state of every feature's WKB and, if it is usable, its type, size and true envelope."""
-    return _described(spark, folder, LAYERS, describe.profile("geometry")).selectExpr(
+    return _described(spark, source, LAYERS, describe.profile("geometry")).selectExpr(
         "layer",
         "id",
         "status",
@@ -44,22 +45,22 @@ def geometry_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def geometry_measures(spark: SparkSession, folder: str) -> DataFrame:
+def geometry_measures(spark: SparkSession, source: Source) -> DataFrame:
     """Area in square metres and length or perimeter in metres of every usable geometry."""
     measures = describe.measures("geometry")
-    return _described(spark, folder, SHAPED_LAYERS, measures, "area_m2 IS NOT NULL")
+    return _described(spark, source, SHAPED_LAYERS, measures, "area_m2 IS NOT NULL")
 
 
-def self_crossing_rings(spark: SparkSession, folder: str) -> DataFrame:
+def self_crossing_rings(spark: SparkSession, source: Source) -> DataFrame:
     """The polygons whose edges cross, which makes their areas and overlays unreliable."""
     crossings, any_found = describe.ring_crossings("geometry"), "crossings_within + crossings_between"
-    return _described(spark, folder, SHAPED_LAYERS, crossings, f"{any_found} > 0")
+    return _described(spark, source, SHAPED_LAYERS, crossings, f"{any_found} > 0")
 
 
-def polygon_label_points(spark: SparkSession, folder: str) -> DataFrame:
+def polygon_label_points(spark: SparkSession, source: Source) -> DataFrame:
     """The centroid of each water body and area, and a point inside it to put its name on."""
     points = describe.label_points("geometry")
-    return _described(spark, folder, (WATER, DIVISION_AREAS), points, "label_lon IS NOT NULL")
+    return _described(spark, source, (WATER, DIVISION_AREAS), points, "label_lon IS NOT NULL")
 
 
 def _polygon_text(outline: str) -> Column:
@@ -79,9 +80,9 @@ def _polygon_text(outline: str) -> Column:
     )
 
 
-def simplify_division_areas(spark: SparkSession, folder: str, tolerance: float = 0.01) -> DataFrame:
+def simplify_division_areas(spark: SparkSession, source: Source, tolerance: float = 0.01) -> DataFrame:
     """Land outlines for small-scale maps, within ``tolerance`` degrees of the originals."""
-    areas = raw.rows(spark, folder, DIVISION_AREAS).where("is_land")
+    areas = inputs.rows(spark, source, DIVISION_AREAS).where("is_land")
     return (
         with_fields(areas, simplified_polygon(tolerance)("geometry"))
         .where("vertices_before IS NOT NULL")
@@ -89,7 +90,7 @@ def simplify_division_areas(spark: SparkSession, folder: str, tolerance: float =
     )
 
 
-def repair_polygons(spark: SparkSession, folder: str) -> DataFrame:
+def repair_polygons(spark: SparkSession, source: Source) -> DataFrame:
     """A valid replacement for every faulty polygon, with what was wrong and what came of it.
 
     Rings are closed and cut at every crossing, and the outline is redrawn around all ground that
@@ -98,12 +99,12 @@ def repair_polygons(spark: SparkSession, folder: str) -> DataFrame:
     """
 
     def faulty(layer: Layer) -> DataFrame:
-        rows = raw.rows(spark, folder, layer).select("id", "geometry")
+        rows = inputs.rows(spark, source, layer).select("id", "geometry")
         checked = with_column(rows, "defects", repair.polygon_defects("geometry"))
-        return raw.once(layer, checked.where("size(defects) > 0"))
+        return inputs.once(layer, checked.where("size(defects) > 0"))
 
     redrawn = with_column(
-        raw.by_layer(faulty, SHAPED_LAYERS), "repaired", repair.intended_ground("geometry")
+        inputs.by_layer(faulty, SHAPED_LAYERS), "repaired", repair.intended_ground("geometry")
     )
     checks = F.struct(
         repair.polygon_defects("repaired").alias("remaining"),

@@ -1,4 +1,4 @@
-"""Keeping landed tables current: appending and merging deliveries, and comparing releases."""
+"""Keeping landed tables current: appending and merging the deliveries that follow a release."""
 
 from collections.abc import Iterator
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mapstead.functions import boxes
-from mapstead.model.layers import BUILDINGS, PLACES
+from mapstead.model.layers import BUILDINGS
+from mapstead.operators.clustering import with_source_row
 from mapstead.plans import statements
 from mapstead.plans.landing import REGION, flatten_box, landed_rows
-from mapstead.sources import raw
+from mapstead.sources import inputs
 from mapstead.sources.tables import ClusteredTable, Target
 from mapstead.sources.upserts import UpsertTable
 
@@ -19,10 +20,11 @@ def _batch_name(delivery: int) -> str:
     return f"delivery-{delivery}"
 
 
-def _in_order(deliveries: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each delivery's number and rows, by ascending number."""
-    for number in sorted(deliveries.agg(F.collect_set("delivery")).first()[0]):
-        yield number, deliveries.where(F.col("delivery") == number)
+def _in_order(deliveries: DataFrame, region: boxes.Box) -> Iterator[tuple[int, DataFrame, int]]:
+    """By ascending number: each delivery's number, its rows, and how many are in the region."""
+    sizes = deliveries.groupBy("delivery").agg(F.count_if(boxes.reaches("bbox", region.sql)))
+    for number, in_region in sorted(sizes.collect()):
+        yield number, deliveries.where(F.col("delivery") == number), in_region
 
 
 def append_deliveries(
@@ -30,12 +32,12 @@ def append_deliveries(
 ) -> DataFrame:
     """Append the release as delivery 0 and then each delivery; report the table's growth.
 
-    Only a delivery's own rows are clustered. Deliveries that the table already has are skipped,
-    so the job can be restarted.
+    Both inputs are read from files. Only a delivery's own rows are clustered. Deliveries that the
+    table already has are skipped, so the job can be restarted.
     """
     applied, files = [], set()
-    for number, rows in (0, release), *_in_order(deliveries):
-        table.append(_batch_name(number), landed_rows(rows.drop("delivery"), region))
+    for number, rows, count in (0, release, None), *_in_order(with_source_row(deliveries), region):
+        table.append(_batch_name(number), landed_rows(rows.drop("delivery"), region), count)
         earlier_files, files = files, set(table.read().inputFiles())
         applied.append(f"({number}, '{_batch_name(number)}', {len(earlier_files - files)}L)")
 
@@ -59,16 +61,16 @@ def append_deliveries(
 def incremental_cluster_append(spark: SparkSession, folder: str) -> DataFrame:
     """Grow a new buildings table by the release and its deliveries, leaving earlier files alone."""
     table = Target.fresh(spark).table(BUILDINGS)
-    deliveries = raw.table(spark, folder, "building_deliveries")
-    return append_deliveries(table, raw.rows(spark, folder, BUILDINGS), deliveries)
+    deliveries = inputs.table(spark, folder, "building_deliveries")
+    return append_deliveries(table, inputs.rows(spark, folder, BUILDINGS), deliveries)
 
 
 def versioned_buildings(target: Target) -> UpsertTable:
     """The buildings table that keeps each id's highest version, and of that its last delivery."""
     return UpsertTable(
         target,
-        BUILDINGS.name,
-        T.StructType([*BUILDINGS.table_schema, raw.DELIVERY]),
+        "current_buildings",
+        T.StructType([*BUILDINGS.table_schema, inputs.DELIVERY]),
         BUILDINGS.description,
         key=["id"],
         order=["version", "delivery"],
@@ -93,15 +95,15 @@ def load_release(table: UpsertTable, buildings: DataFrame, region: boxes.Box = R
 
 def merge_deliveries(table: UpsertTable, deliveries: DataFrame, region: boxes.Box = REGION) -> None:
     """Merge one delivery at a time. A winning record outside the region removes its building."""
-    for number, rows in _in_order(deliveries):
+    for number, rows, _ in _in_order(deliveries, region):
         table.upsert(_batch_name(number), delivered_records(rows), removed=_outside(region))
 
 
 def merge_building_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Land the buildings, merge all deliveries by version, and list the table that results."""
     table = versioned_buildings(Target.fresh(spark))
-    load_release(table, raw.rows(spark, folder, BUILDINGS))
-    merge_deliveries(table, raw.table(spark, folder, "building_deliveries"))
+    load_release(table, inputs.rows(spark, folder, BUILDINGS))
+    merge_deliveries(table, inputs.table(spark, folder, "building_deliveries"))
     return table.read().select("id", "version", "delivery", "class", "height", *boxes.SIDES)
 
 
@@ -112,43 +114,3 @@ MERGE_BUILDING_DELIVERIES_SQL = f"""
             PARTITION BY id ORDER BY version DESC NULLS LAST, delivery DESC) = 1)
     SELECT id, version, delivery, class, height, {statements.flattened("bbox")}
     FROM winners WHERE {statements.reaches("bbox", REGION)}"""
-
-
-def _comparable_sql(value: str, kind: T.DataType) -> str:
-    """The value with every map turned into its sorted entries, which Spark can compare."""
-    if "map<" not in kind.simpleString():
-        return value
-    if isinstance(kind, T.ArrayType):
-        return f"transform({value}, item -> {_comparable_sql('item', kind.elementType)})"
-    if isinstance(kind, T.MapType):
-        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
-        return f"sort_array({_comparable_sql(f'map_entries({value})', T.ArrayType(entry))})"
-    fields = (f"'{f.name}', {_comparable_sql(f'{value}.`{f.name}`', f.dataType)}" for f in kind)
-    return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
-
-
-def release_diff(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The ids added, removed or changed between two snapshots, and the columns that changed.
-
-    Values are compared in full, so a change without a new version is found too.
-    """
-
-    def if_changed(field: T.StructField) -> str:
-        values = (_comparable_sql(f"{s}.`{field.name}`", field.dataType) for s in ("old", "new"))
-        return f"IF({' <=> '.join(values)}, NULL, '{field.name}')"
-
-    changed = f"concat_ws(',', {', '.join(map(if_changed, old.schema))})"
-    compared = old.alias("old").join(new.alias("new"), F.expr("old.id = new.id"), "full")
-    return compared.selectExpr(
-        "nvl(old.id, new.id) AS id",
-        "IF(old.id IS NULL, 'added', IF(new.id IS NULL, 'removed', 'changed')) AS change",
-        "old.version AS old_version",
-        "new.version AS new_version",
-        f"explode(array(IF(old.id = new.id, {changed}, NULL))) AS changed_columns",
-    ).where("changed_columns IS DISTINCT FROM ''")
-
-
-def release_diff_places(spark: SparkSession, folder: str) -> DataFrame:
-    """What changed among the places from one release to the next."""
-    following = raw.table(spark, folder, "raw_places_next")
-    return release_diff(raw.rows(spark, folder, PLACES), following)

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapstead.functions import mvt, tiles
-from mapstead.functions.geometry.tiling import BLOCK_TILES, BUFFER, EXTENT, tile_drawings
+from mapstead.functions.geometry.tiling import BLOCK_TILES, BUFFER, tile_drawings
 from mapstead.model.layers import BUILDINGS, DIVISION_AREAS, PLACES, WATER, Layer
 from mapstead.operators import spatial
 from mapstead.operators.skew import Lookup
-from mapstead.sources import raw
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 from mapstead.workspace import store
 
 
@@ -48,19 +49,23 @@ TILE_PIXELS = 256
 
 FEATURES_PER_PART = 10_000
 
+# Features of these layers can span thousands of blocks, which are then shared out among the tasks.
+EXTENSIVE_LAYERS = (WATER, DIVISION_AREAS)
+
+CARRIED = ("layer", *mvt.PROPERTIES, "dimension", "zoom")
+
 
 def _blocks_sql(low: str, high: str) -> str:
     """One row per block between two fractions of the map, which is ``across`` tiles wide."""
-    first = f"greatest({low} * across - {BUFFER / EXTENT}D, 0)"
-    last = f"least({high} * across + {BUFFER / EXTENT}D, across - 1)"
+    first = f"greatest({low} * across - {BUFFER / mvt.EXTENT}D, 0)"
+    last = f"least({high} * across + {BUFFER / mvt.EXTENT}D, across - 1)"
     return f"explode(sequence(floor({first} / {BLOCK_TILES}), floor({last} / {BLOCK_TILES})))"
 
 
-def drawings(features: DataFrame) -> DataFrame:
-    """One row per feature and tile that shows it, between its ``min_zoom`` and ``max_zoom``."""
+def in_blocks(features: DataFrame) -> DataFrame:
+    """Repeat features for each block of tiles they reach from ``min_zoom`` to ``max_zoom``."""
     limit = tiles.MAX_LATITUDE
     pixels = f"greatest(east - west, south - north) * across * {TILE_PIXELS}"
-    carried = ["layer", *mvt.PROPERTIES, "dimension", "zoom"]
     return (
         spatial.usable(features)
         .where(f"envelope.ymin <= {limit} AND envelope.ymax >= {-limit}")
@@ -75,12 +80,15 @@ def drawings(features: DataFrame) -> DataFrame:
         .selectExpr("*", "shiftleft(1L, zoom) AS across")
         .where(f"dimension = 0 OR zoom = max_zoom OR {pixels} >= 1")
         .selectExpr("*", f"{_blocks_sql('west', 'east')} AS block_x")
-        .selectExpr(*carried, "geometry", "block_x", f"{_blocks_sql('north', 'south')} AS block_y")
-        .hint("rebalance")
-        .select(*carried, F.inline(tile_drawings("geometry", "zoom", "block_x", "block_y")))
+        .selectExpr(*CARRIED, "geometry", "block_x", f"{_blocks_sql('north', 'south')} AS block_y")
     )
 
 
+def drawings(blocks: DataFrame) -> DataFrame:
+    """One row per feature and tile that shows it, from the rows of :func:`in_blocks`."""
+    return blocks.select(*CARRIED, F.inline(tile_drawings("geometry", "zoom", "block_x", "block_y")))
+
+
 def encoded_tiles(drawn: DataFrame, features_per_part: int) -> DataFrame:
     """Group :func:`drawings` into tiles, in parts of about ``features_per_part`` at most."""
     drawn, key = store(drawn), [*tiles.TILE, "part"]
@@ -94,39 +102,37 @@ def encoded_tiles(drawn: DataFrame, features_per_part: int) -> DataFrame:
         .groupBy(*key, "layer")
         .agg(
             F.sort_array(F.collect_list(feature)).alias("features"),
+            F.count("*").alias("drawings"),
             F.sum("vertex_count").alias("vertices"),
         )
-        .withColumn("labels", F.expr(mvt.labels_sql("features")))
-        .withColumn("message", F.expr(mvt.layer_sql("layer", "features", "labels")))
+        .withColumn("message", mvt.encoded_layer("layer", "features"))
         .groupBy(*key)
         .agg(
-            F.sort_array(F.collect_list(F.struct("layer", "message"))).alias("contents"),
-            F.sum(F.size("features")).alias("feature_count"),
+            F.expr("listagg(layer, ',') WITHIN GROUP (ORDER BY layer) AS layers"),
+            F.sum("drawings").alias("feature_count"),
             F.sum("vertices").alias("vertex_count"),
-        )
-        .selectExpr(
-            *key,
-            "array_join(contents.layer, ',') AS layers",
-            "feature_count",
-            "vertex_count",
-            f"{mvt.tile_sql('contents.message')} AS tile",
+            F.expr("listagg(message) WITHIN GROUP (ORDER BY layer) AS tile"),
         )
     )
 
 
 def vector_tiles(
     spark: SparkSession,
-    folder: str,
+    source: Source,
     styles: Sequence[Style] = STYLES,
     features_per_part: int = FEATURES_PER_PART,
 ) -> DataFrame:
     """All layers as clipped, simplified and encoded vector tiles, one row per tile and part."""
 
     def styled(style: Style) -> DataFrame:
-        rows = raw.rows(spark, folder, style.layer).where(style.condition)
+        rows = inputs.rows(spark, source, style.layer).where(style.condition)
         rows = rows.selectExpr("id", f"{style.kind} AS kind", "names.primary AS name", "geometry")
         settings = {"layer": style.name, "min_zoom": style.min_zoom, "max_zoom": style.max_zoom}
-        return raw.once(style.layer, rows).withColumns({k: F.lit(v) for k, v in settings.items()})
-
-    features = reduce(DataFrame.unionByName, map(styled, styles))
-    return encoded_tiles(drawings(features), features_per_part)
+        return inputs.once(style.layer, rows).withColumns({k: F.lit(v) for k, v in settings.items()})
+
+    parts = []
+    for extensive in False, True:
+        if chosen := [style for style in styles if (style.layer in EXTENSIVE_LAYERS) == extensive]:
+            blocks = in_blocks(reduce(DataFrame.union, map(styled, chosen)))
+            parts.append(blocks.hint("rebalance") if extensive else blocks)
+    return encoded_tiles(drawings(reduce(DataFrame.union, parts)), features_per_part)

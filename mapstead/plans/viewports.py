@@ -8,28 +8,31 @@ from mapstead.functions.batch import with_fields
 from mapstead.functions.geometry.overlay import overlay_box
 from mapstead.model.layers import BUILDINGS, PLACES, WATER
 from mapstead.operators import spatial
+from mapstead.operators.copies import digest
 from mapstead.operators.grid import box_join
-from mapstead.operators.ranking import top_per_group, with_position
+from mapstead.operators.ranking import top_per_group, with_row_number
+from mapstead.operators.skew import Lookup
 from mapstead.plans import statements
 from mapstead.plans.places import IN_BUSINESS, most_confident_first
-from mapstead.sources import raw
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 
 
-def _viewports(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    viewports = raw.table(spark, folder, "viewports")
+def _viewports(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
+    viewports = inputs.table(spark, source, "viewports")
     return viewports.selectExpr("viewport_id", f"{boxes.FLAT} AS view", *columns)
 
 
-def viewport_display_list(spark: SparkSession, folder: str) -> DataFrame:
+def viewport_display_list(spark: SparkSession, source: Source) -> DataFrame:
     """The buildings above ground in each viewport, numbered in drawing order: by level, then id."""
     buildings = (
-        raw.rows(spark, folder, BUILDINGS)
+        inputs.rows(spark, source, BUILDINGS)
         .where("is_underground IS NOT TRUE")
         .selectExpr("id AS building_id", "nvl(level, 0) AS level", "bbox")
     )
-    visible = box_join(buildings, "bbox", _viewports(spark, folder), "view")
+    visible = box_join(buildings, "bbox", _viewports(spark, source), "view")
     visible = visible.select("viewport_id", "building_id", "level")
-    ordered = with_position(visible, ["viewport_id"], ["level", "building_id"], "position")
+    ordered = with_row_number(visible, ["viewport_id"], ["level", "building_id"], "position")
     return ordered.selectExpr(*visible.columns, "int(position) AS draw_order")
 
 
@@ -41,19 +44,25 @@ VIEWPORT_DISPLAY_LIST_SQL = f"""
     WHERE {statements.valid("bbox")} AND {statements.valid("v")} AND is_underground IS NOT TRUE"""
 
 
-def viewport_place_search(spark: SparkSession, folder: str, results: int = 10) -> DataFrame:
-    """The most confident places under each viewport's taxonomy node, named in its language."""
+def viewport_place_search(spark: SparkSession, source: Source, results: int = 10) -> DataFrame:
+    """The most confident places under each viewport's taxonomy node, named in its language.
+
+    Viewports that ask the same question, as those on a start page do, are answered once.
+    """
     places = (
-        raw.rows(spark, folder, PLACES)
+        inputs.rows(spark, source, PLACES)
         .where(IN_BUSINESS)
         .select("id", "confidence", "taxonomy.hierarchy", "names.primary", "names.common", "bbox")
     )
+    viewports = _viewports(spark, source, "lang", "category")
+    viewports = viewports.withColumn("search", digest("view", "lang", "category"))
     wanted = F.expr("category IS NULL OR array_contains(hierarchy, category)")
-    found = box_join(places, "bbox", _viewports(spark, folder, "lang", "category"), "view", wanted)
+    found = box_join(places, "bbox", viewports.drop("viewport_id").distinct(), "view", wanted)
     named = found.selectExpr(
-        "viewport_id", "id", "confidence", "nvl(common[lang], `primary`) AS display_name"
+        "search", "id", "confidence", "nvl(common[lang], `primary`) AS display_name"
     )
-    return top_per_group(named, ["viewport_id"], most_confident_first(), results).selectExpr(
+    answers = Lookup(top_per_group(named, ["search"], most_confident_first(), results))
+    return answers.join(viewports.select("viewport_id", "search"), ["search"]).selectExpr(
         "viewport_id", "rank", "id AS place_id", "confidence", "display_name"
     )
 
@@ -70,10 +79,10 @@ VIEWPORT_PLACE_SEARCH_SQL = f"""
     QUALIFY rank <= 10"""
 
 
-def viewport_water_clip(spark: SparkSession, folder: str) -> DataFrame:
+def viewport_water_clip(spark: SparkSession, source: Source) -> DataFrame:
     """The planar length or area of each water line or polygon that a viewport shows."""
-    views = _viewports(spark, folder).selectExpr("viewport_id", "view AS bbox", "view AS envelope")
-    water = raw.features(spark, folder, WATER, "bbox", "geometry")
+    views = _viewports(spark, source).selectExpr("viewport_id", "view AS bbox", "view AS envelope")
+    water = inputs.features(spark, source, WATER, "bbox", "geometry")
     pairs = spatial.box_candidates(views, water).where("other_dimension > 0")
     whole_view = "(bbox.xmax - bbox.xmin) * (bbox.ymax - bbox.ymin)"
     return (

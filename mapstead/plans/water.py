@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mapstead.functions import points
-from mapstead.functions.batch import with_column, with_fields
+from mapstead.functions.batch import with_fields
 from mapstead.functions.geometry import describe, overlay
 from mapstead.model.layers import BUILDINGS, PLACES, WATER
-from mapstead.operators import spatial, touching
+from mapstead.operators import spatial
+from mapstead.operators.copies import distinct_outlines, merge_copies
 from mapstead.operators.grid import box_join
 from mapstead.plans.buildings import building_points
 from mapstead.plans.divisions import land_areas, totals_per_area
 from mapstead.plans.geocoding import localities
-from mapstead.sources import raw
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 from mapstead.workspace import store
 
 IS_INLAND = "subtype NOT IN ('ocean', 'physical')"
@@ -32,31 +34,31 @@ LIFTED_TAGS = ("natural", "waterway", "intermittent", "width")
 TIE_M = 0.001
 
 
-def _water(spark: SparkSession, folder: str, condition: str, *columns: str) -> DataFrame:
-    chosen = raw.rows(spark, folder, WATER).where(condition)
-    chosen = raw.once(WATER, chosen.select("id", "bbox", "geometry", *columns))
+def _water(spark: SparkSession, source: Source, condition: str, *columns: str) -> DataFrame:
+    chosen = inputs.rows(spark, source, WATER).where(condition)
+    chosen = inputs.once(WATER, chosen.select("id", "bbox", "geometry", *columns))
     return chosen.withColumnRenamed("id", "water_id")
 
 
-def water_kinds(spark: SparkSession, folder: str) -> DataFrame:
+def water_kinds(spark: SparkSession, source: Source) -> DataFrame:
     """Sort water into ocean surface, sea labels and inland water, with the labels' positions."""
-    water = points.with_position(raw.rows(spark, folder, WATER)).withColumn("kind", F.expr(KIND))
+    water = points.with_position(inputs.rows(spark, source, WATER)).withColumn("kind", F.expr(KIND))
     is_label = (F.col("kind") == "sea_label") & points.on_globe()
     label = (F.when(is_label, F.col(axis)).alias(f"label_{axis}") for axis in ("lon", "lat"))
     name = F.expr("names.primary AS name")
-    return raw.once(WATER, water.select("id", "kind", name, *label, "is_salt", "is_intermittent"))
+    return inputs.once(WATER, water.select("id", "kind", name, *label, "is_salt", "is_intermittent"))
 
 
-def water_tag_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def water_tag_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """A few raw source tags of each water feature as columns, unparsed."""
-    tags = raw.rows(spark, folder, WATER).selectExpr(
+    tags = inputs.rows(spark, source, WATER).selectExpr(
         "id",
         "class",
         *(f"source_tags['{key}'] AS tag_{key}" for key in LIFTED_TAGS),
         "map_contains_key(source_tags, 'width') IS TRUE AS has_width",
         "greatest(size(source_tags), 0) AS tag_count",
     )
-    return raw.once(WATER, tags)
+    return inputs.once(WATER, tags)
 
 
 WATER_TAG_LOOKUP_SQL = """
@@ -68,18 +70,18 @@ WATER_TAG_LOOKUP_SQL = """
     FROM raw_water"""
 
 
-def buildings_on_water(spark: SparkSession, folder: str) -> DataFrame:
+def buildings_on_water(spark: SparkSession, source: Source) -> DataFrame:
     """Every building and water feature whose boxes overlap, and whether their shapes do too.
 
     The two questions are separate joins, so that the many buildings in the box of a sea are never
     paired with its outline.
     """
-    buildings = raw.rows(spark, folder, BUILDINGS)
+    buildings = inputs.rows(spark, source, BUILDINGS)
     buildings = buildings.selectExpr("id AS building_id", "bbox", "geometry")
-    water = _water(spark, folder, "true", "subtype")
+    water = _water(spark, source, "true", "subtype")
 
     def boxed(features: DataFrame, side: str) -> DataFrame:
-        flagged = with_column(features, f"{side}_usable", describe.extent("geometry").isNotNull())
+        flagged = features.withColumn(f"{side}_usable", describe.extent("geometry").isNotNull())
         return flagged.drop("geometry").withColumnRenamed("bbox", side)
 
     by_box = box_join(boxed(buildings, "building"), "building", boxed(water, "water"), "water")
@@ -93,13 +95,13 @@ def buildings_on_water(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def water_by_division(spark: SparkSession, folder: str) -> DataFrame:
+def water_by_division(spark: SparkSession, source: Source) -> DataFrame:
     """How many inland water points, lines and polygons reach into each land area."""
-    areas = land_areas(spark, folder)
-    water = _water(spark, folder, IS_INLAND, "is_intermittent").drop("water_id")
+    areas = land_areas(spark, source)
+    water = _water(spark, source, IS_INLAND, "is_intermittent").drop("water_id")
     return totals_per_area(
         areas,
-        spatial.meeting(water, areas.drop("subtype")),
+        spatial.meeting(water, distinct_outlines(areas)),
         point_count="count_if(dimension = 0)",
         line_count="count_if(dimension = 1)",
         polygon_count="count_if(dimension = 2)",
@@ -107,10 +109,10 @@ def water_by_division(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def water_overlay_localities(spark: SparkSession, folder: str) -> DataFrame:
+def water_overlay_localities(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each river's length and each lake's surface that lies in each locality."""
-    water = spatial.usable(_water(spark, folder, IS_INLAND)).where("dimension > 0")
-    areas = land_areas(spark, folder).where("subtype = 'locality'").drop("subtype")
+    water = spatial.usable(_water(spark, source, IS_INLAND)).where("dimension > 0")
+    areas = land_areas(spark, source).where("subtype = 'locality'").drop("subtype")
     pairs = spatial.box_candidates(water, areas).where("other_dimension = 2")
     return (
         with_fields(pairs, overlay.overlay_polygon("geometry", "other_geometry"))
@@ -124,41 +126,39 @@ def water_overlay_localities(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def nearest_water(spark: SparkSession, folder: str, reach_m: float = 1000.0) -> DataFrame:
+def nearest_water(spark: SparkSession, source: Source, reach_m: float = 1000.0) -> DataFrame:
     """Each place's nearest water within ``reach_m``, measured to its bank; 0 for a place on it."""
-    places = raw.rows(spark, folder, PLACES).selectExpr("id AS place_id", "geometry")
+    places = inputs.rows(spark, source, PLACES).selectExpr("id AS place_id", "geometry")
     places = points.usable_points(places)
-    water = touching.distinct_shapes(raw.rows(spark, folder, WATER).select("id", "geometry"))
+    water = merge_copies(inputs.rows(spark, source, WATER).select("id", "geometry"))
     near = spatial.PointLocator(water.drop("copies"), reach_m + TIE_M).within_reach(places)
+    # All that ties with the nearest is in the first two bands of distance. Spark applies that
+    # limit before the shuffle.
+    of_place = Window.partitionBy("place_id")
+    band = F.dense_rank().over(of_place.orderBy(F.floor(F.col("distance_m") / (2 * TIE_M))))
     is_nearest = f"least_m <= {reach_m}D AND distance_m <= least_m + {TIE_M}D"
-    return (
-        near.select("place_id", "id", "distance_m")
-        .unionByName(places.select("place_id"), allowMissingColumns=True)
-        .withColumn("least_m", F.min("distance_m").over(Window.partitionBy("place_id")))
+    nearest = (
+        near.select("place_id", "id", "distance_m", band.alias("band"))
+        .where("band <= 2")
+        .withColumn("least_m", F.min("distance_m").over(of_place))
+        .where(is_nearest)
         .groupBy("place_id")
-        .agg(
-            F.expr(f"min(IF({is_nearest}, id, NULL)) AS water_id"),
-            F.expr(f"min(IF({is_nearest}, least_m, NULL)) AS distance_m"),
-        )
+        .agg(F.min("id").alias("water_id"), F.min("distance_m").alias("distance_m"))
     )
+    return places.select("place_id").join(nearest, "place_id", "left")
 
 
-def waterside_buildings(spark: SparkSession, folder: str, reach_m: float = 50.0) -> DataFrame:
+def waterside_buildings(spark: SparkSession, source: Source, reach_m: float = 50.0) -> DataFrame:
     """Per locality, how many of its buildings stand within ``reach_m`` of permanent open water."""
-    buildings = building_points(spark, folder, "id").where(points.on_globe())
-    water = raw.rows(spark, folder, WATER).where(IS_OPEN_WATER).select("geometry").distinct()
+    buildings = building_points(spark, source, "id").where(points.on_globe())
+    water = inputs.rows(spark, source, WATER).where(IS_OPEN_WATER).select("geometry").distinct()
     exposed = spatial.PointLocator(water, reach_m).within_reach(buildings)
     exposed = store(exposed.select(*buildings.columns).distinct())
     marks = buildings.withColumn("wet", F.lit(False)).union(exposed.withColumn("wet", F.lit(True)))
-    areas = localities(spark, folder)
-    return (
-        spatial.PointLocator(areas)
-        .covering(marks.drop("id"))
-        .select("area_id", "wet")
-        .unionByName(areas.select("area_id"), allowMissingColumns=True)
-        .groupBy("area_id")
-        .agg(
-            F.expr("count_if(NOT wet) AS building_count"),
-            F.expr("count_if(wet) AS waterside_count"),
-        )
+    areas = localities(spark, source)
+    return totals_per_area(
+        areas,
+        spatial.PointLocator(distinct_outlines(areas)).covering(marks.drop("id")),
+        building_count="count_if(NOT wet)",
+        waterside_count="count_if(wet)",
     )

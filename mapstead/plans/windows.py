@@ -12,16 +12,21 @@ from mapstead.operators import spatial
 from mapstead.operators.grid import box_join
 from mapstead.plans import statements
 from mapstead.plans.landing import REGION, flatten_box
-from mapstead.sources import raw
+from mapstead.plans.quality import BOX_TOLERANCE
+from mapstead.sources import inputs
+from mapstead.sources.inputs import Source
 
 CENTRAL_WINDOW = Box(xmin=5.0, ymin=45.0, xmax=15.0, ymax=52.0)
 WIDE_WINDOW = Box(xmin=0.0, ymin=44.0, xmax=20.0, ymax=56.0)
 
+# A bbox with a side this far beyond its shape, about 100 metres, is more than rounded outwards.
+OVERSIZE_DEGREES = 0.001
 
-def box_window_places(spark: SparkSession, folder: str, window: Box = CENTRAL_WINDOW) -> DataFrame:
+
+def box_window_places(spark: SparkSession, source: Source, window: Box = CENTRAL_WINDOW) -> DataFrame:
     """The places whose box reaches a window. The conditions are pushed into the Parquet scan."""
     return (
-        flatten_box(raw.rows(spark, folder, PLACES))
+        flatten_box(inputs.rows(spark, source, PLACES))
         .where(boxes.reaches(boxes.FLAT, window.sql))
         .selectExpr("id", "names.primary AS name", "basic_category", *boxes.SIDES)
     )
@@ -32,18 +37,18 @@ BOX_WINDOW_PLACES_SQL = f"""
     FROM raw_places WHERE {statements.reaches("bbox", CENTRAL_WINDOW)}"""
 
 
-def intersects_window(spark: SparkSession, folder: str, window: Box = WIDE_WINDOW) -> DataFrame:
+def intersects_window(spark: SparkSession, source: Source, window: Box = WIDE_WINDOW) -> DataFrame:
     """The water and division areas whose true shape touches a window, whatever their bbox says."""
 
     def hits(layer: Layer) -> DataFrame:
         relation = relate.box_relation("geometry", F.expr(window.sql))
-        found = with_fields(raw.rows(spark, folder, layer), relation).where("intersects")
-        return raw.once(layer, found.select("id", "subtype", "is_within"))
+        found = with_fields(inputs.rows(spark, source, layer), relation).where("intersects")
+        return inputs.once(layer, found.select("id", "subtype", "is_within"))
 
-    return raw.by_layer(hits, (WATER, DIVISION_AREAS))
+    return inputs.by_layer(hits, (WATER, DIVISION_AREAS))
 
 
-def region_filter_audit(spark: SparkSession, folder: str, region: Box = REGION) -> DataFrame:
+def region_filter_audit(spark: SparkSession, source: Source, region: Box = REGION) -> DataFrame:
     """Account for every source row at the region test, and count the shapes truly in the region.
 
     Hits among the ``no_box`` and ``outside`` rows are features that landing loses to a bad bbox.
@@ -56,22 +61,22 @@ def region_filter_audit(spark: SparkSession, folder: str, region: Box = REGION)
     )
     hit = relate.intersects_box("geometry", F.expr(region.sql))
     return (
-        raw.by_layer(lambda layer: raw.rows(spark, folder, layer).select("bbox", "geometry"))
+        inputs.by_layer(lambda layer: inputs.rows(spark, source, layer).select("bbox", "geometry"))
         .select("layer", outcome.alias("outcome"), hit.alias("hit"))
         .groupBy("layer", "outcome")
         .agg(F.count("*").alias("row_count"), F.count_if("hit").alias("shape_hits"))
     )
 
 
-def search_area_counts(spark: SparkSession, folder: str) -> DataFrame:
+def search_area_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Per search area and layer, the features found by box alone and by box and exact shape."""
-    areas = raw.table(spark, folder, "search_areas").drop("name")
-    features = raw.by_layer(lambda layer: raw.features(spark, folder, layer, "bbox", "geometry"))
+    areas = inputs.table(spark, source, "search_areas").drop("name")
+    features = inputs.by_layer(lambda layer: inputs.features(spark, source, layer, "bbox", "geometry"))
     windows = areas.selectExpr("area_id", "bbox AS window")
     by_box = box_join(features.select("layer", "bbox"), "bbox", windows, "window")
     by_shape = spatial.meeting(features.drop("id"), areas)
     return (
-        areas.select("area_id", raw.each_layer(), F.lit("none").alias("test"))
+        areas.select("area_id", inputs.each_layer(), F.lit("none").alias("test"))
         .union(by_box.selectExpr("area_id", "layer", "'box'"))
         .union(by_shape.selectExpr("area_id", "layer", "'exact'"))
         .groupBy("area_id", "layer")
@@ -80,3 +85,28 @@ def search_area_counts(spark: SparkSession, folder: str) -> DataFrame:
             F.expr("count_if(test = 'exact') AS exact_hits"),
         )
     )
+
+
+def corrected_boxes(spark: SparkSession, source: Source, region: Box = REGION) -> DataFrame:
+    """The true box of every usable geometry whose stated bbox is wrong, and what that costs.
+
+    Landing, clustering and file skipping all go by the bbox alone. ``problem`` is ``invalid``,
+    ``misplaced`` if the shape sticks out, or ``oversized``. ``effect`` is ``lost`` if the wrong box
+    keeps the feature out of the region's table, ``stray`` if it gets it in, and otherwise ``none``.
+    """
+    problem = (
+        F.when(~boxes.is_valid("bbox"), "invalid")
+        .when(~boxes.contains("bbox", "envelope", BOX_TOLERANCE), "misplaced")
+        .when(~boxes.contains("envelope", "bbox", OVERSIZE_DEGREES), "oversized")
+    )
+    is_landed = boxes.reaches("bbox", region.sql).eqNullSafe(True)
+    belongs = boxes.overlap("envelope", region.sql)
+    effect = F.when(is_landed == belongs, "none").when(belongs, "lost").otherwise("stray")
+
+    def corrections(layer: Layer) -> DataFrame:
+        found = spatial.usable(inputs.rows(spark, source, layer)).select(
+            "id", problem.alias("problem"), effect.alias("effect"), "envelope.*"
+        )
+        return inputs.once(layer, found.where("problem IS NOT NULL"))
+
+    return inputs.by_layer(corrections)

@@ -60,10 +60,6 @@ class Folder:
         if target.exists() or not self._system.rename(self._handle, target._handle):
             raise OSError(f"Could not publish {self.path} as {target.path}")
 
-    def remove_on_exit(self) -> None:
-        """Have a working folder that this application made removed when it ends."""
-        self._system.deleteOnExit(self._handle)
-
 
 @dataclass(frozen=True)
 class Generations:

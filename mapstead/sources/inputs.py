@@ -1,4 +1,4 @@
-"""The raw tables that the analyses read: one Parquet file or folder each, in a common folder."""
+"""The tables that the analyses read, from a folder of raw Parquet files or from a landed schema."""
 
 from collections.abc import Callable, Iterable
 from functools import reduce
@@ -22,6 +22,11 @@ from mapstead.model.layers import (
     column,
     struct,
 )
+from mapstead.sources.tables import Target
+
+# A folder with one ``<table>.parquet`` for each of ``SCHEMAS``, or the schema that a release was
+# landed in. There the tables go by their names without ``raw_``.
+Source = str | Target
 
 DELIVERY = column("delivery", INT, "Number of the batch that brought the record; 0 is the release.")
 
@@ -39,14 +44,21 @@ SCHEMAS = {
 }
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """All rows of one of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+def table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """All rows of one of the tables in ``SCHEMAS``.
+
+    A landed table's box columns are shown as ``bbox`` again. Conditions on that still reach the
+    files' statistics, so they profit from the clustering.
+    """
+    if not isinstance(source, Target):
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+    columns = (f"{boxes.FLAT} AS bbox" if n == "bbox" else n for n in SCHEMAS[name].names)
+    return spark.table(source.qualified(name.removeprefix("raw_"))).selectExpr(*columns)
 
 
-def rows(spark: SparkSession, folder: str, layer: Layer) -> DataFrame:
+def rows(spark: SparkSession, source: Source, layer: Layer) -> DataFrame:
     """All rows of a layer, copies included."""
-    return table(spark, folder, f"raw_{layer.name}")
+    return table(spark, source, f"raw_{layer.name}")
 
 
 def once(layer: Layer, selected: DataFrame, key: str = "id") -> DataFrame:
@@ -54,9 +66,11 @@ def once(layer: Layer, selected: DataFrame, key: str = "id") -> DataFrame:
     return selected.dropDuplicates([key]) if layer.has_copies else selected
 
 
-def features(spark: SparkSession, folder: str, layer: Layer, *columns: str | Column) -> DataFrame:
+def features(
+    spark: SparkSession, source: Source, layer: Layer, *columns: str | Column
+) -> DataFrame:
     """The id and the given columns of each feature of a layer, copies counted once."""
-    return once(layer, rows(spark, folder, layer).select("id", *columns))
+    return once(layer, rows(spark, source, layer).select("id", *columns))
 
 
 def by_layer(select: Callable[[Layer], DataFrame], layers: Iterable[Layer] = LAYERS) -> DataFrame:

@@ -31,12 +31,13 @@ class Release:
     def read(self, spark: SparkSession, layer: Layer) -> DataFrame:
         """A layer with its files' own schema, which must be the declared one.
 
-        Only the leaf folder is read, so the path adds no ``theme`` or ``type`` column.
+        Every file's footer counts, so a column that only some files add is noticed. Only the leaf
+        folder is read, so the path adds no ``theme`` or ``type`` column.
         """
         path = self.folder(layer)
         if not Folder(spark, path).exists():
             raise FileNotFoundError(f"Release {self.name} has no {layer.name}: {path} is missing")
-        rows = spark.read.parquet(path)
+        rows = spark.read.parquet(path, mergeSchema=True)
         require_schema(layer.name, rows.schema, layer.source_schema)
         return rows
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from mapstead.functions import boxes
 from mapstead.model.drift import require_schema
 from mapstead.model.layers import Layer
-from mapstead.operators.clustering import COPY_COLUMN, clustered, file_count
+from mapstead.operators.clustering import COPY_COLUMN, Clustering, file_count, scattered
 from mapstead.sources.folders import Folder, Generations
 from mapstead.workspace import new_folder
 
@@ -220,9 +220,9 @@ class ClusteredTable(StoredTable):
         rows = self.spark.read.schema(self.schema).parquet(*((generation / n).path for n in names))
         return WindowScan(rows.where(reaches), len(names), total - len(names))
 
-    def arrange(self, rows: DataFrame, files: int) -> DataFrame:
+    def arrange(self, rows: DataFrame, row_count: int) -> DataFrame:
         """Divide rows into the partitions that become files."""
-        return clustered(rows, files)
+        return Clustering.fitted(rows, row_count, self.min_files).arrange(rows)
 
     def _existing(self) -> Folder:
         current = self.generations.current()
@@ -232,17 +232,21 @@ class ClusteredTable(StoredTable):
 
     def _write(self, rows: DataFrame, batch: Folder, row_count: int | None) -> None:
         row_count = rows.count() if row_count is None else row_count
-        files = file_count(self.spark, row_count, self.min_files)
-        self.arrange(rows, files).write.parquet(batch.path)
+        self.arrange(rows, row_count).write.parquet(batch.path)
         file_name = F.concat(F.lit(f"{batch.name}/"), "_metadata.file_name").alias("file_name")
-        written = self.spark.read.schema(self.schema).parquet(batch.path)
-        envelopes = written.groupBy(file_name).agg(F.count("*").alias("row_count"), *boxes.extremes())
+        envelopes = (
+            self.spark.read.schema(self.schema)
+            .parquet(batch.path)
+            .select(file_name, *boxes.SIDES)
+            .coalesce(file_count(self.spark, row_count))
+            .groupBy("file_name")
+            .agg(F.count("*").alias("row_count"), *boxes.extremes())
+        )
         envelopes.write.parquet((batch / ENVELOPES).path)
 
 
 class ScatteredTable(ClusteredTable):
     """The same table laid out regardless of position, to measure what clustering gains."""
 
-    def arrange(self, rows: DataFrame, files: int) -> DataFrame:
-        scatter = F.xxhash64(*(name for name in ("id", COPY_COLUMN) if name in rows.columns))
-        return rows.repartitionByRange(files, scatter).drop(COPY_COLUMN)
+    def arrange(self, rows: DataFrame, row_count: int) -> DataFrame:
+        return scattered(rows, file_count(self.spark, row_count, self.min_files))

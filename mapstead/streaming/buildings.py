@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 
 from mapstead.functions import boxes
 from mapstead.model.layers import BUILDINGS, ID, VERSION
+from mapstead.operators.clustering import with_source_row
 from mapstead.plans.landing import REGION
 from mapstead.plans.updates import delivered_records, versioned_buildings
-from mapstead.sources.raw import DELIVERY
+from mapstead.sources.inputs import DELIVERY
 from mapstead.sources.tables import ClusteredTable, StoredTable, Target
 from mapstead.streaming import files
 
@@ -27,7 +28,7 @@ class BuildingLanding:
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Begin, or resume where the last run stopped."""
         stream = files.arriving(self.target.spark, inbox, "building_deliveries")
-        return files.start(stream, self.target, self.table.name, self.apply, every)
+        return files.start(with_source_row(stream), self.target, self.table.name, self.apply, every)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Append one batch, unless the table has it already."""
@@ -58,7 +59,7 @@ class BuildingUpserts:
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Begin, or resume where the last run stopped."""
         stream = files.arriving(self.target.spark, inbox, "building_deliveries")
-        return files.start(stream, self.target, BUILDINGS.name, self.apply, every)
+        return files.start(stream, self.target, self.table.records.name, self.apply, every)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Merge one batch. Each of the two tables skips it if it has it already."""

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mapstead.sources import raw
+from mapstead.sources import inputs
 from mapstead.sources.tables import Target
+from mapstead.workspace import short_lived
 
 # A backlog is worked off in batches of about this size.
 BYTES_PER_BATCH = 64 << 30
@@ -14,7 +15,7 @@ BYTES_PER_BATCH = 64 << 30
 
 def arriving(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, with a raw table's declared schema."""
-    reader = spark.readStream.schema(raw.SCHEMAS[table])
+    reader = spark.readStream.schema(inputs.SCHEMAS[table])
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(inbox)
 
 
@@ -30,9 +31,14 @@ def start(
     After a stop Spark may offer the last batch again under the same number, which ``apply`` must
     ignore. With an interval ``every`` the query runs on; otherwise it ends when it has caught up.
     """
+
+    def apply_and_clean_up(batch: DataFrame, number: int) -> None:
+        with short_lived():
+            apply(batch, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(apply_and_clean_up)
         .option("checkpointLocation", (target.folder / "_progress" / name).path)
         .trigger(**trigger)
         .start()

@@ -7,7 +7,6 @@ whose order files arrive, so a watermark on that keeps the state small.
 """
 
 from abc import ABC, abstractmethod
-from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from mapstead.functions.points import on_globe
 from mapstead.model.layers import LONG, TEXT, TIME, column
+from mapstead.operators.copies import merge_copies
 from mapstead.operators.skew import Lookup
 from mapstead.operators.spatial import PointLocator
 from mapstead.sources.tables import Target
@@ -58,11 +58,7 @@ class RequestJob(ABC):
     """Feeds batches of distinct requests to a table. The areas are prepared once for all."""
 
     def __init__(self, target: Target, table: UpsertTable, areas: DataFrame):
-        self.target, self.table, self.areas = target, table, areas
-
-    @cached_property
-    def locator(self) -> PointLocator:
-        return PointLocator(self.areas)
+        self.target, self.table, self.locator = target, table, PointLocator(areas)
 
     def start(
         self, inbox: str, every: str | None = None, disorder: str | None = ARRIVAL_DISORDER
@@ -137,7 +133,7 @@ class LocalityVisits(RequestJob):
         about = "Visits of devices to localities. A late request may extend or join visits."
         key = ["device_id", "area_id", "first_at"]
         table = UpsertTable(target, "locality_visits", VISITS_SCHEMA, about, key, ["batch"])
-        super().__init__(target, table, localities)
+        super().__init__(target, table, merge_copies(localities, "area_id").drop("copies"))
 
     def _stays(self, requests: DataFrame) -> DataFrame:
         """Requests merged per half hour, which is always within one visit.

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from mapstead.sources.folders import Folder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -29,15 +33,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/mapstead/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a working table, which cuts lineage and outlives any executor.
+class _WorkFolder(Folder):
+    """A folder under a name made up here. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "work"))
+
+    def remove_later(self) -> None:
+        """Have it removed when the current :func:`short_lived` block or the application ends."""
+        if cleanup := _cleanup.get():
+            cleanup.callback(self._system.delete, self._handle, True)
+        else:
+            self._system.deleteOnExit(self._handle)
 
-    The table is removed when the application ends.
-    """
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the working tables stored inside the block when it ends, so streams pile none up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a working table, which cuts lineage and outlives any executor."""
     spark = rows.sparkSession
-    folder = Folder(spark, new_folder(spark, "work"))
+    folder = _WorkFolder(spark)
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
-    folder.remove_on_exit()
+    folder.remove_later()
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

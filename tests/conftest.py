@@ -1,6 +1,7 @@
 """Shared fixtures: one Spark session, and the folders of tables that jobs are checked on."""
 
 import os
+import shutil
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -8,10 +9,14 @@ from pathlib import Path
 import pytest
 
 from mapstead import settings
+from mapstead.model.layers import LAYERS, PLACES
 from mapstead.session import build_session
+from mapstead.sources.releases import Release
 from tests.support.tables import Tables
 from tests.support.world import World, write_tables
 
+LATER = "2026-07-22.0"
+
 # Limits so low that even a few hundred rows take the routes meant for large data.
 TIGHT_LIMITS = {
     settings.BROADCAST_BYTES.key: 1_500,
@@ -84,6 +89,18 @@ def sample(open_tables):
     return open_tables("sf0.01")
 
 
+@pytest.fixture
+def release(world, tmp_path):
+    """The made-up world as the default release, with its next places as a later one."""
+    release = Release(str(tmp_path / "source"))
+    folders = {f"raw_{layer.name}": release.folder(layer) for layer in LAYERS}
+    folders["raw_places_next"] = Release(release.root, LATER).folder(PLACES)
+    for table, folder in folders.items():
+        Path(folder).mkdir(parents=True)
+        shutil.copyfile(f"{world.folder}/{table}.parquet", f"{folder}/0.parquet")
+    return release
+
+
 @contextmanager
 def configured(spark, options):
     """Change session settings for the length of a block."""

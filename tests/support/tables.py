@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 
-from mapstead.sources.raw import SCHEMAS
+from mapstead.sources.inputs import SCHEMAS
 from tests.support import plain
 
 SIDES = ("xmin", "ymin", "xmax", "ymax")

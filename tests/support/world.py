@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from mapstead.sources.raw import SCHEMAS
+from mapstead.sources.inputs import SCHEMAS
 from tests.support.plain import Shape, corners, line, multi, point, polygon, rectangle
 from tests.support.tables import SIDES
 

@@ -4,7 +4,6 @@ import json
 import math
 from collections import Counter
 from itertools import batched
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest

@@ -5,16 +5,20 @@ from collections import Counter
 from mapstead.model.vocabulary import DIVISION_SUBTYPES
 from mapstead.plans import exports, geocoding
 from tests.support import plain
-from tests.support.tables import assert_rows, grouped, meeting_pairs
+from tests.support.tables import assert_rows, covering_pairs, grouped, meeting_pairs
 
 
-def countries_by_id(tables, layer):
-    areas = [
+def territories(tables):
+    return [
         area
         for area in tables.features("division_areas", is_territorial=True)
         if area["subtype"] in ("country", "dependency") and area["country"] is not None
     ]
-    pairs = {(row["id"], area["country"]) for row, area in meeting_pairs(tables.rows(layer), areas)}
+
+
+def countries_by_id(tables, layer):
+    met = meeting_pairs(tables.rows(layer), territories(tables))
+    pairs = {(row["id"], area["country"]) for row, area in met}
     return grouped(sorted(pairs))
 
 
@@ -94,3 +98,15 @@ def test_country_building_extracts(spark, tables):
     boxes = grouped((code, row.box) for row in tables.rows("buildings") for code in located[row["id"]])
     expected = [(code, len(found), *plain.extremes(found)) for code, found in boxes.items()]
     assert_rows(exports.country_building_extracts(spark, tables.folder), expected)
+
+
+def test_contested_ground(spark, tables):
+    positions = grouped(())
+    for layer in "places", "buildings":
+        centres = {row["id"]: plain.centre(row.box) for row in tables.rows(layer) if row.box}
+        located = covering_pairs(centres.items(), territories(tables))
+        for key, codes in grouped(sorted({(key, a["country"]) for key, a in located})).items():
+            if len(codes) > 1:
+                positions[layer, ",".join(codes)].append(centres[key])
+    expected = [(*key, len(found), *plain.box_around(found)) for key, found in positions.items()]
+    assert_rows(geocoding.contested_ground(spark, tables.folder), expected)

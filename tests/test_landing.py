@@ -1,7 +1,5 @@
 """Landing releases: rows, documentation, refused drift, reruns and restarts."""
 
-import json
-import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -13,37 +11,17 @@ from pyspark.pipelines.graph_element_registry import (
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mapstead.__main__ import main
-from mapstead.functions.boxes import Box
 from mapstead.model.drift import SchemaDriftError
 from mapstead.model.layers import BUILDINGS, DIVISION_AREAS, LAYERS, PLACES, TEXT, WATER, column
 from mapstead.plans import declarative, landing
-from mapstead.sources import raw, releases
+from mapstead.sources import inputs, releases
 from mapstead.sources.folders import Folder
 from mapstead.sources.releases import Release
 from mapstead.sources.tables import StoredTable, Target
-from tests.conftest import configured
+from tests.conftest import LATER, configured
 from tests.support import plain
 from tests.support.tables import SIDES, assert_rows, rows_of
 
-LATER = "2026-07-22.0"
-
-
-def publish(tables, release, layer, table=None):
-    folder = Path(release.folder(layer))
-    folder.mkdir(parents=True)
-    shutil.copyfile(f"{tables.folder}/{table or 'raw_' + layer.name}.parquet", folder / "0.parquet")
-
-
-@pytest.fixture
-def release(world, tmp_path):
-    """The made-up world as the default release, with its next places as a later one."""
-    release = Release(str(tmp_path / "source"))
-    for layer in LAYERS:
-        publish(world, release, layer)
-    publish(world, Release(release.root, LATER), PLACES, "raw_places_next")
-    return release
-
 
 def assert_landed(target, layer, source):
     expected = [(*list(row.values())[:-1], *row.sides) for row in source if row.in_region]
@@ -108,7 +86,7 @@ def test_a_missing_folder_stops_the_update_before_any_write(spark, release):
 
 
 def test_drifted_columns_are_refused_and_leave_the_table_intact(spark, world, release):
-    target, rows = Target.fresh(spark), raw.rows(spark, world.folder, WATER)
+    target, rows = Target.fresh(spark), inputs.rows(spark, world.folder, WATER)
     landing.update_tables(release, target, layers=[WATER])
     drifted = {
         ("missing_column", "version"): rows.drop("version"),
@@ -126,6 +104,13 @@ def test_drifted_columns_are_refused_and_leave_the_table_intact(spark, world, re
     assert_landed(target, WATER, world.rows("water"))
 
 
+def test_a_column_that_only_one_file_adds_is_refused(spark, world, release):
+    extended = inputs.rows(spark, world.folder, WATER).withColumn("note", F.lit(""))
+    extended.write.mode("append").parquet(release.folder(WATER))
+    with pytest.raises(SchemaDriftError, match="'note' is not declared"):
+        landing.update_tables(release, Target.fresh(spark))
+
+
 def test_data_dictionary(spark, world):
     entries = landing.data_dictionary(spark, world.folder).collect()
     columns = [(x.name, n, i) for x in LAYERS for i, n in enumerate(x.table_schema.names, start=1)]
@@ -146,7 +131,7 @@ def test_comments_survive_any_characters_and_follow_their_declaration(spark):
 
 
 def test_geometry_records_its_srid_and_converts_to_the_native_type(spark, sample):
-    rows = landing.landed_rows(raw.rows(spark, sample.folder, PLACES)).where("length(geometry) = 21")
+    rows = landing.landed_rows(inputs.rows(spark, sample.folder, PLACES)).where("length(geometry) = 21")
     assert PLACES.table_schema["geometry"].metadata["srid"] == 4326
     with configured(spark, {"spark.sql.geospatial.enabled": "true"}):
         native = landing.with_native_geometry(rows.withColumn("wkb", F.col("geometry")))
@@ -165,21 +150,6 @@ def test_inventory(spark, world, release):
     assert releases.inventory(spark, f"{release.root}/nothing").count() == 0
 
 
-def test_command_line(spark, world, release, capsys):
-    def run(*arguments):
-        main(arguments)
-        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
-
-    region = Box(9.5, 48.5, 9.503, 48.503)
-    inside = sum(plain.overlap(row.sides, region) for row in world.rows("buildings"))
-    report = run("land", release.root, "--schema", "by_command", "--region", *map(str, region))
-    assert {line["table_name"]: line["landed_rows"] for line in report}["buildings"] == inside
-    assert spark.table("by_command.buildings").count() == inside
-    stages = run("recluster", "buildings", "--schema", "by_command")
-    assert [line["row_count"] for line in stages] == [inside, inside]
-    assert len(run("inventory", release.root)) == 5
-
-
 class RecordingRegistry(GraphElementRegistry):
     def __init__(self):
         self.outputs, self.flows = {}, {}

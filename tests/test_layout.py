@@ -9,7 +9,7 @@ import pytest
 from mapstead.functions.boxes import Box
 from mapstead.model.layers import BUILDINGS, WATER
 from mapstead.plans import landing, layout
-from mapstead.sources import raw
+from mapstead.sources import inputs
 from mapstead.sources.tables import ScatteredTable, Target
 from tests.support import plain
 from tests.support.tables import LAYER_NAMES, SIDES, assert_rows, grouped
@@ -84,7 +84,7 @@ def test_layout_skipping_report(spark, tables):
 def test_reclustering_keeps_the_rows_and_tightens_the_files(spark, sample):
     target = Target.fresh(spark)
     scattered = ScatteredTable(target, "buildings", BUILDINGS.table_schema, "scattered", 64)
-    landing.land(scattered, BUILDINGS, raw.rows(spark, sample.folder, BUILDINGS))
+    landing.land(scattered, BUILDINGS, inputs.rows(spark, sample.folder, BUILDINGS))
     earlier_reader, table = scattered.read(), target.table(BUILDINGS, min_files=16)
 
     after, before = sorted(layout.recluster(table).collect())

@@ -9,7 +9,7 @@ import pytest
 from mapstead.model import vocabulary
 from mapstead.model.layers import WATER
 from mapstead.plans import quality
-from mapstead.sources import raw
+from mapstead.sources import inputs
 from tests.support import plain
 from tests.support.tables import LAYER_NAMES, assert_rows, grouped
 
@@ -148,7 +148,7 @@ def test_quarantine_features(spark, tables):
 
 
 def test_quarantine_keeps_every_row_unchanged(spark, world, tmp_path):
-    source = raw.rows(spark, world.folder, WATER)
+    source = inputs.rows(spark, world.folder, WATER)
     written = quality.quarantine(source, WATER, str(tmp_path))
     kept = written.drop("verdict", "reasons")
     assert sorted(map(repr, kept.collect())) == sorted(map(repr, source.collect()))

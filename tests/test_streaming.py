@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from itertools import batched
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from mapstead.plans import geocoding
-from mapstead.sources.raw import SCHEMAS
+from mapstead.sources.inputs import SCHEMAS
 from mapstead.sources.tables import Target
 from mapstead.streaming.buildings import MAIN_COLUMNS, BuildingLanding, BuildingUpserts
 from mapstead.streaming.requests import HourlyCountryCounts, LocalityVisits
@@ -96,7 +97,7 @@ def test_hourly_counts_do_not_depend_on_the_order_of_files(spark, world, tmp_pat
     assert_rows(feed(job, tmp_path, "geocode_requests", shuffled), hourly_counts(world))
 
 
-def test_late_requests_extend_and_join_visits(spark, tables, tmp_path):
+def locality_visits(tables):
     towns = tables.features("division_areas", subtype="locality", is_territorial=True)
     located, visits = areas_by_request(tables, towns, "id"), []
     for device, town, time in sorted(
@@ -107,5 +108,17 @@ def test_late_requests_extend_and_join_visits(spark, tables, tmp_path):
         if not visits or visits[-1][:2] != [device, town] or time - visits[-1][3] > timedelta(minutes=30):
             visits.append([device, town, time, time, 0])
         visits[-1][3:] = time, visits[-1][4] + 1
+    return visits
+
+
+def test_late_requests_extend_and_join_visits(spark, tables, tmp_path):
     job = LocalityVisits(Target.fresh(spark), geocoding.localities(spark, tables.folder))
-    assert_rows(feed_requests(job, tmp_path, tables), visits)
+    assert_rows(feed_requests(job, tmp_path, tables), locality_visits(tables))
+
+
+def test_a_stream_leaves_no_working_tables_behind(spark, world, tmp_path):
+    job = LocalityVisits(Target.fresh(spark), geocoding.localities(spark, world.folder))
+    shared = Path(job.target.location).parent
+    before = set(shared.glob("work-*"))
+    assert feed_requests(job, tmp_path, world).count() > 0
+    assert set(shared.glob("work-*")) == before

@@ -2,7 +2,7 @@
 
 from mapstead.model.layers import BUILDINGS
 from mapstead.plans import updates
-from mapstead.sources import raw, upserts
+from mapstead.sources import inputs, upserts
 from mapstead.sources.tables import Target
 from tests.support import plain
 from tests.support.tables import SIDES, assert_rows, grouped
@@ -26,22 +26,22 @@ def test_incremental_cluster_append(spark, tables):
 
 def test_a_delivery_is_appended_once_even_after_a_rewrite(spark, world):
     table = Target.fresh(spark).table(BUILDINGS)
-    inputs = [raw.table(spark, world.folder, n) for n in ("raw_buildings", "building_deliveries")]
-    updates.append_deliveries(table, *inputs)
+    arrivals = [inputs.table(spark, world.folder, n) for n in ("raw_buildings", "building_deliveries")]
+    updates.append_deliveries(table, *arrivals)
     files, count = set(table.read().inputFiles()), table.read().count()
 
-    assert_rows(updates.append_deliveries(table, *inputs).drop("files_added"), growth(world))
+    assert_rows(updates.append_deliveries(table, *arrivals).drop("files_added"), growth(world))
     assert set(table.read().inputFiles()) == files
     table.rewrite()
-    updates.append_deliveries(table, *inputs)
+    updates.append_deliveries(table, *arrivals)
     assert table.read().count() == count
 
 
 def test_merging_in_any_order_twice_and_with_folding_gives_the_same_rows(spark, world, monkeypatch):
     monkeypatch.setattr(upserts, "FOLD_BATCHES", 2)
     table = updates.versioned_buildings(Target.fresh(spark))
-    updates.load_release(table, raw.rows(spark, world.folder, BUILDINGS))
-    deliveries = raw.table(spark, world.folder, "building_deliveries")
+    updates.load_release(table, inputs.rows(spark, world.folder, BUILDINGS))
+    deliveries = inputs.table(spark, world.folder, "building_deliveries")
     for chosen in "delivery = 5", "delivery = 2", "true":
         updates.merge_deliveries(table, deliveries.where(chosen))
 
@@ -50,23 +50,3 @@ def test_merging_in_any_order_twice_and_with_folding_gives_the_same_rows(spark,
     assert_rows(by_name.select(*MERGED_COLUMNS), world.sql(updates.MERGE_BUILDING_DELIVERIES_SQL))
     assert [f.metadata["comment"] for f in by_name.schema] == [f.metadata["comment"] for f in table.schema]
     assert spark.catalog.getTable(table.full_name).description == BUILDINGS.description
-
-
-def canonical(value):
-    """A comparable form of a value. Arrow hands maps over as lists of tuples."""
-    if isinstance(value, dict):
-        return {name: canonical(item) for name, item in value.items()}
-    if isinstance(value, list):
-        items = list(map(canonical, value))
-        return sorted(items) if value and isinstance(value[0], tuple) else items
-    return repr(value)
-
-
-def test_release_diff_places(spark, tables):
-    old, new = ({row["id"]: row for row in tables.rows(n)} for n in ("places", "raw_places_next"))
-    expected = [(key, "removed", old[key]["version"], None, None) for key in old.keys() - new]
-    expected += [(key, "added", None, new[key]["version"], None) for key in new.keys() - old]
-    for before, after in ((old[key], new[key]) for key in old.keys() & new):
-        if changed := ",".join(n for n in before if canonical(before[n]) != canonical(after[n])):
-            expected.append((before["id"], "changed", before["version"], after["version"], changed))
-    assert_rows(updates.release_diff_places(spark, tables.folder), expected)

@@ -3,10 +3,10 @@
 import math
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from mapstead.plans import ocean, rivers, water
-from mapstead.sources.folders import Folder, Generations
 from tests.support import plain
 from tests.support.tables import assert_rows, box_pairs, covering_pairs, grouped, meeting_pairs
 
@@ -117,9 +117,10 @@ def test_river_outlet_distance(spark, tables):
     assert_rows(rivers.river_outlet_distance(spark, tables.folder), expected)
 
 
-def written_bodies(spark, output):
-    path = Generations(Folder(spark, f"{output}/bodies")).current().path
-    return {row.body_id: plain.parse(row.geometry)[1] for row in spark.read.parquet(path).collect()}
+def written_bodies(folder):
+    """Each body's parts as shapes, from the newest output."""
+    rows = pq.read_table(max(folder.glob("v*"))).to_pylist()
+    return grouped((row["body_id"], plain.parse(row["geometry"])[1]) for row in rows)
 
 
 def test_dissolve_ocean(spark, tables, tmp_path):
@@ -129,14 +130,14 @@ def test_dissolve_ocean(spark, tables, tmp_path):
 
     result = ocean.dissolve_ocean(spark, tables.folder, str(tmp_path)).collect()
     assert {row.body_id: row.tile_count for row in result} == {k: len(v) for k, v in expected.items()}
-    bodies = written_bodies(spark, tmp_path)
+    bodies = written_bodies(tmp_path)
     for body_id, _, area, outline in result:
         assert area == pytest.approx(plain.area(expected[body_id], any), rel=1e-8, abs=1e-16)
-        merged = bodies[body_id] or plain.polygon()
-        enclosed = float(sum(map(plain.shoelace, merged.paths)))
+        edges = [edge for part in bodies[body_id] for edge in part.edges]
+        enclosed = float(sum(plain.turn((0, 0), *edge) for edge in edges) / 2)
         assert enclosed == pytest.approx(area, rel=1e-8, abs=1e-16)
-        assert plain.length(merged) == pytest.approx(outline)
-        assert len(set(map(frozenset, merged.edges))) == len(merged.edges), "a seam is left"
+        assert sum(math.dist(*edge) for edge in edges) == pytest.approx(outline)
+        assert len(set(map(frozenset, edges))) == len(edges), "a seam is left"
 
 
 def test_dissolving_keeps_enclosed_shores_and_counts_overlaps_once(spark, tmp_path):
@@ -144,6 +145,14 @@ def test_dissolving_keeps_enclosed_shores_and_counts_overlaps_once(spark, tmp_pa
     at_corner, apart = (3, 3, 4, 4), (10, 10, 12, 11)
     rows = [(f"t{n}", plain.rectangle(*box).wkb()) for n, box in enumerate([*frame, at_corner, apart])]
     tiles = spark.createDataFrame(rows, "id string, geometry binary")
-    bodies = ocean.dissolve(tiles, str(tmp_path)).drop("edge_count", "geometry")
+    bodies = ocean.dissolve(tiles, str(tmp_path)).drop("edge_count")
     assert_rows(bodies, [("t0", 6, 9.0, 20.0), ("t6", 1, 2.0, 6.0)])
-    assert sorted(map(len, written_bodies(spark, tmp_path)["t0"].members)) == [1, 2]
+    (merged,) = written_bodies(tmp_path)["t0"]
+    assert sorted(map(len, merged.members)) == [1, 2]
+
+
+def test_a_coast_too_long_for_one_task_is_written_whole_in_parts(spark, tight_limits, tmp_path):
+    rows = [(f"t{n:02}", plain.rectangle(n, 0, n + 1, 1).wkb()) for n in range(49)]
+    tiles = spark.createDataFrame(rows, "id string, geometry binary")
+    assert_rows(ocean.dissolve(tiles, str(tmp_path)), [("t00", 49, 49.0, 100.0, 100)])
+    assert sorted(map(plain.length, written_bodies(tmp_path)["t00"])) == [20, 40, 40]

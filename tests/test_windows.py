@@ -57,3 +57,27 @@ def test_viewport_water_clip(spark, tables):
         if plain.intersects(window := plain.rectangle(*view.box), row.shape)
     ]
     assert_rows(viewports.viewport_water_clip(spark, tables.folder), expected, 1e-7, 1e-15)
+
+
+def test_corrected_boxes(spark, tables):
+    def overhang(inner, outer):
+        return max(sign * (a - b) for sign, a, b in zip((-1, -1, 1, 1), inner, outer))
+
+    def problem(row):
+        if not row.box:
+            return "invalid"
+        if overhang(row.shape.envelope, row.box) > 1e-5:
+            return "misplaced"
+        return "oversized" if overhang(row.box, row.shape.envelope) > 1e-3 else None
+
+    def effect(row):
+        belongs = plain.overlap(row.shape.envelope, REGION)
+        return "none" if belongs == row.in_region else "lost" if belongs else "stray"
+
+    expected = [
+        (layer, row["id"], problem(row), effect(row), *row.shape.envelope)
+        for layer in LAYER_NAMES
+        for row in tables.features(layer)
+        if row.shape and problem(row)
+    ]
+    assert_rows(windows.corrected_boxes(spark, tables.folder), expected, rel=0)
