@@ -58,7 +58,8 @@ def _inventory(args: argparse.Namespace) -> None:
 def _land(args: argparse.Namespace) -> None:
     """Land the four tables of a release, or finish an update that stopped."""
     source = args.source_root, args.release, Box(*args.region)
-    _report(landing.land_release(build_session(), *source, args.catalog, args.schema, args.location))
+    target = args.catalog, args.schema, args.location
+    _report(landing.land_release(build_session(), *source, *target))
 
 
 def _describe(args: argparse.Namespace) -> None:
@@ -116,17 +117,20 @@ def _run(args: argparse.Namespace) -> None:
 def _add_options(parser: argparse.ArgumentParser, defaults: dict[str, object]) -> None:
     """Offer the keyword arguments that are a box, a number or a text as command line options."""
     for name, default in defaults.items():
-        flag, about = f"--{name.replace('_', '-')}", f"default: {default}"
+        flag = f"--{name.replace('_', '-')}"
+        preset = {"default": default, "help": "default: %(default)s"}
         if isinstance(default, Box):
-            parser.add_argument(flag, nargs=4, type=float, metavar=SIDES, default=default, help=about)
+            parser.add_argument(flag, nargs=4, type=float, metavar=SIDES, **preset)
+        elif isinstance(default, int | float | str):
+            parser.add_argument(flag, type=type(default), **preset)
         elif default is None:
             parser.add_argument(flag)
-        elif isinstance(default, int | float | str):
-            parser.add_argument(flag, type=type(default), default=default, help=about)
 
 
 def _parser() -> argparse.ArgumentParser:
-    root, release, target, folder, save = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    root, release, target, folder, save = (
+        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    )
     root.add_argument("source_root", help="the folder that holds release/<name>/theme=...")
     _add_options(release, {"release": releases.DEFAULT_RELEASE, "region": landing.REGION})
     _add_options(target, {"catalog": tables.DEFAULT_CATALOG, "schema": tables.DEFAULT_SCHEMA})

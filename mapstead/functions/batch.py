@@ -1,6 +1,6 @@
 """Declaring Arrow batch functions, and evaluating costly expressions exactly once per row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,3 +32,10 @@ def with_fields(rows: DataFrame, value: Column) -> DataFrame:
 def with_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add one column that is evaluated once per row; see :func:`with_fields`."""
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch without its repeated rows, for ``mapInArrow``."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()

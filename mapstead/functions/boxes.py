@@ -53,11 +53,9 @@ def reaches(box: str, window: str) -> Column:
 
 def contains(outer: str, inner: str, tolerance: float = 0.0) -> Column:
     """Whether no side of ``inner`` lies more than ``tolerance`` beyond ``outer``."""
-    return F.expr(
-        f"{inner}.xmin >= {outer}.xmin - {tolerance}D AND {inner}.xmax <= {outer}.xmax + {tolerance}D "
-        f"AND {inner}.ymin >= {outer}.ymin - {tolerance}D "
-        f"AND {inner}.ymax <= {outer}.ymax + {tolerance}D"
-    )
+    lows = (f"{inner}.{side} >= {outer}.{side} - {tolerance}D" for side in ("xmin", "ymin"))
+    highs = (f"{inner}.{side} <= {outer}.{side} + {tolerance}D" for side in ("xmax", "ymax"))
+    return F.expr(" AND ".join((*lows, *highs)))
 
 
 def is_complete(box: str) -> Column:

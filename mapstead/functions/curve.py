@@ -3,7 +3,6 @@
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # The curve is followed this many bits of each coordinate at a time.
 STEP_BITS = 4
@@ -46,11 +45,13 @@ def with_curve_position(
     def cell(degrees: str) -> str:
         return f"int(least({2**bits - 1}D, greatest(0D, ({degrees} + 180) * {2**bits / 360}D)))"
 
-    # Until the end, the column holds the digits so far and the turn in its two lowest bits.
-    rows = rows.selectExpr("*", f"{cell(lon)} AS _x", f"{cell(lat)} AS _y", f"0L AS {name}")
+    # Each step's column has the digits so far, and the turn in its two lowest bits.
+    steps, state = {"_x": cell(lon), "_y": cell(lat)}, "0L"
     for shift in range(bits - STEP_BITS, -1, -STEP_BITS):
-        x, y = (f"(shiftright({axis}, {shift}) & {STEP_VALUES - 1})" for axis in ("_x", "_y"))
-        step = f"{_steps_sql()}[(int({name} & 3) * {STEP_VALUES} + {x}) * {STEP_VALUES} + {y}]"
-        earlier = f"shiftleft(shiftright({name}, 2), {2 * STEP_BITS + 2})"
-        rows = rows.withColumn(name, F.expr(f"{earlier} | {step}"))
-    return rows.withColumn(name, F.shiftright(name, 2)).drop("_x", "_y")
+        x, y = (f"shiftright({axis}, {shift}) & {STEP_VALUES - 1}" for axis in ("_x", "_y"))
+        move = f"shiftleft(shiftleft(int({state} & 3), {STEP_BITS}) | {x}, {STEP_BITS}) | {y}"
+        earlier = f"shiftleft(shiftright({state}, 2), {2 * STEP_BITS + 2})"
+        state = f"_above_{shift}"
+        steps[state] = f"{earlier} | {_steps_sql()}[{move}]"
+    columns = (f"{value} AS {step}" for step, value in steps.items())
+    return rows.selectExpr("*", *columns, f"shiftright({state}, 2) AS {name}").drop(*steps)

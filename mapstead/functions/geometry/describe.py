@@ -21,11 +21,13 @@ def envelope_column(shapes: Shapes) -> pa.Array:
 
 
 def _polygons(geometry: pa.Array) -> Shapes:
+    """The usable polygons of a batch; other rows have no shape."""
     shapes = wkb.decode(geometry)
     return shapes.keep_paths(shapes.is_ring)
 
 
 def _ring_weights(shapes: Shapes) -> np.ndarray:
+    """Each ring's area, negative for a hole whatever its winding."""
     return np.abs(shapes.signed_areas()) * np.where(shapes.hole, -1, 1)
 
 
@@ -37,6 +39,7 @@ def _areas_m2(shapes: Shapes) -> np.ndarray:
 
 
 def _lengths_m(shapes: Shapes) -> np.ndarray:
+    """Great-circle lengths of all edges, summed per row."""
     row, _, x0, y0, x1, y1 = shapes.edges
     across = np.cos(np.radians(y0)) * np.cos(np.radians(y1)) * np.sin(np.radians(x1 - x0) / 2) ** 2
     haversine = np.minimum(np.sin(np.radians(y1 - y0) / 2) ** 2 + across, 1)
@@ -199,7 +202,9 @@ def _inner_points(shapes: Shapes) -> np.ndarray:
     return points
 
 
-@batch_function(record(centroid_lon=DOUBLE, centroid_lat=DOUBLE, label_lon=DOUBLE, label_lat=DOUBLE))
+@batch_function(
+    record(centroid_lon=DOUBLE, centroid_lat=DOUBLE, label_lon=DOUBLE, label_lat=DOUBLE)
+)
 def label_points(geometry: pa.Array) -> pa.Array:
     """The centroid of a polygon and a point strictly inside it; null without a positive area."""
     shapes = _polygons(geometry)

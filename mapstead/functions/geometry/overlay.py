@@ -74,6 +74,7 @@ def _stretches(lines: Edges, rings: Edges, exact: bool) -> tuple:
 
 
 def _overlay(shapes: Shapes, polygons: Shapes) -> pa.Array:
+    """An ``OVERLAY`` per row: by area where the shape is a polygon, by length where a line."""
     size, _, size_inside = _areas(shapes, polygons)
     is_line = shapes.dimension == LINE
     lines = shapes.edges.take(is_line[shapes.edges.row]).with_length()

@@ -1,4 +1,4 @@
-"""Cutting a detailed shape into grid pieces that can stand in for it locally.
+"""Cutting a detailed or large shape into grid pieces that can stand in for it locally.
 
 A piece keeps the shape's own vertices around one cell and shortcuts the rest, so no coordinate is
 computed and every exact test inside the piece's window gives what the whole shape would give. The
@@ -22,6 +22,10 @@ from mapstead.functions.sphere import METRES_PER_DEGREE
 # A piece with no more vertices than this is not cut further, nor is a shape of twice as many.
 PIECE_VERTICES = 64
 
+# Any outline is cut down to the cells of this level, half a degree wide. A long line then pairs
+# only with what is near it, and most probes in a large polygon need no test.
+COARSEST_OUTLINE_LEVEL = 5
+
 # A piece's cell, which a whole shape does not have, and the levels of the probes that it serves.
 PIECE = record(
     dimension=INT,
@@ -35,6 +39,10 @@ PIECE = record(
 )
 
 
+def _worth_cutting(shapes: Shapes, level: np.ndarray, max_vertices: int) -> np.ndarray:
+    return (shapes.vertex_counts > max_vertices) | (level < COARSEST_OUTLINE_LEVEL)
+
+
 def _trim(shapes: Shapes, axis: int, low: np.ndarray, high: np.ndarray) -> Shapes:
     """Reduce each run of vertices on one outer side of a band to its first and last vertex."""
     values = (shapes.x, shapes.y)[axis]
@@ -111,8 +119,8 @@ def grid_pieces(
         west, south, east, north = np.nan_to_num(shapes.envelopes)
         fits = cells.width(np.arange(1, cells.POINT_LEVEL))[:, None]
         level = np.sum(fits >= np.maximum(east - west, north - south) + 2 * reach, axis=0)
-        detailed = shapes.vertex_counts > 2 * PIECE_VERTICES
-        finest = np.where(detailed, level, cells.POINT_LEVEL)
+        to_cut = _worth_cutting(shapes, level, 2 * PIECE_VERTICES)
+        finest = np.where(to_cut, level, cells.POINT_LEVEL)
         wanted = shapes.usable & (probes_up_to[finest] > 0)
         no_cell = [pa.nulls(len(shapes))] * 3
         owners = [np.flatnonzero(wanted)]
@@ -127,7 +135,7 @@ def grid_pieces(
             owner, level = owner[source], level[source]
             outlined = ragged.marked(shapes.edges.near(windows).row, len(shapes))
             solid = _solid(shapes, windows, outlined)
-            again = outlined & (shapes.vertex_counts > PIECE_VERTICES)
+            again = outlined & _worth_cutting(shapes, level, PIECE_VERTICES)
             again &= (level + 1 < finest_probe) & (cells.width(level + 1) > reach)
             finest = np.where(again, level + 1, cells.POINT_LEVEL)
             wanted = (outlined | solid) & (probes_up_to[finest] > probes_up_to[level])

@@ -85,6 +85,7 @@ def _outline(shapes: Shapes, even_odd: bool) -> Edges:
 
 
 def _redrawn(geometry: pa.Array, even_odd: bool) -> pa.Array:
+    """Faulty polygons drawn anew, and sound ones with their winding put right."""
     shapes, defects = _read(geometry)
     faulty = defects.any(axis=1)
     redrawn = rings.assemble(_outline(shapes.keep_paths(faulty[shapes.row]), even_odd), len(shapes))

@@ -32,7 +32,9 @@ def _turns(edges: Edges) -> tuple[list, list, list]:
     bearing = junction + 1j * np.arctan2(np.roll(y, count) - y, np.roll(x, count) - x)
     leaving = np.argsort(bearing[:count])
     clockwise = np.searchsorted(bearing[leaving], bearing[count:]) - 1
-    first, after = (np.searchsorted(junction[leaving], junction[count:], s) for s in ("left", "right"))
+    first, after = (
+        np.searchsorted(junction[leaving], junction[count:], s) for s in ("left", "right")
+    )
     following = leaving[np.where(clockwise >= first, clockwise, after - 1)]
     return junction[:count].tolist(), junction[count:].tolist(), following.tolist()
 

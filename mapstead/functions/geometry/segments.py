@@ -72,7 +72,7 @@ def _overlapping_boxes(a: Edges, b: Edges) -> Iterator[tuple[np.ndarray, np.ndar
 
 
 def in_windows(edges: Edges, row: np.ndarray, windows: np.ndarray) -> Edges:
-    """For each window, the edges of its ``row`` whose box overlaps it, as a batch row of its own."""
+    """For each window, the edges of its ``row`` whose box overlaps it, as one batch row."""
     window, edge = map(np.concatenate, zip(*_overlapping_boxes(Edges(row, row, *windows), edges)))
     return edges.take(edge)._replace(row=window)
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 
 
 def _stars(links: pa.Table) -> pa.RecordBatch:
+    """Union-find on arrays: hook each link's greater root to its lesser, until none differ."""
     ends = pa.concat_arrays(links["a"].chunks + links["b"].chunks).dictionary_encode()
     a, b = np.split(ends.indices.to_numpy(), 2)
     root = np.arange(len(ends.dictionary))

@@ -41,6 +41,7 @@ def _concat(*parts: pa.Array | bytes) -> pa.Array:
 
 
 def _field(key: bytes, contents: pa.Array) -> pa.Array:
+    """Each value as a field of its own: the key, the length, then the bytes."""
     contents = contents.cast(BINARY)
     return _concat(key, varints(pc.binary_length(contents).to_numpy()), contents)
 

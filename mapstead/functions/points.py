@@ -16,15 +16,13 @@ def on_globe(lon: str = "lon", lat: str = "lat") -> Column:
     return F.expr(f"{lon} BETWEEN -180 AND 180 AND {lat} BETWEEN -90 AND 90")
 
 
-def wrapped() -> list[Column]:
-    """Any finite ``lon`` and ``lat`` as the position in range that they name on the sphere."""
+def wrapped(rows: DataFrame) -> DataFrame:
+    """Bring any finite ``lon`` and ``lat`` into range, keeping their position on the sphere."""
     turned = "pmod(lat + 90, 360)"
     lon = f"pmod(lon + IF({turned} > 180, 0, 180), 360) - 180"
-    lat = f"90 - abs({turned} - 180)"
-    return [
-        F.when(on_globe(), F.col(name)).otherwise(F.expr(value)).alias(name)
-        for name, value in (("lon", lon), ("lat", lat))
-    ]
+    in_range = F.expr(f"struct({lon} AS lon, 90 - abs({turned} - 180) AS lat)")
+    position = F.when(on_globe(), F.struct("lon", "lat")).otherwise(in_range)
+    return rows.select(*rows.drop("lon", "lat").columns, F.inline(F.array(position)))
 
 
 def _bits_sql(geometry: str, position: int) -> str:
@@ -54,5 +52,5 @@ def with_position(features: DataFrame, geometry: str = "geometry") -> DataFrame:
 
 
 def usable_points(features: DataFrame) -> DataFrame:
-    """The features whose geometry is a point on the globe, with ``lon`` and ``lat`` in its place."""
+    """The features whose geometry is a point on the globe, with ``lon`` and ``lat`` instead."""
     return with_position(features).where(on_globe()).drop("geometry")

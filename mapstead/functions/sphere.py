@@ -1,6 +1,7 @@
 """Distances on the Earth, taken as a sphere. The functions return SQL text for composing."""
 
 import math
+from collections.abc import Iterable
 
 EARTH_RADIUS_M = 6371008.8
 METRES_PER_DEGREE = 111195.08
@@ -40,28 +41,28 @@ def arc_sql(chord_m: str) -> str:
     return f"{2 * EARTH_RADIUS_M}D * asin(least(1D, {chord_m} / {2 * EARTH_RADIUS_M}D))"
 
 
-def _norm_sql(term: str) -> str:
-    return "sqrt(" + " + ".join(f"({term}) * ({term})".format(axis=axis) for axis in AXES) + ")"
+def _norm_sql(terms: Iterable[str]) -> str:
+    return f"sqrt({' + '.join(f'({term}) * ({term})' for term in terms)})"
 
 
 def chord_sql(a: str, b: str) -> str:
     """Straight-line distance between the Cartesian points with these column prefixes."""
-    return _norm_sql(f"{a}{{axis}} - {b}{{axis}}")
+    return _norm_sql(f"{a}{axis} - {b}{axis}" for axis in AXES)
 
 
-def bounds_sql(low: str, high: str) -> list[str]:
-    """Aggregates ``_low_x`` to ``_high_z``: the box around Cartesian points or smaller boxes."""
+def bounds_sql(point: str) -> list[str]:
+    """Aggregates ``_low_x`` to ``_high_z``: the box around a group's Cartesian points."""
     return [
-        *(f"min({low}{axis}) AS _low_{axis}" for axis in AXES),
-        *(f"max({high}{axis}) AS _high_{axis}" for axis in AXES),
+        *(f"min({point}{axis}) AS _low_{axis}" for axis in AXES),
+        *(f"max({point}{axis}) AS _high_{axis}" for axis in AXES),
     ]
 
 
 def nearest_in_bounds_sql(point: str) -> str:
     """Least straight-line distance from a point to the box of :func:`bounds_sql`."""
-    return _norm_sql(f"greatest(_low_{{axis}} - {point}{{axis}}, {point}{{axis}} - _high_{{axis}}, 0D)")
+    return _norm_sql(f"greatest(_low_{a} - {point}{a}, {point}{a} - _high_{a}, 0D)" for a in AXES)
 
 
 def farthest_in_bounds_sql(point: str) -> str:
     """Greatest straight-line distance from a point to the box of :func:`bounds_sql`."""
-    return _norm_sql(f"greatest({point}{{axis}} - _low_{{axis}}, _high_{{axis}} - {point}{{axis}})")
+    return _norm_sql(f"greatest({point}{a} - _low_{a}, _high_{a} - {point}{a})" for a in AXES)

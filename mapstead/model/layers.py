@@ -189,11 +189,17 @@ BUILDINGS = Layer(
         ),
         column("num_floors", INT, "Storeys above ground."),
         column("num_floors_underground", INT, "Storeys below ground."),
-        column("min_floor", INT, "The storey a raised building starts at; stands in for min_height."),
-        column("subtype", TEXT, "What it is used for today, broadly.", vocabulary.BUILDING_SUBTYPES),
+        column(
+            "min_floor", INT, "The storey a raised building starts at; stands in for min_height."
+        ),
+        column(
+            "subtype", TEXT, "What it is used for today, broadly.", vocabulary.BUILDING_SUBTYPES
+        ),
         column("class", TEXT, "What it is used for today, in detail.", vocabulary.BUILDING_CLASSES),
         column("facade_color", TEXT, "Colour of the walls: # and three or six hexadecimal digits."),
-        column("facade_material", TEXT, "What the walls are faced with.", vocabulary.FACADE_MATERIALS),
+        column(
+            "facade_material", TEXT, "What the walls are faced with.", vocabulary.FACADE_MATERIALS
+        ),
         column("roof_material", TEXT, "What the roof is covered with.", vocabulary.ROOF_MATERIALS),
         column("roof_shape", TEXT, "The form of the roof.", vocabulary.ROOF_SHAPES),
         column("roof_direction", DOUBLE, "Compass direction of the ridge, in degrees."),
@@ -216,7 +222,7 @@ WATER = Layer(
     type="water",
     subject=(
         'Seas and inland water. Subtype "ocean" is the sea\'s surface, cut into tiles. Subtype '
-        '"physical" with class "ocean" or "sea" marks where to put a name. Other subtypes are inland.'
+        '"physical" with class "ocean" or "sea" marks where to put a name. The others are inland.'
     ),
     geometry_types=("Point", "LineString", *AREA_TYPES),
     has_copies=True,
@@ -268,7 +274,9 @@ DIVISION_AREAS = Layer(
         ),
         NAMES,
         column("is_land", FLAG, "True for the outline cut at the coast, which is the one to draw."),
-        column("is_territorial", FLAG, "True for the full extent, which is the one to geocode with."),
+        column(
+            "is_territorial", FLAG, "True for the full extent, which is the one to geocode with."
+        ),
         column("region", TEXT, "Code (ISO 3166-2) of the region it is part of."),
         column("division_id", TEXT, "Shared by all areas of one division."),
         VERSION,

@@ -14,6 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mapstead.functions.batch import with_column
+from mapstead.functions.boxes import SIDES
 from mapstead.functions.curve import with_curve_position
 from mapstead.operators.ranking import top_per_group
 from mapstead.settings import ROWS_PER_FILE
@@ -55,12 +57,13 @@ def _row_hash_sql(rows: DataFrame) -> str:
 def _with_place(rows: DataFrame) -> DataFrame:
     """Add ``_place``. Rows without a box get a size class of their own, the last."""
     extent = "greatest(abs(xmax - xmin), abs(ymax - ymin))"
-    size_class = " + ".join(f"int({extent} > {limit}D)" for limit in SIZE_CLASSES)
-    place = f"""(nvl({size_class}, {len(SIZE_CLASSES) + 1}) * {2**CURVE_BITS} + _place)
-        * {2**HASH_BITS} + pmod({_row_hash_sql(rows)}, {2**HASH_BITS})"""
-    centre = "(xmin + xmax) / 2", "(ymin + ymax) / 2"
-    on_curve = with_curve_position(rows, "_place", *centre, bits=CURVE_BITS // 2)
-    return on_curve.withColumn("_place", F.expr(place))
+    cases = (f"WHEN {extent} <= {limit}D THEN {n}L" for n, limit in enumerate(SIZE_CLASSES))
+    size_class = f"CASE {' '.join(cases)} WHEN xmin IS NOT NULL THEN 2L ELSE 3L END"
+    position = f"shiftleft({size_class}, {CURVE_BITS}) | _curve"
+    place = f"shiftleft({position}, {HASH_BITS}) | {_row_hash_sql(rows)} & {2**HASH_BITS - 1}"
+    centre = "(xmin + xmax) * 0.5D", "(ymin + ymax) * 0.5D"
+    on_curve = with_curve_position(rows, "_curve", *centre, bits=CURVE_BITS // 2)
+    return on_curve.selectExpr("* EXCEPT (_curve)", f"{place} AS _place")
 
 
 @dataclass(frozen=True)
@@ -73,15 +76,16 @@ class Clustering:
     def fitted(cls, rows: DataFrame, row_count: int, min_files: int = 1) -> "Clustering":
         """Limits that give each file an equal share of the rows, however dense a city is.
 
-        The sample reads only ids and boxes. ``repartitionByRange`` would read all columns for its
-        own, geometry included, and so go through the whole source twice.
+        The sample reads only the boxes, since made-up ids hash as evenly as the real ones.
+        ``repartitionByRange`` would read all columns for its own sample, geometry included.
         """
         files = file_count(rows.sparkSession, row_count, min_files)
         if files == 1:
             return cls(())
         fraction = min(files * SAMPLES_PER_FILE, MAX_SAMPLES, row_count) / row_count
-        sample = _with_place(rows.sample(fraction, seed=1)).select("_place").toArrow()
-        shares = np.array_split(np.unique(sample["_place"]), files)
+        sample = rows.sample(fraction, seed=1).selectExpr(*SIDES, "rand(2) AS id")
+        places = _with_place(sample).select("_place").toArrow()["_place"]
+        shares = np.array_split(np.unique(places), files)
         return cls([float(share[0]) for share in shares[1:] if share.size])
 
     def arrange(self, rows: DataFrame, folder_key: str | None = None) -> DataFrame:
@@ -99,10 +103,13 @@ class Clustering:
         return ordered.drop("_file", "_place", COPY_COLUMN)
 
     def _with_file(self, placed: DataFrame) -> DataFrame:
-        # The splitter needs at least one limit, and no place reaches this one.
-        splits = [-math.inf, *(self.limits or [2.0**53]), math.inf]
+        """Add the number of each row's ``_file``, by binary search among the limits."""
+        if not self.limits:
+            return placed.selectExpr("*", "0 AS _file")
+        splits = [-math.inf, *self.limits, math.inf]
         numbered = Bucketizer(splits=splits, inputCol="_place", outputCol="_file").transform(placed)
-        return numbered.withColumn("_file", F.expr("int(_file)"))
+        # Behind a generator, copying the wide row gets a method of its own that the JVM compiles.
+        return with_column(numbered, "_file", F.expr("int(_file)"))
 
 
 def in_map_order(rows: DataFrame) -> DataFrame:

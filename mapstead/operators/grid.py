@@ -194,7 +194,7 @@ class BoxIndex:
         return pairs.drop("_cell", "_probe_corner", "_index_corner", PROBE_LEVEL)
 
     def self_join(self, condition: Column) -> DataFrame:
-        """The overlapping pairs among these rows. The second row's columns start with ``other_``."""
+        """The overlapping pairs among these rows, with ``other_`` before the second's columns."""
         probes = self.rows.drop("_tier")
         renamed = self.rows.withColumnsRenamed({name: f"other_{name}" for name in probes.columns})
         others = BoxIndex(renamed, f"other_{self.box}", self.weights)

@@ -49,7 +49,7 @@ def _branches(leaves: DataFrame, span: int, count: int) -> DataFrame:
     }
     diagonal = " + ".join(f"pow({high} - {low}, 2)" for low, high in ends.values())
     totals = [
-        *sphere.bounds_sql("_to_", "_to_"),
+        *sphere.bounds_sql("_to_"),
         *(f"({low} + {high}) / 2 AS _ball_{axis}" for axis, (low, high) in ends.items()),
         f"IF(count_if({witness}) = {count}, sqrt({diagonal}) / 2 + {SLACK_M}, NULL) AS _radius",
     ]
@@ -73,7 +73,9 @@ def nearest_neighbours(
         spans.append(spans[-1] * FAN_OUT)
 
     carried = [probe_id, "lon", "lat", *sphere.AXES, "_bound"]
-    frontier = probes.repartition(probe_id).selectExpr(
+    # A probe is a few bytes but much work, so these partitions must not be merged by their size.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frontier = probes.repartition(tasks, probe_id).selectExpr(
         probe_id,
         "lon",
         "lat",
@@ -87,10 +89,11 @@ def nearest_neighbours(
         return level.join(open_nodes, ["_node"], condition=F.expr(f"{least_distance} <= _bound"))
 
     nearest_side = sphere.nearest_in_bounds_sql("")
+    beyond_ball = f"{sphere.chord_sql('', '_ball_')} + _radius"
     for span in reversed(spans):
         frontier = (
             descend(Lookup(_branches(leaves.rows, span, count)), nearest_side)
-            .withColumn("_bound", F.expr(f"least(_bound, {sphere.chord_sql('', '_ball_')} + _radius)"))
+            .withColumn("_bound", F.expr(f"least(_bound, {beyond_ball})"))
             .selectExpr(*carried, "_child AS _node", f"{nearest_side} AS _least")
             .withColumn("_bound", F.min("_bound").over(Window.partitionBy(probe_id)))
             .where("_least <= _bound")

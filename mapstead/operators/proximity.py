@@ -52,6 +52,7 @@ def _with_cells(points: DataFrame, radius_m: float, around: bool) -> DataFrame:
 
 
 def _cube_sql(prefix: str, width: float) -> str:
+    """A name for the cube of this width in metres that holds a Cartesian point."""
     return f"concat_ws(' ', {', '.join(f'floor({prefix}{a} / {width}D)' for a in sphere.AXES)})"
 
 
@@ -65,8 +66,8 @@ def neighbours_within(
     """Join probes with the targets at most ``radius_m`` away that agree in the ``by`` columns.
 
     Both sides have ``lon`` and ``lat`` on the globe. ``totals`` maps the target columns wanted to
-    ``sum`` or ``min``, and the caller is expected to aggregate them in that way: a result row stands
-    either for one target, with its ``distance_m``, or for a whole cube of them, with a null
+    ``sum`` or ``min``, and the caller is expected to aggregate them in that way: a result row
+    stands either for one target, with its ``distance_m``, or for a whole cube of them, with a null
     distance. Every target in reach is in exactly one row of its probe.
     """
     reach = sphere.chord(radius_m)
@@ -98,7 +99,7 @@ def neighbours_within(
 
         dense = crowded.join(members.rows, keys, "left_semi")
         dense = dense.withColumn("_cube", F.expr(_cube_sql("_to_", width)))
-        summary = map(F.expr, [*merged, *sphere.bounds_sql("_to_", "_to_")])
+        summary = map(F.expr, [*merged, *sphere.bounds_sql("_to_")])
         touches = F.expr(f"{sphere.nearest_in_bounds_sql('')} <= {reach}D")
         reached, found = store_observed(
             Lookup(dense.groupBy(*keys, "_cube").agg(*summary))

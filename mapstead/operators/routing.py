@@ -24,6 +24,7 @@ def _with_outlets(arcs: DataFrame) -> DataFrame:
 
 
 def _solve_blocks(routes: DataFrame) -> DataFrame:
+    """Improve the routes as far as each ``_block`` of arcs can by itself."""
     routes = routes.select("_block", "id", "start", "end", "length", "distance", "outlet")
     return routes.groupBy("_block").applyInArrow(local_routes, routes.schema)
 
@@ -43,7 +44,9 @@ def _solve_across_blocks(routes: DataFrame) -> DataFrame:
             onward.join(routes, ["end"], "left")
             .withColumn("_offer", F.expr(offer))
             .withColumn("_better", F.expr(better))
-            .withColumns({n: F.expr(f"IF(_better, _offer.{n}, {n})") for n in ("distance", "outlet")})
+            .withColumns(
+                {n: F.expr(f"IF(_better, _offer.{n}, {n})") for n in ("distance", "outlet")}
+            )
             .drop("_onward", "_offer"),
             improved=F.count_if("_better"),
         )
@@ -66,10 +69,11 @@ def outlet_distances(arcs: DataFrame) -> DataFrame:
 
     buckets = max(spark.sparkContext.defaultParallelism, math.ceil(4 * total["arcs"] / max_arcs))
     whole = routes if huge.is_empty else huge.join(routes, ["network"], "left_anti")
-    solved = _solve_blocks(whole.withColumn("_block", F.expr(f"pmod(xxhash64(network), {buckets})")))
-    solved = solved.select("id", "outlet", "distance")
+    bucketed = whole.withColumn("_block", F.expr(f"pmod(xxhash64(network), {buckets})"))
+    solved = _solve_blocks(bucketed).select("id", "outlet", "distance")
     if huge.is_empty:
         return solved
-    cut = with_ordinal(huge.join(routes, ["network"], "left_semi"), ["network", "place", "id"], "_n")
+    in_huge = huge.join(routes, ["network"], "left_semi")
+    cut = with_ordinal(in_huge, ["network", "place", "id"], "_n")
     joined = _solve_across_blocks(cut.withColumn("_block", F.expr(f"_n DIV {max_arcs}")))
     return solved.unionByName(joined.select(*solved.columns))

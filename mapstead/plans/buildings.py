@@ -79,7 +79,9 @@ def places_in_buildings(spark: SparkSession, source: Source) -> DataFrame:
     return counted.select(*columns, "building_places")
 
 
-def overlapping_buildings(spark: SparkSession, source: Source, min_overlap: float = 0.5) -> DataFrame:
+def overlapping_buildings(
+    spark: SparkSession, source: Source, min_overlap: float = 0.5
+) -> DataFrame:
     """Footprints traced twice: pairs whose intersection is ``min_overlap`` of their union or more.
 
     Footprints whose edges cross have no reliable area and are left out.

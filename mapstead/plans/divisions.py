@@ -180,6 +180,5 @@ def division_neighbours(spark: SparkSession, source: Source) -> DataFrame:
     one_side = members.join(borders, ["shape"]).selectExpr(
         *border, "id AS first", "shape = facing AS twins", "facing AS shape"
     )
-    return members.join(one_side, ["shape"], condition=F.expr("NOT twins OR first < id")).selectExpr(
-        "least(first, id) AS area_a", "greatest(first, id) AS area_b", *border
-    )
+    pairs = members.join(one_side, ["shape"], condition=F.expr("NOT twins OR first < id"))
+    return pairs.selectExpr("least(first, id) AS area_a", "greatest(first, id) AS area_b", *border)

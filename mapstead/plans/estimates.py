@@ -122,7 +122,9 @@ def estimate_window_counts(summary: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def approx_window_counts(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def approx_window_counts(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Store a summary of where the buildings are, and estimate each search area's count from it."""
     summary = position_summary(building_points(spark, source))
     stored = export(summary, output or new_folder(spark, "summary"))

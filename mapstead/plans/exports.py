@@ -35,7 +35,9 @@ def write_extracts(
     return export(clustering.arrange(documented(flat, layer.table_schema), key), root, key)
 
 
-def land_custom_regions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def land_custom_regions(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Write the places in each search area's box to its own folder, all in one job."""
     regions = inputs.table(spark, source, "search_areas").selectExpr("area_id", "bbox AS region")
     regions = regions.where(boxes.is_valid("region"))

@@ -18,7 +18,8 @@ def localized_names(
 
     def named(layer: Layer) -> DataFrame:
         rows = inputs.rows(spark, source, layer).where("names IS NOT NULL")
-        return inputs.once(layer, rows.selectExpr("id", "names.primary AS fallback", "names.common"))
+        names = rows.selectExpr("id", "names.primary AS fallback", "names.common")
+        return inputs.once(layer, names)
 
     return (
         inputs.by_layer(named)

@@ -25,6 +25,7 @@ POSITION = ["lon", "lat"]
 
 
 def _places(spark: SparkSession, source: Source, *columns: str, where: str = "true") -> DataFrame:
+    """The places with a usable point, as the given columns and ``lon`` and ``lat``."""
     chosen = inputs.rows(spark, source, PLACES).where(where)
     return points.usable_points(chosen.selectExpr(*columns, "geometry"))
 
@@ -41,7 +42,7 @@ def nearest_places(spark: SparkSession, source: Source, count: int = 3) -> DataF
 def service_access(spark: SparkSession, source: Source, walk_m: float = 500.0) -> DataFrame:
     """For every home, the everyday services within walking distance and how far the first is."""
     homes = building_points(spark, source, "id AS building_id", "subtype")
-    homes = homes.where("subtype = 'residential'").select("building_id", *points.wrapped())
+    homes = points.wrapped(homes.where("subtype = 'residential'").drop("subtype"))
     counts = {f"{service}_count": service for service in EVERYDAY_SERVICES}
     services = (
         _places(spark, source, "categories.primary AS kind", where=IN_BUSINESS)
@@ -97,7 +98,9 @@ def place_clusters(
     return labelled.select("id", role.alias("role"), "cluster_id", "neighbour_count")
 
 
-def duplicate_place_groups(spark: SparkSession, source: Source, radius_m: float = 50.0) -> DataFrame:
+def duplicate_place_groups(
+    spark: SparkSession, source: Source, radius_m: float = 50.0
+) -> DataFrame:
     """Records of one place, found by equal names and nearness, and the best record to keep."""
     named = _places(spark, source, "id", "nanvl(confidence, NULL) AS confidence", "names.primary")
     named = with_column(named, "name", normalized_name("primary")).where("name IS NOT NULL")

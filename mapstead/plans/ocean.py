@@ -65,10 +65,11 @@ def _coastline(tiles: DataFrame, hidden: DataFrame) -> DataFrame:
 
 def _outlines(coastline: DataFrame, bodies: Lookup) -> DataFrame:
     """Each body as one polygon, or as several ``part`` rows of lines if it is too long for that."""
-    max_edges, edge = ROWS_PER_TASK(coastline.sparkSession), F.struct(*describe.EDGE.names)
+    max_edges = ROWS_PER_TASK(coastline.sparkSession)
+    edges = F.sort_array(F.collect_list(F.struct(*describe.EDGE.names)))
 
     def joined(parts: DataFrame, assemble: Callable[[str], Column]) -> DataFrame:
-        lists = parts.groupBy("body_id", "part").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+        lists = parts.groupBy("body_id", "part").agg(edges.alias("edges"))
         return lists.select("body_id", "part", assemble("edges").alias("geometry"))
 
     sized = bodies.join(coastline, ["body_id"])

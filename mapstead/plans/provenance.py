@@ -64,8 +64,8 @@ SOURCE_FRESHNESS_SQL = rf"""
     WITH times AS (
         SELECT layer, s.dataset, s.update_time AS text,
                CASE WHEN len(text) = 10 THEN text || 'T00:00:00Z' ELSE text END AS zoned,
-               CASE WHEN regexp_full_match(
-                        zoned, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
+               CASE WHEN regexp_full_match(zoned,
+                        '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
                     THEN make_timestamp(epoch_us(try_cast(zoned AS TIMESTAMPTZ))) END AS updated
         FROM {_ENTRIES_SQL})
     SELECT layer, dataset, count(*) AS entry_count, count(*) - count(text) AS missing_count,

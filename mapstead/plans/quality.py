@@ -190,7 +190,9 @@ def quarantine(rows: DataFrame, layer: Layer, output: str) -> DataFrame:
     return export(judged.drop("findings"), output, "verdict", "reasons")
 
 
-def quarantine_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def quarantine_features(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Set apart each layer's rows that are unfit for spatial queries; list them with reasons."""
     root = output or new_folder(spark, "quarantine")
 

@@ -53,8 +53,8 @@ def geometry_measures(spark: SparkSession, source: Source) -> DataFrame:
 
 def self_crossing_rings(spark: SparkSession, source: Source) -> DataFrame:
     """The polygons whose edges cross, which makes their areas and overlays unreliable."""
-    crossings, any_found = describe.ring_crossings("geometry"), "crossings_within + crossings_between"
-    return _described(spark, source, SHAPED_LAYERS, crossings, f"{any_found} > 0")
+    any_found = "crossings_within + crossings_between > 0"
+    return _described(spark, source, SHAPED_LAYERS, describe.ring_crossings("geometry"), any_found)
 
 
 def polygon_label_points(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,7 +80,9 @@ def _polygon_text(outline: str) -> Column:
     )
 
 
-def simplify_division_areas(spark: SparkSession, source: Source, tolerance: float = 0.01) -> DataFrame:
+def simplify_division_areas(
+    spark: SparkSession, source: Source, tolerance: float = 0.01
+) -> DataFrame:
     """Land outlines for small-scale maps, within ``tolerance`` degrees of the originals."""
     areas = inputs.rows(spark, source, DIVISION_AREAS).where("is_land")
     return (

@@ -86,7 +86,8 @@ def in_blocks(features: DataFrame) -> DataFrame:
 
 def drawings(blocks: DataFrame) -> DataFrame:
     """One row per feature and tile that shows it, from the rows of :func:`in_blocks`."""
-    return blocks.select(*CARRIED, F.inline(tile_drawings("geometry", "zoom", "block_x", "block_y")))
+    per_tile = tile_drawings("geometry", "zoom", "block_x", "block_y")
+    return blocks.select(*CARRIED, F.inline(per_tile))
 
 
 def encoded_tiles(drawn: DataFrame, features_per_part: int) -> DataFrame:
@@ -128,7 +129,8 @@ def vector_tiles(
         rows = inputs.rows(spark, source, style.layer).where(style.condition)
         rows = rows.selectExpr("id", f"{style.kind} AS kind", "names.primary AS name", "geometry")
         settings = {"layer": style.name, "min_zoom": style.min_zoom, "max_zoom": style.max_zoom}
-        return inputs.once(style.layer, rows).withColumns({k: F.lit(v) for k, v in settings.items()})
+        constants = {name: F.lit(value) for name, value in settings.items()}
+        return inputs.once(style.layer, rows).withColumns(constants)
 
     parts = []
     for extensive in False, True:

@@ -16,6 +16,7 @@ from mapstead.plans import statements
 from mapstead.plans.places import IN_BUSINESS, most_confident_first
 from mapstead.sources import inputs
 from mapstead.sources.inputs import Source
+from mapstead.workspace import store
 
 
 def _viewports(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
@@ -47,17 +48,20 @@ VIEWPORT_DISPLAY_LIST_SQL = f"""
 def viewport_place_search(spark: SparkSession, source: Source, results: int = 10) -> DataFrame:
     """The most confident places under each viewport's taxonomy node, named in its language.
 
-    Viewports that ask the same question, as those on a start page do, are answered once.
+    Viewports that ask the same question, as those on a start page do, are answered once. Of the
+    places that share a box and a category, only the best few can be in any answer.
     """
     places = (
         inputs.rows(spark, source, PLACES)
         .where(IN_BUSINESS)
         .select("id", "confidence", "taxonomy.hierarchy", "names.primary", "names.common", "bbox")
     )
+    contenders = top_per_group(places, ["bbox", "hierarchy"], most_confident_first(), results)
     viewports = _viewports(spark, source, "lang", "category")
     viewports = viewports.withColumn("search", digest("view", "lang", "category"))
     wanted = F.expr("category IS NULL OR array_contains(hierarchy, category)")
-    found = box_join(places, "bbox", viewports.drop("viewport_id").distinct(), "view", wanted)
+    searches = viewports.drop("viewport_id").distinct()
+    found = box_join(store(contenders.drop("rank")), "bbox", searches, "view", wanted)
     named = found.selectExpr(
         "search", "id", "confidence", "nvl(common[lang], `primary`) AS display_name"
     )

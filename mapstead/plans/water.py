@@ -35,6 +35,7 @@ TIE_M = 0.001
 
 
 def _water(spark: SparkSession, source: Source, condition: str, *columns: str) -> DataFrame:
+    """The water features that fulfil a condition, copies counted once."""
     chosen = inputs.rows(spark, source, WATER).where(condition)
     chosen = inputs.once(WATER, chosen.select("id", "bbox", "geometry", *columns))
     return chosen.withColumnRenamed("id", "water_id")
@@ -46,7 +47,8 @@ def water_kinds(spark: SparkSession, source: Source) -> DataFrame:
     is_label = (F.col("kind") == "sea_label") & points.on_globe()
     label = (F.when(is_label, F.col(axis)).alias(f"label_{axis}") for axis in ("lon", "lat"))
     name = F.expr("names.primary AS name")
-    return inputs.once(WATER, water.select("id", "kind", name, *label, "is_salt", "is_intermittent"))
+    kinds = water.select("id", "kind", name, *label, "is_salt", "is_intermittent")
+    return inputs.once(WATER, kinds)
 
 
 def water_tag_lookup(spark: SparkSession, source: Source) -> DataFrame:

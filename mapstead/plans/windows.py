@@ -23,7 +23,9 @@ WIDE_WINDOW = Box(xmin=0.0, ymin=44.0, xmax=20.0, ymax=56.0)
 OVERSIZE_DEGREES = 0.001
 
 
-def box_window_places(spark: SparkSession, source: Source, window: Box = CENTRAL_WINDOW) -> DataFrame:
+def box_window_places(
+    spark: SparkSession, source: Source, window: Box = CENTRAL_WINDOW
+) -> DataFrame:
     """The places whose box reaches a window. The conditions are pushed into the Parquet scan."""
     return (
         flatten_box(inputs.rows(spark, source, PLACES))
@@ -71,7 +73,9 @@ def region_filter_audit(spark: SparkSession, source: Source, region: Box = REGIO
 def search_area_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Per search area and layer, the features found by box alone and by box and exact shape."""
     areas = inputs.table(spark, source, "search_areas").drop("name")
-    features = inputs.by_layer(lambda layer: inputs.features(spark, source, layer, "bbox", "geometry"))
+    features = inputs.by_layer(
+        lambda layer: inputs.features(spark, source, layer, "bbox", "geometry")
+    )
     windows = areas.selectExpr("area_id", "bbox AS window")
     by_box = box_join(features.select("layer", "bbox"), "bbox", windows, "window")
     by_shape = spatial.meeting(features.drop("id"), areas)

@@ -47,13 +47,9 @@ def quoted(*names: str) -> str:
 def documented(rows: DataFrame, schema: StructType) -> DataFrame:
     """Attach the declared comments and coordinate system, so that written files carry them too."""
     present = {field.name: field.metadata for field in rows.schema}
-    return rows.withColumns(
-        {
-            field.name: F.col(quoted(field.name)).alias(field.name, metadata=field.metadata)
-            for field in schema
-            if present[field.name] != field.metadata
-        }
-    )
+    lacking = [field for field in schema if present[field.name] != field.metadata]
+    noted = {f.name: F.expr(quoted(f.name)).alias(f.name, metadata=f.metadata) for f in lacking}
+    return rows.withColumns(noted) if noted else rows
 
 
 @dataclass(frozen=True)
@@ -183,10 +179,12 @@ class StoredTable:
                 spark.sql(change, {"text": declared.metadata["comment"]})
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The rows with their documentation, provided that they have the declared columns."""
         require_schema(self.name, rows.drop(COPY_COLUMN).schema, self.schema)
         return documented(rows, self.schema)
 
     def _write(self, rows: DataFrame, batch: Folder, row_count: int | None) -> None:
+        """Fill a batch's folder, which no reader sees yet."""
         rows.hint("rebalance").write.parquet(batch.path)
 
 
@@ -231,6 +229,7 @@ class ClusteredTable(StoredTable):
         return current
 
     def _write(self, rows: DataFrame, batch: Folder, row_count: int | None) -> None:
+        """Write the data files, then take their envelopes from the box columns as written."""
         row_count = rows.count() if row_count is None else row_count
         self.arrange(rows, row_count).write.parquet(batch.path)
         file_name = F.concat(F.lit(f"{batch.name}/"), "_metadata.file_name").alias("file_name")

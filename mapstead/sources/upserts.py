@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from mapstead.model.layers import FLAG, column
 from mapstead.operators.ranking import top_per_group
-from mapstead.operators.skew import Lookup
+from mapstead.operators.skew import Lookup, row_bytes_sql
 from mapstead.settings import BROADCAST_BYTES
 from mapstead.sources.tables import BASE_BATCH, StoredTable, Target, quoted
 from mapstead.workspace import store_observed
@@ -26,12 +26,9 @@ REMOVED = column("removed", FLAG, "True if this record only marks that its key w
 FOLD_BATCHES = 8
 FOLD_SHARE = 0.2
 
-# Assumed growth of a batch's keys from their Parquet files to a hash table.
-KEY_EXPANSION = 16
-
 
 class UpsertTable:
-    """Keeps, for each ``key``, the record that is greatest in the ``order`` columns, nulls lowest."""
+    """Keeps, for each ``key``, the record with the greatest ``order`` columns, nulls lowest."""
 
     def __init__(
         self,
@@ -71,9 +68,10 @@ class UpsertTable:
         newest_first = [F.desc_nulls_last(name) for name in self.order]
         winners = self._as_records(top_per_group(rows, self.key, newest_first, 1), removed)
         if self.records.generations.current():
-            stored_keys = self.records.read().select(*self.key, *self.order)
-            rivals = Lookup(rows.select(*self.key).distinct()).join(stored_keys, self.key, "left_semi")
-            winners = winners.alias("old").join(rivals.alias("new"), F.expr(self._beats(">=")), "anti")
+            keys = Lookup(rows.select(*self.key).distinct())
+            stored = self.records.read().select(*self.key, *self.order)
+            rivals = keys.join(stored, self.key, "left_semi").alias("new")
+            winners = winners.alias("old").join(rivals, F.expr(self._beats(">=")), "left_anti")
         winners, found = store_observed(winners, rows=F.count("*"))
         return self._append(batch, winners, found["rows"])
 
@@ -94,6 +92,7 @@ class UpsertTable:
         return appended
 
     def _as_records(self, rows: DataFrame, removed: Column | None) -> DataFrame:
+        """The stored form of rows. A removed row keeps only its key and order columns."""
         marked = rows.withColumn(REMOVED.name, F.lit(False) if removed is None else removed)
         kept = {*self.key, *self.order}
         values = (
@@ -108,29 +107,29 @@ class UpsertTable:
         same_key = (f"{quoted('new', name)} = {quoted('old', name)}" for name in self.key)
         return " AND ".join((*same_key, f"struct({new}) {comparison} struct({old})"))
 
-    def _sizes(self) -> tuple[int, int]:
-        """The bytes of the change batches, and of all records."""
-        current = self.records.generations.current()
-        total, base = current.size(), current / BASE_BATCH
-        return total - (base.size() if base.exists() else 0), total
-
     def _is_due(self) -> bool:
-        if len(self.records.generations.current().glob("[^_]*")) <= FOLD_BATCHES:
+        """Whether enough changes have piled up to be worth folding in."""
+        current = self.records.generations.current()
+        if len(current.glob("[^_]*")) <= FOLD_BATCHES:
             return False
-        changes, total = self._sizes()
-        return changes >= FOLD_SHARE * total
+        base = current / BASE_BATCH
+        return not base.exists() or base.size() <= (1 - FOLD_SHARE) * current.size()
 
     def _latest_sql(self) -> str:
-        """The records that no change supersedes. Few changes leave the base unshuffled."""
-        few = self._sizes()[0] * KEY_EXPANSION <= BROADCAST_BYTES(self.spark)
+        """The records that no change supersedes.
+
+        While the changed keys are measured to be few, they are broadcast and no record is shuffled.
+        """
+        changes = f"""
+            SELECT {", ".join(map(quoted, (*self.key, *self.order)))}
+            FROM {self.records.full_name}
+            WHERE _metadata.file_path NOT RLIKE '/{BASE_BATCH}/[^/]*$'"""
+        keys = self.spark.sql(changes)
+        size = keys.selectExpr(f"nvl(sum({row_bytes_sql(keys)}), 0)").first()[0]
+        hint = "/*+ BROADCAST(new) */" if size <= BROADCAST_BYTES(self.spark) else ""
         return f"""
-            SELECT {"/*+ BROADCAST(new) */" if few else ""} old.*
-            FROM {self.records.full_name} AS old
-            LEFT ANTI JOIN (
-                SELECT {", ".join(map(quoted, (*self.key, *self.order)))}
-                FROM {self.records.full_name}
-                WHERE _metadata.file_path NOT RLIKE '/{BASE_BATCH}/[^/]*$'
-            ) AS new ON {self._beats(">")}"""
+            SELECT {hint} old.* FROM {self.records.full_name} AS old
+            LEFT ANTI JOIN ({changes}) AS new ON {self._beats(">")}"""
 
     def _publish_view(self) -> None:
         if not self.spark.catalog.tableExists(self.records.full_name):

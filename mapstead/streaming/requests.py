@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from mapstead.functions.batch import distinct_in_batches
 from mapstead.functions.points import on_globe
 from mapstead.model.layers import LONG, TEXT, TIME, column
 from mapstead.operators.copies import merge_copies
@@ -65,6 +66,8 @@ class RequestJob(ABC):
     ) -> StreamingQuery:
         """Begin or resume. With ``disorder`` None files may come in any order, but state grows."""
         stream = files.arriving(self.target.spark, inbox, "geocode_requests")
+        # Streams drop repeats only after the shuffle, which would send all copies to one task.
+        stream = stream.mapInArrow(distinct_in_batches, stream.schema)
         if disorder:
             stream = stream.withWatermark("received_at", disorder)
         distinct = stream.dropDuplicates(["request_id", "received_at"])
@@ -97,6 +100,7 @@ class HourlyCountryCounts(RequestJob):
         super().__init__(target, table, countries)
 
     def changes(self, requests: DataFrame) -> DataFrame:
+        """Add the batch's counts to the stored ones of the same hours and countries."""
         requests = requests.select(
             "request_id",
             F.window("requested_at", "1 hour")["start"].alias("hour_start"),
@@ -155,6 +159,7 @@ class LocalityVisits(RequestJob):
         )
 
     def changes(self, requests: DataFrame) -> DataFrame:
+        """Merge the batch's stays with the stored visits that they may extend."""
         visitor, gap = ["device_id", "area_id"], F.expr(f"INTERVAL {VISIT_GAP}")
         stays = Lookup(self._stays(requests), since=F.expr("nvl(unix_micros(min(first_at)), 0)"))
         since = F.timestamp_micros(F.lit(stays.metrics["since"])) - gap

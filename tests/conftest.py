@@ -61,10 +61,9 @@ def spark(tmp_path_factory):
 def open_tables(tmp_path_factory):
     @cache
     def by_name(name):
-        if name != "empty" and not name.startswith("world-"):
-            return Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
-        rows = {} if name == "empty" else World(name).tables()
-        return Tables(write_tables(tmp_path_factory.mktemp(name), **rows))
+        if name.startswith("world-"):
+            return Tables(write_tables(tmp_path_factory.mktemp(name), **World(name).tables()))
+        return Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
 
     return by_name
 

@@ -97,7 +97,9 @@ def box_pairs(left, right):
     west, south, east, north = np.array([row.box for row in right]).reshape(-1, 4).T
     for row in (row for row in left if row.box):
         xmin, ymin, xmax, ymax = row.box
-        for n in np.flatnonzero((east >= xmin) & (west <= xmax) & (north >= ymin) & (south <= ymax)):
+        for n in np.flatnonzero(
+            (east >= xmin) & (west <= xmax) & (north >= ymin) & (south <= ymax)
+        ):
             yield row, right[n]
 
 

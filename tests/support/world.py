@@ -114,8 +114,12 @@ class World:
             polygon(block(x, y, x + width, y + height)[:: self.pick(1, -1)]),
             polygon(self.scribble(3, size)),
             polygon(self.scribble(6, size)),
-            polygon(block(x, y, x + size, y + size), block(x + 1, y + 1, x + size - 1, y + size - 1)),
-            multi(polygon(block(x, y, x + 2, y + 2)), polygon(block(x + width, y, x + size, y + 3))),
+            polygon(
+                block(x, y, x + size, y + size), block(x + 1, y + 1, x + size - 1, y + size - 1)
+            ),
+            multi(
+                polygon(block(x, y, x + 2, y + 2)), polygon(block(x + width, y, x + size, y + 3))
+            ),
         )
 
     def names(self):
@@ -165,11 +169,15 @@ class World:
 
         return self.feature(
             shape or point(*at(*self.spot())),
-            categories=self.pick(None, *[{"primary": category(), "alternate": self.some(category)}] * 5),
+            categories=self.pick(
+                None, *[{"primary": category(), "alternate": self.some(category)}] * 5
+            ),
             confidence=self.pick(0.0, 0.5, 0.5, 1.0, 1.5, -INF, NAN, None),
             websites=self.some(lambda: self.pick("a.example", "b.example")),
             brand=self.pick(None, {"wikidata": self.pick("Q1", "Q2", None), "names": self.names()}),
-            addresses=self.some(lambda: self.pick(None, {"country": self.pick("XA", " xb ", "", None)})),
+            addresses=self.some(
+                lambda: self.pick(None, {"country": self.pick("XA", " xb ", "", None)})
+            ),
             operating_status=self.pick("open", "open", "Open", "permanently_closed", None),
             basic_category=category(),
             taxonomy=self.pick(None, {"primary": category(), "hierarchy": self.some(category)}),
@@ -246,12 +254,18 @@ class World:
         shapes += [line(*ends) for ends in pairwise(at(100 + 3 * n, n % 2) for n in range(80))]
         shapes += [line(*ends) for ends in pairwise(block(0, 200, 5, 205) + [at(0, 200)])]
         shapes += [line(*block(20, 200, 25, 205), at(20, 200)), line(at(3, 3), at(3, 3))]
-        shapes += [line((-1, 0.0), (0.0, 0.0)), line((-0.0, 0.0), (1, 1)), line((0, 89.995), (9, 89))]
+        shapes += [
+            line((-1, 0.0), (0.0, 0.0)),
+            line((-0.0, 0.0), (1, 1)),
+            line((0, 89.995), (9, 89)),
+        ]
         shapes += [multi(line(), line(*self.scribble(3, 20))), multi(point(*at(7, 7)))]
         shapes += [line(*self.star(500, 500, 300, 300)), polygon(self.star(700, 200, 150, 400))]
         shapes += [point(*at(*self.spot())) for _ in range(12)] + [None] * 25
 
-        ocean = [polygon(block(x, y, x + 10, y + 10)) for x, y in product((-40, -30, -20), repeat=2)]
+        ocean = [
+            polygon(block(x, y, x + 10, y + 10)) for x, y in product((-40, -30, -20), repeat=2)
+        ]
         ocean[4] = ocean[0]
         ocean += [polygon(block(-10, -10, 3, 3)), polygon(block(-10, -37, 0, -25))]
         ocean += [self.patch(14) for _ in range(14)]
@@ -295,7 +309,9 @@ class World:
     def requests(self):
         def request(number):
             made = datetime(2026, 6, 17, tzinfo=UTC) + timedelta(minutes=10 * self.spot(90)[0])
-            odd = self.pick((None, 1.0), (NAN, 1.0), (200.0, 1.0), (-150.0, -40.0), *EXTREME_POSITIONS)
+            odd = self.pick(
+                (None, 1.0), (NAN, 1.0), (200.0, 1.0), (-150.0, -40.0), *EXTREME_POSITIONS
+            )
             lon, lat = self.pick(odd, at(20, 20), at(*self.spot()), at(*self.spot()))
             return {
                 "request_id": number,

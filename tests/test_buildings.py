@@ -17,7 +17,9 @@ def touching(rows):
 def test_places_in_buildings(spark, tables):
     pairs = meeting_pairs(tables.rows("places"), tables.rows("buildings"))
     tenants = Counter(building["id"] for _, building in pairs)
-    expected = [(p["id"], b["id"], p["basic_category"], b["class"], tenants[b["id"]]) for p, b in pairs]
+    expected = [
+        (p["id"], b["id"], p["basic_category"], b["class"], tenants[b["id"]]) for p, b in pairs
+    ]
     assert_rows(buildings.places_in_buildings(spark, tables.folder), expected)
 
 

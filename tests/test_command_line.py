@@ -36,7 +36,9 @@ def test_landing_maintaining_and_reading_a_region(spark, world, release, run, tm
 
     run("window", "buildings", "--box", *CORNER, "--save", tmp_path / "found")
     window = plain.rectangle(*CORNER)
-    touching = [(r["id"],) for r in inside if r.box and r.shape and plain.intersects(r.shape, window)]
+    touching = [
+        (r["id"],) for r in inside if r.box and r.shape and plain.intersects(r.shape, window)
+    ]
     assert_rows(spark.read.parquet(str(tmp_path / "found")).select("id"), touching)
 
 

@@ -33,7 +33,8 @@ def test_adaptive_grid(spark, tables, capacity):
         if len(centres) <= capacity or len(name) == 21:
             return [(name, len(name) - 1, len(centres), *box)] if centres else []
         (west, south, east, north), (x, y) = box, plain.centre(box)
-        quarters = (west, south, x, y), (x, south, east, y), (west, y, x, north), (x, y, east, north)
+        columns, rows = ((west, x), (x, east)), ((south, y), (y, north))
+        quarters = [(left, low, right, high) for low, high in rows for left, right in columns]
         parts = grouped(((c[0] >= x) + 2 * (c[1] >= y), c) for c in centres)
         return [leaf for n in range(4) for leaf in leaves(f"{name}{n}", quarters[n], parts[n])]
 

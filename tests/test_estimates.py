@@ -48,19 +48,25 @@ def assert_close_counts(result, positions, windows):
 def test_approx_window_counts(spark, tables):
     positions = [plain.centre(row.box) for row in tables.rows("buildings") if row.box]
     windows = {row["area_id"]: row.box for row in tables.rows("search_areas") if row.box}
-    assert_close_counts(estimates.approx_window_counts(spark, tables.folder).collect(), positions, windows)
+    assert_close_counts(
+        estimates.approx_window_counts(spark, tables.folder).collect(), positions, windows
+    )
 
 
 def test_window_estimates_stay_close_when_a_third_is_at_one_position(spark):
     draw = random.Random(0)
     positions = [(1.0, 1.0)] * 8_000 + [(draw.gauss(1, 2), draw.gauss(1, 2)) for _ in range(16_000)]
     edges = (-5.0, 0.999999, 1.0, 1.000001, 3.0)
-    windows = dict(enumerate((a, -5.0, b, top) for a in edges for b in edges for top in edges if a <= b))
+    windows = dict(
+        enumerate((a, -5.0, b, top) for a in edges for b in edges for top in edges if a <= b)
+    )
     summary = estimates.position_summary(spark.createDataFrame(positions, "lon double, lat double"))
     assert summary.selectExpr("sum(size(latitudes))").first()[0] <= 100_000
     box = ", ".join(f"{side}: double" for side in SIDES)
     boxes = spark.createDataFrame(windows.items(), f"area_id bigint, bbox struct<{box}>")
-    assert_close_counts(estimates.estimate_window_counts(summary, boxes).collect(), positions, windows)
+    assert_close_counts(
+        estimates.estimate_window_counts(summary, boxes).collect(), positions, windows
+    )
 
 
 def split(result):
@@ -86,7 +92,9 @@ def test_predicted_heights_beat_the_median_without_seeing_held_out_labels(spark,
 
     hidden = {row.id for row in result if row.is_holdout}
     altered = [r | {"height": 400.0} if r["id"] in hidden else r for r in sample.rows("buildings")]
-    again = predictions.predict_building_height(spark, write_tables(tmp_path, raw_buildings=altered))
+    again = predictions.predict_building_height(
+        spark, write_tables(tmp_path, raw_buildings=altered)
+    )
     for before, after in zip(result, sorted(again.collect()), strict=True):
         assert math.isclose(before.predicted_height, after.predicted_height)
 

@@ -24,7 +24,10 @@ def geojson_geometry(shape):
         return paths if shape.dimension == 2 else paths[0] if shape.dimension else paths[0][0]
 
     members = list(map(coordinates, shape.members))
-    return {"type": plain.TYPES[shape.code], "coordinates": members if shape.code > 3 else members[0]}
+    return {
+        "type": plain.TYPES[shape.code],
+        "coordinates": members if shape.code > 3 else members[0],
+    }
 
 
 def test_export_geojson(spark, tables, tmp_path):
@@ -98,7 +101,8 @@ def read_tile(tile):
         values = [read_message(value)[1][0].decode() for value in layer[4]]
         for feature in map(read_message, layer[2]):
             tags = {layer[3][k].decode(): values[v] for k, v in batched(varints(feature[2][0]), 2)}
-            yield layer[1][0].decode(), tags, plain.Shape(feature[3][0], [read_paths(feature[4][0])])
+            shape = plain.Shape(feature[3][0], [read_paths(feature[4][0])])
+            yield layer[1][0].decode(), tags, shape
 
 
 def projected(shape, zoom):
@@ -119,7 +123,9 @@ def test_vector_tiles_hold_every_layer_and_decode(spark, sample):
             assert -64 <= min(shape.envelope) and max(shape.envelope) <= 4096 + 64
             drawn[layer, row.zoom].append(tags)
     assert {layer for layer, _ in drawn} == {style.name for style in vector_tiles.STYLES}
-    sound = {key for key, row in buildings.items() if not any(plain.crossing_pairs(row.shape.edges))}
+    sound = {
+        key for key, row in buildings.items() if not any(plain.crossing_pairs(row.shape.edges))
+    }
     assert sound <= {tags["id"] for tags in drawn["buildings", 14]}
     for tags in drawn["buildings", 14]:
         row = buildings[tags["id"]]
@@ -128,7 +134,9 @@ def test_vector_tiles_hold_every_layer_and_decode(spark, sample):
 
 def test_clipped_drawings_add_up_to_their_shapes(spark, tmp_path):
     shapes = {
-        "concave": plain.polygon([(1, 1), (60, 3), (30, 20), (50, 50), (-9, 40)], [(5, 9), (25, 9), (9, 30)]),
+        "concave": plain.polygon(
+            [(1, 1), (60, 3), (30, 20), (50, 50), (-9, 40)], [(5, 9), (25, 9), (9, 30)]
+        ),
         "zigzag": plain.line((1, 1), (40, 2), (1.5, 3), (41, 30), (-20, -20)),
         "dots": plain.multi(plain.point(1, 1), plain.point(1.1, 1.1), plain.point(100, -60)),
     }

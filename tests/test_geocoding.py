@@ -95,7 +95,9 @@ def test_division_top_categories(spark, tables):
 
 def test_country_building_extracts(spark, tables):
     located = countries_by_id(tables, "buildings")
-    boxes = grouped((code, row.box) for row in tables.rows("buildings") for code in located[row["id"]])
+    boxes = grouped(
+        (code, row.box) for row in tables.rows("buildings") for code in located[row["id"]]
+    )
     expected = [(code, len(found), *plain.extremes(found)) for code, found in boxes.items()]
     assert_rows(exports.country_building_extracts(spark, tables.folder), expected)
 

@@ -32,7 +32,9 @@ def assert_landed(target, layer, source):
 
 def test_a_release_lands_whole_and_unchanged(spark, world, release):
     target = Target.fresh(spark)
-    summary = landing.land_release(spark, release.root, schema=target.schema, location=target.location)
+    summary = landing.land_release(
+        spark, release.root, schema=target.schema, location=target.location
+    )
     expected = []
     for layer, columns in zip(LAYERS, (20, 27, 16, 19)):
         source = world.rows(layer.name)
@@ -131,7 +133,8 @@ def test_comments_survive_any_characters_and_follow_their_declaration(spark):
 
 
 def test_geometry_records_its_srid_and_converts_to_the_native_type(spark, sample):
-    rows = landing.landed_rows(inputs.rows(spark, sample.folder, PLACES)).where("length(geometry) = 21")
+    points = inputs.rows(spark, sample.folder, PLACES).where("length(geometry) = 21")
+    rows = landing.landed_rows(points)
     assert PLACES.table_schema["geometry"].metadata["srid"] == 4326
     with configured(spark, {"spark.sql.geospatial.enabled": "true"}):
         native = landing.with_native_geometry(rows.withColumn("wkb", F.col("geometry")))

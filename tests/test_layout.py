@@ -29,14 +29,18 @@ def buildings(spark, sample):
 def test_the_manifest_lists_exactly_the_data_files(buildings):
     expected = []
     for path in Path(buildings.target.location).glob("buildings/v*/base/*.parquet"):
-        boxes = [tuple(row.values()) for row in pq.read_table(path, columns=list(SIDES)).to_pylist()]
+        boxes = [
+            tuple(row.values()) for row in pq.read_table(path, columns=list(SIDES)).to_pylist()
+        ]
         expected.append((f"base/{path.name}", len(boxes), *plain.extremes(boxes)))
     assert len(expected) == 16
     assert_rows(buildings.manifest(), expected, rel=0)
 
 
 def test_file_envelope_manifest(spark, sample):
-    files = grouped((row[0], row) for row in layout.file_envelope_manifest(spark, sample.folder).collect())
+    files = grouped(
+        (row[0], row) for row in layout.file_envelope_manifest(spark, sample.folder).collect()
+    )
     for layer in LAYER_NAMES:
         landed = [row.sides for row in sample.rows(layer) if row.in_region]
         assert sum(row.row_count for row in files[layer]) == len(landed)
@@ -48,7 +52,9 @@ def test_file_envelope_manifest(spark, sample):
 def test_a_scan_skips_files_but_no_rows(buildings, sample):
     for window, most_files in (Box(9, 48, 10, 49), 6), (Box(-170, -80, -160, -70), 0):
         scan = buildings.scan(window)
-        wanted = [r for r in sample.rows("buildings") if r.in_region and plain.overlap(r.sides, window)]
+        wanted = [
+            r for r in sample.rows("buildings") if r.in_region and plain.overlap(r.sides, window)
+        ]
         assert_rows(scan.rows.select("id"), [(row["id"],) for row in wanted])
         assert len(scan.rows.inputFiles()) == scan.files_opened <= most_files
         assert scan.files_opened + scan.files_skipped == 16
@@ -69,7 +75,13 @@ def test_layout_skipping_report(spark, tables):
     report = layout.layout_skipping_report(spark, tables.folder).collect()
     landed = {n: [row.sides for row in tables.rows(n) if row.in_region] for n in LAYER_NAMES}
     assert sorted(row[:5] for row in report) == sorted(
-        (layer, kind, window["area_id"], len(boxes), sum(plain.overlap(b, window.box) for b in boxes))
+        (
+            layer,
+            kind,
+            window["area_id"],
+            len(boxes),
+            sum(plain.overlap(b, window.box) for b in boxes),
+        )
         for layer, boxes in landed.items()
         for kind in ("clustered", "unclustered")
         for window in tables.rows("search_areas")

@@ -47,7 +47,9 @@ def test_service_access(spark, tables):
     for home in (row for row in tables.features("buildings", subtype="residential") if row.box):
         near = closest(plain.centre(home.box), within=500)
         counts = Counter(place["categories.primary"] for *_, place in near)
-        expected.append((home["id"], *(counts[kind] for kind in kinds), near[0][0] if near else None))
+        expected.append(
+            (home["id"], *(counts[kind] for kind in kinds), near[0][0] if near else None)
+        )
     assert_rows(nearby.service_access(spark, tables.folder), expected, absolute=1e-7)
 
 

@@ -27,7 +27,7 @@ BOX = "struct<xmin: double, ymin: double, xmax: double, ymax: double>"
 
 
 def boxes_of_every_size(seed):
-    """Numbered boxes from a point to a continent, many on cell borders and a third of them equal."""
+    """Numbered boxes from a point to a continent. Many are on cell borders, a third are equal."""
     draw = random.Random(seed)
 
     def box():
@@ -58,7 +58,9 @@ def test_box_join_finds_each_overlapping_pair_once(spark, both_routes):
 
 def test_shapes_meet_when_neither_side_can_be_broadcast(spark, world, tight_limits):
     buildings, areas = (
-        inputs.rows(spark, world.folder, layer).selectExpr(f"id AS {layer.name}", "bbox", "geometry")
+        inputs.rows(spark, world.folder, layer).selectExpr(
+            f"id AS {layer.name}", "bbox", "geometry"
+        )
         for layer in (BUILDINGS, DIVISION_AREAS)
     )
     met = meeting_pairs(world.rows("buildings"), world.rows("division_areas"))

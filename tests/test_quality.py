@@ -13,7 +13,12 @@ from mapstead.sources import inputs
 from tests.support import plain
 from tests.support.tables import LAYER_NAMES, assert_rows, grouped
 
-EXPECTED_CODES = {"places": (1,), "water": (1, 2, 3, 6), "buildings": (3, 6), "division_areas": (3, 6)}
+EXPECTED_CODES = {
+    "places": (1,),
+    "water": (1, 2, 3, 6),
+    "buildings": (3, 6),
+    "division_areas": (3, 6),
+}
 
 
 def given(value, test):
@@ -26,7 +31,7 @@ def allowed(row, **vocabularies):
 
 
 def place_checks(row):
-    last = (row["taxonomy.hierarchy"] or [None])[-1]
+    node, last = row["taxonomy.primary"], (row["taxonomy.hierarchy"] or [None])[-1]
     closed = given(row["operating_status"], "permanently_closed".__eq__)
     return allowed(row, operating_status=vocabulary.OPERATING_STATUSES) | {
         "confidence_range": given(row["confidence"], lambda value: 0 <= value <= 1),
@@ -37,13 +42,14 @@ def place_checks(row):
         "addresses_list": given(row["addresses"], len),
         "zero_confidence_closed": closed if row["confidence"] == 0 else None,
         "basic_category_empty": None if row["categories.primary"] else not row["basic_category"],
-        "taxonomy_primary_last": None if last is None else given(row["taxonomy.primary"], last.__eq__),
+        "taxonomy_primary_last": None if None in (node, last) else node == last,
     }
 
 
 def building_checks(row):
     colour = re.compile("#([0-9a-fA-F]{3}|[0-9a-fA-F]{6})").fullmatch
-    return {f"{name}_hex": given(row[name], colour) for name in ("facade_color", "roof_color")} | allowed(
+    colours = {f"{name}_hex": given(row[name], colour) for name in ("facade_color", "roof_color")}
+    return colours | allowed(
         row,
         subtype=vocabulary.BUILDING_SUBTYPES,
         class_=vocabulary.BUILDING_CLASSES,
@@ -61,11 +67,17 @@ def water_checks(row):
 
 def division_checks(row):
     subtype, level, on_land = row["subtype"], row["admin_level"], given(row["class"], "land".__eq__)
-    levels = {"country": [0], "region": [1], "macrocounty": range(2, 2**31), "county": range(2, 2**31)}
+    levels = {
+        "country": [0],
+        "region": [1],
+        "macrocounty": range(2, 2**31),
+        "county": range(2, 2**31),
+    }
     needs_level = subtype in (*levels, "dependency", "macroregion")
+    fitting_level = given(level, levels[subtype].__contains__) if subtype in levels else None
     return allowed(row, subtype=vocabulary.DIVISION_SUBTYPES, class_=("land", "maritime")) | {
         "admin_level_present": level is not None if needs_level else None,
-        "admin_level_value": given(level, levels[subtype].__contains__) if subtype in levels else None,
+        "admin_level_value": fitting_level,
         "country_code": given(row["country"], re.compile("[A-Z][A-Z]").fullmatch),
         "region_code": given(row["region"], re.compile("[A-Z][A-Z]-[A-Z0-9]{1,3}").fullmatch),
         "theme_constant": given(row["theme"], "divisions".__eq__),
@@ -91,7 +103,10 @@ def geometry_checks(layer, row):
 
 def tally(checked_rows):
     outcomes = grouped(item for checks in checked_rows for item in checks.items())
-    return [(rule, len(found) - found.count(None), found.count(False)) for rule, found in outcomes.items()]
+    return [
+        (rule, len(found) - found.count(None), found.count(False))
+        for rule, found in outcomes.items()
+    ]
 
 
 @pytest.mark.parametrize(

@@ -77,7 +77,9 @@ def douglas_peucker(path, tolerance):
 
 
 def test_simplify_division_areas(spark, tables):
-    areas = {a["id"]: a.shape for a in tables.features("division_areas", is_land=True) if a.is_polygon}
+    areas = {
+        a["id"]: a.shape for a in tables.features("division_areas", is_land=True) if a.is_polygon
+    }
     result = shapes.simplify_division_areas(spark, tables.folder).collect()
     assert sorted(row.id for row in result) == sorted(areas)
     for area_id, before, after, text in result:
@@ -97,10 +99,14 @@ def test_simplify_division_areas(spark, tables):
 
 
 def test_repair_polygons_leaves_valid_ones(spark, tables):
-    result = {(row.layer, row.id): row for row in shapes.repair_polygons(spark, tables.folder).collect()}
+    result = {
+        (row.layer, row.id): row for row in shapes.repair_polygons(spark, tables.folder).collect()
+    }
     polygons = {key: shape for key, shape in shaped(tables).items() if shape.dimension == 2}
     crossing = {key for key, shape in polygons.items() if any(plain.crossing_pairs(shape.edges))}
-    assert crossing == {key for key in polygons.keys() & result if "crossing" in result[key].defects}
+    assert crossing == {
+        key for key in polygons.keys() & result if "crossing" in result[key].defects
+    }
     for key, row in result.items():
         status, repaired = plain.parse(row.geometry)
         assert (row.outcome, status) in (("repaired", "ok"), ("collapsed", "missing"))
@@ -121,7 +127,12 @@ FAULTY = {
     "bow tie": (plain.polygon([(0, 0), (2, 2), (2, 0), (0, 2)]), "crossing", [1, 1], 2),
     "loop over itself": (plain.polygon(LOOP), "crossing", [1], 15),
     "spike": (plain.polygon([*SQUARE, (-3, 4), (0, 4)]), "self_contact", [1], 16),
-    "hole through the wall": (plain.polygon(SQUARE, plain.corners(1, 1, 5, 2)), "crossing", [1], 13),
+    "hole through the wall": (
+        plain.polygon(SQUARE, plain.corners(1, 1, 5, 2)),
+        "crossing",
+        [1],
+        13,
+    ),
     "hole outside": (plain.polygon(SQUARE, plain.corners(7, 7, 8, 8)), "misplaced_ring", [1], 16),
     "hole cuts in two": (
         plain.polygon(SQUARE, [(0, 2), (2, 1), (4, 2), (2, 3)]),
@@ -129,7 +140,12 @@ FAULTY = {
         [1, 1],
         12,
     ),
-    "pinched-in hole": (plain.polygon([*SQUARE, (0, 0), (1, 2), (2, 1)]), "self_contact", [2], 14.5),
+    "pinched-in hole": (
+        plain.polygon([*SQUARE, (0, 0), (1, 2), (2, 1)]),
+        "self_contact",
+        [2],
+        14.5,
+    ),
     "nested members": (
         plain.multi(plain.polygon(SQUARE), plain.rectangle(1, 1, 2, 2)),
         "misplaced_ring",

@@ -19,7 +19,7 @@ from tests.support.tables import assert_rows, covering_pairs, grouped
 
 
 def feed(job, inbox, table, rows):
-    """Deliver rows in three files. The job dies after applying the second, before Spark notes it."""
+    """Deliver three files. The job dies after applying the second, before Spark notes it."""
     apply = job.apply
 
     def apply_and_die(batch, number):
@@ -45,13 +45,19 @@ def feed_requests(job, inbox, tables):
 
 def areas_by_request(tables, areas, column):
     located = ((row, (row["lon"], row["lat"])) for row in tables.features("geocode_requests"))
-    return grouped((row["request_id"], area[column]) for row, area in covering_pairs(located, areas))
+    return grouped(
+        (row["request_id"], area[column]) for row, area in covering_pairs(located, areas)
+    )
 
 
 def test_buildings_land_exactly_once(spark, tables, tmp_path):
     rows, job = tables.rows("building_deliveries"), BuildingLanding(Target.fresh(spark))
     expected = [
-        (*map(row.get, MAIN_COLUMNS), None if row["geometry"] is None else len(row["geometry"]), *row.sides)
+        (
+            *map(row.get, MAIN_COLUMNS),
+            None if row["geometry"] is None else len(row["geometry"]),
+            *row.sides,
+        )
         for row in rows
         if row.in_region
     ]
@@ -71,7 +77,9 @@ def test_the_newest_record_wins_whatever_the_order(spark, tables, tmp_path):
 
 def hourly_counts(tables):
     areas = tables.features("division_areas", is_territorial=True)
-    areas = [a for a in areas if a["subtype"] in ("country", "dependency") and a["country"] is not None]
+    areas = [
+        a for a in areas if a["subtype"] in ("country", "dependency") and a["country"] is not None
+    ]
     countries = areas_by_request(tables, areas, "country")
     lateness = grouped(
         (
@@ -105,7 +113,8 @@ def locality_visits(tables):
         for row in tables.features("geocode_requests")
         if row["device_id"] is not None and located[row["request_id"]]
     ):
-        if not visits or visits[-1][:2] != [device, town] or time - visits[-1][3] > timedelta(minutes=30):
+        same_visitor = visits and visits[-1][:2] == [device, town]
+        if not same_visitor or time - visits[-1][3] > timedelta(minutes=30):
             visits.append([device, town, time, time, 0])
         visits[-1][3:] = time, visits[-1][4] + 1
     return visits

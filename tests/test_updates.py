@@ -26,7 +26,9 @@ def test_incremental_cluster_append(spark, tables):
 
 def test_a_delivery_is_appended_once_even_after_a_rewrite(spark, world):
     table = Target.fresh(spark).table(BUILDINGS)
-    arrivals = [inputs.table(spark, world.folder, n) for n in ("raw_buildings", "building_deliveries")]
+    arrivals = [
+        inputs.table(spark, world.folder, n) for n in ("raw_buildings", "building_deliveries")
+    ]
     updates.append_deliveries(table, *arrivals)
     files, count = set(table.read().inputFiles()), table.read().count()
 
@@ -48,5 +50,6 @@ def test_merging_in_any_order_twice_and_with_folding_gives_the_same_rows(spark,
     assert len(table.records.generations.all()) == 2, "the changes were folded in once"
     by_name = spark.table(table.full_name)
     assert_rows(by_name.select(*MERGED_COLUMNS), world.sql(updates.MERGE_BUILDING_DELIVERIES_SQL))
-    assert [f.metadata["comment"] for f in by_name.schema] == [f.metadata["comment"] for f in table.schema]
+    comments = [field.metadata["comment"] for field in by_name.schema]
+    assert comments == [field.metadata["comment"] for field in table.schema]
     assert spark.catalog.getTable(table.full_name).description == BUILDINGS.description

@@ -129,7 +129,8 @@ def test_dissolve_ocean(spark, tables, tmp_path):
     expected = {ids[0]: [tiles[key] for key in ids] for ids in plain.groups(tiles, links)}
 
     result = ocean.dissolve_ocean(spark, tables.folder, str(tmp_path)).collect()
-    assert {row.body_id: row.tile_count for row in result} == {k: len(v) for k, v in expected.items()}
+    tile_counts = {body_id: len(members) for body_id, members in expected.items()}
+    assert {row.body_id: row.tile_count for row in result} == tile_counts
     bodies = written_bodies(tmp_path)
     for body_id, _, area, outline in result:
         assert area == pytest.approx(plain.area(expected[body_id], any), rel=1e-8, abs=1e-16)
@@ -143,7 +144,9 @@ def test_dissolve_ocean(spark, tables, tmp_path):
 def test_dissolving_keeps_enclosed_shores_and_counts_overlaps_once(spark, tmp_path):
     frame = [(0, 0, 3, 1), (0, 2, 3, 3), (0, 0.5, 1, 2), (2, 1, 3, 2), (2, 1, 3, 2)]
     at_corner, apart = (3, 3, 4, 4), (10, 10, 12, 11)
-    rows = [(f"t{n}", plain.rectangle(*box).wkb()) for n, box in enumerate([*frame, at_corner, apart])]
+    rows = [
+        (f"t{n}", plain.rectangle(*box).wkb()) for n, box in enumerate([*frame, at_corner, apart])
+    ]
     tiles = spark.createDataFrame(rows, "id string, geometry binary")
     bodies = ocean.dissolve(tiles, str(tmp_path)).drop("edge_count")
     assert_rows(bodies, [("t0", 6, 9.0, 20.0), ("t6", 1, 2.0, 6.0)])

@@ -30,7 +30,12 @@ def test_region_filter_audit(spark, tables):
 def test_intersects_window(spark, tables):
     box = (0, 44, 20, 56)
     expected = [
-        (layer, row["id"], row["subtype"], all(plain.overlap(v * 2, box) for v in row.shape.vertices))
+        (
+            layer,
+            row["id"],
+            row["subtype"],
+            all(plain.overlap(v * 2, box) for v in row.shape.vertices),
+        )
         for layer in ("water", "division_areas")
         for row in tables.features(layer)
         if row.shape and plain.intersects(row.shape, plain.rectangle(*box))
@@ -45,7 +50,9 @@ def test_search_area_counts(spark, tables):
             Counter(area["area_id"] for _, area in pairs(tables.features(layer), areas))
             for pairs in (box_pairs, meeting_pairs)
         )
-        expected += [(a["area_id"], layer, by_box[a["area_id"]], exact[a["area_id"]]) for a in areas]
+        expected += [
+            (a["area_id"], layer, by_box[a["area_id"]], exact[a["area_id"]]) for a in areas
+        ]
     assert_rows(windows.search_area_counts(spark, tables.folder), expected)
 
 
