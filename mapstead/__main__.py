@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 
@@ -13,6 +14,7 @@ from mapstead.model.layers import BUILDINGS, LAYERS
 from mapstead.plans import geocoding, landing, layout, updates
 from mapstead.session import build_session
 from mapstead.sources import inputs, releases, tables
+from mapstead.sources.folders import Generations
 from mapstead.streaming.buildings import BuildingLanding, BuildingUpserts
 from mapstead.streaming.requests import HourlyCountryCounts, LocalityVisits
 
@@ -78,6 +80,13 @@ def _recluster(args: argparse.Namespace) -> None:
     _report(layout.recluster(_target(args).table(LAYERS_BY_NAME[args.table])))
 
 
+def _obsolete(args: argparse.Namespace) -> None:
+    """List the folders of replaced rows and stopped writes. Nothing is removed."""
+    for table in _target(args).folder.glob("[^_]*"):
+        for folder in Generations(table).obsolete():
+            print(json.dumps({"table": table.name, "path": folder.path, "bytes": folder.size()}))
+
+
 def _merge(args: argparse.Namespace) -> None:
     """Merge building deliveries into table current_buildings, which starts from a release."""
     target, region = _target(args), Box(*args.region)
@@ -154,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     window.add_argument("table", choices=LAYERS_BY_NAME)
     window.add_argument("--box", nargs=4, type=float, metavar=SIDES, required=True)
     command(_recluster, target).add_argument("table", choices=LAYERS_BY_NAME)
+    command(_obsolete, target)
     command(_merge, root, release, target).add_argument("deliveries", help="their Parquet files")
     stream = command(_stream, target, folder)
     stream.add_argument("table", choices=STREAMS)

@@ -5,4 +5,8 @@ per row. Finding, grouping and ordering the rows is left to the operators.
 
 Geometry is planar in degrees. Boundaries belong to a shape, and the inside of a polygon follows
 the even-odd rule. A geometry is *usable* if it is well-formed, not empty and on the globe.
+
+``wkb`` turns a batch into the flat arrays of ``shapes``, and ``segments`` has the exact tests on
+those. The functions that jobs call are in ``describe`` (one geometry), ``relate`` and ``overlay``
+(a pair), and ``pieces``, ``repair``, ``rings``, ``simplify`` and ``tiling`` (new geometry).
 """

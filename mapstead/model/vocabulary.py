@@ -63,3 +63,8 @@ DIVISION_CLASSES = _values("land maritime")
 def listed(values: tuple[str, ...]) -> str:
     """Vocabulary values as SQL literals, for use after ``IN`` or ``array``."""
     return "(" + ", ".join(f"'{value}'" for value in values) + ")"
+
+# Patterns for colours, ISO 3166-1 country codes and ISO 3166-2 region codes.
+HEX_COLOUR = "#([0-9A-Fa-f]{3}){1,2}"
+COUNTRY_CODE = "[A-Z]{2}"
+REGION_CODE = "[A-Z]{2}-[A-Z0-9]{1,3}"

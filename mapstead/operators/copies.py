@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 def merge_copies(rows: DataFrame, key: str = "id") -> DataFrame:
     """Merge rows that differ only in ``key`` into the one with the least, and count ``copies``."""
     content = [name for name in rows.columns if name != key]
-    return rows.groupBy(*content).agg(F.min(key).alias(key), F.count("*").alias("copies"))
+    # Spark sorts to take the least of a text, which is far quicker by a hash than by whole shapes.
+    groups = rows.groupBy(F.xxhash64(*content).alias("_hash"), *content)
+    return groups.agg(F.min(key).alias(key), F.count("*").alias("copies")).drop("_hash")
 
 
 def digest(*expressions: str) -> Column:

@@ -187,7 +187,7 @@ class BoxIndex:
             parts.append(join_on(left, F.broadcast(right), ["_cell"], condition=match))
         if probes_sent:
             left, right = sides(probes_sent)
-            parts.append(Lookup(left).join(right, ["_cell"], condition=match))
+            parts.append(Lookup(left.hint("rebalance")).join(right, ["_cell"], condition=match))
         if shuffled:
             parts.append(salted_join(*sides(shuffled), ["_cell"], condition=match))
         pairs = reduce(DataFrame.unionByName, parts)

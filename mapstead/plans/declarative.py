@@ -17,6 +17,7 @@ def declare_table(spark: SparkSession, release: Release, layer: Layer, region: b
         name=layer.name,
         comment=layer.description,
         schema=layer.table_schema,
+        cluster_by=list(boxes.SIDES),
         table_properties={"geometry.srid": str(SRID)},
     )
     def rows() -> DataFrame:

@@ -7,7 +7,7 @@ from mapstead.functions import boxes
 from mapstead.functions.batch import with_column
 from mapstead.functions.text import normalized_name
 from mapstead.model.layers import BUILDINGS, DIVISION_AREAS, PLACES, Layer
-from mapstead.model.vocabulary import DIVISION_SUBTYPES
+from mapstead.model.vocabulary import COUNTRY_CODE, DIVISION_SUBTYPES
 from mapstead.operators import spatial
 from mapstead.operators.copies import by_outline, distinct_outlines, merge_copies
 from mapstead.operators.ranking import top_per_group
@@ -157,10 +157,11 @@ def division_top_categories(spark: SparkSession, source: Source, count: int = 5)
 
 
 def contested_ground(spark: SparkSession, source: Source) -> DataFrame:
-    """How many places and buildings lie where the territories of several countries overlap.
+    """How many places and buildings lie on ground that several countries claim.
 
-    These features go into more than one country's extract and statistics. One row per layer and
-    set of ``countries``, with the box around the features' positions, which are their box centres.
+    A claim is a territorial area of any kind with a well-formed country code, such as a town that
+    both countries list. One row per layer and set of ``countries``, with the box around the
+    features' positions, which are their box centres.
     """
 
     def centres(layer: Layer) -> DataFrame:
@@ -168,8 +169,10 @@ def contested_ground(spark: SparkSession, source: Source) -> DataFrame:
         return rows.select(*boxes.centre("bbox"), "id")
 
     features = inputs.by_layer(centres, (PLACES, BUILDINGS))
+    has_country = F.col("country").rlike(rf"\A{COUNTRY_CODE}\z")
+    claims = inputs.rows(spark, source, DIVISION_AREAS).where(F.col("is_territorial") & has_country)
     return (
-        spatial.PointLocator(countries(spark, source))
+        spatial.PointLocator(claims.select("country", "bbox", "geometry").distinct())
         .covering(features)
         .groupBy("id", "layer", "lon", "lat")
         .agg(F.sort_array(F.collect_set("country")).alias("claimants"))

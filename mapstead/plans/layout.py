@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from mapstead.functions import boxes
 from mapstead.functions.geometry import relate
 from mapstead.model.layers import BUILDINGS, LAYERS, Layer
+from mapstead.operators import spatial
 from mapstead.operators.grid import reaching
 from mapstead.plans.landing import land, land_raw_tables
 from mapstead.plans.windows import CENTRAL_WINDOW
 from mapstead.sources import inputs
-from mapstead.sources.tables import ClusteredTable, ScatteredTable, Target
+from mapstead.sources.tables import ClusteredTable, PartialScan, ScatteredTable, Target
 from mapstead.workspace import run_together
 
 # Even small tables get this many files here, so that there is something to skip.
@@ -38,6 +39,22 @@ def features_in_window(table: ClusteredTable, window: boxes.Box) -> DataFrame:
     return near.where(relate.intersects_box("geometry", F.expr(window.sql)))
 
 
+def features_meeting(table: ClusteredTable, shapes: DataFrame) -> PartialScan:
+    """Pair a table's rows with the shapes that they meet, however many the shapes are.
+
+    ``shapes`` has ``bbox``, ``geometry`` and further columns, which the pairs get too. Only files
+    whose envelope reaches the box of some shape are opened.
+    """
+
+    def reached(files: DataFrame) -> DataFrame:
+        return reaching(files, boxes.FLAT, shapes.select("bbox").distinct(), "bbox")
+
+    scan = table.scan_files(reached)
+    pairs = spatial.meeting(scan.rows.selectExpr("*", f"{boxes.FLAT} AS bbox"), shapes)
+    columns = *table.schema.names, *shapes.drop("bbox", "geometry").columns
+    return scan._replace(rows=pairs.select(*columns))
+
+
 def skipping_window_scan(
     spark: SparkSession, folder: str, window: boxes.Box = CENTRAL_WINDOW
 ) -> DataFrame:

@@ -11,7 +11,13 @@ from mapstead.functions import boxes
 from mapstead.functions.batch import with_column
 from mapstead.functions.geometry import describe
 from mapstead.model.layers import BUILDINGS, DIVISION_AREAS, LAYERS, PLACES, WATER, Layer
-from mapstead.model.vocabulary import DIVISION_SUBTYPES, listed
+from mapstead.model.vocabulary import (
+    COUNTRY_CODE,
+    DIVISION_SUBTYPES,
+    HEX_COLOUR,
+    REGION_CODE,
+    listed,
+)
 from mapstead.sources import inputs
 from mapstead.sources.extracts import export
 from mapstead.sources.inputs import Source
@@ -20,10 +26,6 @@ from mapstead.workspace import new_folder, run_together
 # How far a vertex may lie beyond its bbox, whose sides are single-precision numbers.
 BOX_TOLERANCE = 1e-5
 
-HEX_COLOUR = "#([0-9A-Fa-f]{3}){1,2}"
-COUNTRY_CODE = "[A-Z]{2}"
-REGION_CODE = "[A-Z]{2}-[A-Z0-9]{1,3}"
-
 # The kinds of division that must state an admin_level: countries down to counties.
 NEEDS_LEVEL = f"subtype IN {listed(DIVISION_SUBTYPES[: DIVISION_SUBTYPES.index('county') + 1])}"
 

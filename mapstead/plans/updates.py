@@ -35,13 +35,14 @@ def append_deliveries(
     Both inputs are read from files. Only a delivery's own rows are clustered. Deliveries that the
     table already has are skipped, so the job can be restarted.
     """
-    applied, files = [], set()
+    rewritten, files = {}, set()
     for number, rows, count in (0, release, None), *_in_order(with_source_row(deliveries), region):
         table.append(_batch_name(number), landed_rows(rows.drop("delivery"), region), count)
         earlier_files, files = files, set(table.read().inputFiles())
-        applied.append(f"({number}, '{_batch_name(number)}', {len(earlier_files - files)}L)")
+        rewritten[number] = len(earlier_files - files)
 
-    steps = table.spark.sql(f"VALUES {', '.join(applied)} AS t(delivery, batch, files_rewritten)")
+    values = ", ".join(f"({n}, '{_batch_name(n)}', {count}L)" for n, count in rewritten.items())
+    steps = table.spark.sql(f"VALUES {values} AS t(delivery, batch, files_rewritten)")
     added = (
         table.manifest()
         .groupBy(F.expr("split_part(file_name, '/', 1) AS batch"))

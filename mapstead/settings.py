@@ -1,8 +1,11 @@
 """Size limits that decide between plans, read from the Spark session's configuration.
 
-No limit changes a result. Each one only says when a job switches to its large-data route.
+No limit drops a row. Each one only says how work is divided, or when a job takes its route for
+large data.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -30,3 +33,21 @@ POINTS_PER_CELL = Limit("spark.mapstead.pointsPerCell", 512)
 
 # Rows aimed for in each data file of a stored table.
 ROWS_PER_FILE = Limit("spark.mapstead.rowsPerFile", 1_000_000)
+
+# Partitions of a stream's shuffles and state, fixed at its first start; 0 for one per core.
+STREAM_PARTITIONS = Limit("spark.mapstead.streamPartitions", 0)
+
+
+@contextmanager
+def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)

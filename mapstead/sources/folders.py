@@ -5,6 +5,7 @@ POSIX file systems and object stores with real folders. Nothing that was publish
 or removed, so a running reader is never disturbed. Each output may have one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -13,6 +14,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -68,13 +71,17 @@ class Generations:
     root: Folder
 
     def all(self) -> list[Folder]:
-        """Every generation, oldest first. All but the last may be expired once unread."""
+        """Every generation, oldest first."""
         return sorted(self.root.glob("v[0-9]*-*"), key=self._number)
 
     def current(self) -> Folder | None:
         """The newest generation, if there is one."""
         return next(reversed(self.all()), None)
 
+    def obsolete(self) -> list[Folder]:
+        """Earlier generations and unfinished writes, which may go once nothing uses them."""
+        return self.all()[:-1] + self.root.glob("staging/*")
+
     def stage(self) -> Folder:
         """A fresh folder that no reader looks at."""
         return self.root / "staging" / uuid.uuid4().hex
@@ -86,6 +93,7 @@ class Generations:
         previous = self.current()
         published = self.root / f"v{self._number(previous) + 1 if previous else 1:06d}-{label}"
         staged.rename(published)
+        log.info("Published %s", published.path)
         return published
 
     @staticmethod

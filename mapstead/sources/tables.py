@@ -10,9 +10,10 @@ A batch brings its data, its envelopes and the record that it was applied in a s
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,9 +189,8 @@ class StoredTable:
         rows.hint("rebalance").write.parquet(batch.path)
 
 
-@dataclass(frozen=True)
-class WindowScan:
-    """The rows whose box reaches a window, and how many files it took to find them."""
+class PartialScan(NamedTuple):
+    """Rows of a table, and how many of its files it takes to read them."""
 
     rows: DataFrame
     files_opened: int
@@ -205,18 +205,28 @@ class ClusteredTable(StoredTable):
 
     def manifest(self, generation: Folder | None = None) -> DataFrame:
         """One row per non-empty data file: ``file_name``, ``row_count`` and its envelope."""
-        envelopes = (generation or self._existing()) / "*" / ENVELOPES
-        return self.spark.read.schema(MANIFEST_COLUMNS).parquet(envelopes.path)
+        per_batch = (generation or self._existing()).glob(f"*/{ENVELOPES}")
+        return self.spark.read.schema(MANIFEST_COLUMNS).parquet(*(part.path for part in per_batch))
 
-    def scan(self, window: boxes.Box) -> WindowScan:
-        """Read the rows whose box reaches a window, opening only files that can hold one."""
+    def scan_files(self, choose: Callable[[DataFrame], DataFrame]) -> PartialScan:
+        """Read only the files whose rows of the manifest ``choose`` returns."""
         generation = self._existing()
-        reaches = boxes.reaches(boxes.FLAT, window.sql)
-        may_hold = F.when(boxes.overlap(boxes.FLAT, window.sql), F.col("file_name"))
-        names, total = self.manifest(generation).agg(F.collect_list(may_hold), F.count("*")).first()
+        manifest = self.manifest(generation)
+        names, total = (
+            choose(manifest)
+            .selectExpr("file_name AS chosen")
+            .unionByName(manifest, allowMissingColumns=True)
+            .agg(F.collect_set("chosen"), F.count("file_name"))
+            .first()
+        )
         log.info("%s: opening %d files, skipping %d", self.name, len(names), total - len(names))
         rows = self.spark.read.schema(self.schema).parquet(*((generation / n).path for n in names))
-        return WindowScan(rows.where(reaches), len(names), total - len(names))
+        return PartialScan(rows, len(names), total - len(names))
+
+    def scan(self, window: boxes.Box) -> PartialScan:
+        """Read the rows whose box reaches a window, opening only files that can hold one."""
+        scan = self.scan_files(lambda files: files.where(boxes.overlap(boxes.FLAT, window.sql)))
+        return scan._replace(rows=scan.rows.where(boxes.reaches(boxes.FLAT, window.sql)))
 
     def arrange(self, rows: DataFrame, row_count: int) -> DataFrame:
         """Divide rows into the partitions that become files."""

@@ -2,7 +2,6 @@
 
 import os
 import shutil
-from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -11,6 +10,7 @@ import pytest
 from mapstead import settings
 from mapstead.model.layers import LAYERS, PLACES
 from mapstead.session import build_session
+from mapstead.settings import configured
 from mapstead.sources.releases import Release
 from tests.support.tables import Tables
 from tests.support.world import World, write_tables
@@ -52,7 +52,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }
-    session = build_session("local[4]", options)
+    # Four threads, and two attempts for each task.
+    session = build_session("local[4,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -100,21 +101,6 @@ def release(world, tmp_path):
     return release
 
 
-@contextmanager
-def configured(spark, options):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key)
-            if value is not None:
-                spark.conf.set(key, value)
-
-
 @pytest.fixture
 def tight_limits(spark):
     """Send every operator down its route for large data."""

@@ -32,6 +32,8 @@ def test_landing_maintaining_and_reading_a_region(spark, world, release, run, tm
     report = run("land", release.root, "--region", *CORNER)
     assert {line["table_name"]: line["landed_rows"] for line in report}["buildings"] == len(inside)
     assert [line["row_count"] for line in run("recluster", "buildings")] == [len(inside)] * 2
+    (replaced,) = run("obsolete")
+    assert "/buildings/v000001-" in replaced["path"]
     assert len(run("describe")) == 20 + 27 + 16 + 19
 
     run("window", "buildings", "--box", *CORNER, "--save", tmp_path / "found")

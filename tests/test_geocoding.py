@@ -1,5 +1,6 @@
 """Jobs that place places and buildings in administrative areas, against brute force."""
 
+import re
 from collections import Counter
 
 from mapstead.model.vocabulary import DIVISION_SUBTYPES
@@ -103,10 +104,12 @@ def test_country_building_extracts(spark, tables):
 
 
 def test_contested_ground(spark, tables):
+    areas = tables.features("division_areas", is_territorial=True)
+    claims = [area for area in areas if re.fullmatch("[A-Z][A-Z]", area["country"] or "")]
     positions = grouped(())
     for layer in "places", "buildings":
         centres = {row["id"]: plain.centre(row.box) for row in tables.rows(layer) if row.box}
-        located = covering_pairs(centres.items(), territories(tables))
+        located = covering_pairs(centres.items(), claims)
         for key, codes in grouped(sorted({(key, a["country"]) for key, a in located})).items():
             if len(codes) > 1:
                 positions[layer, ",".join(codes)].append(centres[key])

@@ -14,11 +14,12 @@ from pyspark.sql.types import StructType
 from mapstead.model.drift import SchemaDriftError
 from mapstead.model.layers import BUILDINGS, DIVISION_AREAS, LAYERS, PLACES, TEXT, WATER, column
 from mapstead.plans import declarative, landing
+from mapstead.settings import configured
 from mapstead.sources import inputs, releases
 from mapstead.sources.folders import Folder
 from mapstead.sources.releases import Release
 from mapstead.sources.tables import StoredTable, Target
-from tests.conftest import LATER, configured
+from tests.conftest import LATER
 from tests.support import plain
 from tests.support.tables import SIDES, assert_rows, rows_of
 
@@ -172,6 +173,7 @@ def test_the_tables_can_be_declared_to_a_pipeline(spark, world, release):
         declarative.declare_tables(spark, release)
     declared = {name: (output.comment, output.schema) for name, output in registry.outputs.items()}
     assert declared == {layer.name: (layer.description, layer.table_schema) for layer in LAYERS}
+    assert all(output.cluster_by == list(SIDES) for output in registry.outputs.values())
     expected = [(row["id"],) for row in world.rows("buildings") if row.in_region]
     rows = registry.flows["buildings"].func()
     assert rows.columns == BUILDINGS.table_schema.names

@@ -12,7 +12,7 @@ from mapstead.plans import landing, layout
 from mapstead.sources import inputs
 from mapstead.sources.tables import ScatteredTable, Target
 from tests.support import plain
-from tests.support.tables import LAYER_NAMES, SIDES, assert_rows, grouped
+from tests.support.tables import LAYER_NAMES, SIDES, Feature, assert_rows, grouped, meeting_pairs
 from tests.support.world import World, write_tables
 
 
@@ -60,6 +60,23 @@ def test_a_scan_skips_files_but_no_rows(buildings, sample):
         assert scan.files_opened + scan.files_skipped == 16
 
 
+def test_a_join_with_shapes_skips_files_but_no_pairs(spark, buildings, sample):
+    landed = [row for row in sample.rows("buildings") if row.in_region and row.box]
+    centres = [plain.centre(row.box) for row in landed[:2]]
+    triangles = [plain.polygon([(x - 0.01, y), (x + 0.01, y), (x, y + 0.01)]) for x, y in centres]
+    areas = [
+        Feature(area_id=number, geometry=shape.wkb(), bbox=dict(zip(SIDES, shape.envelope)))
+        for number, shape in enumerate(triangles)
+    ]
+    box = ", ".join(f"{side}: double" for side in SIDES)
+    shapes = spark.createDataFrame(areas, f"area_id int, geometry binary, bbox struct<{box}>")
+    expected = [(row["id"], shape["area_id"]) for row, shape in meeting_pairs(landed, areas)]
+
+    scan = layout.features_meeting(buildings, shapes)
+    assert_rows(scan.rows.select("id", "area_id"), expected)
+    assert expected and scan.files_opened < scan.files_skipped
+
+
 def test_skipping_window_scan(spark, tables):
     window = (5, 45, 15, 52)
     expected = [

@@ -17,8 +17,8 @@ from mapstead.operators.proximity import neighbours_within
 from mapstead.operators.ranking import with_row_number
 from mapstead.operators.routing import outlet_distances
 from mapstead.operators.skew import Lookup
+from mapstead.settings import configured
 from mapstead.sources import inputs
-from tests.conftest import configured
 from tests.support import plain
 from tests.support.tables import assert_rows, grouped, meeting_pairs
 from tests.support.world import EXTREME_POSITIONS, at

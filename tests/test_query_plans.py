@@ -7,9 +7,9 @@ import pytest
 from mapstead.model.layers import BUILDINGS, PLACES
 from mapstead.operators.clustering import Clustering
 from mapstead.plans import buildings, geocoding, landing, nearby, quality, viewports, windows
+from mapstead.settings import configured
 from mapstead.sources import inputs
 from mapstead.sources.tables import Target
-from tests.conftest import configured
 
 
 @pytest.fixture
