@@ -1,6 +1,6 @@
 """Dividing rows among output files so that each file covers a small part of the map.
 
-Rows have an ``id`` and the four flat box columns. They are ordered by one number, their *place*:
+Rows have an ``id`` and the four flat box columns. They are ordered by one number, the *map key*:
 first the size class of the box, then the curve position of its centre, then a hash of the id,
 which lets any number of rows at one position fill as many files as they need.
 """
@@ -24,13 +24,13 @@ from mapstead.settings import ROWS_PER_FILE
 # otherwise stretch the envelope of an ordinary file, which could then never be skipped.
 SIZE_CLASSES = (0.5, 16.0)
 
-# With two bits for the size class, a place has 53 bits and is exact as a double.
+# With two bits for the size class, a map key has 53 bits and is exact as a double.
 CURVE_BITS, HASH_BITS = 32, 19
 
 # Small tables are split to keep the cores busy, but not into files of fewer rows than this.
 SMALLEST_FILE_ROWS = 2_000
 
-# How many places are sampled to find the files' limits: for each file, and in all.
+# How many keys are sampled to find the files' limits: for each file, and in all.
 SAMPLES_PER_FILE = 200
 MAX_SAMPLES = 10_000_000
 
@@ -54,8 +54,8 @@ def _row_hash_sql(rows: DataFrame) -> str:
     return f"xxhash64(id, {COPY_COLUMN})" if COPY_COLUMN in rows.columns else "xxhash64(id)"
 
 
-def _with_place(rows: DataFrame) -> DataFrame:
-    """Add ``_place``. Rows without a box get a size class of their own, the last."""
+def _with_map_key(rows: DataFrame) -> DataFrame:
+    """Add ``_map_key``. Rows without a box get a size class of their own, the last."""
     extent = "greatest(abs(xmax - xmin), abs(ymax - ymin))"
     cases = (f"WHEN {extent} <= {limit}D THEN {n}L" for n, limit in enumerate(SIZE_CLASSES))
     size_class = f"CASE {' '.join(cases)} WHEN xmin IS NOT NULL THEN 2L ELSE 3L END"
@@ -63,12 +63,12 @@ def _with_place(rows: DataFrame) -> DataFrame:
     place = f"shiftleft({position}, {HASH_BITS}) | {_row_hash_sql(rows)} & {2**HASH_BITS - 1}"
     centre = "(xmin + xmax) * 0.5D", "(ymin + ymax) * 0.5D"
     on_curve = with_curve_position(rows, "_curve", *centre, bits=CURVE_BITS // 2)
-    return on_curve.selectExpr("* EXCEPT (_curve)", f"{place} AS _place")
+    return on_curve.selectExpr("* EXCEPT (_curve)", f"{place} AS _map_key")
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """The places at which one file ends and the next begins."""
+    """The map keys at which one file ends and the next begins."""
 
     limits: Sequence[float]
 
@@ -84,37 +84,37 @@ class Clustering:
             return cls(())
         fraction = min(files * SAMPLES_PER_FILE, MAX_SAMPLES, row_count) / row_count
         sample = rows.sample(fraction, seed=1).selectExpr(*SIDES, "rand(2) AS id")
-        places = _with_place(sample).select("_place").toArrow()["_place"]
-        shares = np.array_split(np.unique(places), files)
+        keys = _with_map_key(sample).select("_map_key").toArrow()["_map_key"]
+        shares = np.array_split(np.unique(keys), files)
         return cls([float(share[0]) for share in shares[1:] if share.size])
 
     def arrange(self, rows: DataFrame, folder_key: str | None = None) -> DataFrame:
         """One sorted partition per file, in a single shuffle.
 
         ``folder_key`` names a column that the writer divides each partition by. A folder gets each
-        id once: repeats have the same place, so dropping them takes no further shuffle.
+        id once: repeats have the same map key, so dropping them takes no further shuffle.
         """
-        placed = self._with_file(_with_place(rows)).repartitionById(len(self.limits) + 1, "_file")
+        keyed = self._with_file(_with_map_key(rows)).repartitionById(len(self.limits) + 1, "_file")
         if folder_key:
-            unique = top_per_group(placed, [folder_key, "_place", "id", "_file"], ["id"], 1)
-            ordered = unique.drop("rank").sortWithinPartitions(folder_key, "_place")
+            unique = top_per_group(keyed, [folder_key, "_map_key", "id", "_file"], ["id"], 1)
+            ordered = unique.drop("rank").sortWithinPartitions(folder_key, "_map_key")
         else:
-            ordered = placed.sortWithinPartitions("_place")
-        return ordered.drop("_file", "_place", COPY_COLUMN)
+            ordered = keyed.sortWithinPartitions("_map_key")
+        return ordered.drop("_file", "_map_key", COPY_COLUMN)
 
-    def _with_file(self, placed: DataFrame) -> DataFrame:
+    def _with_file(self, keyed: DataFrame) -> DataFrame:
         """Add the number of each row's ``_file``, by binary search among the limits."""
         if not self.limits:
-            return placed.selectExpr("*", "0 AS _file")
+            return keyed.selectExpr("*", "0 AS _file")
         splits = [-math.inf, *self.limits, math.inf]
-        numbered = Bucketizer(splits=splits, inputCol="_place", outputCol="_file").transform(placed)
+        numbered = Bucketizer(splits=splits, inputCol="_map_key", outputCol="_file").transform(keyed)
         # Behind a generator, copying the wide row gets a method of its own that the JVM compiles.
         return with_column(numbered, "_file", F.expr("int(_file)"))
 
 
 def in_map_order(rows: DataFrame) -> DataFrame:
-    """Sort rows by place without running a job first, for writers that only take a query."""
-    return _with_place(rows).orderBy("_place").drop("_place", COPY_COLUMN)
+    """Sort rows by map key without running a job first, for writers that only take a query."""
+    return _with_map_key(rows).orderBy("_map_key").drop("_map_key", COPY_COLUMN)
 
 
 def scattered(rows: DataFrame, files: int) -> DataFrame:

@@ -74,7 +74,7 @@ def places_in_buildings(spark: SparkSession, source: Source) -> DataFrame:
         "id AS building_id", "class AS building_class", "bbox", "geometry"
     )
     columns = "place_id", "building_id", "basic_category", "building_class"
-    pairs = store(spatial.meeting(places, buildings).select(*columns))
+    pairs = store(spatial.meeting(buildings, places).select(*columns))
     counted = with_group_totals(pairs, "building_id", F.count("*").alias("building_places"))
     return counted.select(*columns, "building_places")
 

@@ -159,9 +159,9 @@ def division_top_categories(spark: SparkSession, source: Source, count: int = 5)
 def contested_ground(spark: SparkSession, source: Source) -> DataFrame:
     """How many places and buildings lie on ground that several countries claim.
 
-    A claim is a territorial area of any kind with a well-formed country code, such as a town that
-    both countries list. One row per layer and set of ``countries``, with the box around the
-    features' positions, which are their box centres.
+    A claim is the territory of a country, a dependency or a town, with a well-formed country code.
+    One row per layer and set of ``countries``, with the box around the features' positions, which
+    are their box centres.
     """
 
     def centres(layer: Layer) -> DataFrame:
@@ -169,8 +169,11 @@ def contested_ground(spark: SparkSession, source: Source) -> DataFrame:
         return rows.select(*boxes.centre("bbox"), "id")
 
     features = inputs.by_layer(centres, (PLACES, BUILDINGS))
-    has_country = F.col("country").rlike(rf"\A{COUNTRY_CODE}\z")
-    claims = inputs.rows(spark, source, DIVISION_AREAS).where(F.col("is_territorial") & has_country)
+    claims = (
+        inputs.rows(spark, source, DIVISION_AREAS)
+        .where("is_territorial AND subtype IN ('country', 'dependency', 'locality')")
+        .where(F.col("country").rlike(rf"\A{COUNTRY_CODE}\z"))
+    )
     return (
         spatial.PointLocator(claims.select("country", "bbox", "geometry").distinct())
         .covering(features)

@@ -184,12 +184,12 @@ def quality_geometry(spark: SparkSession, source: Source) -> DataFrame:
 
 def quarantine(rows: DataFrame, layer: Layer, output: str) -> DataFrame:
     """Write every row whole, in one pass, to ``verdict=accepted`` or ``verdict=quarantined``."""
-    judged = (
+    sorted_out = (
         inspected(rows, layer)
         .withColumn("reasons", broken_rules(QUARANTINE_RULES))
         .withColumn("verdict", F.expr("nvl2(reasons, 'quarantined', 'accepted')"))
     )
-    return export(judged.drop("findings"), output, "verdict", "reasons")
+    return export(sorted_out.drop("findings"), output, "verdict", "reasons")
 
 
 def quarantine_features(

@@ -11,9 +11,10 @@ from mapstead.operators import spatial
 from mapstead.operators.copies import digest
 from mapstead.operators.grid import box_join
 from mapstead.operators.ranking import top_per_group, with_row_number
-from mapstead.operators.skew import Lookup
+from mapstead.operators.skew import Lookup, with_group_totals
 from mapstead.plans import statements
 from mapstead.plans.places import IN_BUSINESS, most_confident_first
+from mapstead.settings import POINTS_PER_CELL
 from mapstead.sources import inputs
 from mapstead.sources.inputs import Source
 from mapstead.workspace import store
@@ -45,28 +46,43 @@ VIEWPORT_DISPLAY_LIST_SQL = f"""
     WHERE {statements.valid("bbox")} AND {statements.valid("v")} AND is_underground IS NOT TRUE"""
 
 
+def _contenders(places: DataFrame, results: int) -> DataFrame:
+    """Where a crowd of places shares one box, keep only those that can be in an answer.
+
+    Places with the same box and category are found by the same searches, so the best of them always
+    come before the others.
+    """
+    crowded = F.col("count") > POINTS_PER_CELL(places.sparkSession)
+    stacks = Lookup(places.groupBy("bbox").count().where(crowded).drop("count"))
+    if stacks.is_empty:
+        return places
+    stacked = stacks.join(places, ["bbox"], "left_semi")
+    best = top_per_group(stacked, ["bbox", "hierarchy"], most_confident_first(), results)
+    return stacks.join(places, ["bbox"], "left_anti").unionByName(store(best.drop("rank")))
+
+
 def viewport_place_search(spark: SparkSession, source: Source, results: int = 10) -> DataFrame:
     """The most confident places under each viewport's taxonomy node, named in its language.
 
-    Viewports that ask the same question, as those on a start page do, are answered once. Of the
-    places that share a box and a category, only the best few can be in any answer.
+    Viewports that ask the same question, as those on a start page do, are answered once.
     """
     places = (
         inputs.rows(spark, source, PLACES)
-        .where(IN_BUSINESS)
+        .where(F.expr(IN_BUSINESS) & boxes.is_valid("bbox"))
         .select("id", "confidence", "taxonomy.hierarchy", "names.primary", "names.common", "bbox")
     )
-    contenders = top_per_group(places, ["bbox", "hierarchy"], most_confident_first(), results)
     viewports = _viewports(spark, source, "lang", "category")
-    viewports = viewports.withColumn("search", digest("view", "lang", "category"))
+    viewports = viewports.withColumn("question", digest("view", "lang", "category"))
+    viewports = with_group_totals(viewports, "question", F.min("viewport_id").alias("search"))
+    searches = viewports.where("viewport_id = search").drop("viewport_id", "question")
+
     wanted = F.expr("category IS NULL OR array_contains(hierarchy, category)")
-    searches = viewports.drop("viewport_id").distinct()
-    found = box_join(store(contenders.drop("rank")), "bbox", searches, "view", wanted)
-    named = found.selectExpr(
+    found = box_join(_contenders(places, results), "bbox", searches, "view", wanted).selectExpr(
         "search", "id", "confidence", "nvl(common[lang], `primary`) AS display_name"
     )
-    answers = Lookup(top_per_group(named, ["search"], most_confident_first(), results))
-    return answers.join(viewports.select("viewport_id", "search"), ["search"]).selectExpr(
+    answers = top_per_group(found, ["search"], most_confident_first(), results)
+    askers = Lookup(viewports.select("search", "viewport_id"))
+    return askers.join(answers if askers.is_small else store(answers), ["search"]).selectExpr(
         "viewport_id", "rank", "id AS place_id", "confidence", "display_name"
     )
 

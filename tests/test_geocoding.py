@@ -104,7 +104,8 @@ def test_country_building_extracts(spark, tables):
 
 
 def test_contested_ground(spark, tables):
-    areas = tables.features("division_areas", is_territorial=True)
+    towns = tables.features("division_areas", subtype="locality", is_territorial=True)
+    areas = territories(tables) + towns
     claims = [area for area in areas if re.fullmatch("[A-Z][A-Z]", area["country"] or "")]
     positions = grouped(())
     for layer in "places", "buildings":

@@ -44,6 +44,13 @@ def test_job_matches_its_statement(spark, tables, job):
     assert_rows(job(spark, tables.folder), tables.sql(STATED_JOBS[job]))
 
 
-@pytest.mark.parametrize("job", [divisions.land_maritime_pairs, viewports.viewport_display_list])
+@pytest.mark.parametrize(
+    "job",
+    [
+        divisions.land_maritime_pairs,
+        viewports.viewport_display_list,
+        viewports.viewport_place_search,
+    ],
+)
 def test_job_matches_its_statement_on_the_route_for_large_data(spark, world, tight_limits, job):
     assert_rows(job(spark, world.folder), world.sql(STATED_JOBS[job]))
