@@ -107,9 +107,9 @@ class Clustering:
         if not self.limits:
             return keyed.selectExpr("*", "0 AS _file")
         splits = [-math.inf, *self.limits, math.inf]
-        numbered = Bucketizer(splits=splits, inputCol="_map_key", outputCol="_file").transform(keyed)
+        buckets = Bucketizer(splits=splits, inputCol="_map_key", outputCol="_file")
         # Behind a generator, copying the wide row gets a method of its own that the JVM compiles.
-        return with_column(numbered, "_file", F.expr("int(_file)"))
+        return with_column(buckets.transform(keyed), "_file", F.expr("int(_file)"))
 
 
 def in_map_order(rows: DataFrame) -> DataFrame:
