@@ -2,8 +2,8 @@
 
 Requests can be received days after they were made, and all of them count. The results therefore
 live in tables that any batch may revise, not in state that a watermark on ``requested_at`` would
-close. The only streaming state is for dropping repeats. A repeat has the same ``received_at``, in
-whose order files arrive, so a watermark on that keeps the state small.
+close. The only streaming state is for dropping repeats. It expires by the time at which the stream
+read a request, so no time in the data, however wrong, can make a request too late.
 """
 
 from abc import ABC, abstractmethod
@@ -24,8 +24,8 @@ from mapstead.sources.upserts import UpsertTable
 from mapstead.streaming import files
 from mapstead.workspace import store_observed
 
-# How far files may be out of the order of ``received_at``.
-ARRIVAL_DISORDER = "7 days"
+# How long after reading a request the stream still recognizes a repeat of it.
+REPEATS_WITHIN = "7 days"
 
 LATE_AFTER = "INTERVAL 10 MINUTES"
 VISIT_GAP = "30 MINUTES"
@@ -62,15 +62,18 @@ class RequestJob(ABC):
         self.target, self.table, self.locator = target, table, PointLocator(areas)
 
     def start(
-        self, inbox: str, every: str | None = None, disorder: str | None = ARRIVAL_DISORDER
+        self, inbox: str, every: str | None = None, repeats_within: str = REPEATS_WITHIN
     ) -> StreamingQuery:
-        """Begin or resume. With ``disorder`` None files may come in any order, but state grows."""
+        """Begin, or resume where the last run stopped. Files may arrive in any order."""
         stream = files.arriving(self.target.spark, inbox, "geocode_requests")
         # Streams drop repeats only after the shuffle, which would send all copies to one task.
-        stream = stream.mapInArrow(distinct_in_batches, stream.schema)
-        if disorder:
-            stream = stream.withWatermark("received_at", disorder)
-        distinct = stream.dropDuplicates(["request_id", "received_at"])
+        thinned = stream.mapInArrow(distinct_in_batches, stream.schema)
+        distinct = (
+            thinned.withColumn("read_at", F.current_timestamp())
+            .withWatermark("read_at", repeats_within)
+            .dropDuplicatesWithinWatermark(["request_id"])
+            .drop("read_at")
+        )
         return files.start(distinct, self.target, self.table.records.name, self.apply, every)
 
     def apply(self, batch: DataFrame, number: int) -> None:

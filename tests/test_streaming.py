@@ -105,6 +105,16 @@ def test_hourly_counts_do_not_depend_on_the_order_of_files(spark, world, tmp_pat
     assert_rows(feed(job, tmp_path, "geocode_requests", shuffled), hourly_counts(world))
 
 
+def test_one_wrong_clock_makes_no_other_request_too_late(spark, world, tmp_path):
+    rows = world.rows("geocode_requests")
+    # Deliberately corrupted for the test: a request that claims to arrive in a hundred years.
+    stray = rows[0] | {"request_id": -1, "received_at": rows[0]["received_at"].replace(year=2126)}
+    job = HourlyCountryCounts(Target.fresh(spark), geocoding.countries(spark, world.folder))
+    counts = feed(job, tmp_path, "geocode_requests", [stray, *rows])
+    distinct_requests = len(world.features("geocode_requests")) + 1
+    assert_rows(counts.groupBy().sum("request_count"), [(distinct_requests,)])
+
+
 def locality_visits(tables):
     towns = tables.features("division_areas", subtype="locality", is_territorial=True)
     located, visits = areas_by_request(tables, towns, "id"), []
