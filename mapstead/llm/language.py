@@ -127,7 +127,7 @@ class _OneVersusOne:
         first, second = np.triu_indices(count, 1)
         odds = np.zeros((len(features), count, count))
         # Unlike a matrix product, this sums each row in the same order whatever its neighbours.
-        odds[:, first, second] = np.einsum("rf,mf->rm", features, self.weights).clip(-30, 30)
+        odds[:, first, second] = np.vecdot(features[:, None], self.weights).clip(-30, 30)
         odds -= odds.transpose(0, 2, 1)
         chances = 1 / np.exp(-odds).sum(axis=2)
         best = ((odds > 0).sum(axis=2) + chances).argmax(axis=1)
