@@ -52,7 +52,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Links of one ``district`` are first contracted together. If districts are patches of the map,
     most components are complete after that and only those that cross a district's edge remain.
+    Links without that column skip this step.
     """
+    if "district" not in links.columns:
+        links, found = store_observed(links.where("a != b").select("a", "b"), links=F.count("*"))
+        return _merge_scattered(links, found["links"])
     by_district = links.hint("rebalance", "district")
     partial_members = store(_contract_partitions(by_district, ROWS_PER_TASK(links.sparkSession)))
     members, cut = store_observed(
