@@ -14,7 +14,7 @@ from mapstead.model.layers import BUILDINGS, LAYERS
 from mapstead.plans import geocoding, landing, layout, updates
 from mapstead.session import build_session
 from mapstead.sources import inputs, releases, tables
-from mapstead.sources.folders import Generations
+from mapstead.sources.versions import Versions
 from mapstead.streaming.buildings import BuildingLanding, BuildingUpserts
 from mapstead.streaming.requests import HourlyCountryCounts, LocalityVisits
 
@@ -72,31 +72,47 @@ def _describe(args: argparse.Namespace) -> None:
 def _window(args: argparse.Namespace) -> None:
     """Find the features of a landed table that touch a rectangle, skipping all other files."""
     table = _target(args).table(LAYERS_BY_NAME[args.table])
-    _deliver(layout.features_in_window(table, Box(*args.box)), args)
+    rows, opened, skipped = layout.features_in_window(table, Box(*args.box))
+    _deliver(rows, args)
+    print(json.dumps({"files_opened": opened, "files_skipped": skipped}))
 
 
 def _recluster(args: argparse.Namespace) -> None:
-    """Rewrite a landed table into well-clustered files."""
-    _report(layout.recluster(_target(args).table(LAYERS_BY_NAME[args.table])))
+    """Rewrite a landed table, or only its newly appended files, into well-clustered ones."""
+    rewrite = updates.recluster_recent if args.new_only else layout.recluster
+    _report(rewrite(_target(args).table(LAYERS_BY_NAME[args.table])))
 
 
 def _obsolete(args: argparse.Namespace) -> None:
     """List the folders of replaced rows and stopped writes. Nothing is removed."""
     for table in _target(args).folder.glob("[^_]*"):
-        for folder in Generations(table).obsolete():
+        for folder in Versions(table).unused():
             print(json.dumps({"table": table.name, "path": folder.path, "bytes": folder.size()}))
 
 
-def _merge(args: argparse.Namespace) -> None:
-    """Merge building deliveries into table current_buildings, which starts from a release."""
-    target, region = _target(args), Box(*args.region)
-    table = updates.versioned_buildings(target)
-    if not table.records.batches():
-        release = releases.Release(args.source_root, args.release)
-        updates.load_release(table, release.read(target.spark, BUILDINGS), region)
+def _delivered(args: argparse.Namespace) -> tuple[tables.ClusteredTable, DataFrame, DataFrame]:
+    """The buildings table, landed first if need be, with its release and the deliveries."""
+    target = _target(args)
+    table = target.table(BUILDINGS)
+    release = releases.Release(args.source_root, table.versions.current().release or args.release)
+    if not table.versions.current().parts:
+        landing.update_tables(release, target, Box(*args.region), [BUILDINGS])
     reader = target.spark.read.schema(inputs.SCHEMAS["building_deliveries"])
-    updates.merge_deliveries(table, reader.parquet(args.deliveries), region)
-    _report(table.read().groupBy("delivery").count().orderBy("delivery"))
+    return table, release.read(target.spark, BUILDINGS), reader.parquet(args.deliveries)
+
+
+def _append(args: argparse.Namespace) -> None:
+    """Append building deliveries to the landed table, each in clustered files of its own."""
+    table, *arrivals = _delivered(args)
+    updates.append_deliveries(table, *arrivals, Box(*args.region))
+    _report(updates.growth_report(table).select("delivery", "rows_added", "files_added"))
+
+
+def _merge(args: argparse.Namespace) -> None:
+    """Merge building deliveries into the landed table, keeping each building's newest version."""
+    table, *arrivals = _delivered(args)
+    updates.merge_deliveries(table, *arrivals, Box(*args.region))
+    _report(updates.with_delivery(table).groupBy("delivery").count().orderBy("delivery"))
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -162,9 +178,14 @@ def _parser() -> argparse.ArgumentParser:
     window = command(_window, target, save)
     window.add_argument("table", choices=LAYERS_BY_NAME)
     window.add_argument("--box", nargs=4, type=float, metavar=SIDES, required=True)
-    command(_recluster, target).add_argument("table", choices=LAYERS_BY_NAME)
+    recluster = command(_recluster, target)
+    recluster.add_argument("table", choices=LAYERS_BY_NAME)
+    recluster.add_argument("--new-only", action="store_true", help="leave all other files alone")
     command(_obsolete, target)
-    command(_merge, root, release, target).add_argument("deliveries", help="their Parquet files")
+    for action in _append, _merge:
+        command(action, root, release, target).add_argument(
+            "deliveries", help="their Parquet files"
+        )
     stream = command(_stream, target, folder)
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("inbox", help="the folder that Parquet files arrive in")

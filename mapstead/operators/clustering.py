@@ -88,19 +88,19 @@ class Clustering:
         shares = np.array_split(np.unique(keys), files)
         return cls([float(share[0]) for share in shares[1:] if share.size])
 
-    def arrange(self, rows: DataFrame, folder_key: str | None = None) -> DataFrame:
+    def arrange(
+        self, rows: DataFrame, folder_key: str | None = None, each_id_once: bool = False
+    ) -> DataFrame:
         """One sorted partition per file, in a single shuffle.
 
-        ``folder_key`` names a column that the writer divides each partition by. A folder gets each
-        id once: repeats have the same map key, so dropping them takes no further shuffle.
+        ``folder_key`` names a column that the writer divides each partition by. A folder can get
+        ``each_id_once``: repeats have the same map key, so dropping them takes no further shuffle.
         """
         keyed = self._with_file(_with_map_key(rows)).repartitionById(len(self.limits) + 1, "_file")
-        if folder_key:
-            unique = top_per_group(keyed, [folder_key, "_map_key", "id", "_file"], ["id"], 1)
-            ordered = unique.drop("rank").sortWithinPartitions(folder_key, "_map_key")
-        else:
-            ordered = keyed.sortWithinPartitions("_map_key")
-        return ordered.drop("_file", "_map_key", COPY_COLUMN)
+        order = [folder_key, "_map_key"] if folder_key else ["_map_key"]
+        if each_id_once:
+            keyed = top_per_group(keyed, [*order, "id", "_file"], ["id"], 1).drop("rank")
+        return keyed.sortWithinPartitions(*order).drop("_file", "_map_key", COPY_COLUMN)
 
     def _with_file(self, keyed: DataFrame) -> DataFrame:
         """Add the number of each row's ``_file``, by binary search among the limits."""

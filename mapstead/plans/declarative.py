@@ -8,20 +8,22 @@ from mapstead.model.layers import LAYERS, SRID, Layer
 from mapstead.operators.clustering import in_map_order
 from mapstead.plans.landing import REGION, landed_rows
 from mapstead.sources.releases import Release
+from mapstead.sources.tables import CLUSTERING_PROPERTY, SRID_PROPERTY
 
 
 def declare_table(spark: SparkSession, release: Release, layer: Layer, region: boxes.Box) -> None:
-    """Register one layer as a materialized view; the pipeline enforces its declared schema."""
+    """Register one layer as a materialized view; its files are checked right away."""
+    source = release.read(spark, layer)
 
     @pipelines.materialized_view(
         name=layer.name,
         comment=layer.description,
         schema=layer.table_schema,
         cluster_by=list(boxes.SIDES),
-        table_properties={"geometry.srid": str(SRID)},
+        table_properties={SRID_PROPERTY: str(SRID), CLUSTERING_PROPERTY: ",".join(boxes.SIDES)},
     )
     def rows() -> DataFrame:
-        return in_map_order(landed_rows(spark.read.parquet(release.folder(layer)), region))
+        return in_map_order(landed_rows(source, region))
 
 
 def declare_tables(spark: SparkSession, release: Release, region: boxes.Box = REGION) -> None:

@@ -16,7 +16,7 @@ from mapstead.sources import inputs
 from mapstead.sources.extracts import export
 from mapstead.sources.inputs import Source
 from mapstead.sources.tables import documented
-from mapstead.workspace import new_folder
+from mapstead.workspace import new_folder, store
 
 # Characters that JSON leaves unescaped although some readers take them for the end of a line.
 LINE_SEPARATORS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
@@ -32,7 +32,8 @@ def write_extracts(
     """
     clustering = Clustering.fitted(flatten_box(spread_like), spread_like.count())
     flat = flatten_box(members).select(*layer.table_schema.names, key)
-    return export(clustering.arrange(documented(flat, layer.table_schema), key), root, key)
+    arranged = clustering.arrange(documented(flat, layer.table_schema), key, each_id_once=True)
+    return export(arranged, root, key)
 
 
 def land_custom_regions(
@@ -43,7 +44,9 @@ def land_custom_regions(
     regions = regions.where(boxes.is_valid("region"))
     members = grid.reaching(inputs.rows(spark, source, PLACES), "bbox", regions, "region")
     root = output or new_folder(spark, "regions")
-    written = write_extracts(members, PLACES, "area_id", root, spread_like=members)
+    written = write_extracts(
+        members, PLACES, "area_id", root, spread_like=store(members.select("bbox"))
+    )
     totals = written.groupBy("area_id").agg(F.count("*").alias("place_count"), *boxes.extremes())
     return regions.select("area_id").join(totals, "area_id", "left").fillna({"place_count": 0})
 

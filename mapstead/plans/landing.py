@@ -2,18 +2,26 @@
 
 import hashlib
 from collections.abc import Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapstead.functions import boxes
 from mapstead.model.drift import require_schema
-from mapstead.model.layers import LAYERS, SRID, Layer
+from mapstead.model.layers import LAYERS, Layer
 from mapstead.operators.clustering import with_source_row
 from mapstead.sources import inputs
+from mapstead.sources.folders import Folder
 from mapstead.sources.releases import DEFAULT_RELEASE, Release
-from mapstead.sources.tables import DEFAULT_CATALOG, DEFAULT_SCHEMA, ClusteredTable, Target
+from mapstead.sources.tables import (
+    DEFAULT_CATALOG,
+    DEFAULT_SCHEMA,
+    RELEASE_PROPERTY,
+    ClusteredTable,
+    Target,
+    table_properties,
+)
 from mapstead.workspace import run_together
 
 # The default landing region: continental Europe.
@@ -38,25 +46,18 @@ def landed_rows(source: DataFrame, region: boxes.Box = REGION) -> DataFrame:
     return flatten_box(source.where(boxes.reaches("bbox", region.sql)))
 
 
-def with_native_geometry(rows: DataFrame) -> DataFrame:
-    """Turn the WKB column into Spark's ``GEOMETRY(4326)``; needs ``spark.sql.geospatial.enabled``.
-
-    Spark cannot write that type to Parquet, so tables hold WKB and record the SRID as metadata.
-    """
-    return rows.withColumn("geometry", F.st_setsrid(F.st_geomfromwkb("geometry"), SRID))
-
-
 def land(
     table: ClusteredTable,
     layer: Layer,
     source: DataFrame,
     region: boxes.Box = REGION,
-    label: str = "full",
+    release: str | None = None,
+    update: str | None = None,
 ) -> None:
     """Replace a table's rows by the region's rows of a file source with the layer's columns."""
     require_schema(layer.name, source.schema, layer.source_schema)
     source = with_source_row(source) if layer.has_copies else source
-    table.replace(landed_rows(source, region), label)
+    table.replace(landed_rows(source, region), release, update)
 
 
 def update_tables(
@@ -80,11 +81,11 @@ def update_tables(
 
     def complete(layer: Layer) -> bool:
         table = target.table(layer)
-        current = table.generations.current()
-        if current and current.name.endswith(update):
-            table.register()
+        current = table.versions.current()
+        if current.update == update:
+            table.register(current)
             return False
-        land(table, layer, sources[layer], region, label=update)
+        land(table, layer, sources[layer], region, release.name, update)
         return True
 
     written = run_together(spark, complete, layers, workers)
@@ -123,6 +124,32 @@ def update_summary(release: Release, target: Target, layers: Iterable[Layer] = L
     return inputs.by_layer(summarize, layers).withColumnRenamed("layer", "table_name")
 
 
+def table_states(target: Target) -> DataFrame:
+    """Each landed table as readers see it, its release, and its data files that they do not see."""
+
+    def state(layer: Layer) -> DataFrame:
+        table = target.table(layer)
+        rows = table.read().selectExpr("true AS used", "version", "length(geometry) AS bytes")
+        unused = (
+            folder.files().selectExpr("false", "0", "0") for folder in table.versions.unused()
+        )
+        release = table_properties(target.spark, table.full_name).get(RELEASE_PROPERTY)
+        return reduce(DataFrame.union, unused, rows).select(
+            F.lit(release).cast("string").alias("release"),
+            F.expr("count_if(used) AS row_count"),
+            F.expr("nvl(sum(version), 0) AS version_sum"),
+            F.expr("nvl(sum(bytes), 0) AS geometry_bytes"),
+            F.expr("count_if(NOT used) AS unused_files"),
+        )
+
+    return inputs.by_layer(state).withColumnRenamed("layer", "table_name")
+
+
+def clean_tables(target: Target) -> list[Folder]:
+    """Remove the replaced and abandoned files that this process wrote; list any others."""
+    return [folder for layer in LAYERS for folder in target.table(layer).clean()]
+
+
 def land_release(
     spark: SparkSession,
     source_root: str,

@@ -29,14 +29,15 @@ def file_envelope_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return inputs.by_layer(lambda layer: target.table(layer).manifest())
 
 
-def features_in_window(table: ClusteredTable, window: boxes.Box) -> DataFrame:
+def features_in_window(table: ClusteredTable, window: boxes.Box) -> PartialScan:
     """The rows whose valid box and true shape both touch a window.
 
     Files are skipped by envelope, row groups by their statistics and rows by box, so only the
-    remaining geometry is decoded. The scan logs how many files it opened and skipped.
+    remaining geometry is decoded.
     """
-    near = table.scan(window).rows.where(boxes.is_valid(boxes.FLAT))
-    return near.where(relate.intersects_box("geometry", F.expr(window.sql)))
+    scan = table.scan(window)
+    near = scan.rows.where(boxes.is_valid(boxes.FLAT))
+    return scan._replace(rows=near.where(relate.intersects_box("geometry", F.expr(window.sql))))
 
 
 def features_meeting(table: ClusteredTable, shapes: DataFrame) -> PartialScan:
@@ -58,10 +59,14 @@ def features_meeting(table: ClusteredTable, shapes: DataFrame) -> PartialScan:
 def skipping_window_scan(
     spark: SparkSession, folder: str, window: boxes.Box = CENTRAL_WINDOW
 ) -> DataFrame:
-    """Land the buildings, then find those in a window without opening the other files."""
+    """Land the buildings, then find those in a window without opening the other files.
+
+    The metadata of the result's ``id`` column reports ``files_opened`` and ``files_skipped``.
+    """
     target = land_raw_tables(folder, Target.fresh(spark), [BUILDINGS], MIN_FILES)
-    found = features_in_window(target.table(BUILDINGS), window)
-    return found.select("id", "class", "height", *boxes.SIDES)
+    rows, opened, skipped = features_in_window(target.table(BUILDINGS), window)
+    report = {"files_opened": opened, "files_skipped": skipped}
+    return rows.select("id", "class", "height", *boxes.SIDES).withMetadata("id", report)
 
 
 def skipping_report(rows: DataFrame, files: DataFrame, windows: DataFrame) -> DataFrame:

@@ -183,13 +183,10 @@ def quality_geometry(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def quarantine(rows: DataFrame, layer: Layer, output: str) -> DataFrame:
-    """Write every row whole, in one pass, to ``verdict=accepted`` or ``verdict=quarantined``."""
-    sorted_out = (
-        inspected(rows, layer)
-        .withColumn("reasons", broken_rules(QUARANTINE_RULES))
-        .withColumn("verdict", F.expr("nvl2(reasons, 'quarantined', 'accepted')"))
-    )
-    return export(sorted_out.drop("findings"), output, "verdict", "reasons")
+    """Write every row whole, in one pass, to ``verdict=accepted`` or to ``verdict=<reasons>``."""
+    verdict = F.coalesce(broken_rules(QUARANTINE_RULES), F.lit("accepted"))
+    sorted_out = inspected(rows, layer).withColumn("verdict", verdict)
+    return export(sorted_out.drop("findings"), output, "verdict")
 
 
 def quarantine_features(
@@ -200,7 +197,7 @@ def quarantine_features(
 
     def split(layer: Layer) -> DataFrame:
         written = quarantine(inputs.rows(spark, source, layer), layer, f"{root}/{layer.name}")
-        return written.where("verdict = 'quarantined'").select("id", "reasons")
+        return written.where("verdict != 'accepted'").selectExpr("id", "verdict AS reasons")
 
     held = inputs.by_layer(dict(zip(LAYERS, run_together(spark, split, LAYERS))).get)
     return held.groupBy("layer", "id", "reasons").agg(F.count("*").alias("copies"))

@@ -1,55 +1,101 @@
 """Keeping landed tables current: appending and merging the deliveries that follow a release."""
 
-from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial, reduce
+from operator import call, or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mapstead.functions import boxes
-from mapstead.model.layers import BUILDINGS
+from mapstead.model.layers import BUILDINGS, VERSION
 from mapstead.operators.clustering import with_source_row
+from mapstead.operators.skew import Lookup
 from mapstead.plans import statements
-from mapstead.plans.landing import REGION, flatten_box, landed_rows
+from mapstead.plans.landing import REGION, flatten_box, land_raw_tables, landed_rows
 from mapstead.sources import inputs
-from mapstead.sources.tables import ClusteredTable, Target
-from mapstead.sources.upserts import UpsertTable
-
-
-def _batch_name(delivery: int) -> str:
-    return f"delivery-{delivery}"
-
-
-def _in_order(deliveries: DataFrame, region: boxes.Box) -> Iterator[tuple[int, DataFrame, int]]:
-    """By ascending number: each delivery's number, its rows, and how many are in the region."""
-    sizes = deliveries.groupBy("delivery").agg(F.count_if(boxes.reaches("bbox", region.sql)))
-    for number, in_region in sorted(sizes.collect()):
-        yield number, deliveries.where(F.col("delivery") == number), in_region
+from mapstead.sources.tables import (
+    BATCH,
+    CLUSTERING_PROPERTY,
+    PART_OF_FILE,
+    ClusteredTable,
+    Target,
+    table_properties,
+)
+from mapstead.sources.upserts import KeyedTable
+from mapstead.workspace import run_together
+
+# What a table's log keeps of each appended delivery.
+_LOG_ENTRY = pa.schema(
+    {"delivery": pa.int32()}
+    | dict.fromkeys(("rows", "files", "files_rewritten"), pa.int64())
+    | dict.fromkeys(boxes.SIDES, pa.float64())
+)
+
+
+def _new_deliveries(table: ClusteredTable, rows: DataFrame, region: boxes.Box) -> dict[int, int]:
+    """The ascending numbers of the deliveries that a table lacks, with their rows in the region."""
+    version = table.versions.current()
+    sizes = rows.groupBy("delivery").agg(F.count_if(boxes.reaches("bbox", region.sql)))
+    return {
+        number: size for number, size in sorted(sizes.collect()) if not version.has(str(number))
+    }
 
 
 def append_deliveries(
     table: ClusteredTable, release: DataFrame, deliveries: DataFrame, region: boxes.Box = REGION
-) -> DataFrame:
-    """Append the release as delivery 0 and then each delivery; report the table's growth.
+) -> None:
+    """Append deliveries, leaving earlier files alone. A new table gets the release as delivery 0.
 
-    Both inputs are read from files. Only a delivery's own rows are clustered. Deliveries that the
-    table already has are skipped, so the job can be restarted.
+    Both inputs are read from files. The new deliveries are clustered in one shuffle, each into its
+    own files, and then committed in order. Those that the table has are skipped, so the job can be
+    restarted.
     """
-    rewritten, files = {}, set()
-    for number, rows, count in (0, release, None), *_in_order(with_source_row(deliveries), region):
-        table.append(_batch_name(number), landed_rows(rows.drop("delivery"), region), count)
-        earlier_files, files = files, set(table.read().inputFiles())
-        rewritten[number] = len(earlier_files - files)
-
-    values = ", ".join(f"({n}, '{_batch_name(n)}', {count}L)" for n, count in rewritten.items())
-    steps = table.spark.sql(f"VALUES {values} AS t(delivery, batch, files_rewritten)")
+
+    def write_release() -> dict[int, str]:
+        return {0: table.write(landed_rows(release, region))}
+
+    def write_deliveries() -> dict[int, str]:
+        if not (sizes := _new_deliveries(table, deliveries, region)):
+            return {}
+        rows = with_source_row(deliveries).where(F.col("delivery").isin(*sizes))
+        rows = landed_rows(rows, region).withColumnRenamed("delivery", BATCH)
+        folder = table.write(rows, sum(sizes.values()))
+        return {number: f"{folder}/{BATCH}={number}" for number in sizes}
+
+    version = table.versions.current()
+    writes = (write_deliveries,) if version.parts else (write_release, write_deliveries)
+    parts = reduce(or_, run_together(table.spark, call, writes))
+    if not parts:
+        table.register(version)
+        return
     added = (
-        table.manifest()
-        .groupBy(F.expr("split_part(file_name, '/', 1) AS batch"))
+        table.manifest(list(parts.values()))
+        .groupBy(F.expr(f"{PART_OF_FILE} AS part"))
         .agg(F.sum("row_count").alias("rows"), F.count("*").alias("files"), *boxes.extremes())
     )
+    figures, steps = {row.pop("part"): row for row in added.toArrow().to_pylist()}, []
+    for number, part in parts.items():
+        before, entry = version, figures.get(part, {})
+        version = version.adding(str(number), [part] if entry else [], entry)
+        if not before.parts:
+            version = replace(version, settled=[part], recent=[])
+        dropped = sorted(set(before.parts) - set(version.parts))
+        entry["files_rewritten"] = table.manifest(dropped).count() if dropped else 0
+        steps.append(version)
+    table.commit(*steps)
+
+
+def growth_report(table: ClusteredTable) -> DataFrame:
+    """What each appended delivery added, and the table's rows and extent after it.
+
+    The figures come from the table's log, so they outlast any rewriting of the files.
+    """
+    log = table.versions.current().deliveries
+    entries = [{"delivery": int(name), **added} for name, added in log.items() if added]
     so_far = Window.orderBy("delivery")
-    return steps.join(added, "batch", "left").select(
+    return table.spark.createDataFrame(pa.Table.from_pylist(entries, _LOG_ENTRY)).select(
         "delivery",
         F.expr("nvl(rows, 0) AS rows_added"),
         F.expr("sum(nvl(rows, 0))").over(so_far).alias("table_rows"),
@@ -63,20 +109,50 @@ def incremental_cluster_append(spark: SparkSession, folder: str) -> DataFrame:
     """Grow a new buildings table by the release and its deliveries, leaving earlier files alone."""
     table = Target.fresh(spark).table(BUILDINGS)
     deliveries = inputs.table(spark, folder, "building_deliveries")
-    return append_deliveries(table, inputs.rows(spark, folder, BUILDINGS), deliveries)
-
-
-def versioned_buildings(target: Target) -> UpsertTable:
-    """The buildings table that keeps each id's highest version, and of that its last delivery."""
-    return UpsertTable(
-        target,
-        "current_buildings",
-        T.StructType([*BUILDINGS.table_schema, inputs.DELIVERY]),
-        BUILDINGS.description,
-        key=["id"],
-        order=["version", "delivery"],
-        storage=ClusteredTable,
+    append_deliveries(table, inputs.rows(spark, folder, BUILDINGS), deliveries)
+    return growth_report(table)
+
+
+def recluster_recent(table: ClusteredTable) -> DataFrame:
+    """Cluster together the files appended since the last run, and report on that in one row.
+
+    Each appended batch spans the whole map, so until then every window opens a file of each.
+    """
+    keys = table_properties(table.spark, table.full_name)[CLUSTERING_PROPERTY]
+    if tuple(keys.split(",")) != boxes.SIDES:
+        raise ValueError(f"{table.full_name} is clustered by {keys}, which is not a box")
+    before = table.versions.current()
+    written = table.settle()
+    area = "(xmax - xmin) * (ymax - ymin)"
+    lost = table.manifest(before.settled).join(table.manifest(), "file_name", "left_anti")
+    terms = (
+        table.manifest(written).selectExpr(
+            "row_count AS rows_rewritten", "1 AS files_written", f"{area} AS area_after"
+        ),
+        table.manifest(before.recent).selectExpr("1 AS files_replaced", f"{area} AS area_before"),
+        table.read().selectExpr("1 AS table_rows", "length(geometry) AS geometry_bytes"),
+        lost.selectExpr("1 AS other_files_changed"),
     )
+    totals = "rows_rewritten", "table_rows", "geometry_bytes", "other_files_changed"
+    totals += "files_replaced", "files_written", "area_before", "area_after"
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), terms)
+    return stacked.selectExpr(*(f"nvl(sum({name}), 0) AS {name}" for name in totals))
+
+
+def recluster_new_files(spark: SparkSession, folder: str, first_run_after: int = 3) -> DataFrame:
+    """Run maintenance after the first deliveries, after the others, and once with nothing new."""
+    table, release = Target.fresh(spark).table(BUILDINGS), inputs.rows(spark, folder, BUILDINGS)
+    deliveries = inputs.table(spark, folder, "building_deliveries")
+    reports = []
+    for run, arrived in enumerate((f"delivery <= {first_run_after}", "true", "true"), start=1):
+        append_deliveries(table, release, deliveries.where(arrived))
+        reports.append(recluster_recent(table).selectExpr(f"{run} AS run", "*"))
+    return reduce(DataFrame.union, reports)
+
+
+def by_version(table: ClusteredTable) -> KeyedTable:
+    """A table of buildings that keeps each id's highest version, and of that its last delivery."""
+    return KeyedTable(table, key=["id"], order=[VERSION, inputs.DELIVERY])
 
 
 def delivered_records(deliveries: DataFrame) -> DataFrame:
@@ -84,28 +160,36 @@ def delivered_records(deliveries: DataFrame) -> DataFrame:
     return flatten_box(deliveries).selectExpr("* EXCEPT (delivery)", "delivery")
 
 
-def _outside(region: boxes.Box) -> Column:
-    return ~boxes.reaches(boxes.FLAT, region.sql).eqNullSafe(True)
-
+def merge_deliveries(
+    table: ClusteredTable, release: DataFrame, deliveries: DataFrame, region: boxes.Box = REGION
+) -> None:
+    """Merge one delivery at a time into a table that was landed from ``release``.
 
-def load_release(table: UpsertTable, buildings: DataFrame, region: boxes.Box = REGION) -> None:
-    """Start from a release as delivery 0. Of buildings elsewhere, only the version is noted."""
-    records = delivered_records(buildings.withColumn("delivery", F.lit(0)))
-    table.load(records, removed=_outside(region))
+    A winning record outside the region removes its building. Of the release only ids and versions
+    are read, once; those outside the region count too, so that no older version moves in.
+    """
+    buildings = by_version(table)
+    buildings.track(release.selectExpr("id", "version", "0 AS delivery"))
+    table.register(table.versions.current())
+    outside = ~boxes.reaches(boxes.FLAT, region.sql).eqNullSafe(True)
+    for number in _new_deliveries(table, deliveries, region):
+        rows = delivered_records(deliveries.where(F.col("delivery") == number))
+        buildings.upsert(str(number), rows, removed=outside)
 
 
-def merge_deliveries(table: UpsertTable, deliveries: DataFrame, region: boxes.Box = REGION) -> None:
-    """Merge one delivery at a time. A winning record outside the region removes its building."""
-    for number, rows, _ in _in_order(deliveries, region):
-        table.upsert(_batch_name(number), delivered_records(rows), removed=_outside(region))
+def with_delivery(table: ClusteredTable) -> DataFrame:
+    """The rows of a merged table, and the ``delivery`` that each came with."""
+    later = by_version(table).ledger().where("delivery != 0").groupBy("id")
+    newest = Lookup(later.agg(F.expr("max(struct(version, delivery)).delivery AS delivery")))
+    return newest.join(table.read(), ["id"], "left").fillna({"delivery": 0})
 
 
 def merge_building_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Land the buildings, merge all deliveries by version, and list the table that results."""
-    table = versioned_buildings(Target.fresh(spark))
-    load_release(table, inputs.rows(spark, folder, BUILDINGS))
-    merge_deliveries(table, inputs.table(spark, folder, "building_deliveries"))
-    return table.read().select("id", "version", "delivery", "class", "height", *boxes.SIDES)
+    table = land_raw_tables(folder, Target.fresh(spark), [BUILDINGS]).table(BUILDINGS)
+    deliveries = inputs.table(spark, folder, "building_deliveries")
+    merge_deliveries(table, inputs.rows(spark, folder, BUILDINGS), deliveries)
+    return with_delivery(table).select("id", "version", "delivery", "class", "height", *boxes.SIDES)
 
 
 MERGE_BUILDING_DELIVERIES_SQL = f"""

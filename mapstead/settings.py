@@ -34,9 +34,6 @@ POINTS_PER_CELL = Limit("spark.mapstead.pointsPerCell", 512)
 # Rows aimed for in each data file of a stored table.
 ROWS_PER_FILE = Limit("spark.mapstead.rowsPerFile", 1_000_000)
 
-# Partitions of a stream's shuffles and state, fixed at its first start; 0 for one per core.
-STREAM_PARTITIONS = Limit("spark.mapstead.streamPartitions", 0)
-
 
 @contextmanager
 def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:

@@ -1,15 +1,32 @@
-"""File exports. Each run publishes a complete new generation, which replaces the one before."""
+"""File exports. The named folder holds exactly the last complete one, for any tool to read.
+
+An export is written beside it, under ``_<name>.history``, and then takes its place. The export
+that it replaces is kept there, for the owner to expire.
+"""
+
+import uuid
 
 from pyspark.sql import DataFrame
 
 from mapstead.settings import ROWS_PER_FILE
-from mapstead.sources.folders import Folder, Generations
+from mapstead.sources.folders import Folder
+
+# Marks a folder as an export, which a later one may replace.
+MARKER = "_EXPORT"
 
 
 def export(rows: DataFrame, root: str, *folders_by: str, file_format: str = "parquet") -> DataFrame:
-    """Publish rows under ``root``, one folder per value of ``folders_by``, and read them back."""
+    """Publish rows as ``root``, one folder per value of ``folders_by``, and read them back."""
     spark = rows.sparkSession
+    folder, run = Folder(spark, root), uuid.uuid4().hex
+    if folder.exists() and not (folder / MARKER).exists() and folder.size():
+        raise FileExistsError(f"{root} holds files that are not an earlier export")
+    history = folder / f"../_{folder.name}.history"
+    staged = history / f"staged-{run}"
     writer = rows.write.format(file_format).option("maxRecordsPerFile", ROWS_PER_FILE(spark))
-    writer = writer.partitionBy(*folders_by) if folders_by else writer
-    published = Generations(Folder(spark, root)).publish(lambda staged: writer.save(staged.path))
-    return spark.read.format(file_format).schema(rows.schema).load(published.path)
+    writer.save(staged.path, partitionBy=list(folders_by) or None)
+    (staged / MARKER).write_text("")
+    if folder.exists():
+        folder.rename(history / f"replaced-{run}")
+    staged.rename(folder)
+    return spark.read.format(file_format).schema(rows.schema).load(root)

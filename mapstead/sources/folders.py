@@ -1,20 +1,9 @@
-"""Folders on any file system that Spark can reach, and publishing output by renaming one.
+"""Folders and small files on any file system that Spark can reach."""
 
-Output is written under ``staging`` and renamed into place when complete. That is atomic on HDFS,
-POSIX file systems and object stores with real folders. Nothing that was published is ever changed
-or removed, so a running reader is never disturbed. Each output may have one writer at a time.
-"""
-
-import logging
-import re
-import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
-
-log = logging.getLogger(__name__)
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -32,6 +21,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._system.makeQualified(self._handle).toString()
+
     @cached_property
     def _handle(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -54,6 +48,10 @@ class Folder:
         paths = sorted(status.getPath().toString() for status in found if status.isDirectory())
         return [Folder(self.spark, path) for path in paths]
 
+    def files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``content`` of the data files at any depth below."""
+        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._system.getContentSummary(self._handle).getLength()
@@ -61,41 +59,20 @@ class Folder:
     def rename(self, target: "Folder") -> None:
         """Move the folder to a path that is still free."""
         if target.exists() or not self._system.rename(self._handle, target._handle):
-            raise OSError(f"Could not publish {self.path} as {target.path}")
-
-
-@dataclass(frozen=True)
-class Generations:
-    """Successive complete versions of one output, as folders ``v000001-<label>`` under a root."""
-
-    root: Folder
-
-    def all(self) -> list[Folder]:
-        """Every generation, oldest first."""
-        return sorted(self.root.glob("v[0-9]*-*"), key=self._number)
-
-    def current(self) -> Folder | None:
-        """The newest generation, if there is one."""
-        return next(reversed(self.all()), None)
-
-    def obsolete(self) -> list[Folder]:
-        """Earlier generations and unfinished writes, which may go once nothing uses them."""
-        return self.all()[:-1] + self.root.glob("staging/*")
-
-    def stage(self) -> Folder:
-        """A fresh folder that no reader looks at."""
-        return self.root / "staging" / uuid.uuid4().hex
-
-    def publish(self, write: Callable[[Folder], None], label: str = "full") -> Folder:
-        """Let ``write`` fill a staging folder, then make that the current generation."""
-        staged = self.stage()
-        write(staged)
-        previous = self.current()
-        published = self.root / f"v{self._number(previous) + 1 if previous else 1:06d}-{label}"
-        staged.rename(published)
-        log.info("Published %s", published.path)
-        return published
-
-    @staticmethod
-    def _number(generation: Folder) -> int:
-        return int(re.match(r"v(\d+)", generation.name)[1])
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
+    def write_text(self, text: str) -> None:
+        """Make the path a new small file; fails if it exists."""
+        stream = self._system.create(self._handle, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        """The content of the small file at the path."""
+        stream = self._system.open(self._handle)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()

@@ -11,6 +11,7 @@ from mapstead.functions import boxes
 from mapstead.model.layers import (
     BBOX,
     BUILDINGS,
+    DIVISION_AREAS,
     DOUBLE,
     INT,
     LAYERS,
@@ -33,6 +34,7 @@ DELIVERY = column("delivery", INT, "Number of the batch that brought the record;
 SCHEMAS = {
     **{f"raw_{layer.name}": layer.source_schema for layer in LAYERS},
     "raw_places_next": PLACES.source_schema,
+    "raw_division_areas_next": DIVISION_AREAS.source_schema,
     "building_deliveries": T.StructType([*BUILDINGS.source_schema, DELIVERY]),
     "geocode_requests": struct(
         request_id=LONG, device_id=LONG, requested_at=TIME, received_at=TIME, lon=DOUBLE, lat=DOUBLE

@@ -1,8 +1,13 @@
 """Source releases: Parquet folders ``<root>/release/<name>/theme=<theme>/type=<type>``."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +18,13 @@ from mapstead.workspace import run_together
 
 DEFAULT_RELEASE = "2026-06-17.0"
 
+# How to print a schema so that only names, order and types count, and nothing is abbreviated.
+_FULL_TEXT = {
+    "show_field_metadata": False,
+    "show_schema_metadata": False,
+    "element_size_limit": 1 << 20,
+}
+
 INVENTORY_COLUMNS = """release string, theme string, type string, row_count bigint,
     column_names string, is_latest boolean, file_count bigint"""
 
@@ -29,17 +41,48 @@ class Release:
         return f"{self.root.rstrip('/')}/release/{self.name}/theme={layer.theme}/type={layer.type}"
 
     def read(self, spark: SparkSession, layer: Layer) -> DataFrame:
-        """A layer with its files' own schema, which must be the declared one.
+        """A layer, after checking that every one of its files has exactly the declared columns.
 
-        Every file's footer counts, so a column that only some files add is noticed. Only the leaf
-        folder is read, so the path adds no ``theme`` or ``type`` column.
+        Only the leaf folder is read, so the path adds no ``theme`` or ``type`` column.
         """
-        path = self.folder(layer)
-        if not Folder(spark, path).exists():
-            raise FileNotFoundError(f"Release {self.name} has no {layer.name}: {path} is missing")
-        rows = spark.read.parquet(path, mergeSchema=True)
-        require_schema(layer.name, rows.schema, layer.source_schema)
-        return rows
+        folder = Folder(spark, self.folder(layer))
+        examples = _one_file_per_schema(folder) if folder.exists() else []
+        if not examples:
+            raise FileNotFoundError(f"Release {self.name} has no {layer.name} in {folder.path}")
+        for path in examples:
+            found = spark.read.parquet(path).schema
+            require_schema(f"{layer.name}, file {path}", found, layer.source_schema)
+        return spark.read.schema(layer.source_schema).parquet(folder.path)
+
+
+def _arrow_can_open(folder: Folder) -> bool:
+    try:
+        system, path = FileSystem.from_uri(quote(folder.uri, safe="/:=@"))
+        return system.get_file_info(path).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _one_file_per_schema(folder: Folder) -> list[str]:
+    """Read all footers in a Spark job, and name the first file with each schema that occurs.
+
+    Where Arrow can open the store, tasks fetch just the footers. Otherwise Spark hands them whole
+    files, which is slower but reaches everything that Spark does.
+    """
+
+    def schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for files in batches:
+            if "content" in files.schema.names:
+                sources = (pa.BufferReader(content.as_buffer()) for content in files["content"])
+            else:
+                sources = (quote(path, safe="/:=@") for path in files["path"].to_pylist())
+            found = [pq.read_schema(source).to_string(**_FULL_TEXT) for source in sources]
+            yield pa.record_batch({"schema": pa.array(found, pa.string()), "path": files["path"]})
+
+    files = folder.files().select("path", *([] if _arrow_can_open(folder) else ["content"]))
+    footers = files.mapInArrow(schemas, "schema string, path string")
+    firsts = footers.groupBy("schema").agg(F.min("path"))
+    return sorted(path for _, path in firsts.collect())
 
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -48,14 +91,15 @@ def inventory(spark: SparkSession, root: str) -> DataFrame:
     def describe(folder: Folder) -> DataFrame:
         release, theme, kind = (part.rpartition("=")[2] for part in folder.path.split("/")[-3:])
         rows = spark.read.parquet(folder.path)
-        return rows.select(
+        counted = rows.selectExpr("true AS is_row").union(folder.files().selectExpr("false"))
+        return counted.select(
             F.lit(release).alias("release"),
             F.lit(theme).alias("theme"),
             F.lit(kind).alias("type"),
-            F.count("*").alias("row_count"),
+            F.expr("count_if(is_row) AS row_count"),
             F.lit(",".join(rows.columns)).alias("column_names"),
             F.lit(None).alias("is_latest"),
-            F.lit(len(rows.inputFiles())).cast("long").alias("file_count"),
+            F.expr("count_if(NOT is_row) AS file_count"),
         )
 
     found = run_together(spark, describe, Folder(spark, root).glob("release/*/theme=*/type=*"), 8)

@@ -1,21 +1,22 @@
 """Documented Parquet tables in the catalog that are replaced or extended all at once.
 
-A table's catalog entry points at its current generation folder, which holds one folder per batch::
+Every write fills a new folder, and the catalog entry points at those of the current version::
 
-    <location>/<table>/v000002-<label>/base/part-*.parquet
-                                      /base/_meta/envelopes/    boxes of this batch's files
-                                      /delivery-1/...
+    <location>/<table>/_versions/000002.json
+                      /v000001-<name>/part-*.parquet
+                      /v000001-<name>/_meta/envelopes/    boxes of this folder's files
+                      /v000002-<name>/...
 
-A batch brings its data, its envelopes and the record that it was applied in a single rename.
+While some rows are superseded but not yet rewritten, the entry is a view that leaves them out.
 """
 
 import logging
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,22 +24,33 @@ from mapstead.functions import boxes
 from mapstead.model.drift import require_schema
 from mapstead.model.layers import Layer
 from mapstead.operators.clustering import COPY_COLUMN, Clustering, file_count, scattered
-from mapstead.sources.folders import Folder, Generations
-from mapstead.workspace import new_folder
+from mapstead.settings import ROWS_PER_FILE
+from mapstead.sources.folders import Folder
+from mapstead.sources.versions import Batch, Version, Versions
+from mapstead.workspace import new_folder, remove_if_own
 
 log = logging.getLogger(__name__)
 
 DEFAULT_CATALOG = "spark_catalog"
 DEFAULT_SCHEMA = "map_features"
 
-BASE_BATCH = "base"
+# The properties of a catalog entry.
+SRID_PROPERTY = "geometry.srid"
+CLUSTERING_PROPERTY = "clustering.keys"
+RELEASE_PROPERTY = "source.release"
+
 ENVELOPES = "_meta/envelopes"
-ABSORBED_BATCHES = "_meta/absorbed"
+
+# Columns that divide a folder into subfolders, and the commit from which a change hides older rows.
+SHARD, BATCH, SINCE = "_shard", "_batch", "_since"
 
 MANIFEST_COLUMNS = "file_name string, row_count bigint, " + ", ".join(
     f"{side} double" for side in boxes.SIDES
 )
 
+# The folder of a file in the manifest.
+PART_OF_FILE = "regexp_replace(file_name, '/[^/]*$', '')"
+
 
 def quoted(*names: str) -> str:
     """A multi-part SQL identifier."""
@@ -88,14 +100,39 @@ class Target:
         return ClusteredTable(self, layer.name, layer.table_schema, layer.description, min_files)
 
 
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties that the catalog holds for a table."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
+
+def shard_of_file() -> Column:
+    """The shard that a row's file belongs to. Files that fail a condition on it are not opened."""
+    return F.expr(f"try_cast(regexp_extract(_metadata.file_path, '/{SHARD}=([^/]*)') AS BIGINT)")
+
+
+def write_sharded(rows: DataFrame, shard: Column, folder: Folder) -> None:
+    """Write one subfolder for each shard. A large shard is still shared among several tasks."""
+    by_shard = rows.withColumn(SHARD, shard).hint("rebalance", SHARD)
+    by_shard.write.parquet(folder.path, partitionBy=SHARD)
+
+
+def _supersedes_sql(key: Sequence[str]) -> str:
+    """SQL for: the change ``new`` has the key of the row ``old``, and came after its folder."""
+    written = r"int(regexp_extract(old._metadata.file_path, '.*/v([0-9]+)-'))"
+    same_key = (f"{quoted('new', name)} = {quoted('old', name)}" for name in key)
+    return " AND ".join((*same_key, f"new.{SINCE} > {written}"))
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A table with a declared schema and comments."""
+    """A table with a declared schema and comments. Rows are filed by the SQL integer ``shard``."""
 
     target: Target
     name: str
     schema: StructType
     description: str
+    _: KW_ONLY
+    shard: str = "0"
 
     @property
     def spark(self) -> SparkSession:
@@ -106,69 +143,144 @@ class StoredTable:
         return self.target.qualified(self.name)
 
     @cached_property
-    def generations(self) -> Generations:
-        return Generations(self.target.folder / self.name)
+    def versions(self) -> Versions:
+        return Versions(self.target.folder / self.name)
 
     def read(self) -> DataFrame:
         """The rows as of now, through the catalog; none if the table was never completed."""
         if not self.spark.catalog.tableExists(self.full_name):
-            if not self.generations.current():
-                return self.spark.createDataFrame([], self.schema).limit(0)
-            self.register()
+            version = self.versions.current()
+            if not version.parts:
+                return self._rows(version, [])
+            self.register(version)
         return self.spark.table(self.full_name)
 
-    def batches(self) -> set[str]:
-        """The names of all batches applied since the rows were last replaced."""
-        current = self.generations.current()
-        found = current.glob("[^_]*") + current.glob(f"{ABSORBED_BATCHES}/*") if current else ()
-        return {folder.name for folder in found}
-
-    def replace(self, rows: DataFrame, label: str = "full", absorbed: Iterable[str] = ()) -> None:
-        """Switch to new rows once they are all written. ``absorbed`` batches count as applied."""
-
-        def write(generation: Folder) -> None:
-            self._write(self._conformed(rows), generation / BASE_BATCH, None)
-            for batch in absorbed:
-                (generation / ABSORBED_BATCHES / batch).create()
-
-        self.generations.publish(write, label)
-        if not self.register():
-            self._update_comments()
-
-    def append(self, batch: str, rows: DataFrame, row_count: int | None = None) -> bool:
-        """Add rows as a named batch, unless it was applied before. Earlier files stay untouched."""
-        if self.has_batch(batch):
-            return False
-        rows, current = self._conformed(rows), self.generations.current()
-        if current:
-            staged = self.generations.stage() / batch
-            self._write(rows, staged, row_count)
-            staged.rename(current / batch)
+    def read_shards(self, wanted: Callable[[Column], Column]) -> DataFrame:
+        """The rows of the shards whose number is ``wanted``."""
+        version = self.versions.current()
+        return self._rows(version, version.parts, wanted(shard_of_file()))
+
+    def open(self, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+        """Read some of the table's folders or files as they are."""
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*((self.versions.root / path).path for path in paths))
+
+    def replace(
+        self, rows: DataFrame, release: str | None = None, update: str | None = None
+    ) -> None:
+        """Switch to new rows once they are all written, and forget all earlier batches."""
+        self.commit(Version(release=release, update=update, settled=[self.write(rows)]))
+
+    def append(self, batch: Batch, rows: DataFrame, row_count: int | None = None) -> None:
+        """Add rows as a batch, unless it was applied before. Earlier files stay untouched."""
+        if not self.has_applied(batch):
+            self.commit(self.versions.current().adding(batch, [self.write(rows, row_count)]))
+
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether a batch was committed; if so, the catalog is sure to show it afterwards."""
+        version = self.versions.current()
+        if version.has(batch):
+            self.register(version)
+        return version.has(batch)
+
+    def rewrite(self) -> None:
+        """Lay the whole table out anew, without the superseded rows."""
+        old = self.versions.current()
+        part, ledger = self.write(self._rows(old, old.parts)), [*old.ledger, *old.changes]
+        self.commit(replace(old, settled=[part], recent=[], changes=[], ledger=ledger))
+
+    def settle(self, min_parts: int = 1) -> list[str]:
+        """Rewrite together the folders added since the last time, if they are that many.
+
+        No other data is read or changed. Returns the folders written.
+        """
+        old = self.versions.current()
+        if len(old.recent) < min_parts:
+            return []
+        part = self.write(self._rows(old, old.recent))
+        self.commit(replace(old, settled=[*old.settled, part], recent=[]))
+        return [part]
+
+    def clean(self) -> list[Folder]:
+        """Remove the unused folders that this process wrote, and return those of earlier runs.
+
+        Call it only when no job is writing the table or still reading an earlier version.
+        """
+        return [folder for folder in self.versions.unused() if not remove_if_own(folder)]
+
+    def write(self, rows: DataFrame, row_count: int | None = None) -> str:
+        """Fill a new folder that no reader sees yet, if the rows have the declared columns."""
+        require_schema(self.name, rows.drop(COPY_COLUMN, BATCH).schema, self.schema)
+        folder = self.versions.new_folder()
+        self._fill(folder, documented(rows, self.schema), row_count)
+        return folder.name
+
+    def commit(self, *versions: Version) -> None:
+        """Publish versions one after the other, and show the last in the catalog."""
+        *_, last = map(self.versions.commit, versions)
+        log.info("%s: committed version %d", self.name, last.number)
+        self.register(last)
+
+    def register(self, version: Version) -> None:
+        """Make the catalog entry show a version, with the declared comments and properties."""
+        spark, name = self.spark, self.full_name
+        kind = "VIEW" if version.changes else "TABLE"
+        entry = spark.catalog.getTable(name) if spark.catalog.tableExists(name) else None
+        if entry and (entry.tableType == "VIEW") != (kind == "VIEW"):
+            if entry.tableType == "MANAGED":
+                raise ValueError(f"{name} is a managed table, which this library did not make")
+            spark.sql(f"DROP {'TABLE' if kind == 'VIEW' else 'VIEW'} {name}")
+        if version.changes:
+            self._register_view(version)
+        else:
+            self._point(name, version.parts, self.schema, self.description)
+            if entry and not version.recent:
+                self._update_comments()
+        if properties := self._properties(version):
+            pairs = ", ".join(f"'{key}' = ?" for key in properties)
+            spark.sql(f"ALTER {kind} {name} SET TBLPROPERTIES ({pairs})", list(properties.values()))
+
+    def _properties(self, version: Version) -> dict[str, str]:
+        return {RELEASE_PROPERTY: version.release} if version.release else {}
+
+    def _change_schema(self, version: Version) -> StructType:
+        return StructType([self.schema[name] for name in version.key]).add(SINCE, "integer")
+
+    def _rows(
+        self, version: Version, paths: Sequence[str], files: Column | None = None
+    ) -> DataFrame:
+        """The rows that no change supersedes in those of the paths' files that meet a condition."""
+        rows = self.open(paths, self.schema).alias("old")
+        if paths and files is not None:
+            rows = rows.where(files)
+        if not (paths and version.changes):
+            return rows
+        changes = self.open(version.changes, self._change_schema(version)).alias("new")
+        return rows.join(changes, F.expr(_supersedes_sql(version.key)), "left_anti")
+
+    def _point(self, name: str, parts: Sequence[str], schema: StructType, about: str) -> None:
+        pattern = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
+        spark, path = self.spark, (self.versions.root / pattern).path
+        if spark.catalog.tableExists(name):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
         else:
-            self.generations.publish(lambda new: self._write(rows, new / batch, row_count))
-        self.register()
-        return True
-
-    def has_batch(self, batch: str) -> bool:
-        """Whether a batch of this name was applied."""
-        current = self.generations.current()
-        places = (current / batch, current / ABSORBED_BATCHES / batch) if current else ()
-        return any(place.exists() for place in places)
-
-    def rewrite(self, rows: DataFrame | None = None) -> None:
-        """Lay the table out anew as one batch, remembering which batches it has taken in."""
-        self.replace(self.read() if rows is None else rows, "rewritten", self.batches())
-
-    def register(self) -> bool:
-        """Point the catalog at the current generation. Returns whether the entry is new."""
-        spark, name, path = self.spark, self.full_name, self.generations.current().path
-        if not spark.catalog.tableExists(name):
             spark.catalog.createTable(
-                name, path, "parquet", self.schema, self.description, recursiveFileLookup="true"
+                name, path, "parquet", schema, about, recursiveFileLookup="true"
             )
-            return True
-        spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
-        return False
+
+    def _register_view(self, version: Version) -> None:
+        """The view holds no join hint: Spark measures the changed keys each time it is read."""
+        rows, keys = (self.target.qualified(f"{self.name}_{part}") for part in ("rows", "changes"))
+        self._point(rows, version.parts, self.schema, f"All stored rows behind {self.name}.")
+        self._point(keys, version.changes, self._change_schema(version), "Keys of changed rows.")
+        self.spark.sql(
+            f"""CREATE OR REPLACE VIEW {self.full_name} COMMENT :description AS
+                SELECT old.* FROM {rows} AS old
+                LEFT ANTI JOIN {keys} AS new ON {_supersedes_sql(version.key)}""",
+            {"description": self.description},
+        )
 
     def _update_comments(self) -> None:
         """Bring the catalog's comments up to date if the declared wording has changed."""
@@ -179,14 +291,8 @@ class StoredTable:
                 change = f"ALTER TABLE {name} ALTER COLUMN {quoted(declared.name)} COMMENT :text"
                 spark.sql(change, {"text": declared.metadata["comment"]})
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        """The rows with their documentation, provided that they have the declared columns."""
-        require_schema(self.name, rows.drop(COPY_COLUMN).schema, self.schema)
-        return documented(rows, self.schema)
-
-    def _write(self, rows: DataFrame, batch: Folder, row_count: int | None) -> None:
-        """Fill a batch's folder, which no reader sees yet."""
-        rows.hint("rebalance").write.parquet(batch.path)
+    def _fill(self, folder: Folder, rows: DataFrame, row_count: int | None) -> None:
+        write_sharded(rows, F.expr(self.shard), folder)
 
 
 class PartialScan(NamedTuple):
@@ -203,25 +309,25 @@ class ClusteredTable(StoredTable):
 
     min_files: int = 1
 
-    def manifest(self, generation: Folder | None = None) -> DataFrame:
+    def manifest(self, parts: Sequence[str] | None = None) -> DataFrame:
         """One row per non-empty data file: ``file_name``, ``row_count`` and its envelope."""
-        per_batch = (generation or self._existing()).glob(f"*/{ENVELOPES}")
-        return self.spark.read.schema(MANIFEST_COLUMNS).parquet(*(part.path for part in per_batch))
+        parts = self.versions.current().parts if parts is None else parts
+        written = sorted({f"{part.split('/')[0]}/{ENVELOPES}" for part in parts})
+        return self.open(written, MANIFEST_COLUMNS).where(F.expr(PART_OF_FILE).isin(list(parts)))
 
     def scan_files(self, choose: Callable[[DataFrame], DataFrame]) -> PartialScan:
-        """Read only the files whose rows of the manifest ``choose`` returns."""
-        generation = self._existing()
-        manifest = self.manifest(generation)
-        names, total = (
-            choose(manifest)
-            .selectExpr("file_name AS chosen")
-            .unionByName(manifest, allowMissingColumns=True)
-            .agg(F.collect_set("chosen"), F.count("file_name"))
-            .first()
-        )
-        log.info("%s: opening %d files, skipping %d", self.name, len(names), total - len(names))
-        rows = self.spark.read.schema(self.schema).parquet(*((generation / n).path for n in names))
-        return PartialScan(rows, len(names), total - len(names))
+        """Read only the files whose rows of the manifest ``choose`` returns.
+
+        Their names go to the driver, as those of any scan do for Spark to plan it.
+        """
+        version = self.versions.current()
+        if not version.parts:
+            raise FileNotFoundError(f"Table {self.full_name} has not been written yet")
+        manifest = self.manifest(version.parts)
+        names = choose(manifest).select("file_name").distinct().toArrow()[0].to_pylist()
+        skipped = manifest.count() - len(names)
+        log.info("%s: opening %d files, skipping %d", self.name, len(names), skipped)
+        return PartialScan(self._rows(version, names), len(names), skipped)
 
     def scan(self, window: boxes.Box) -> PartialScan:
         """Read the rows whose box reaches a window, opening only files that can hold one."""
@@ -230,28 +336,31 @@ class ClusteredTable(StoredTable):
 
     def arrange(self, rows: DataFrame, row_count: int) -> DataFrame:
         """Divide rows into the partitions that become files."""
-        return Clustering.fitted(rows, row_count, self.min_files).arrange(rows)
+        clustering = Clustering.fitted(rows, row_count, self.min_files)
+        return clustering.arrange(rows, BATCH if BATCH in rows.columns else None)
 
-    def _existing(self) -> Folder:
-        current = self.generations.current()
-        if not current:
-            raise FileNotFoundError(f"Table {self.full_name} has not been written yet")
-        return current
+    def _properties(self, version: Version) -> dict[str, str]:
+        srid = str(self.schema["geometry"].metadata["srid"])
+        spatial = {SRID_PROPERTY: srid, CLUSTERING_PROPERTY: ",".join(boxes.SIDES)}
+        return super()._properties(version) | spatial
+
+    def _fill(self, folder: Folder, rows: DataFrame, row_count: int | None) -> None:
+        """Write the data files, then take their envelopes from the box columns as written.
 
-    def _write(self, rows: DataFrame, batch: Folder, row_count: int | None) -> None:
-        """Write the data files, then take their envelopes from the box columns as written."""
+        Rows with a ``BATCH`` column get a subfolder for each of its values.
+        """
         row_count = rows.count() if row_count is None else row_count
-        self.arrange(rows, row_count).write.parquet(batch.path)
-        file_name = F.concat(F.lit(f"{batch.name}/"), "_metadata.file_name").alias("file_name")
+        subfolders = BATCH if BATCH in rows.columns else None
+        self.arrange(rows, row_count).write.parquet(folder.path, partitionBy=subfolders)
+        file_name = F.regexp_extract("_metadata.file_path", f"{folder.name}/.*", 0)
         envelopes = (
-            self.spark.read.schema(self.schema)
-            .parquet(batch.path)
-            .select(file_name, *boxes.SIDES)
-            .coalesce(file_count(self.spark, row_count))
+            self.open([folder.name], self.schema)
+            .select(file_name.alias("file_name"), *boxes.SIDES)
+            .coalesce(max(1, row_count // ROWS_PER_FILE(self.spark)))
             .groupBy("file_name")
             .agg(F.count("*").alias("row_count"), *boxes.extremes())
         )
-        envelopes.write.parquet((batch / ENVELOPES).path)
+        envelopes.write.parquet((folder / ENVELOPES).path)
 
 
 class ScatteredTable(ClusteredTable):

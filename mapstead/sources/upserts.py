@@ -1,141 +1,133 @@
-"""A keyed table whose rows are inserted, updated and removed one batch at a time.
+"""Inserting, updating and removing the rows of a stored table by key, one batch at a time.
 
 Changes are scattered over the whole map, so rewriting the files they touch would mean rewriting
-the table for every batch. Instead a batch appends the records that win to ``<name>_records``, and
-the view ``<name>`` hides those that they supersede. Once enough changes have piled up they are
-folded into the base files. A removed row leaves a marker, which keeps older versions from coming
-back.
+the table for every batch. Instead a batch adds its rows and the list of its keys, which hides the
+older rows with those keys from every reader. The table is rewritten only when that list grows too
+large for Spark to broadcast.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from mapstead.model.layers import FLAG, column
 from mapstead.operators.ranking import top_per_group
-from mapstead.operators.skew import Lookup, row_bytes_sql
-from mapstead.settings import BROADCAST_BYTES
-from mapstead.sources.tables import BASE_BATCH, StoredTable, Target, quoted
+from mapstead.operators.skew import Lookup
+from mapstead.settings import BROADCAST_BYTES, ROWS_PER_FILE
+from mapstead.sources.tables import SINCE, StoredTable, quoted, shard_of_file, write_sharded
+from mapstead.sources.versions import Batch
 from mapstead.workspace import store_observed
 
-REMOVED = column("removed", FLAG, "True if this record only marks that its key was removed.")
-
-# Changes are folded in when there are this many batches, holding this share of the stored bytes.
-FOLD_BATCHES = 8
-FOLD_SHARE = 0.2
-
-
-class UpsertTable:
-    """Keeps, for each ``key``, the record with the greatest ``order`` columns, nulls lowest."""
-
-    def __init__(
-        self,
-        target: Target,
-        name: str,
-        schema: StructType,
-        description: str,
-        key: Sequence[str],
-        order: Sequence[str],
-        storage: type[StoredTable] = StoredTable,
-    ):
-        self.spark, self.full_name = target.spark, target.qualified(name)
-        self.schema, self.description, self.key, self.order = schema, description, key, order
-        about = f"Stored records behind {name}, superseded and removed ones included."
-        self.records = storage(target, f"{name}_records", StructType([*schema, REMOVED]), about)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        if not self.records.generations.current():
-            return self.records.read().drop(REMOVED.name)
-        if not self.spark.catalog.tableExists(self.full_name):
-            self._publish_view()
-        return self.spark.table(self.full_name)
-
-    def load(self, rows: DataFrame, removed: Column | None = None) -> None:
-        """Start over from rows with unique keys."""
-        self.records.replace(self._as_records(rows, removed))
-        self._publish_view()
-
-    def upsert(self, batch: str, rows: DataFrame, removed: Column | None = None) -> bool:
-        """Apply a named batch wholly or not at all; a batch applied before changes nothing.
-
-        A winning row for which ``removed`` is true takes its key out of the table.
+# The folders of this many batches are merged into one.
+SETTLE_BATCHES = 16
+
+# Keys take about this many times their Parquet size in a broadcast.
+KEY_EXPANSION = 8
+
+# Keys are filed by up to this many bits of their hash.
+SHARD_BITS = 12
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row for each ``key``.
+
+    With ``order`` columns, the record in which they are greatest wins, nulls lowest. They need not
+    be columns of the table. A narrow ledger remembers them, for removed keys too, so that an older
+    record never comes back.
+    """
+
+    table: StoredTable
+    key: Sequence[str]
+    order: Sequence[StructField] = ()
+
+    def track(self, records: DataFrame) -> None:
+        """Start the ledger from the records that the table was made of, unless it has one."""
+        version = self.table.versions.current()
+        if not (version.ledger or version.changes):
+            ledger = self._write_keys(records.withColumn(SINCE, F.lit(0)), records.count())
+            self.table.commit(replace(version, key=self.key, ledger=[ledger]))
+
+    def ledger(self) -> DataFrame:
+        """The key and order columns of every record that has been current."""
+        version = self.table.versions.current()
+        return self.table.open([*version.ledger, *version.changes], self._key_schema)
+
+    def upsert(self, batch: Batch, rows: DataFrame, removed: Column | None = None) -> None:
+        """Apply a batch wholly or not at all; one applied before changes nothing.
+
+        A winning row for which ``removed`` is true takes its key out of the table. No stored row is
+        read, and of the ledger only the shards that the batch's keys fall in.
         """
-        if self.records.has_batch(batch):
-            return False
-        newest_first = [F.desc_nulls_last(name) for name in self.order]
-        winners = self._as_records(top_per_group(rows, self.key, newest_first, 1), removed)
-        if self.records.generations.current():
-            keys = Lookup(rows.select(*self.key).distinct())
-            stored = self.records.read().select(*self.key, *self.order)
-            rivals = keys.join(stored, self.key, "left_semi").alias("new")
-            winners = winners.alias("old").join(rivals, F.expr(self._beats(">=")), "left_anti")
-        winners, found = store_observed(winners, rows=F.count("*"))
-        return self._append(batch, winners, found["rows"])
-
-    def revise(self, batch: str, rows: DataFrame, removed: Column | None = None) -> bool:
-        """Like :meth:`upsert`, for rows with unique keys that are known to be the newest."""
-        return self._append(batch, self._as_records(rows, removed), None)
-
-    def fold(self) -> None:
-        """Rewrite the records without the superseded ones."""
-        self.records.rewrite(self.spark.sql(self._latest_sql()))
-        self._publish_view()
-
-    def _append(self, batch: str, records: DataFrame, row_count: int | None) -> bool:
-        appended = self.records.append(batch, records, row_count)
-        self._publish_view()
-        if self._is_due():
-            self.fold()
-        return appended
-
-    def _as_records(self, rows: DataFrame, removed: Column | None) -> DataFrame:
-        """The stored form of rows. A removed row keeps only its key and order columns."""
-        marked = rows.withColumn(REMOVED.name, F.lit(False) if removed is None else removed)
-        kept = {*self.key, *self.order}
-        values = (
-            quoted(name) if name in kept else f"IF(removed, NULL, {quoted(name)}) AS {quoted(name)}"
-            for name in self.schema.names
+        if self.table.has_applied(batch):
+            return
+        newest_first = [F.desc_nulls_last(field.name) for field in self.order]
+        winners = top_per_group(rows, self.key, newest_first, 1).alias("offered")
+        if self.table.versions.current().key:
+            winners = winners.join(self._rivals(rows).alias("held"), self._holds_out(), "left_anti")
+        self.revise(batch, winners, removed)
+
+    def revise(self, batch: Batch, rows: DataFrame, removed: Column | None = None) -> None:
+        """Apply a new batch of rows with unique keys that are known to be the newest."""
+        rows, found = store_observed(rows, rows=F.count("*"))
+        version, count = self.table.versions.current(), found["rows"]
+        staying = rows if removed is None else rows.where(~removed)
+        part = self.table.write(staying.select(*self.table.schema.names), count)
+        since = F.lit(self.table.versions.next_number())
+        changes = [*version.changes, self._write_keys(rows.withColumn(SINCE, since), count)]
+        self.table.commit(replace(version.adding(batch, [part]), key=self.key, changes=changes))
+        self._maintain(changes)
+
+    @property
+    def _key_schema(self) -> StructType:
+        keys = [self.table.schema[name] for name in self.key]
+        return StructType([*keys, *self.order]).add(SINCE, "integer")
+
+    def _hash(self, bits: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(1 << bits))
+
+    def _write_keys(self, records: DataFrame, count: int) -> str:
+        """A shard's number is its hash bits behind a leading one, which tells how many they are."""
+        folder = self.table.versions.new_folder()
+        bits = min((count // ROWS_PER_FILE(records.sparkSession)).bit_length(), SHARD_BITS)
+        write_sharded(
+            records.select(*self._key_schema.names), self._hash(bits) + (1 << bits), folder
         )
-        return marked.selectExpr(*values, REMOVED.name)
-
-    def _beats(self, comparison: str) -> str:
-        """SQL for: record ``new`` has the key of record ``old`` and compares thus in order."""
-        new, old = (", ".join(quoted(side, name) for name in self.order) for side in ("new", "old"))
-        same_key = (f"{quoted('new', name)} = {quoted('old', name)}" for name in self.key)
-        return " AND ".join((*same_key, f"struct({new}) {comparison} struct({old})"))
-
-    def _is_due(self) -> bool:
-        """Whether enough changes have piled up to be worth folding in."""
-        current = self.records.generations.current()
-        if len(current.glob("[^_]*")) <= FOLD_BATCHES:
-            return False
-        base = current / BASE_BATCH
-        return not base.exists() or base.size() <= (1 - FOLD_SHARE) * current.size()
-
-    def _latest_sql(self) -> str:
-        """The records that no change supersedes.
-
-        While the changed keys are measured to be few, they are broadcast and no record is shuffled.
-        """
-        changes = f"""
-            SELECT {", ".join(map(quoted, (*self.key, *self.order)))}
-            FROM {self.records.full_name}
-            WHERE _metadata.file_path NOT RLIKE '/{BASE_BATCH}/[^/]*$'"""
-        keys = self.spark.sql(changes)
-        size = keys.selectExpr(f"nvl(sum({row_bytes_sql(keys)}), 0)").first()[0]
-        hint = "/*+ BROADCAST(new) */" if size <= BROADCAST_BYTES(self.spark) else ""
-        return f"""
-            SELECT {hint} old.* FROM {self.records.full_name} AS old
-            LEFT ANTI JOIN ({changes}) AS new ON {self._beats(">")}"""
-
-    def _publish_view(self) -> None:
-        if not self.spark.catalog.tableExists(self.records.full_name):
-            self.records.register()
-        self.spark.sql(
-            f"""CREATE OR REPLACE VIEW {self.full_name} COMMENT :description AS
-                SELECT * EXCEPT (removed) FROM ({self._latest_sql()}) WHERE NOT removed""",
-            {"description": self.description},
+        return folder.name
+
+    def _rivals(self, rows: DataFrame) -> DataFrame:
+        keys = Lookup(
+            rows.select(*self.key).distinct(), hashes=F.collect_set(self._hash(SHARD_BITS))
+        )
+        sizes = [1 << bits for bits in range(SHARD_BITS + 1)]
+        shards = {size + bits % size for bits in keys.metrics["hashes"] for size in sizes}
+        return keys.join(self.ledger().where(shard_of_file().isin(shards)), self.key, "left_semi")
+
+    def _holds_out(self) -> Column:
+        """Whether the ``held`` record has the key of the ``offered`` one and is no older."""
+        held, offered = (
+            ", ".join(
+                quoted(side, field.name) for field in self.order
+            ) for side in ("held", "offered")
         )
+        same_key = (f"{quoted('held', name)} = {quoted('offered', name)}" for name in self.key)
+        return F.expr(" AND ".join((*same_key, f"struct({held}) >= struct({offered})")))
+
+    def _maintain(self, changes: Sequence[str]) -> None:
+        """Keep reads cheap: few changed keys to look up, and few folders to list."""
+        table = self.table
+        changed_bytes = sum((table.versions.root / name).size() for name in changes)
+        if KEY_EXPANSION * changed_bytes > BROADCAST_BYTES(table.spark):
+            table.rewrite()
+        elif not table.settle(SETTLE_BATCHES):
+            return
+
+        def merged(folders: Sequence[str]) -> Sequence[str]:
+            keys = table.open(folders, self._key_schema)
+            return [self._write_keys(keys, keys.count())] if len(folders) > 1 else folders
+
+        version = table.versions.current()
+        ledger = merged(version.ledger) if self.order else []
+        table.commit(replace(version, changes=merged(version.changes), ledger=ledger))

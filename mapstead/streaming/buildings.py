@@ -9,11 +9,14 @@ from mapstead.functions import boxes
 from mapstead.model.layers import BUILDINGS, ID, VERSION
 from mapstead.operators.clustering import with_source_row
 from mapstead.plans.landing import REGION
-from mapstead.plans.updates import delivered_records, versioned_buildings
+from mapstead.plans.updates import by_version, delivered_records
 from mapstead.sources.inputs import DELIVERY
 from mapstead.sources.tables import ClusteredTable, StoredTable, Target
+from mapstead.sources.upserts import SETTLE_BATCHES
 from mapstead.streaming import files
 
+SCHEMA = StructType([*BUILDINGS.table_schema, DELIVERY])
+
 MAIN_COLUMNS = ("id", "version", "delivery", "class", "height")
 
 
@@ -22,8 +25,7 @@ class BuildingLanding:
 
     def __init__(self, target: Target, region: boxes.Box = REGION):
         self.target, self.region = target, region
-        schema = StructType([*BUILDINGS.table_schema, DELIVERY])
-        self.table = ClusteredTable(target, "delivered_buildings", schema, BUILDINGS.description)
+        self.table = ClusteredTable(target, "delivered_buildings", SCHEMA, BUILDINGS.description)
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Begin, or resume where the last run stopped."""
@@ -31,9 +33,10 @@ class BuildingLanding:
         return files.start(with_source_row(stream), self.target, self.table.name, self.apply, every)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Append one batch, unless the table has it already."""
+        """Append one batch, unless the table has it already. Now and then, recluster the latest."""
         in_region = batch.where(boxes.reaches("bbox", self.region.sql))
-        self.table.append(files.batch_name(number), delivered_records(in_region))
+        self.table.append(number, delivered_records(in_region))
+        self.table.settle(SETTLE_BATCHES)
 
     def result(self) -> DataFrame:
         """The main columns of every row landed so far."""
@@ -48,7 +51,8 @@ class BuildingUpserts:
     """
 
     def __init__(self, target: Target):
-        self.target, self.table = target, versioned_buildings(target)
+        self.target = target
+        self.table = ClusteredTable(target, "current_buildings", SCHEMA, BUILDINGS.description)
         self.history = StoredTable(
             target,
             "building_versions",
@@ -59,13 +63,13 @@ class BuildingUpserts:
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Begin, or resume where the last run stopped."""
         stream = files.arriving(self.target.spark, inbox, "building_deliveries")
-        return files.start(stream, self.target, self.table.records.name, self.apply, every)
+        return files.start(stream, self.target, self.table.name, self.apply, every)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Merge one batch. Each of the two tables skips it if it has it already."""
-        name = files.batch_name(number)
-        self.history.append(name, batch.select(*self.history.schema.names))
-        self.table.upsert(name, delivered_records(batch))
+        self.history.append(number, batch.select(*self.history.schema.names))
+        self.history.settle(SETTLE_BATCHES)
+        by_version(self.table).upsert(number, delivered_records(batch))
 
     def result(self) -> DataFrame:
         """Each building's current record, how many versions it had, and when it first came."""

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from mapstead.settings import STREAM_PARTITIONS, configured
 from mapstead.sources import inputs
 from mapstead.sources.tables import Target
 from mapstead.workspace import short_lived
@@ -20,19 +19,6 @@ def arriving(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(inbox)
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, object]:
-    """Settings that a stream keeps to itself once it has started.
-
-    Every batch commits every partition of the state, so a number that suits the session's largest
-    batch job would be far too high. For the same reason, old state waits for a batch with data.
-    """
-    partitions = STREAM_PARTITIONS(spark) or spark.sparkContext.defaultParallelism
-    return {
-        "spark.sql.shuffle.partitions": partitions,
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-
-
 def start(
     stream: DataFrame,
     target: Target,
@@ -51,15 +37,9 @@ def start(
             apply(batch, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with configured(target.spark, _stream_settings(target.spark)):
-        return (
-            stream.writeStream.foreachBatch(apply_and_clean_up)
-            .option("checkpointLocation", (target.folder / "_progress" / name).path)
-            .trigger(**trigger)
-            .start()
-        )
-
-
-def batch_name(number: int) -> str:
-    """The name under which a table remembers a batch of its stream."""
-    return f"batch-{number}"
+    return (
+        stream.writeStream.foreachBatch(apply_and_clean_up)
+        .option("checkpointLocation", (target.folder / "_progress" / name).path)
+        .trigger(**trigger)
+        .start()
+    )

@@ -2,35 +2,38 @@
 
 Requests can be received days after they were made, and all of them count. The results therefore
 live in tables that any batch may revise, not in state that a watermark on ``requested_at`` would
-close. The only streaming state is for dropping repeats. It expires by the time at which the stream
-read a request, so no time in the data, however wrong, can make a request too late.
+close. So do the ids seen so far, filed by the day of the request, which its repeats share: a repeat
+of any age is recognized, and a batch reads only the files of its own days.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from mapstead.functions.batch import distinct_in_batches
 from mapstead.functions.points import on_globe
 from mapstead.model.layers import LONG, TEXT, TIME, column
 from mapstead.operators.copies import merge_copies
 from mapstead.operators.skew import Lookup
 from mapstead.operators.spatial import PointLocator
-from mapstead.sources.tables import Target
-from mapstead.sources.upserts import UpsertTable
+from mapstead.sources.tables import StoredTable, Target
+from mapstead.sources.upserts import SETTLE_BATCHES, KeyedTable
 from mapstead.streaming import files
-from mapstead.workspace import store_observed
-
-# How long after reading a request the stream still recognizes a repeat of it.
-REPEATS_WITHIN = "7 days"
+from mapstead.workspace import store
 
 LATE_AFTER = "INTERVAL 10 MINUTES"
 VISIT_GAP = "30 MINUTES"
 
-BATCH = column("batch", LONG, "Number of the stream's batch that last changed the row.")
+SEEN_SCHEMA = StructType(
+    [
+        column("request_id", LONG, "A request that has been counted."),
+        column("requested_at", TIME, "When it was made."),
+    ]
+)
+
 REQUEST_COUNT = column("request_count", LONG, "Number of different requests.")
 
 HOURLY_SCHEMA = StructType(
@@ -39,7 +42,6 @@ HOURLY_SCHEMA = StructType(
         column("country", TEXT, "The country they were made in, or 'unlocated'."),
         REQUEST_COUNT,
         column("late_count", LONG, "How many of them were received over ten minutes later."),
-        BATCH,
     ]
 )
 
@@ -50,59 +52,64 @@ VISITS_SCHEMA = StructType(
         column("first_at", TIME, "When the visit's first request was made."),
         column("last_at", TIME, "When its last request so far was made."),
         REQUEST_COUNT,
-        BATCH,
     ]
 )
 
 
+def _day_sql(time: str) -> str:
+    """The number of a time's UTC day."""
+    return f"floor(unix_seconds({time}) / 86400)"
+
+
 class RequestJob(ABC):
-    """Feeds batches of distinct requests to a table. The areas are prepared once for all."""
+    """Feeds the requests not seen before to a table. The areas are prepared only once."""
 
-    def __init__(self, target: Target, table: UpsertTable, areas: DataFrame):
-        self.target, self.table, self.locator = target, table, PointLocator(areas)
+    def __init__(self, table: StoredTable, key: Sequence[str], areas: DataFrame):
+        self.target, self.table, self.key = table.target, table, key
+        self.locator = PointLocator(areas)
+        about, day = f"The requests that {table.name} has counted.", _day_sql("requested_at")
+        self.seen = StoredTable(self.target, f"{table.name}_seen", SEEN_SCHEMA, about, shard=day)
 
-    def start(
-        self, inbox: str, every: str | None = None, repeats_within: str = REPEATS_WITHIN
-    ) -> StreamingQuery:
+    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Begin, or resume where the last run stopped. Files may arrive in any order."""
         stream = files.arriving(self.target.spark, inbox, "geocode_requests")
-        # Streams drop repeats only after the shuffle, which would send all copies to one task.
-        thinned = stream.mapInArrow(distinct_in_batches, stream.schema)
-        distinct = (
-            thinned.withColumn("read_at", F.current_timestamp())
-            .withWatermark("read_at", repeats_within)
-            .dropDuplicatesWithinWatermark(["request_id"])
-            .drop("read_at")
-        )
-        return files.start(distinct, self.target, self.table.records.name, self.apply, every)
+        return files.start(stream, self.target, self.table.name, self.apply, every)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        """Revise the table with one batch, unless it has it already."""
-        # A batch is read in full even when replayed, because reading is what updates the state.
-        requests, found = store_observed(batch, rows=F.count("*"))
-        name = files.batch_name(number)
-        if found["rows"] and not self.table.records.has_batch(name):
-            changes = self.changes(requests).withColumn("batch", F.lit(number).cast("long"))
-            self.table.revise(name, changes, removed=F.col("gone"))
+        """Revise the table with one batch, unless it has it already.
+
+        The ids are noted last, so a batch that is offered again after a stop finds the same ones
+        new.
+        """
+        if self.seen.has_applied(number):
+            return
+        days = list(batch.selectExpr(f"collect_set({self.seen.shard})").first()[0])
+        seen = self.seen.read_shards(lambda day: day.isin(days))
+        requests = store(batch.distinct().join(seen, "request_id", "left_anti"))
+        if not self.table.has_applied(number):
+            changes = self.changes(requests, days)
+            KeyedTable(self.table, self.key).revise(number, changes, removed=F.col("gone"))
+        self.seen.append(number, requests.select(*SEEN_SCHEMA.names))
+        self.seen.settle(SETTLE_BATCHES)
 
     @abstractmethod
-    def changes(self, requests: DataFrame) -> DataFrame:
-        """The new row for each key that these requests change, and whether it is ``gone``."""
+    def changes(self, requests: DataFrame, days: list[int]) -> DataFrame:
+        """The new row for each key that requests of these days change, and if it is ``gone``."""
 
     def result(self) -> DataFrame:
         """The table as it stands."""
-        return self.table.read().drop("batch")
+        return self.table.read()
 
 
 class HourlyCountryCounts(RequestJob):
     """Counts requests per hour and country; where territories overlap, the least code counts."""
 
     def __init__(self, target: Target, countries: DataFrame):
-        about, key = "Geocoding requests per hour and country.", ["hour_start", "country"]
-        table = UpsertTable(target, "hourly_requests", HOURLY_SCHEMA, about, key, ["batch"])
-        super().__init__(target, table, countries)
+        about, day = "Geocoding requests per hour and country.", _day_sql("hour_start")
+        table = StoredTable(target, "hourly_requests", HOURLY_SCHEMA, about, shard=day)
+        super().__init__(table, ["hour_start", "country"], countries)
 
-    def changes(self, requests: DataFrame) -> DataFrame:
+    def changes(self, requests: DataFrame, days: list[int]) -> DataFrame:
         """Add the batch's counts to the stored ones of the same hours and countries."""
         requests = requests.select(
             "request_id",
@@ -118,15 +125,16 @@ class HourlyCountryCounts(RequestJob):
             .unionByName(requests.select(*request), allowMissingColumns=True)
             .groupBy(*request)
             .agg(F.expr("nvl(min(country), 'unlocated') AS country"))
-            .selectExpr(*self.table.key, "1L AS request_count", "bigint(late) AS late_count")
+            .selectExpr(*self.key, "1L AS request_count", "bigint(late) AS late_count")
         )
+        stored = self.table.read_shards(lambda day: day.isin(days))
         return (
-            added.unionByName(self.table.read(), allowMissingColumns=True)
-            .groupBy(*self.table.key)
+            added.unionByName(stored.withColumn("stored", F.lit(True)), allowMissingColumns=True)
+            .groupBy(*self.key)
             .agg(
                 F.sum("request_count").alias("request_count"),
                 F.sum("late_count").alias("late_count"),
-                F.expr("bool_or(batch IS NULL) AS changed"),
+                F.expr("bool_or(stored IS NULL) AS changed"),
             )
             .where("changed")
             .withColumn("gone", F.lit(False))
@@ -138,9 +146,11 @@ class LocalityVisits(RequestJob):
 
     def __init__(self, target: Target, localities: DataFrame):
         about = "Visits of devices to localities. A late request may extend or join visits."
-        key = ["device_id", "area_id", "first_at"]
-        table = UpsertTable(target, "locality_visits", VISITS_SCHEMA, about, key, ["batch"])
-        super().__init__(target, table, merge_copies(localities, "area_id").drop("copies"))
+        table = StoredTable(
+            target, "locality_visits", VISITS_SCHEMA, about, shard=_day_sql("last_at")
+        )
+        areas = merge_copies(localities, "area_id").drop("copies")
+        super().__init__(table, ["device_id", "area_id", "first_at"], areas)
 
     def _stays(self, requests: DataFrame) -> DataFrame:
         """Requests merged per half hour, which is always within one visit.
@@ -161,13 +171,13 @@ class LocalityVisits(RequestJob):
             .drop("window")
         )
 
-    def changes(self, requests: DataFrame) -> DataFrame:
+    def changes(self, requests: DataFrame, days: list[int]) -> DataFrame:
         """Merge the batch's stays with the stored visits that they may extend."""
         visitor, gap = ["device_id", "area_id"], F.expr(f"INTERVAL {VISIT_GAP}")
-        stays = Lookup(self._stays(requests), since=F.expr("nvl(unix_micros(min(first_at)), 0)"))
-        since = F.timestamp_micros(F.lit(stays.metrics["since"])) - gap
-        open_visits = self.table.read().where(F.col("last_at") >= since)
-        spans = stays.join(open_visits, visitor, "left_semi")
+        stays = Lookup(self._stays(requests))
+        # A visit that ended before the eve of the batch's first day cannot be extended.
+        open_visits = self.table.read_shards(lambda day: day >= F.lit(min(days, default=None)) - 1)
+        spans = stays.join(open_visits, visitor, "left_semi").withColumn("stored", F.lit(True))
         spans = spans.unionByName(stays.rows, allowMissingColumns=True)
 
         in_order = Window.partitionBy(*visitor).orderBy("first_at", "last_at")
@@ -180,8 +190,8 @@ class LocalityVisits(RequestJob):
                 F.min("first_at").alias("begin"),
                 F.max("last_at").alias("last_at"),
                 F.sum("request_count").alias("request_count"),
-                F.expr("collect_list(nvl2(batch, first_at, NULL)) AS stored_as"),
-                F.expr("bool_or(batch IS NULL) AS changed"),
+                F.expr("collect_list(nvl2(stored, first_at, NULL)) AS stored_as"),
+                F.expr("bool_or(stored IS NULL) AS changed"),
             )
         )
         # A stored visit that now begins earlier, or was joined to an earlier one, is removed.

@@ -15,6 +15,9 @@ from mapstead.sources.folders import Folder
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
+# Ends the name of every folder that this process makes for itself.
+_RUN = uuid.uuid4().hex[:16]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -33,11 +36,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/mapstead/{purpose}-{uuid.uuid4().hex}"
 
 
-class _WorkFolder(Folder):
-    """A folder under a name made up here. It is the only kind that the library ever removes."""
+class OwnFolder(Folder):
+    """A folder under a name that this process made up: the only kind that the library removes."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_folder(spark, "work"))
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex[:16]}{_RUN}").path)
 
     def remove_later(self) -> None:
         """Have it removed when the current :func:`short_lived` block or the application ends."""
@@ -47,6 +50,11 @@ class _WorkFolder(Folder):
             self._system.deleteOnExit(self._handle)
 
 
+def remove_if_own(folder: Folder) -> bool:
+    """Remove a folder if it is an :class:`OwnFolder` of this process, and say whether it was."""
+    return folder.name.endswith(_RUN) and folder._system.delete(folder._handle, True)
+
+
 @contextmanager
 def short_lived() -> Iterator[None]:
     """Remove the working tables stored inside the block when it ends, so streams pile none up."""
@@ -58,7 +66,7 @@ def short_lived() -> Iterator[None]:
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a working table, which cuts lineage and outlives any executor."""
     spark = rows.sparkSession
-    folder = _WorkFolder(spark)
+    folder = OwnFolder(Folder(spark, shared_root(spark)) / "mapstead", "work")
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
     folder.remove_later()
     return spark.read.schema(rows.schema).parquet(folder.path)

@@ -60,13 +60,24 @@ def test_keyword_arguments_become_options(spark, world, run, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "places")).select("id"), expected)
 
 
-def test_merging_again_changes_nothing(world, release, run):
+def test_merging_keeps_the_release_after_a_stream_and_when_repeated(world, release, run, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    shutil.copy(f"{world.folder}/building_deliveries.parquet", inbox)
+    run("stream", "current_buildings", inbox)
     command = "merge", release.root, f"{world.folder}/building_deliveries.parquet"
     report, expected = run(*command), world.sql(updates.MERGE_BUILDING_DELIVERIES_SQL)
     assert sum(line["count"] for line in report) == len(expected)
     assert run(*command) == report
 
 
+def test_appending_and_reclustering_what_is_new(world, release, run):
+    in_region = sum(row.in_region for row in world.rows("building_deliveries"))
+    report = run("append", release.root, f"{world.folder}/building_deliveries.parquet")
+    assert sum(line["rows_added"] for line in report) == in_region
+    for rewritten in in_region, 0:
+        assert run("recluster", "buildings", "--new-only")[0]["rows_rewritten"] == rewritten
+
+
 def test_a_stream_catches_up_and_ends(world, run, tmp_path):
     shutil.copy(f"{world.folder}/building_deliveries.parquet", tmp_path)
     in_region = sum(row.in_region for row in world.rows("building_deliveries"))

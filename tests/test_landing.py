@@ -1,5 +1,6 @@
 """Landing releases: rows, documentation, refused drift, reruns and restarts."""
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -13,12 +14,11 @@ from pyspark.sql.types import StructType
 
 from mapstead.model.drift import SchemaDriftError
 from mapstead.model.layers import BUILDINGS, DIVISION_AREAS, LAYERS, PLACES, TEXT, WATER, column
-from mapstead.plans import declarative, landing
-from mapstead.settings import configured
+from mapstead.plans import declarative, landing, native
 from mapstead.sources import inputs, releases
 from mapstead.sources.folders import Folder
 from mapstead.sources.releases import Release
-from mapstead.sources.tables import StoredTable, Target
+from mapstead.sources.tables import StoredTable, Target, table_properties
 from tests.conftest import LATER
 from tests.support import plain
 from tests.support.tables import SIDES, assert_rows, rows_of
@@ -62,17 +62,19 @@ def test_a_rerun_and_a_new_pin_replace_the_rows(spark, world, release):
 
 
 def test_a_stopped_update_resumes_from_stored_state_alone(spark, world, release, monkeypatch):
-    target, rename = Target.fresh(spark), Folder.rename
+    target, write_text = Target.fresh(spark), Folder.write_text
 
-    def stop_at_water(staged, published):
-        if "/water/" in published.path:
+    def stop_at_water(marker, text):
+        if "/water/" in marker.path:
+            write_text(marker, text[:9])
             raise ConnectionError("the cluster is gone")
-        rename(staged, published)
+        write_text(marker, text)
 
+    monkeypatch.delattr(Folder, "rename")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Folder, "rename", stop_at_water)
+        patch.setattr(Folder, "write_text", stop_at_water)
         landing.update_tables(release, target, workers=1)
-    assert list(Path(target.location).glob("water/staging/*/base/*.parquet"))
+    assert list(Path(target.location).glob("water/v*/*.parquet"))
     assert target.table(WATER).read().count() == 0
 
     unknown_to_the_catalog = replace(target, schema=f"{target.schema}_restarted")
@@ -85,20 +87,23 @@ def test_a_missing_folder_stops_the_update_before_any_write(spark, release):
     target = Target.fresh(spark)
     with pytest.raises(FileNotFoundError, match=f"Release {LATER} has no buildings"):
         landing.update_tables(Release(release.root, LATER), target)
-    assert target.table(PLACES).generations.current() is None
+    assert not list(Path(target.location).glob("places/*"))
 
 
-def test_drifted_columns_are_refused_and_leave_the_table_intact(spark, world, release):
-    target, rows = Target.fresh(spark), inputs.rows(spark, world.folder, WATER)
-    landing.update_tables(release, target, layers=[WATER])
-    drifted = {
+def drifted(rows):
+    return {
         ("missing_column", "version"): rows.drop("version"),
         ("extra_column", "note"): rows.withColumn("note", F.lit("")),
         ("wrong_type", "version"): rows.withColumn("version", F.col("version").cast("long")),
         ("wrong_type", "names"): rows.withColumn("names", F.col("names").dropFields("rules")),
         ("wrong_order", "id"): rows.selectExpr("names", "* EXCEPT (names)"),
     }
-    for (problem, name), variant in drifted.items():
+
+
+def test_drifted_columns_are_refused_and_leave_the_table_intact(spark, world, release):
+    target, rows = Target.fresh(spark), inputs.rows(spark, world.folder, WATER)
+    landing.update_tables(release, target, layers=[WATER])
+    for (problem, name), variant in drifted(rows).items():
         other = Release(release.root, f"{problem}-{name}")
         variant.write.parquet(other.folder(WATER))
         with pytest.raises(SchemaDriftError, match=f"'{name}'") as refusal:
@@ -107,11 +112,37 @@ def test_drifted_columns_are_refused_and_leave_the_table_intact(spark, world, re
     assert_landed(target, WATER, world.rows("water"))
 
 
-def test_a_column_that_only_one_file_adds_is_refused(spark, world, release):
-    extended = inputs.rows(spark, world.folder, WATER).withColumn("note", F.lit(""))
-    extended.write.mode("append").parquet(release.folder(WATER))
-    with pytest.raises(SchemaDriftError, match="'note' is not declared"):
-        landing.update_tables(release, Target.fresh(spark))
+@pytest.mark.parametrize("arrow_can_open", [True, False])
+def test_one_drifted_file_among_intact_ones_is_refused(
+    spark, world, tmp_path, monkeypatch, arrow_can_open
+):
+    monkeypatch.setattr(releases, "_arrow_can_open", lambda folder: arrow_can_open)
+    target, rows = Target.fresh(spark), inputs.rows(spark, world.folder, WATER)
+    for (problem, name), variant in (
+        drifted(rows) | {("missing_column", "bbox"): rows.drop("bbox")}
+    ).items():
+        mixed = Release(f"{tmp_path}/a b", f"{problem}-{name}")
+        variant.write.parquet(mixed.folder(WATER))
+        (culprit,) = Path(mixed.folder(WATER)).glob("*.parquet")
+        for intact in "0", "z":
+            shutil.copyfile(f"{world.folder}/raw_water.parquet", culprit.with_stem(intact))
+        with pytest.raises(SchemaDriftError, match=f"{culprit.name}: column '{name}'") as refusal:
+            landing.update_tables(mixed, target, layers=[WATER])
+        assert refusal.value.problem == problem
+    assert not list(Path(target.location).glob("water/*"))
+
+
+def test_cleaning_removes_only_unused_folders_that_this_process_made(spark, world, release):
+    target = Target.fresh(spark)
+    for name in release.name, LATER:
+        landing.update_tables(Release(release.root, name), target, layers=[PLACES])
+    foreign = Path(target.location, "places/v000009-of-another-run")
+    foreign.mkdir()
+    assert len(target.table(PLACES).versions.unused()) == 2
+    assert [folder.name for folder in landing.clean_tables(target)] == [foreign.name]
+    assert len(list(foreign.parent.glob("v*"))) == 2 and foreign.exists()
+    assert_landed(target, PLACES, world.rows("raw_places_next"))
+    assert table_properties(spark, target.qualified("places"))["source.release"] == LATER
 
 
 def test_data_dictionary(spark, world):
@@ -133,14 +164,17 @@ def test_comments_survive_any_characters_and_follow_their_declaration(spark):
         assert table.read().schema["id"].metadata["comment"] == text
 
 
-def test_geometry_records_its_srid_and_converts_to_the_native_type(spark, sample):
-    points = inputs.rows(spark, sample.folder, PLACES).where("length(geometry) = 21")
-    rows = landing.landed_rows(points)
+def test_landed_tables_are_read_with_native_geometry(spark, world):
+    expected = []
+    for layer in LAYERS:
+        for row in (row for row in world.rows(layer.name) if row.in_region):
+            unreadable = row.parsed[0] in ("missing", "malformed")
+            value = (None, None) if unreadable else (4326, len(row["geometry"]))
+            expected.append(
+                (layer.name, row["id"], *value, "geometry(4326)", "xmin,ymin,xmax,ymax")
+            )
     assert PLACES.table_schema["geometry"].metadata["srid"] == 4326
-    with configured(spark, {"spark.sql.geospatial.enabled": "true"}):
-        native = landing.with_native_geometry(rows.withColumn("wkb", F.col("geometry")))
-        checks = native.selectExpr("st_srid(geometry)", "st_asbinary(geometry) = wkb")
-        assert_rows(checks.distinct(), [(4326, True)])
+    assert_rows(native.read_native_geometry(spark, world.folder), expected)
 
 
 def test_inventory(spark, world, release):

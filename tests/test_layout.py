@@ -28,11 +28,11 @@ def buildings(spark, sample):
 
 def test_the_manifest_lists_exactly_the_data_files(buildings):
     expected = []
-    for path in Path(buildings.target.location).glob("buildings/v*/base/*.parquet"):
+    for path in Path(buildings.target.location).glob("buildings/v*/*.parquet"):
         boxes = [
             tuple(row.values()) for row in pq.read_table(path, columns=list(SIDES)).to_pylist()
         ]
-        expected.append((f"base/{path.name}", len(boxes), *plain.extremes(boxes)))
+        expected.append((f"{path.parent.name}/{path.name}", len(boxes), *plain.extremes(boxes)))
     assert len(expected) == 16
     assert_rows(buildings.manifest(), expected, rel=0)
 
@@ -85,7 +85,9 @@ def test_skipping_window_scan(spark, tables):
         if row.box and row.shape and plain.overlap(row.box, window)
         if plain.intersects(row.shape, plain.rectangle(*window))
     ]
-    assert_rows(layout.skipping_window_scan(spark, tables.folder), expected, rel=0)
+    found = layout.skipping_window_scan(spark, tables.folder)
+    assert_rows(found, expected, rel=0)
+    assert found.schema["id"].metadata["files_opened"] == len(found.inputFiles())
 
 
 def test_layout_skipping_report(spark, tables):

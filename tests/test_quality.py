@@ -165,10 +165,10 @@ def test_quarantine_features(spark, tables):
 def test_quarantine_keeps_every_row_unchanged(spark, world, tmp_path):
     source = inputs.rows(spark, world.folder, WATER)
     written = quality.quarantine(source, WATER, str(tmp_path))
-    kept = written.drop("verdict", "reasons")
+    kept = written.drop("verdict")
     assert sorted(map(repr, kept.collect())) == sorted(map(repr, source.collect()))
-    verdicts = written.selectExpr("verdict", "reasons IS NULL").distinct()
-    assert_rows(verdicts, [("accepted", True), ("quarantined", False)])
+    accepted = spark.read.parquet(f"{tmp_path}/verdict=accepted")
+    assert accepted.columns == source.columns and 0 < accepted.count() < source.count()
 
 
 def test_column_completeness(spark, tables):

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from mapstead.plans import geocoding
 from mapstead.sources.inputs import SCHEMAS
 from mapstead.sources.tables import Target
+from mapstead.streaming import requests
 from mapstead.streaming.buildings import MAIN_COLUMNS, BuildingLanding, BuildingUpserts
 from mapstead.streaming.requests import HourlyCountryCounts, LocalityVisits
 from tests.support.tables import assert_rows, covering_pairs, grouped
@@ -115,6 +116,16 @@ def test_one_wrong_clock_makes_no_other_request_too_late(spark, world, tmp_path)
     assert_rows(counts.groupBy().sum("request_count"), [(distinct_requests,)])
 
 
+def test_a_repeat_counts_once_however_long_after_the_first_it_comes(
+    spark, world, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(requests, "SETTLE_BATCHES", 2)
+    rows = world.rows("geocode_requests")
+    job = HourlyCountryCounts(Target.fresh(spark), geocoding.countries(spark, world.folder))
+    assert_rows(feed(job, tmp_path, "geocode_requests", rows + rows), hourly_counts(world))
+    assert not list(Path(job.target.location).glob("_progress/*/state")), "nothing can expire"
+
+
 def locality_visits(tables):
     towns = tables.features("division_areas", subtype="locality", is_territorial=True)
     located, visits = areas_by_request(tables, towns, "id"), []

@@ -1,7 +1,7 @@
 """Appending, merging and comparing deliveries and releases."""
 
 from mapstead.model.layers import BUILDINGS
-from mapstead.plans import updates
+from mapstead.plans import landing, updates
 from mapstead.sources import inputs, upserts
 from mapstead.sources.tables import Target
 from tests.support import plain
@@ -32,24 +32,61 @@ def test_a_delivery_is_appended_once_even_after_a_rewrite(spark, world):
     updates.append_deliveries(table, *arrivals)
     files, count = set(table.read().inputFiles()), table.read().count()
 
-    assert_rows(updates.append_deliveries(table, *arrivals).drop("files_added"), growth(world))
+    updates.append_deliveries(table, *arrivals)
     assert set(table.read().inputFiles()) == files
     table.rewrite()
     updates.append_deliveries(table, *arrivals)
     assert table.read().count() == count
+    assert_rows(updates.growth_report(table).drop("files_added"), growth(world))
+
+
+def test_maintenance_rewrites_the_new_files_and_no_others(spark, world):
+    table, release = Target.fresh(spark).table(BUILDINGS), inputs.rows(
+        spark, world.folder, BUILDINGS
+    )
+    deliveries = inputs.table(spark, world.folder, "building_deliveries")
+    updates.append_deliveries(table, release, deliveries.where("false"))
+    base = set(table.read().inputFiles())
+    updates.append_deliveries(table, release, deliveries)
+    files, rows = set(table.read().inputFiles()), sorted(map(repr, table.read().collect()))
 
+    report = updates.recluster_recent(table).first()
+    assert files & set(table.read().inputFiles()) == base
+    assert (report.files_replaced, report.files_written) == (len(files - base), 1)
+    assert sorted(map(repr, table.read().collect())) == rows
+    assert_rows(table.manifest().groupBy().sum("row_count"), [(len(rows),)])
 
-def test_merging_in_any_order_twice_and_with_folding_gives_the_same_rows(spark, world, monkeypatch):
-    monkeypatch.setattr(upserts, "FOLD_BATCHES", 2)
-    table = updates.versioned_buildings(Target.fresh(spark))
-    updates.load_release(table, inputs.rows(spark, world.folder, BUILDINGS))
+
+def test_recluster_new_files(spark, sample):
+    rows = [r for r in sample.rows("buildings") + sample.rows("building_deliveries") if r.in_region]
+    expected = []
+    for run, after, until in (1, 0, 3), (2, 3, 6), (3, 6, 6):
+        landed = [row for row in rows if row.get("delivery", 0) <= until]
+        new = sum(row.get("delivery", 0) > after for row in landed)
+        expected.append((run, new, len(landed), sum(len(r["geometry"] or b"") for r in landed), 0))
+    report = sorted(updates.recluster_new_files(spark, sample.folder).collect())
+    assert [row[:5] for row in report] == expected
+    assert report[0].area_after < report[0].area_before and report[2][5:] == (0, 0, 0, 0)
+
+
+def test_merging_in_any_order_and_twice_changes_the_landed_table(spark, world, monkeypatch):
+    monkeypatch.setattr(upserts, "SETTLE_BATCHES", 4)
+    target = landing.land_raw_tables(world.folder, Target.fresh(spark), [BUILDINGS])
+    table, release = target.table(BUILDINGS), inputs.rows(spark, world.folder, BUILDINGS)
+    base = set(table.read().inputFiles())
     deliveries = inputs.table(spark, world.folder, "building_deliveries")
     for chosen in "delivery = 5", "delivery = 2", "true":
-        updates.merge_deliveries(table, deliveries.where(chosen))
-
-    assert len(table.records.generations.all()) == 2, "the changes were folded in once"
-    by_name = spark.table(table.full_name)
-    assert_rows(by_name.select(*MERGED_COLUMNS), world.sql(updates.MERGE_BUILDING_DELIVERIES_SQL))
-    comments = [field.metadata["comment"] for field in by_name.schema]
-    assert comments == [field.metadata["comment"] for field in table.schema]
-    assert spark.catalog.getTable(table.full_name).description == BUILDINGS.description
+        updates.merge_deliveries(table, release, deliveries.where(chosen))
+    assert base < set(table.read().inputFiles()), "the landed files were not rewritten"
+    assert "/*+" not in spark.sql(f"SHOW CREATE TABLE {table.full_name}").first()[0]
+
+    expected = world.sql(updates.MERGE_BUILDING_DELIVERIES_SQL)
+    for kind in "VIEW", "EXTERNAL":
+        assert_rows(updates.with_delivery(table).select(*MERGED_COLUMNS), expected)
+        for reader in inputs.rows(spark, target, BUILDINGS), table.scan(landing.REGION).rows:
+            assert_rows(reader.select("id", "version"), [row[:2] for row in expected])
+        entry = spark.catalog.getTable(table.full_name)
+        assert (entry.tableType, entry.description) == (kind, BUILDINGS.description)
+        comments = [field.metadata["comment"] for field in spark.table(table.full_name).schema]
+        assert comments == [field.metadata["comment"] for field in table.schema]
+        table.rewrite()
