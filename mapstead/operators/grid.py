@@ -72,6 +72,19 @@ def take_census(probes: DataFrame, box: str) -> Census:
     return Census(weights, max((widest for *_, widest in totals), default=0.0))
 
 
+def store_with_census(probes: DataFrame, box: str) -> tuple[DataFrame, Census]:
+    """Store probes whose box is costly to compute, and count them in the same pass."""
+    level = f"IF({box} IS NULL, NULL, {cells.level_sql(box, cells.POINT_LEVEL)})"
+    counts = ", ".join(f"count_if(_level = {number})" for number in cells.LEVELS)
+    stored, found = store_observed(
+        probes.selectExpr("*", f"{level} AS _level"),
+        counts=F.expr(f"array({counts})"),
+        widest=F.expr(f"nvl(max({cells.extent_sql(box)}), 0)"),
+    )
+    weights = {level: count * PROBE_BYTES for level, count in enumerate(found["counts"]) if count}
+    return stored.drop("_level"), Census(weights, found["widest"])
+
+
 def _slots(probe_levels: Iterable[int], index_tiers: Iterable[int]) -> list[Slot]:
     """The slots in which probes of these levels can meet index rows of these tiers."""
     meetings = defaultdict(list)

@@ -8,15 +8,18 @@ country's border instead of all of it. A null ``other_geometry`` means that the
 inside the polygon and needs no test.
 """
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapstead.functions import boxes, cells
+from mapstead.functions import boxes, cells, points
 from mapstead.functions.batch import with_column, with_fields
 from mapstead.functions.geometry import describe, relate
 from mapstead.functions.geometry.pieces import grid_pieces
 from mapstead.functions.sphere import METRES_PER_DEGREE
-from mapstead.operators.grid import PROBE_LEVEL, BoxIndex, take_census
+from mapstead.operators.grid import PROBE_LEVEL, BoxIndex, Census, store_with_census, take_census
 
 
 def usable(features: DataFrame) -> DataFrame:
@@ -54,20 +57,56 @@ def _both(first: Column, second: Column | None) -> Column:
     return first if second is None else first & second
 
 
-def candidates(probes: DataFrame, shapes: DataFrame, condition: Column | None = None) -> DataFrame:
+class Probes(NamedTuple):
+    """Features with their ``dimension`` and ``envelope``, which are null for an unusable geometry.
+
+    A join may read its probes several times, so their WKB is decoded once and the result stored.
+    """
+
+    rows: DataFrame
+    census: Census
+
+    @classmethod
+    def of(cls, features: "DataFrame | Probes") -> "Probes":
+        """Decode features of any shape, unless they bring their own ``envelope``."""
+        if isinstance(features, Probes):
+            return features
+        if "envelope" in features.columns:
+            return cls(features, take_census(features, "envelope"))
+        return cls(
+            *store_with_census(with_fields(features, describe.extent("geometry")), "envelope")
+        )
+
+    @classmethod
+    def of_points(cls, features: DataFrame) -> "Probes":
+        """For a layer of points, which are read in the JVM; only its other rows are stored."""
+        located = points.with_position(features)
+        others, census = cls.of(located.where("lon IS NULL").select(*features.columns))
+        dots = located.where(points.on_globe())
+        dots = dots.selectExpr(*features.columns, "0 AS dimension", f"{boxes.POINT} AS envelope")
+        weights = {**census.weights, cells.POINT_LEVEL: math.inf}
+        return cls(dots.unionByName(others), census._replace(weights=weights))
+
+    def where(self, condition: Column | str) -> "Probes":
+        """Some of the probes."""
+        return self._replace(rows=self.rows.where(condition))
+
+
+def candidates(
+    probes: DataFrame | Probes, shapes: DataFrame, condition: Column | None = None
+) -> DataFrame:
     """Pairs of usable geometries that may share a point, each once.
 
     Within the probe's envelope, ``other_geometry`` is the same as the whole right-hand shape.
     Probes that bring their own ``envelope`` need no geometry.
     """
-    probes = usable(probes)
-    census = take_census(probes, "envelope")
+    rows, census = Probes.of(probes).where("envelope IS NOT NULL")
     index = _index(shapes, grid_pieces(list(census.weights), census.widest)("geometry"))
     served = _both(F.expr(f"{PROBE_LEVEL} BETWEEN _coarsest AND _finest"), condition)
-    return index.join(probes, "envelope", served, census).drop("_coarsest", "_finest")
+    return index.join(rows, "envelope", served, census).drop("_coarsest", "_finest")
 
 
-def box_candidates(probes: DataFrame, shapes: DataFrame) -> DataFrame:
+def box_candidates(probes: DataFrame | Probes, shapes: DataFrame) -> DataFrame:
     """The :func:`candidates` whose stated ``bbox`` values are also valid and overlap.
 
     The grid is keyed on true envelopes all the same, so a wrongly huge bbox costs nothing.
@@ -86,7 +125,7 @@ def intersecting(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.isnull("other_geometry") | relate.intersects(untested(), "other_geometry"))
 
 
-def meeting(probes: DataFrame, shapes: DataFrame) -> DataFrame:
+def meeting(probes: DataFrame | Probes, shapes: DataFrame) -> DataFrame:
     """Pairs that *meet*: valid boxes that overlap, and usable geometries that share a point."""
     return intersecting(box_candidates(probes, shapes))
 

@@ -3,14 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mapstead.functions import cells
+from mapstead.functions import boxes, cells
+from mapstead.functions.geometry import relate
 from mapstead.operators import spatial
 from mapstead.operators.components import connected_components
-from mapstead.operators.skew import Lookup
+from mapstead.operators.grid import BoxIndex
+from mapstead.operators.skew import Lookup, with_group_totals
+from mapstead.workspace import store
 
 # Touching shapes are first merged within grid cells of this level, about 3.5 km high.
 DISTRICT_LEVEL = 7
 
+# More shapes than this on one point are a pile, whose members are not paired with each other.
+PILE_SIZE = 32
+
 
 def touching_pairs(shapes: spatial.ShapeSet, condition: Column | None = None) -> DataFrame:
     """The links ``a`` < ``b`` between shapes that share a point."""
@@ -24,3 +30,60 @@ def with_component(rows: DataFrame, links: DataFrame) -> DataFrame:
     components = Lookup(connected_components(links).withColumnRenamed("node", "id"))
     labelled = components.join(rows, ["id"], "left")
     return labelled.withColumn("component", F.coalesce("component", "id"))
+
+
+def _with_pin(shapes: DataFrame) -> DataFrame:
+    """Add a round ``lon`` and ``lat`` near each shape's middle, which near copies mostly share."""
+    side = "least(envelope.xmax - envelope.xmin, envelope.ymax - envelope.ymin)"
+    step = f"pow(2, floor(log2(greatest({side}, 1e-12D))) - 2)"
+    lon, lat = (f"rint((envelope.{a}min + envelope.{a}max) / 2 / {step}) * {step}" for a in "xy")
+    return shapes.selectExpr("*", f"{lon} AS lon", f"{lat} AS lat")
+
+
+def _links_between_piles(piled: DataFrame, links: DataFrame) -> DataFrame:
+    """Pair the members of those neighbouring piles that the ``links`` leave unconnected."""
+    hulls = piled.groupBy(F.col("pile").alias("id")).agg(*boxes.extremes("envelope"))
+    hulls = with_component(hulls.selectExpr("id", f"{boxes.FLAT} AS hull"), links)
+    apart = F.expr("id < other_id AND component != other_component")
+    neighbours = BoxIndex.build(hulls, "hull").self_join(apart)
+    neighbours = store(
+        neighbours.selectExpr("id AS one", "other_id AS other", "hull", "other_hull")
+    )
+
+    def facing(own: str, hull: str) -> DataFrame:
+        sides = Lookup(neighbours.selectExpr("one", "other", f"{own} AS pile", f"{hull} AS faced"))
+        near = sides.join(piled, ["pile"], condition=boxes.overlap("envelope", "faced"))
+        return near.select("one", "other", "id", "bbox", "geometry")
+
+    opposite = facing("other", "hull").toDF(
+        "one", "other", "other_id", "other_bbox", "other_geometry"
+    )
+    overlap = boxes.overlap("bbox", "other_bbox")
+    pairs = Lookup(opposite).join(facing("one", "other_hull"), ["one", "other"], condition=overlap)
+    return spatial.intersecting(pairs).selectExpr("one AS a", "other AS b", "hash(one)").distinct()
+
+
+def meeting_links(shapes: spatial.ShapeSet) -> DataFrame:
+    """Links that connect the same shapes as all pairs that meet do, without pairing up a pile.
+
+    Shapes that all hold one point meet each other, so each is linked to the pile's first only, and
+    that one stands among the loose shapes.
+    """
+    overlap, pinned = boxes.overlap("bbox", "other_bbox"), _with_pin(shapes.rows)
+    pins = Lookup(pinned.groupBy("lon", "lat").count().where(f"count > {PILE_SIZE}").drop("count"))
+    if pins.is_empty:
+        return touching_pairs(shapes, overlap)
+    holds = boxes.overlap(boxes.POINT, "bbox") & relate.covers_point("geometry", "lon", "lat")
+    piled = store(pins.join(pinned, ["lon", "lat"], "left_semi")).where(holds)
+    piled = store(piled.withColumn("pin", F.struct("lon", "lat")).drop("lon", "lat"))
+    piled = store(with_group_totals(piled, "pin", F.min("id").alias("pile")).drop("pin"))
+    buried = piled.where("id != pile")
+    loose = spatial.ShapeSet(Lookup(buried.select("id")).join(shapes.rows, ["id"], "left_anti"))
+    others = loose.rows.selectExpr("id AS other_id", "bbox", "geometry")
+    beside = spatial.intersecting(spatial.box_candidates(buried, others).where("pile != other_id"))
+    links = store(
+        touching_pairs(loose, overlap)
+        .union(buried.selectExpr("pile", "id", "hash(id)"))
+        .union(beside.selectExpr("pile", "other_id", "hash(pile)").distinct())
+    )
+    return links.union(_links_between_piles(piled, links))

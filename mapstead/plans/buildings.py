@@ -101,7 +101,7 @@ def overlapping_buildings(
 def building_blocks(spark: SparkSession, source: Source) -> DataFrame:
     """Blocks of two or more buildings that touch or overlap, with their size and extent."""
     footprints = spatial.ShapeSet(merge_copies(_footprints(spark, source)))
-    links = touching.touching_pairs(footprints, boxes.overlap("bbox", "other_bbox"))
+    links = touching.meeting_links(footprints)
     return (
         touching.with_component(footprints.rows.select("id", "copies", "bbox"), links)
         .groupBy("component")

@@ -121,7 +121,7 @@ def division_parents(spark: SparkSession, source: Source) -> DataFrame:
         .where(f"class = 'land' AND subtype IN {listed(DIVISION_SUBTYPES)}")
         .selectExpr("id AS area_id", f"{SUBTYPE_RANK} AS rank", "country", "geometry")
     )
-    children = spatial.usable(land).where("dimension = 2")
+    children = spatial.Probes.of(land).where("dimension = 2")
     parents = merge_copies(land.where(F.col("rank") < len(DIVISION_SUBTYPES)), "area_id")
     parents = parents.selectExpr(
         "struct(-rank AS breadth, area_id, country) AS parent", "copies", "geometry"
@@ -133,7 +133,7 @@ def division_parents(spark: SparkSession, source: Source) -> DataFrame:
         spatial.candidates(children, parents, broader & around)
         .where(F.isnull("other_geometry") | covers)
         .select("area_id", "rank", "country", "parent", "copies")
-        .unionByName(children.select("area_id", "rank", "country"), allowMissingColumns=True)
+        .unionByName(children.rows.select("area_id", "rank", "country"), allowMissingColumns=True)
         .groupBy("area_id", "rank", "country")
         .agg(F.min("parent").alias("closest"), F.sum("copies").alias("candidates"))
         .selectExpr(

@@ -12,6 +12,7 @@ from mapstead.operators import spatial
 from mapstead.operators.copies import by_outline, distinct_outlines, merge_copies
 from mapstead.operators.ranking import top_per_group
 from mapstead.operators.skew import Lookup
+from mapstead.operators.spatial import Probes
 from mapstead.plans import divisions
 from mapstead.sources import inputs
 from mapstead.sources.inputs import Source
@@ -54,7 +55,7 @@ def reverse_geocode_places(spark: SparkSession, source: Source) -> DataFrame:
     )
     ranks = {kind: DIVISION_SUBTYPES.index(kind) + 1 for kind in ("country", "region", "locality")}
     return (
-        spatial.meeting(places, merge_copies(areas, "area_id"))
+        spatial.meeting(Probes.of_points(places), merge_copies(areas, "area_id"))
         .select("place_id", "area_id", "rank", "copies")
         .unionByName(places.select("place_id"), allowMissingColumns=True)
         .groupBy("place_id")
@@ -78,7 +79,7 @@ def address_country_check(spark: SparkSession, source: Source) -> DataFrame:
                       WHEN array_contains(located, stated_country) THEN 'match'
                       ELSE 'mismatch' END"""
     return (
-        spatial.meeting(places, countries(spark, source))
+        spatial.meeting(Probes.of_points(places), countries(spark, source))
         .select("place_id", "stated_country", "country")
         .unionByName(places.select("place_id", "stated_country"), allowMissingColumns=True)
         .groupBy("place_id", "stated_country")
@@ -102,7 +103,7 @@ def brand_presence(spark: SparkSession, source: Source) -> DataFrame:
         "operating_status <=> 'open' AS is_open",
     ).where("spelling != ''")
     spellings = (
-        spatial.meeting(outlets, countries(spark, source))
+        spatial.meeting(Probes.of_points(outlets), countries(spark, source))
         .select("place_id", "country", "spelling", "wikidata", "is_open")
         .distinct()
     )
@@ -128,7 +129,7 @@ def offshore_places(spark: SparkSession, source: Source) -> DataFrame:
     )
     coastal = divisions.coastal_divisions(areas).join(shapes, ["division_id"], "left_semi")
     return (
-        spatial.meeting(_places(spark, source), merge_copies(coastal))
+        spatial.meeting(Probes.of_points(_places(spark, source)), merge_copies(coastal))
         .groupBy("place_id", "division_id")
         .agg(F.max("dry").alias("on_land"), F.min(F.struct("id", "subtype")).alias("waters"))
         .where("NOT on_land")
@@ -143,7 +144,7 @@ def division_top_categories(spark: SparkSession, source: Source, count: int = 5)
     areas = localities(spark, source)
     in_area = F.sum("place_count").over(Window.partitionBy("outline"))
     local = (
-        spatial.meeting(places, distinct_outlines(areas))
+        spatial.meeting(Probes.of_points(places), distinct_outlines(areas))
         .groupBy("outline", "basic_category")
         .agg(F.count("*").alias("place_count"))
         .withColumn("share", F.col("place_count") / in_area)

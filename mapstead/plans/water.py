@@ -1,21 +1,24 @@
 """Water by itself, and in relation to places, buildings and administrative areas."""
 
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mapstead.functions import points
+from mapstead.functions import boxes, points
 from mapstead.functions.batch import with_fields
 from mapstead.functions.geometry import describe, overlay
 from mapstead.model.layers import BUILDINGS, PLACES, WATER
 from mapstead.operators import spatial
 from mapstead.operators.copies import distinct_outlines, merge_copies
 from mapstead.operators.grid import box_join
+from mapstead.operators.skew import Lookup
 from mapstead.plans.buildings import building_points
 from mapstead.plans.divisions import land_areas, totals_per_area
 from mapstead.plans.geocoding import localities
 from mapstead.sources import inputs
 from mapstead.sources.inputs import Source
-from mapstead.workspace import store
+from mapstead.workspace import run_together, store
 
 IS_INLAND = "subtype NOT IN ('ocean', 'physical')"
 
@@ -76,24 +79,32 @@ def buildings_on_water(spark: SparkSession, source: Source) -> DataFrame:
     """Every building and water feature whose boxes overlap, and whether their shapes do too.
 
     The two questions are separate joins, so that the many buildings in the box of a sea are never
-    paired with its outline.
+    paired with its outline. Both read the footprints as decoded once, the first without geometry.
     """
-    buildings = inputs.rows(spark, source, BUILDINGS)
-    buildings = buildings.selectExpr("id AS building_id", "bbox", "geometry")
+    buildings = inputs.rows(spark, source, BUILDINGS).where(boxes.is_valid("bbox"))
+    buildings = spatial.Probes.of(buildings.selectExpr("id AS building_id", "bbox", "geometry"))
     water = _water(spark, source, "true", "subtype")
+    water_boxes = water.select(
+        "water_id",
+        "subtype",
+        F.col("bbox").alias("water"),
+        describe.extent("geometry").isNotNull().alias("water_usable"),
+    )
+
+    def by_box() -> DataFrame:
+        plots = buildings.rows.selectExpr("building_id", "bbox", "dimension IS NOT NULL AS usable")
+        return box_join(plots, "bbox", water_boxes, "water")
 
-    def boxed(features: DataFrame, side: str) -> DataFrame:
-        flagged = features.withColumn(f"{side}_usable", describe.extent("geometry").isNotNull())
-        return flagged.drop("geometry").withColumnRenamed("bbox", side)
+    def by_shape() -> Lookup:
+        pairs = spatial.meeting(buildings, water.drop("subtype"))
+        return Lookup(pairs.selectExpr("building_id", "water_id", "true AS met"))
 
-    by_box = box_join(boxed(buildings, "building"), "building", boxed(water, "water"), "water")
-    by_shape = spatial.meeting(buildings, water.drop("subtype"))
-    by_shape = by_shape.selectExpr("building_id", "water_id", "true AS met")
-    return by_box.join(by_shape, ["building_id", "water_id"], "left").selectExpr(
+    overlapping, meeting = run_together(spark, call, (by_box, by_shape))
+    return meeting.join(overlapping, ["building_id", "water_id"], "left").selectExpr(
         "building_id",
         "water_id",
         "subtype AS water_subtype",
-        "IF(building_usable AND water_usable, met IS NOT NULL, NULL) AS intersects",
+        "IF(usable AND water_usable, met IS NOT NULL, NULL) AS intersects",
     )
 
 
@@ -113,7 +124,7 @@ def water_by_division(spark: SparkSession, source: Source) -> DataFrame:
 
 def water_overlay_localities(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each river's length and each lake's surface that lies in each locality."""
-    water = spatial.usable(_water(spark, source, IS_INLAND)).where("dimension > 0")
+    water = spatial.Probes.of(_water(spark, source, IS_INLAND)).where("dimension > 0")
     areas = land_areas(spark, source).where("subtype = 'locality'").drop("subtype")
     pairs = spatial.box_candidates(water, areas).where("other_dimension = 2")
     return (

@@ -3,9 +3,21 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from mapstead.functions.geometry import relate
 from mapstead.plans import buildings
 from tests.support import plain
-from tests.support.tables import assert_rows, box_pairs, covering_pairs, grouped, meeting_pairs
+from tests.support.tables import (
+    SIDES,
+    assert_rows,
+    box_pairs,
+    covering_pairs,
+    grouped,
+    meeting_pairs,
+)
+from tests.support.world import write_tables
 
 
 def touching(rows):
@@ -47,6 +59,28 @@ def test_building_blocks(spark, tables):
     assert_rows(buildings.building_blocks(spark, tables.folder), expected)
 
 
+def test_piles_of_near_copies_need_few_exact_tests(spark, tmp_path, monkeypatch):
+    def footprint(name, x, y, side=1.0):
+        box = x, y, x + side, y + side
+        return {"id": name, "geometry": plain.rectangle(*box).wkb(), "bbox": dict(zip(SIDES, box))}
+
+    # Only the last of pile a reaches pile b, and only late members of pile c reach the shed.
+    rows = [footprint(f"a{n:05}", n / 2**20, 0) for n in range(20_000)]
+    rows += [footprint(f"b{n:02}", 1 + (19_999 + 39 - n) / 2**20, 0) for n in range(40)]
+    rows += [footprint(f"c{n:02}", n / 2**20, 8) for n in range(40)]
+    rows += [footprint("shed", 1 + 30 / 2**20, 8, 0.25), footprint("alone", 0, 4)]
+    tests, intersects = spark.sparkContext.accumulator(0), relate.intersects.func
+
+    def counting(geometry: pa.Array, other: pa.Array) -> pa.Array:
+        tests.add(len(geometry))
+        return intersects(geometry, other)
+
+    monkeypatch.setattr(relate, "intersects", F.arrow_udf(counting, "boolean"))
+    blocks = buildings.building_blocks(spark, write_tables(tmp_path, raw_buildings=rows))
+    assert_rows(blocks.select("block_id", "building_count"), [("a00000", 20_040), ("c00", 41)])
+    assert tests.value < len(rows)
+
+
 def test_division_building_stock(spark, tables):
     def measured(row):
         by_floors = 3.0 * row["num_floors"] if (row["num_floors"] or 0) > 0 else None

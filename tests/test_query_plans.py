@@ -2,11 +2,14 @@
 
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from mapstead.functions.geometry import describe
 from mapstead.model.layers import BUILDINGS, PLACES
 from mapstead.operators.clustering import Clustering
-from mapstead.plans import buildings, geocoding, landing, nearby, quality, viewports, windows
+from mapstead.plans import buildings, geocoding, landing, nearby, quality, viewports, water, windows
 from mapstead.settings import configured
 from mapstead.sources import inputs
 from mapstead.sources.tables import Target
@@ -22,6 +25,19 @@ def plan_of(spark, capsys):
     return explained
 
 
+@pytest.fixture
+def decoded(spark, monkeypatch):
+    """Counts the geometries whose envelope is worked out in Python."""
+    counter, extent = spark.sparkContext.accumulator(0), describe.extent.func
+
+    def counting(geometry: pa.Array) -> pa.Array:
+        counter.add(len(geometry))
+        return extent(geometry)
+
+    monkeypatch.setattr(describe, "extent", F.arrow_udf(counting, describe.extent.returnType))
+    return counter
+
+
 def pushed_ranges(plan):
     return set(re.findall(r"(?:Greater|Less)ThanOrEqual\(([\w.]+),", plan))
 
@@ -41,7 +57,11 @@ def test_a_window_on_a_landed_table_reaches_its_clustering_columns(spark, world,
 @pytest.mark.parametrize("folder_key", [None, "subtype"])
 def test_clustering_takes_one_shuffle_one_sort_and_no_python(spark, world, plan_of, folder_key):
     rows = landing.landed_rows(inputs.rows(spark, world.folder, BUILDINGS))
-    plan = plan_of(Clustering.fitted(rows, rows.count(), min_files=4).arrange(rows, folder_key))
+    plan = plan_of(
+        Clustering.fitted(rows, rows.count(), min_files=4).arrange(
+            rows, folder_key, bool(folder_key)
+        )
+    )
     assert plan.count("Exchange") == plan.count("Sort [") == 1
     assert "Python" not in plan
 
@@ -65,6 +85,17 @@ def test_jobs_on_points_and_attributes_stay_in_the_jvm(spark, world, plan_of, jo
     assert "Python" not in plan_of(job(spark, world.folder))
 
 
+@pytest.mark.parametrize("job", [buildings.places_in_buildings, water.buildings_on_water])
+def test_a_join_decodes_each_footprint_once(spark, world, both_routes, decoded, job):
+    job(spark, world.folder).collect()
+    assert 0 < decoded.value <= len(world.rows("buildings")) + len(world.rows("water"))
+
+
+def test_plain_points_are_not_decoded_in_python(spark, world, decoded):
+    geocoding.reverse_geocode_places(spark, world.folder).collect()
+    assert decoded.value <= sum(row.position is None for row in world.rows("places"))
+
+
 def test_all_value_rules_share_one_scan(spark, world, plan_of):
     plan = plan_of(quality.quality_buildings(spark, world.folder))
     assert plan.count("FileScan") == 1 and "geometry" not in plan
