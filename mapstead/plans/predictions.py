@@ -1,11 +1,10 @@
 """Filling in missing attributes with models learned from the features that have them.
 
 A fifth of the labelled rows is held out, by a hash of the id, so that every result carries its own
-measure of accuracy. The models are small, and are fitted with Spark ML on all other labelled rows.
+measure of accuracy. The models are fitted on all other labelled rows.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, HashingTF
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,8 @@ from mapstead.functions.geometry import describe
 from mapstead.functions.text import normalized_name
 from mapstead.model.layers import BUILDINGS, PLACES
 from mapstead.model.vocabulary import BUILDING_SUBTYPES, listed
+from mapstead.operators.ranking import top_per_group
+from mapstead.operators.skew import Lookup
 from mapstead.plans.buildings import FLOOR_HEIGHT_M
 from mapstead.sources import inputs
 from mapstead.sources.inputs import Source
@@ -22,8 +23,8 @@ from mapstead.workspace import store, store_observed
 
 HOLDOUT_SHARE = 0.2
 
-# A classifier chooses among this many labels at most, the most frequent ones.
-MAX_LABELS = 256
+# What naive Bayes adds to the count of every term with every label.
+SMOOTHING = 0.05
 
 MAX_HEIGHT_M = 500
 PLAUSIBLE_HEIGHT = f"IF(height > 0 AND height <= {MAX_HEIGHT_M}, height, NULL)"
@@ -43,21 +44,40 @@ def _measured_buildings(spark: SparkSession, source: Source) -> DataFrame:
     return with_fields(inputs.rows(spark, source, BUILDINGS), describe.measures("geometry"))
 
 
-def _classified(rows: DataFrame, known: str, terms: Column, buckets: int) -> DataFrame:
-    """Learn the ``known`` label from lists of terms by naive Bayes, and predict it for all rows."""
-    examples = store(_examples(rows, known, terms.alias("terms")))
-    frequent = examples.where(IS_TRAINING).groupBy("known").count()
-    labels = [row.known for row in frequent.orderBy(F.desc("count"), "known").take(MAX_LABELS)]
-    if len(labels) < 2:
-        predicted = F.lit(labels[0] if labels else None).cast("string")
-    else:
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets)
-        number = F.array_position(F.lit(labels), F.col("known")) - 1
-        examples = hashing.transform(examples).withColumn("label", number)
-        model = NaiveBayes(smoothing=0.05).fit(examples.where(f"{IS_TRAINING} AND label >= 0"))
-        examples = model.transform(examples)
-        predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return examples.select("id", "known", "is_holdout", predicted)
+def _classified(rows: DataFrame, known: str, terms: Column) -> DataFrame:
+    """Learn the ``known`` label from lists of terms by naive Bayes, and predict it for all rows.
+
+    The model is a table of counts, so there may be any number of terms and labels. Each distinct
+    list is scored against the labels seen with one of its terms; without any, it gets the most
+    frequent label.
+    """
+    examples = store(_examples(rows, known, F.sort_array(terms).alias("terms")))
+    training = examples.where(IS_TRAINING).selectExpr("known AS label", "terms")
+    counts = Lookup(
+        training.selectExpr("label", "explode(terms) AS term").groupBy("term", "label").count()
+    )
+    labels = Lookup(
+        training.groupBy("label").agg(
+            F.expr("count(*) AS rows"), F.expr("sum(size(terms)) AS seen")
+        ),
+        commonest=F.expr("min(struct(-rows, label)).label"),
+    )
+    smoothed_total = F.col("seen") / SMOOTHING + counts.rows.select("term").distinct().count()
+    lists = examples.select("terms").distinct().withColumn("term", F.explode("terms"))
+    evidence = (
+        counts.join(lists, ["term"])
+        .groupBy("terms", "label")
+        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
+    )
+    score = F.log("rows") + F.col("evidence") - F.size("terms") * F.log(smoothed_total)
+    order = [F.round(score, 9).desc(), "label"]
+    best = Lookup(
+        top_per_group(
+            labels.join(evidence, ["label"]), ["terms"], order, 1
+        ).select("terms", "label")
+    )
+    predicted = F.coalesce("label", F.lit(labels.metrics["commonest"]))
+    return best.join(examples, ["terms"], "left").select("id", "known", "is_holdout", predicted)
 
 
 def predict_building_height(spark: SparkSession, source: Source) -> DataFrame:
@@ -101,7 +121,7 @@ def predict_building_subtype(spark: SparkSession, source: Source) -> DataFrame:
     }
     terms = F.array_compact(F.array(*(F.expr(f"'{n} ' || {value}") for n, value in traits.items())))
     known = f"IF(subtype IN {listed(BUILDING_SUBTYPES)}, subtype, NULL)"
-    classified = _classified(_measured_buildings(spark, source), known, terms, buckets=1 << 11)
+    classified = _classified(_measured_buildings(spark, source), known, terms)
     return classified.toDF("id", "known_subtype", "is_holdout", "predicted_subtype")
 
 
@@ -111,5 +131,5 @@ def predict_place_category(spark: SparkSession, source: Source) -> DataFrame:
     text = normalized_name(F.expr("upper(concat_ws(' ', names.primary, brand.names.primary))"))
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     known = "IF(basic_category = '', NULL, basic_category)"
-    classified = _classified(places, known, F.array_distinct(words), buckets=1 << 15)
+    classified = _classified(places, known, F.array_distinct(words))
     return classified.toDF("id", "known_category", "is_holdout", "predicted_category")

@@ -109,6 +109,15 @@ def test_predicted_categories_beat_the_majority(spark, sample):
     assert gain_over_majority(result) >= 0.3
 
 
+def test_a_thousand_categories_can_all_be_predicted(spark, tmp_path):
+    rows = [
+        {"id": f"p{n}", "names": {"primary": f"The k{n % 1000}"}, "basic_category": f"c{n % 1000}"}
+        for n in range(8000)
+    ]
+    result = predictions.predict_place_category(spark, write_tables(tmp_path, raw_places=rows))
+    assert gain_over_majority(result.collect()) >= 0.99
+
+
 def test_every_odd_row_gets_a_prediction(spark, world):
     heights = predictions.predict_building_height(spark, world.folder).collect()
     subtypes = predictions.predict_building_subtype(spark, world.folder).collect()
