@@ -46,7 +46,9 @@ def _field(key: bytes, contents: pa.Array) -> pa.Array:
     return _concat(key, varints(pc.binary_length(contents).to_numpy()), contents)
 
 
-def _tags_and_values(layer: np.ndarray, features: pa.Array, count: int) -> tuple[pa.Array, ...]:
+def _tags_and_values(
+    layer: np.ndarray, features: pa.Array, first_value: np.ndarray
+) -> tuple[pa.Array, pa.Array]:
     """Each feature's tags, and each layer's table of the distinct values that these point into."""
     texts = pa.concat_arrays([features.field(name) for name in PROPERTIES])
     key, feature = np.divmod(np.flatnonzero(texts.is_valid()), len(features))
@@ -55,34 +57,40 @@ def _tags_and_values(layer: np.ndarray, features: pa.Array, count: int) -> tuple
     # Numbering by first use makes a layer's bytes independent of the rest of the batch.
     number, first = ragged.group_numbers(layer[feature], first[same])
     value_layer = layer[feature[first]]
-    position = number - np.searchsorted(value_layer, layer[feature])
+    position = number - np.searchsorted(value_layer, layer[feature]) + first_value[layer[feature]]
     values = _field(LAYER_VALUE, _field(VALUE_TEXT, texts.take(first)))
     return (
         joined(feature, _concat(varints(key), varints(position)), len(features)),
-        joined(value_layer, values, count),
+        joined(value_layer, values, len(first_value)),
     )
 
 
 @batch_function(BINARY)
-def encoded_layer(name: pa.Array, feature_lists: pa.Array) -> pa.Array:
-    """A layer of structs with ``PROPERTIES``, ``dimension`` and ``commands``.
+def encoded_features(feature_lists: pa.Array, first_value: pa.Array) -> pa.Array:
+    """Some of a layer's features, as structs with ``PROPERTIES``, ``dimension`` and ``commands``.
 
-    A tile is the bytes of its layers one after the other.
+    Their distinct property values follow them, and take the layer's numbers from ``first_value``
+    on.
     """
     layer, features = pc.list_parent_indices(feature_lists).to_numpy(), feature_lists.flatten()
-    tags, values = _tags_and_values(layer, features, len(name))
+    tags, values = _tags_and_values(layer, features, first_value.to_numpy())
     messages = _concat(
         _field(FEATURE_TAGS, tags),
         FEATURE_TYPE,
         varints(features.field("dimension").to_numpy() + 1),
         _field(FEATURE_GEOMETRY, features.field("commands")),
     )
+    return _concat(joined(layer, _field(LAYER_FEATURE, messages), len(feature_lists)), values)
+
+
+@batch_function(BINARY)
+def encoded_tile(name: pa.Array, features: pa.Array) -> pa.Array:
+    """A tile with one layer, from all its :func:`encoded_features` one after the other."""
     content = _concat(
         LAYER_VERSION + FORMAT_VERSION,
         _field(LAYER_NAME, name),
-        joined(layer, _field(LAYER_FEATURE, messages), len(name)),
+        features,
         b"".join(_field(LAYER_KEY, pa.array(PROPERTIES)).to_pylist()),
-        values,
         LAYER_EXTENT,
         varints(np.full(len(name), EXTENT)),
     )

@@ -1,15 +1,17 @@
 """Vector tiles of all layers.
 
 Spark fans each feature out to the blocks of tiles that it touches at each zoom, a batch function
-cuts it into drawings, and Spark groups those into layers and tiles. A tile with too many features
-for one row is continued in further parts, each of which is a complete tile.
+cuts it into drawings, and Spark groups those into tiles. Each layer is a tileset of its own with
+its own range of zooms. Map clients enlarge a tileset's last tiles, so the ocean and the areas show
+at any zoom without a tile for every street. Tiles of one position can be merged by joining their
+bytes.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mapstead.functions import mvt, tiles
@@ -23,10 +25,7 @@ from mapstead.workspace import store
 
 
 class Style(NamedTuple):
-    """A tile layer: its features, what describes their kind, and its zooms.
-
-    Beyond its last zoom, map clients enlarge the layer's last tiles.
-    """
+    """A tileset: its features, what describes their kind, and its zooms."""
 
     name: str
     layer: Layer
@@ -52,6 +51,7 @@ FEATURES_PER_PART = 10_000
 # Features of these layers can span thousands of blocks, which are then shared out among the tasks.
 EXTENSIVE_LAYERS = (WATER, DIVISION_AREAS)
 
+TILE_KEY = ("layer", *tiles.TILE)
 CARRIED = ("layer", *mvt.PROPERTIES, "dimension", "zoom")
 
 
@@ -90,30 +90,40 @@ def drawings(blocks: DataFrame) -> DataFrame:
     return blocks.select(*CARRIED, F.inline(per_tile))
 
 
+def _first_values(crowded: DataFrame) -> DataFrame:
+    """For each part of a crowded tile, how many property values the parts before it list."""
+    values = crowded.select(*TILE_KEY, "part", F.explode(F.array(*mvt.PROPERTIES)).alias("value"))
+    listed = values.groupBy(*TILE_KEY, "part").agg(F.count_distinct("value").alias("listed"))
+    so_far = F.sum("listed").over(Window.partitionBy(*TILE_KEY).orderBy("part"))
+    return listed.select(*TILE_KEY, "part", (so_far - F.col("listed")).alias("first_value"))
+
+
 def encoded_tiles(drawn: DataFrame, features_per_part: int) -> DataFrame:
-    """Group :func:`drawings` into tiles, in parts of about ``features_per_part`` at most."""
-    drawn, key = store(drawn), [*tiles.TILE, "part"]
-    parts = drawn.groupBy(*tiles.TILE).agg(F.ceil(F.count("*") / features_per_part).alias("parts"))
+    """Group :func:`drawings` into one tile per layer and position, with all of its features.
+
+    A crowded tile is encoded by many tasks, in parts whose bytes are joined at the end.
+    """
+    drawn, key = store(drawn), [*TILE_KEY, "part"]
+    parts = drawn.groupBy(*TILE_KEY).agg(F.ceil(F.count("*") / features_per_part).alias("parts"))
+    drawn = Lookup(parts.where("parts > 1")).join(drawn, TILE_KEY, "left")
+    drawn = drawn.withColumn("part", F.expr("pmod(xxhash64(id), nvl(parts, 1))"))
     feature = F.struct(*mvt.PROPERTIES, "dimension", "commands")
+    listed = drawn.groupBy(*key).agg(
+        F.sort_array(F.collect_list(feature)).alias("features"),
+        F.count("*").alias("drawings"),
+        F.sum("vertex_count").alias("vertices"),
+    )
     return (
-        Lookup(parts.where("parts > 1"))
-        .join(drawn, tiles.TILE, "left")
-        .withColumn("part", F.expr("int(pmod(xxhash64(id), nvl(parts, 1)))"))
-        .repartition(*key)
-        .groupBy(*key, "layer")
-        .agg(
-            F.sort_array(F.collect_list(feature)).alias("features"),
-            F.count("*").alias("drawings"),
-            F.sum("vertex_count").alias("vertices"),
-        )
-        .withColumn("message", mvt.encoded_layer("layer", "features"))
-        .groupBy(*key)
+        Lookup(_first_values(drawn.where("parts > 1")))
+        .join(listed, key, "left")
+        .withColumn("encoded", mvt.encoded_features("features", F.expr("nvl(first_value, 0)")))
+        .groupBy(*TILE_KEY)
         .agg(
-            F.expr("listagg(layer, ',') WITHIN GROUP (ORDER BY layer) AS layers"),
             F.sum("drawings").alias("feature_count"),
             F.sum("vertices").alias("vertex_count"),
-            F.expr("listagg(message) WITHIN GROUP (ORDER BY layer) AS tile"),
+            F.expr("listagg(encoded) WITHIN GROUP (ORDER BY part) AS tile"),
         )
+        .withColumn("tile", mvt.encoded_tile("layer", "tile"))
     )
 
 
@@ -123,7 +133,7 @@ def vector_tiles(
     styles: Sequence[Style] = STYLES,
     features_per_part: int = FEATURES_PER_PART,
 ) -> DataFrame:
-    """All layers as clipped, simplified and encoded vector tiles, one row per tile and part."""
+    """A tileset of clipped, simplified and encoded vector tiles for each layer, a row per tile."""
 
     def styled(style: Style) -> DataFrame:
         rows = inputs.rows(spark, source, style.layer).where(style.condition)
@@ -137,4 +147,6 @@ def vector_tiles(
         if chosen := [style for style in styles if (style.layer in EXTENSIVE_LAYERS) == extensive]:
             blocks = in_blocks(reduce(DataFrame.union, map(styled, chosen)))
             parts.append(blocks.hint("rebalance") if extensive else blocks)
-    return encoded_tiles(drawings(reduce(DataFrame.union, parts)), features_per_part)
+    encoded = encoded_tiles(drawings(reduce(DataFrame.union, parts)), features_per_part)
+    last_zoom = F.create_map(*(F.lit(x) for style in styles for x in (style.name, style.max_zoom)))
+    return encoded.withColumn("max_zoom", last_zoom[F.col("layer")])

@@ -32,7 +32,7 @@ def geojson_geometry(shape):
 
 def test_export_geojson(spark, tables, tmp_path):
     result = exports.export_geojson(spark, tables.folder, str(tmp_path)).collect()
-    lines = [x for path in tmp_path.glob("v*/*.txt") for x in path.read_text("utf-8").splitlines()]
+    lines = [x for path in tmp_path.glob("*.txt") for x in path.read_text("utf-8").splitlines()]
     water = {row["id"]: row for row in tables.rows("water")}
     assert sorted(row.feature for row in result) == sorted(lines)
     assert sorted(row.id for row in result) == sorted(water)
@@ -52,10 +52,18 @@ def test_a_rerun_replaces_the_extracts(spark, world, sample, tmp_path):
     for tables in sample, world:
         counts = exports.land_custom_regions(spark, tables.folder, str(tmp_path)).collect()
     written = Counter()
-    for path in max(tmp_path.glob("v*")).glob("area_id=*/*.parquet"):
+    for path in tmp_path.rglob("*.parquet"):
         assert pq.read_schema(path).names == PLACES.table_schema.names
         written[path.parent.name] += pq.read_metadata(path).num_rows
     assert written == Counter({f"area_id={row.area_id}": row.place_count for row in counts})
+    assert spark.read.parquet(str(tmp_path)).count() == written.total()
+
+
+def test_an_export_never_displaces_other_files(spark, world, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        exports.export_geojson(spark, world.folder, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
 
 
 def read_varint(data):
@@ -157,11 +165,38 @@ def test_clipped_drawings_add_up_to_their_shapes(spark, tmp_path):
     assert totals == pytest.approx(expected, rel=5e-3)
 
 
-def test_a_crowded_tile_is_continued_in_parts(spark, tmp_path):
-    rows = [{"id": f"p{n}", "geometry": plain.point(1, 1).wkb()} for n in range(600)]
+def test_a_crowded_tile_is_one_layer_with_all_its_features(spark, tmp_path):
+    kinds = {f"p{n}": f"kind{n % 7}" for n in range(600)}
+    dot = plain.point(1, 1).wkb()
+    rows = [{"id": key, "basic_category": kind, "geometry": dot} for key, kind in kinds.items()]
     folder = write_tables(tmp_path, raw_places=rows)
     styles = [vector_tiles.Style("places", PLACES, "basic_category", 9, 9)]
-    parts = vector_tiles.vector_tiles(spark, folder, styles, features_per_part=200).collect()
-    ids = [tags["id"] for row in parts for _, tags, _ in read_tile(row.tile)]
-    assert sorted(ids) == sorted(row["id"] for row in rows)
-    assert sorted(row.part for row in parts) == [0, 1, 2]
+    (row,) = vector_tiles.vector_tiles(spark, folder, styles, features_per_part=200).collect()
+    assert len(read_message(row.tile)[3]) == 1
+    assert sorted(
+        (tags["id"], tags["kind"]) for _, tags, _ in read_tile(row.tile)
+    ) == sorted(kinds.items())
+
+
+def test_a_coastal_view_at_the_last_zoom_finds_a_tile_in_every_tileset(spark, tmp_path):
+    def feature(size, **values):
+        return {
+            "id": f"{size}", "geometry": plain.rectangle(1, 1, 1 + size, 1 + size).wkb(), **values
+        }
+
+    folder = write_tables(
+        tmp_path,
+        raw_places=[{"id": "p", "geometry": plain.point(1, 1).wkb()}],
+        raw_buildings=[feature(0.001)],
+        raw_water=[feature(0.002), feature(2, subtype="ocean")],
+        raw_division_areas=[feature(2)],
+    )
+    x, y = (int(units // 4096) for units in projected(plain.point(1, 1), 14).vertices[0])
+    shown = [
+        row.layer
+        for row in vector_tiles.vector_tiles(spark, folder).collect()
+        if (row.zoom, row.tile_x, row.tile_y) == (
+            row.max_zoom, x >> 14 - row.zoom, y >> 14 - row.zoom
+        )
+    ]
+    assert sorted(shown) == ["buildings", "division_areas", "ocean", "places", "water"]
