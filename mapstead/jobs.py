@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from mapstead.plans import (
     buildings,
     changes,
+    crosswalk,
     density,
     divisions,
     estimates,
@@ -100,6 +101,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         geocoding.address_country_check,
         changes.release_diff_places,
         changes.moved_places,
+        crosswalk.division_crosswalk,
     ),
     "Geometry": (
         shapes.geometry_profile,

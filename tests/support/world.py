@@ -346,7 +346,7 @@ class World:
 
     def tables(self):
         places, buildings = self.places(), self.buildings()
-        return {
+        tables = {
             "raw_places": places,
             "raw_places_next": self.next_places(places),
             "raw_buildings": buildings,
@@ -357,6 +357,8 @@ class World:
             "viewports": self.viewports(),
             "search_areas": self.search_areas(),
         }
+        merged = [self.area(polygon(block(x, 10, x + 30, 40)), "locality", "land") for x in (0, 30)]
+        return tables | {"raw_division_areas_next": tables["raw_division_areas"][1::2] + merged}
 
 
 def write_tables(folder, **tables):

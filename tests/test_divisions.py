@@ -1,9 +1,9 @@
 """The hierarchy and the neighbours of administrative areas, against brute force."""
 
-from itertools import combinations
+from itertools import combinations, product
 
 from mapstead.model.vocabulary import DIVISION_SUBTYPES
-from mapstead.plans import divisions
+from mapstead.plans import crosswalk, divisions
 from tests.support import plain
 from tests.support.tables import assert_rows, grouped
 
@@ -47,3 +47,19 @@ def test_division_neighbours(spark, tables):
     )
     expected = [(*key, len(lengths), sum(lengths)) for key, lengths in borders.items()]
     assert_rows(divisions.division_neighbours(spark, tables.folder), expected)
+
+
+def test_division_crosswalk(spark, world):
+    centres = [plain.centre(row.box) for row in world.rows("buildings") if row.box]
+    following = world.features("raw_division_areas_next", class_="land")
+    expected = []
+    for old, new in product(land_polygons(world), (area for area in following if area.is_polygon)):
+        if old["subtype"] is not None and old["subtype"] == new["subtype"]:
+            both = old.shape, new.shape
+            shared, sizes = plain.area(both), list(map(plain.size, both))
+            if shared > 1e-6 * min(sizes):
+                inside = sum(all(plain.holds(shape, at) for shape in both) for at in centres)
+                shares = (shared / size for size in sizes)
+                expected.append((old["id"], new["id"], old["subtype"], *shares, inside))
+    assert any(0.1 < row[3] < 0.9 and row[5] for row in expected)
+    assert_rows(crosswalk.division_crosswalk(spark, world.folder), expected, rel=1e-7)
