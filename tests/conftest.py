@@ -31,7 +31,7 @@ TIGHT_LIMITS = {
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.01,world-1",
+        default="sf0.01,world-1+tight",
         help="folders under TEST_DATA_DIR or 'world-<seed>', separated by commas; "
         "add '+tight' to one to run its jobs on the routes for large data",
     )
@@ -39,7 +39,7 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        names = metafunc.config.getoption("tables", "sf0.01,world-1").split(",")
+        names = metafunc.config.getoption("tables", "sf0.01,world-1+tight").split(",")
         metafunc.parametrize("tables", names, indirect=True)
 
 
