@@ -1,16 +1,19 @@
-"""Finding what makes a polygon invalid, and redrawing its outline without it."""
+"""Finding what makes a polygon invalid, and taking it apart to be redrawn."""
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from mapstead.functions import ragged
-from mapstead.functions.batch import BINARY, batch_function
+from mapstead.functions.batch import BINARY, BOOLEAN, DOUBLE, LONG, batch_function, record
 from mapstead.functions.geometry import rings, segments, wkb
+from mapstead.functions.geometry.describe import EDGE
 from mapstead.functions.geometry.shapes import Edges, Shapes
 
 DEFECTS = ("open_ring", "collapsed_ring", "crossing", "self_contact", "misplaced_ring")
 
+# About this many of a polygon's edges begin in each of its horizontal strips.
+STRIP_EDGES = 16
+
 
 def _read(geometry: pa.Array) -> tuple[Shapes, np.ndarray]:
     """Polygons with their rings closed, and a table of which ``DEFECTS`` each row has."""
@@ -52,46 +55,6 @@ def _meet_twice(e: Edges, f: Edges) -> np.ndarray:
     return (e.path != f.path) & (np.bincount(pair[distinct])[pair] > 1)
 
 
-def _outline(shapes: Shapes, even_odd: bool) -> Edges:
-    """The parts of the rings that have ground on one side only, with the ground on their left."""
-    edges = shapes.edges.with_length()
-    parts, _ = segments.split(edges, edges, segments.contacts(edges, Edges(*edges)), exact=True)
-    downward = (parts.y0 > parts.y1) | ((parts.y0 == parts.y1) & (parts.x0 < parts.x1))
-    parts, turn = parts.flipped(downward), np.where(downward, -1, 1)
-    number, distinct = ragged.group_numbers(parts.row, *parts[2:])
-    lines = parts.take(distinct)
-
-    # How often each ring winds around the right side of a line, and around its left side.
-    hits = segments.eastward_hits(parts, lines.row, *lines.midpoints())
-    line, part, crosses, _ = map(np.concatenate, zip(*hits))
-    crosses &= number[part] != line
-    line = np.concatenate((line[crosses], number))
-    part = np.concatenate((part[crosses], np.arange(len(number))))
-    pair, first = ragged.group_numbers(line, parts.path[part])
-    left = ragged.sums(pair, turn[part], len(first))
-    right = ragged.sums(pair, turn[part] * (number[part] != line), len(first))
-    line, ring = line[first], parts.path[part[first]]
-    member, first = ragged.group_numbers(line, shapes.member[ring])
-
-    def is_ground(winding: np.ndarray) -> np.ndarray:
-        if even_odd:
-            return ragged.sums(line, winding, len(distinct)) % 2 == 1
-        in_shell = ragged.marked(member[(winding != 0) & ~shapes.hole[ring]], len(first))
-        in_hole = ragged.marked(member[(winding != 0) & shapes.hole[ring]], len(first))
-        return ragged.marked(line[first[in_shell & ~in_hole]], len(distinct))
-
-    on_right = is_ground(right)
-    return lines.flipped(on_right).take(on_right != is_ground(left))
-
-
-def _redrawn(geometry: pa.Array, even_odd: bool) -> pa.Array:
-    """Faulty polygons drawn anew, and sound ones with their winding put right."""
-    shapes, defects = _read(geometry)
-    faulty = defects.any(axis=1)
-    redrawn = rings.assemble(_outline(shapes.keep_paths(faulty[shapes.row]), even_odd), len(shapes))
-    return pc.if_else(faulty, wkb.encode(redrawn), wkb.encode(shapes.oriented()))
-
-
 @batch_function(pa.list_(pa.string()))
 def polygon_defects(geometry: pa.Array) -> pa.Array:
     """The ``DEFECTS`` of a polygon; empty if it is valid, or is no readable polygon at all."""
@@ -100,15 +63,35 @@ def polygon_defects(geometry: pa.Array) -> pa.Array:
 
 
 @batch_function(BINARY)
-def intended_ground(geometry: pa.Array) -> pa.Array:
-    """A valid polygon over all that an outer ring encloses and its own holes do not.
-
-    Loops and members that overlap stay covered. Null if no ground is left.
-    """
-    return _redrawn(geometry, even_odd=False)
+def tidied(geometry: pa.Array) -> pa.Array:
+    """A valid polygon without doubled vertices, and with its inside on the left."""
+    return wkb.encode(wkb.decode(geometry).without_doubled_vertices().oriented())
+
+
+@batch_function(
+    pa.list_(record(member=LONG, ring=LONG, is_hole=BOOLEAN, edge=EDGE, strip_height=DOUBLE))
+)
+def closed_ring_edges(geometry: pa.Array) -> pa.Array:
+    """The edges of a polygon's rings, closed if need be, and a height that spans few of them."""
+    shapes = wkb.parse(geometry, lenient=True).shapes
+    shapes = shapes.keep_paths(shapes.is_ring)
+    row, path, *ends = shapes.edges.with_length()
+    _, south, _, north = shapes.envelopes[:, row]
+    edges = ragged.struct(
+        member=shapes.member[path],
+        ring=path - np.searchsorted(shapes.row, row),
+        is_hole=shapes.hole[path],
+        edge=ragged.struct(**dict(zip(EDGE.names, ends))),
+        strip_height=np.maximum(north - south, 1e-9) * STRIP_EDGES / np.bincount(row)[row],
+    )
+    return ragged.lists(row, edges, len(geometry))
 
 
-@batch_function(BINARY)
-def even_odd_ground(geometry: pa.Array) -> pa.Array:
-    """A valid polygon over what the even-odd rule puts inside. Null if that is nothing."""
-    return _redrawn(geometry, even_odd=True)
+@batch_function(pa.list_(record(x=DOUBLE, y=DOUBLE)))
+def contact_points(edge: pa.Array, other: pa.Array) -> pa.Array:
+    """An edge's ends and the points where another touches it, rounded alike for both edges."""
+    pair = np.arange(len(edge))
+    a, b = (Edges(pair, pair, *map(np.asarray, side.flatten())) for side in (edge, other))
+    parts, _ = segments.split(a, b, segments.contacts(a, b), exact=True)
+    points = ragged.struct(x=np.append(parts.x0, a.x1), y=np.append(parts.y0, a.y1))
+    return ragged.lists(np.append(parts.row, pair), points, len(pair))

@@ -5,23 +5,34 @@ their outlines the other hides. What is left of every edge is coastline, directe
 its left, and a body's area and outline are plain sums over that.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mapstead.functions.curve import with_curve_position
-from mapstead.functions.geometry import describe, overlay, repair, rings
+from mapstead.functions.batch import with_column
+from mapstead.functions.geometry import describe, overlay, repair
 from mapstead.model.layers import WATER
 from mapstead.operators import spatial, touching
 from mapstead.operators.copies import merge_copies
-from mapstead.operators.ranking import with_ordinal
+from mapstead.operators.outlines import ordered_rings
+from mapstead.operators.redrawing import redrawn
 from mapstead.operators.skew import Lookup, with_group_totals
-from mapstead.settings import ROWS_PER_TASK
 from mapstead.sources import inputs
 from mapstead.sources.extracts import export
 from mapstead.sources.inputs import Source
-from mapstead.workspace import new_folder, store
+from mapstead.workspace import new_folder, store, store_observed
+
+# Edges in one row of a written ring.
+CHUNK_EDGES = 4096
+
+
+def _made_valid(tiles: DataFrame) -> DataFrame:
+    """The tiles as valid polygons with the water on their left."""
+    checked = with_column(tiles, "faulty", F.size(repair.polygon_defects("geometry")) > 0)
+    checked, found = store_observed(checked, faulty=F.count_if("faulty"))
+    valid = checked.where("NOT faulty").withColumn("geometry", repair.tidied("geometry"))
+    if found["faulty"]:
+        valid = valid.unionByName(redrawn(checked.where("faulty"), even_odd=True))
+    return valid.drop("faulty")
 
 
 def _hidden_stretches(tiles: Lookup, links: DataFrame) -> DataFrame:
@@ -63,43 +74,43 @@ def _coastline(tiles: DataFrame, hidden: DataFrame) -> DataFrame:
     )
 
 
-def _outlines(coastline: DataFrame, bodies: Lookup) -> DataFrame:
-    """Each body as one polygon, or as several ``part`` rows of lines if it is too long for that."""
-    max_edges = ROWS_PER_TASK(coastline.sparkSession)
-    edges = F.sort_array(F.collect_list(F.struct(*describe.EDGE.names)))
-
-    def joined(parts: DataFrame, assemble: Callable[[str], Column]) -> DataFrame:
-        lists = parts.groupBy("body_id", "part").agg(edges.alias("edges"))
-        return lists.select("body_id", "part", assemble("edges").alias("geometry"))
-
-    sized = bodies.join(coastline, ["body_id"])
-    whole = sized.where(F.col("edge_count") <= max_edges).selectExpr("*", "0L AS part")
-    polygons = joined(whole, rings.polygon_from_edges)
-    if (bodies.metrics["most_edges"] or 0) <= max_edges:
-        return polygons
-    huge = sized.where(F.col("edge_count") > max_edges).select(*coastline.columns)
-    huge = with_curve_position(huge, "place", "x0", "y0")
-    numbered = with_ordinal(huge, ["place", *describe.EDGE.names], "number", within=["body_id"])
-    stretches = numbered.selectExpr("*", f"number DIV {max_edges} AS part")
-    return polygons.union(joined(stretches, rings.lines_from_edges))
+def _outlines(coastline: DataFrame) -> DataFrame:
+    """Each body's rings, as numbered chunks of vertices."""
+    edges, ring = ordered_rings(coastline, "body_id"), ["body_id", "ring"]
+    area = F.expr("sum((edge.x0 - edge.x1) * (edge.y0 + edge.y1 - 2 * ring.y0))")
+    rings = Lookup(
+        edges.groupBy(*ring).agg((area < 0).alias("is_hole"), F.max("steps").alias("last"))
+    )
+    vertices = """array_prepend(transform(edges.edge, e -> struct(e.x1 AS x, e.y1 AS y)),
+                                struct(edges[0].edge.x0 AS x, edges[0].edge.y0 AS y))"""
+    return (
+        rings.join(edges, ring)
+        .groupBy(*ring, "is_hole", F.expr(f"(last - steps) DIV {CHUNK_EDGES} AS chunk"))
+        .agg(F.sort_array(F.collect_list(F.struct("steps", "edge")), asc=False).alias("edges"))
+        .selectExpr(
+            "body_id", "xxhash64(ring) AS ring_id", "is_hole", "chunk", f"{vertices} vertices"
+        )
+    )
 
 
 def dissolve(tiles: DataFrame, output: str) -> DataFrame:
     """Merge touching polygons (``id``, ``geometry``) into bodies, and return their measures.
 
-    ``output`` gets each body's ``geometry`` as WKB. A body with more edges than one task is given
-    would not fit one value, so its coast is written in numbered parts that are MultiLineStrings.
+    A real coast does not fit one value, so ``output`` gets the bodies' rings in chunks:
+    ``body_id``, ``ring_id``, ``is_hole``, the ``chunk`` number from 0, and its ``vertices``. A
+    chunk begins where the one before ends, and the last closes the ring. The water lies on the
+    left.
     """
     distinct = spatial.usable(merge_copies(tiles))
     polygons = spatial.ShapeSet(distinct.where("dimension = 2"))
     links = store(touching.touching_pairs(polygons))
     grouped = touching.with_component(polygons.rows, links)
     named = with_group_totals(grouped, "component", F.min("id").alias("body_id"))
-    valid = repair.even_odd_ground("geometry").alias("geometry")
-    members = Lookup(named.select("body_id", "id", "copies", valid))
+    members = Lookup(_made_valid(named.select("body_id", "id", "copies", "geometry")))
     coastline = store(_coastline(members.rows, _hidden_stretches(members, links)))
 
-    bodies = Lookup(
+    export(_outlines(coastline), output)
+    return (
         coastline.unionByName(members.rows.select("body_id", "copies"), allowMissingColumns=True)
         .groupBy("body_id")
         .agg(
@@ -107,11 +118,8 @@ def dissolve(tiles: DataFrame, output: str) -> DataFrame:
             F.expr("nvl(sum((x0 - x1) * (y0 + y1) / 2), 0) AS area_deg2"),
             F.expr("nvl(sum(hypot(x1 - x0, y1 - y0)), 0) AS outline_deg"),
             F.expr("count(x0) AS edge_count"),
-        ),
-        most_edges=F.max("edge_count"),
+        )
     )
-    export(_outlines(coastline, bodies), output)
-    return bodies.rows
 
 
 def dissolve_ocean(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from mapstead.functions.batch import with_column, with_fields
 from mapstead.functions.geometry import describe, repair
 from mapstead.functions.geometry.simplify import simplified_polygon
 from mapstead.model.layers import DIVISION_AREAS, LAYERS, SHAPED_LAYERS, SRID, WATER, Layer
+from mapstead.operators.redrawing import redrawn
 from mapstead.sources import inputs
 from mapstead.sources.inputs import Source
 
@@ -105,16 +106,16 @@ def repair_polygons(spark: SparkSession, source: Source) -> DataFrame:
         checked = with_column(rows, "defects", repair.polygon_defects("geometry"))
         return inputs.once(layer, checked.where("size(defects) > 0"))
 
-    redrawn = with_column(
-        inputs.by_layer(faulty, SHAPED_LAYERS), "repaired", repair.intended_ground("geometry")
-    )
+    mended = redrawn(
+        inputs.by_layer(faulty, SHAPED_LAYERS)
+    ).withColumnRenamed("geometry", "repaired")
     checks = F.struct(
         repair.polygon_defects("repaired").alias("remaining"),
         describe.profile("repaired").alias("result"),
         describe.polygon_area_m2("repaired").alias("area_m2"),
     )
     outcome = "nvl2(repaired, IF(size(remaining) = 0, 'repaired', 'still_faulty'), 'collapsed')"
-    return with_fields(redrawn, checks).selectExpr(
+    return with_fields(mended, checks).selectExpr(
         "layer",
         "id",
         "array_join(defects, ',') AS defects",

@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from mapstead.functions.geometry import describe, overlay, relate, repair, wkb
+from mapstead.functions.geometry import describe, overlay, relate, wkb
+from mapstead.operators.redrawing import redrawn
 from tests.support import plain
 
 examples = settings(max_examples=60, deadline=None, derandomize=True, database=None)
@@ -80,11 +81,20 @@ def test_overlay_measures_what_lies_inside(rows):
     assert inside == pytest.approx([plain.size(shape, area) for shape, area in rows], abs=1e-9)
 
 
-@examples
-@given(batches(areas))
-def test_redrawing_keeps_the_ground_and_removes_all_crossings(rows):
-    for (shape,), value in zip(rows, call(repair.even_odd_ground, rows)):
-        redrawn = plain.parse(value)[1] or plain.polygon()
-        enclosed = float(sum(map(plain.shoelace, redrawn.paths)))
+def test_redrawing_keeps_the_ground_and_removes_all_crossings(spark):
+    drawn = []
+
+    @examples
+    @given(batches(areas))
+    def draw(rows):
+        drawn.extend(shape for (shape,) in rows)
+
+    draw()
+    rows = spark.createDataFrame(
+        enumerate(shape.wkb() for shape in drawn), "n int, geometry binary"
+    )
+    for shape, row in zip(drawn, sorted(redrawn(rows, even_odd=True).collect()), strict=True):
+        result = plain.parse(row.geometry)[1] or plain.polygon()
+        enclosed = float(sum(map(plain.shoelace, result.paths)))
         assert enclosed == pytest.approx(plain.area([shape]), abs=1e-9)
-        assert not any(plain.crossing_pairs(redrawn.edges))
+        assert not any(plain.crossing_pairs(result.edges))

@@ -118,9 +118,18 @@ def test_river_outlet_distance(spark, tables):
 
 
 def written_bodies(folder):
-    """Each body's parts as shapes, from the newest output."""
-    rows = pq.read_table(max(folder.glob("v*"))).to_pylist()
-    return grouped((row["body_id"], plain.parse(row["geometry"])[1]) for row in rows)
+    """Each body's rings as shapes, put together from their chunks."""
+    rows = sorted(pq.read_table(folder).to_pylist(), key=lambda row: row["chunk"])
+    rings = grouped(((row["body_id"], row["ring_id"], row["is_hole"]), row) for row in rows)
+    bodies = grouped(())
+    for (body_id, _, is_hole), chunks in rings.items():
+        assert [row["chunk"] for row in chunks] == list(range(len(chunks)))
+        paths = [[tuple(vertex.values()) for vertex in row["vertices"]] for row in chunks]
+        assert [path[-1] for path in paths] == [path[0] for path in paths[1:] + paths[:1]]
+        ring = [paths[0][0], *(vertex for path in paths for vertex in path[1:])]
+        assert is_hole == (plain.shoelace(ring) < 0)
+        bodies[body_id].append(plain.Shape(3, [[ring]]))
+    return bodies
 
 
 def test_dissolve_ocean(spark, tables, tmp_path):
@@ -150,12 +159,18 @@ def test_dissolving_keeps_enclosed_shores_and_counts_overlaps_once(spark, tmp_pa
     tiles = spark.createDataFrame(rows, "id string, geometry binary")
     bodies = ocean.dissolve(tiles, str(tmp_path)).drop("edge_count")
     assert_rows(bodies, [("t0", 6, 9.0, 20.0), ("t6", 1, 2.0, 6.0)])
-    (merged,) = written_bodies(tmp_path)["t0"]
-    assert sorted(map(len, merged.members)) == [1, 2]
+    assert sorted(
+        plain.shoelace(ring.paths[0]) for ring in written_bodies(tmp_path)["t0"]
+    ) == [-1, 1, 9]
 
 
-def test_a_coast_too_long_for_one_task_is_written_whole_in_parts(spark, tight_limits, tmp_path):
+def test_a_long_coast_is_one_ordered_ring_at_any_task_size(
+    spark, both_routes, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(ocean, "CHUNK_EDGES", 40)
     rows = [(f"t{n:02}", plain.rectangle(n, 0, n + 1, 1).wkb()) for n in range(49)]
     tiles = spark.createDataFrame(rows, "id string, geometry binary")
     assert_rows(ocean.dissolve(tiles, str(tmp_path)), [("t00", 49, 49.0, 100.0, 100)])
-    assert sorted(map(plain.length, written_bodies(tmp_path)["t00"])) == [20, 40, 40]
+    (ring,) = written_bodies(tmp_path)["t00"]
+    south, north = [(x, 0) for x in range(1, 50)], [(x, 1) for x in range(49, -1, -1)]
+    assert list(ring.vertices) == [*south, *north, (0, 0), (1, 0)]
