@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, works on all that its predecessor ke
 as Parquet before the next one reads it. All but the last return the columns of ``documents``.
 
 In every stage, a row without an id goes and rows that share an id count once. Other columns may be
-null, further columns are dropped, texts of any length are processed whole, and no rows give no rows.
+null, further columns are dropped, texts of any length are processed whole, and no rows give no
+rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Null, empty and letterless texts go. If no document has a label, none can be identified.
     """
     docs = distinct_documents(docs, *DETAILS)
-    score = fit_identifier(docs).identify("text")["score"]
-    return with_column(docs, "score", score).where(F.col("score") >= MIN_LANGUAGE_SCORE).drop("score")
+    scored = with_column(docs, "score", fit_identifier(docs).identify("text")["score"])
+    return scored.where(F.col("score") >= MIN_LANGUAGE_SCORE).drop("score")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,10 +57,14 @@ class _Shard:
 
     def __init__(self, words: Words, vocabulary: pa.Array):
         numbers = pc.index_in(words.column(), vocabulary).fill_null(_OTHER - _FIRST_WORD)
-        self.symbols, self.bounds = _terminated(numbers.to_numpy() + _FIRST_WORD, words.bounds, _OTHER)
+        self.symbols, self.bounds = _terminated(
+            numbers.to_numpy() + _FIRST_WORD, words.bounds, _OTHER
+        )
         self.suffixes = suffix_array(self.symbols)
 
-    def bisect(self, low: np.ndarray, high: np.ndarray, depth: int, symbol: np.ndarray) -> np.ndarray:
+    def bisect(
+        self, low: np.ndarray, high: np.ndarray, depth: int, symbol: np.ndarray
+    ) -> np.ndarray:
         """In each range of the array, the first suffix with at least ``symbol`` at ``depth``."""
         low, high = low.copy(), high.copy()
         while (pending := np.flatnonzero(low < high)).size:

@@ -33,7 +33,9 @@ class Fingerprinter:
 
     def __post_init__(self):
         if self.bits not in (1, 2, 4, 8) or self.bins < 1 or self.bins * self.bits % 8:
-            raise ValueError("Bins have 1, 2, 4 or 8 bits, and together they must fill whole bytes.")
+            raise ValueError(
+                "Bins have 1, 2, 4 or 8 bits, and together they must fill whole bytes."
+            )
 
     def fingerprint(self, text: Column | str) -> Column:
         """The binary fingerprint of a whole text."""
@@ -89,4 +91,6 @@ class Fingerprinter:
         rehashed = mix(minima + np.arange(self.bins, dtype=np.uint64))
         low_bits = rehashed.astype(np.uint8) & (1 << self.bits) - 1
         per_byte = 8 // self.bits
-        return matrix_column(sum(low_bits[:, i::per_byte] << i * self.bits for i in range(per_byte)))
+        return matrix_column(
+            sum(low_bits[:, i::per_byte] << i * self.bits for i in range(per_byte))
+        )

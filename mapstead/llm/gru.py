@@ -132,7 +132,7 @@ def _lanes_of_whole_texts(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of a network. Class ``c`` holds the symbols from ``class_bounds[c]`` to the next."""
+    """The shape of a network. The symbols of class ``c`` begin at ``class_bounds[c]``."""
 
     class_bounds: np.ndarray
     hidden: int = 16
@@ -186,9 +186,13 @@ class Network:
         states[..., :size] = window.after.transpose(0, 2, 1)
         states = states.reshape(-1, size + 1).take(order, axis=0)
 
-        chances, d_states = _softmax(weights.to_class, states, classes, gradient and gradient.to_class)
+        chances, d_states = _softmax(
+            weights.to_class, states, classes, gradient and gradient.to_class
+        )
         firsts = np.searchsorted(classes, np.arange(len(self.class_bounds))).tolist()
-        for (first, end), (low, high) in zip(pairwise(firsts), pairwise(self.class_bounds.tolist())):
+        for (first, end), (low, high) in zip(
+            pairwise(firsts), pairwise(self.class_bounds.tolist())
+        ):
             if first < end and high - low > 1:
                 within, d_within = _softmax(
                     weights.to_symbol[low:high],
@@ -220,7 +224,9 @@ class Network:
         limit = MAX_LOGIT / 2 / self.hidden
         for update, step in enumerate(range(0, steps, self.window), 1):
             slope[:] = 0
-            _, state = self.advance(weights, symbols[step : step + self.window + 1], state, gradient)
+            _, state = self.advance(
+                weights, symbols[step : step + self.window + 1], state, gradient
+            )
             mean += (1 - MEAN_DECAY) * (slope - mean)
             square += (1 - SQUARE_DECAY) * (slope * slope - square)
             spread = np.sqrt(square / (1 - SQUARE_DECAY**update)) + DAMPING

@@ -1,8 +1,8 @@
 """Column expressions that find personal identifiers in a text and replace spans of it.
 
 Everything here is built-in Spark SQL. A span is a struct of ``start`` and ``end`` in code points,
-the end exclusive, and its ``value``. The work is linear in the text, up to a logarithm, however many
-spans it has.
+the end exclusive, and its ``value``. The work is linear in the text, up to a logarithm, however
+many spans it has.
 """
 
 from codecs import BOM_UTF32_BE
@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The shapes of identifiers. Possessive quantifiers and look-behinds change no match; they keep the
-# regex engine from rescanning long runs of letters or digits and from overflowing its stack on them.
+# regex engine from rescanning long runs of letters or digits and from overflowing its stack on
+# them.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9])++"
@@ -49,7 +50,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def all_passes(array: Column) -> Column:
         exponents = F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int"))
-        return F.aggregate(F.transform(exponents, lambda e: F.pow(2, e).cast("int")), array, one_pass)
+        return F.aggregate(
+            F.transform(exponents, lambda e: F.pow(2, e).cast("int")), array, one_pass
+        )
 
     return once(values, all_passes)
 

@@ -48,7 +48,7 @@ class Anchoring:
 
     @property
     def period(self) -> int:
-        """The longest period that leaves anchors a third of a window, so that few meet by chance."""
+        """The longest period that leaves anchors a third of a window, so few meet by chance."""
         return max(period for period in COVERS if period <= max(1, 2 * self.window // 3))
 
     @property

@@ -1,7 +1,8 @@
 """Each operator applied to a whole folder of tables, with its result digested to plain columns.
 
-The folder holds ``documents.parquet``, and ``pages.parquet`` and ``benchmark.parquet`` where needed.
-A report is small enough to keep and to compare between runs; the operators return the texts.
+The folder holds ``documents.parquet``, and ``pages.parquet`` and ``benchmark.parquet`` where
+needed. A report is small enough to keep and to compare between runs; the operators return the
+texts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

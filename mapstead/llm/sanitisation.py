@@ -67,7 +67,7 @@ def _blanked() -> Column:
 
 
 def _sightings(exposed: DataFrame, policy: Policy) -> DataFrame:
-    """Each (``doc_id``, ``entity``, ``term``) where the term, or one that it generalises, is near."""
+    """Each (``doc_id``, ``entity``, ``term``) for the terms nearby and their generalisations."""
     margin = F.lit(" " * (policy.context + 1))
 
     def surroundings(part: Callable) -> Column:
@@ -116,7 +116,8 @@ def _revealing_terms(
     information = F.log(total / F.col("with_entity"))
     conveyed = information + F.log(F.col("together") / F.col("with_term"))
     too_much = (information > 0) & (conveyed >= policy.max_disclosure * information)
-    risky = Lookup(_term_frequencies(documents, pairs, policy)).join(pairs, ["term"], "inner", too_much)
+    frequencies = Lookup(_term_frequencies(documents, pairs, policy))
+    risky = frequencies.join(pairs, ["term"], "inner", too_much)
     return (
         Lookup(risky.select("entity", "term"))
         .join(sightings, ["entity", "term"], "left_semi")
@@ -167,7 +168,8 @@ def sanitise(documents: DataFrame, *carried: str, policy: Policy = Policy()) ->
         searched.where("size(found) > 0").select("doc_id", "found", _blanked().alias("blanked"))
     )
     revealing = Lookup(_revealing_terms(documents, documents.count(), exposed, policy))
-    spans = revealing.join(exposed, ["doc_id"], "left").select("doc_id", _spans(policy).alias("_spans"))
+    exposed = revealing.join(exposed, ["doc_id"], "left")
+    spans = exposed.select("doc_id", _spans(policy).alias("_spans"))
     return (
         Lookup(spans)
         .join(documents, ["doc_id"], "left")

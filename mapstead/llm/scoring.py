@@ -44,7 +44,8 @@ def _tokens(documents: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarr
     words = Words.of(Texts.of(documents["text"]).lowered())
     second = np.minimum(words.starts + 1, words.ends - 1)
     spelling = _SPELLING_OF_BYTES[words.data[words.starts], words.data[second]]
-    return np.repeat(np.arange(len(documents)), words.counts), words.hashes().view(np.int64), spelling
+    row = np.repeat(np.arange(len(documents)), words.counts)
+    return row, words.hashes().view(np.int64), spelling
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +130,9 @@ def _vocabulary(counts: DataFrame, all_words: int, texts: int, named_words: int)
     return _Vocabulary(word, count, of_common, symbols[:SPELLINGS], weights)
 
 
-def _train_shard(shard: pa.Table, network: Network, parameters: np.ndarray, rate: float) -> pa.Table:
+def _train_shard(
+    shard: pa.Table, network: Network, parameters: np.ndarray, rate: float
+) -> pa.Table:
     stream = Texts.of(shard.sort_by("lot")["symbols"]).data.view(np.uint16)
     trained = pa.array([network.train(parameters, stream, rate)], pa.list_(pa.float32()))
     return pa.table({"tokens": [len(stream)], "parameters": trained})
@@ -154,7 +157,9 @@ def _likelihoods(
     for parts in gathered(batches, lambda batch: batch["symbols"].nbytes // 2, 2 * SHARD_TOKENS):
         documents = pa.Table.from_batches(parts)
         symbols = Texts.of(documents["symbols"])
-        found = network.log_likelihoods(parameters, symbols.data.view(np.uint16), symbols.bounds // 2)
+        found = network.log_likelihoods(
+            parameters, symbols.data.view(np.uint16), symbols.bounds // 2
+        )
         documents = documents.drop_columns("symbols")
         yield from documents.append_column("log_symbols", [found / math.log(10)]).to_batches()
 
@@ -171,7 +176,8 @@ def score_documents(
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token.
     Words are told apart by a 64-bit hash. The network has ``hidden`` units and a symbol of its own
-    for up to ``named_words`` words; ``rate`` is the step size at the start of each of the ``rounds``.
+    for up to ``named_words`` words; ``rate`` is the step size at the start of each of the
+    ``rounds``.
 
     Returns ``doc_id``, whether it was ``learned`` from, ``n_tokens``, ``n_known`` (those seen in
     training), ``train_tokens``, and two base-10 logarithms of the whole text's probability:

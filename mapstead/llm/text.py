@@ -157,7 +157,8 @@ class Words:
         long = np.flatnonzero(sizes > 8)
         owner, part = ranges(np.ones_like(long), (sizes[long] - 1) // 8)
         word, skipped = long[owner], 8 * part
-        rest = eights[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(sizes[word] - skipped, 8)]
+        rest = eights[self.starts[word] + skipped]
+        rest &= _LOW_BYTES[np.minimum(sizes[word] - skipped, 8)]
         np.add.at(hashes, word, mix(mix(rest) + part.view(np.uint64)))
         return mix(hashes)
 

@@ -133,7 +133,9 @@ def _pieces(
         )
 
 
-def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int
+) -> DataFrame:
     """Encode each whole text, add ``end_id``, and cut the ids if they are more than ``capacity``.
 
     Returns ``doc_id``, the ``piece`` number from 0, its ``start`` in the document, its ``length``
@@ -144,7 +146,9 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encoder = _WordEncoder if _WordEncoder.suits(definition) else _TextEncoder
-    cut = partial(_pieces, new_encoder=partial(encoder, definition), capacity=capacity, end_id=end_id)
+    cut = partial(
+        _pieces, new_encoder=partial(encoder, definition), capacity=capacity, end_id=end_id
+    )
     return distinct_documents(documents).mapInArrow(
         cut, "doc_id long, piece int, start long, length long, ids binary"
     )

@@ -76,7 +76,9 @@ def _match_in_trie(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 def _match_by_join(addresses: DataFrame, rules: Lookup) -> DataFrame:
     """The same matches for rules too many to broadcast: join them on each domain above a host."""
     labels = F.split("host", r"\.")
-    domains = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
+    domains = F.transform(
+        labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), ".")
+    )
     above = addresses.select("host", "path").distinct().withColumn("domain", F.explode(domains))
     fitting = rules.join(above, ["domain"], condition=F.col("path").startswith(F.col("prefix")))
     best = fitting.groupBy("host", "path").agg(F.max("best").alias("best"))
@@ -94,9 +96,9 @@ def judge_urls(
     verdict is ignored. Rules are broadcast if their measured size allows, and joined otherwise.
 
     Returns ``key``, ``host`` (A to Z in lower case), ``path``, the winning ``rule`` and its
-    ``verdict``, or a null rule and the ``default``. A URL that is null or lacks ``://`` has an empty
-    host and path. Every row gets a result, also if it is repeated or its key is null; other columns
-    are ignored.
+    ``verdict``, or a null rule and the ``default``. A URL that is null or lacks ``://`` has an
+    empty host and path. Every row gets a result, also if it is repeated or its key is null; other
+    columns are ignored.
     """
 
     def lowered(text):

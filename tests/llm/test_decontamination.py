@@ -44,9 +44,12 @@ def plain_contamination(texts, items, window):
 def test_matches_equal_a_lookup_of_every_window(spark, both_routes):
     items = [(n, " ".join(prose(f"item{n}", size, 1))) for n, size in enumerate((4, 5, 6, 7, 30))]
     items += [items[0], (4, "La, la-la la la la la"), (7, None), (8, "?!"), (None, "語 😀")]
-    texts = [", ".join(prose(seed, 40, 1)) for seed in range(60)] + ["la " * 50_000, "la la la", "la la la"]
+    texts = [", ".join(prose(seed, 40, 1)) for seed in range(60)]
+    texts += ["la " * 50_000, "la la la", "la la la"]
     rows, by_id = with_odd_rows(texts)
-    found = by_doc_id(find_contamination(frame(spark, rows), spark.createDataFrame(items, ITEMS), 6))
+    found = by_doc_id(
+        find_contamination(frame(spark, rows), spark.createDataFrame(items, ITEMS), 6)
+    )
     found = {i: (r.n_words, r.n_hit, {m.item_id for m in r.matches}) for i, r in found.items()}
     assert found == plain_contamination(by_id, items, 6)
 
@@ -56,20 +59,33 @@ def test_longest_matches_are_located_and_their_documents_dropped(spark):
     texts = ["a b", *item[3:15]], [*item[5:25], "c"], ["d", *item[5:25]], item[:9]
     documents = frame(spark, [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)])
     benchmark = spark.createDataFrame([(7, " ".join(item))], ITEMS)
-    assert longest_matches(find_contamination(documents, benchmark)).collect() == [("7", 20, 1, 0, 5)]
-    assert drop_contaminated(documents, benchmark, "host").collect() == [(3, " ".join(item[:9]), "clash")]
+    assert longest_matches(
+        find_contamination(documents, benchmark)
+    ).collect() == [("7", 20, 1, 0, 5)]
+    assert drop_contaminated(documents, benchmark, "host").collect() == [
+        (3, " ".join(item[:9]), "clash")
+    ]
 
 
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "a b")], ITEMS)
     assert find_contamination(frame(spark, []), benchmark).collect() == []
-    assert find_contamination(frame(spark, [(1, "a b")]), benchmark.limit(0)).collect() == [(1, 2, [], 0)]
+    assert find_contamination(
+        frame(spark, [(1, "a b")]), benchmark.limit(0)
+    ).collect() == [(1, 2, [], 0)]
 
 
 def test_report_on_realistic_documents(spark):
     items = [(row["item_id"], row["text"]) for row in sample_rows("benchmark")]
     expected = {
-        (i, size, hit, len(ids), hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest(), hit > 0)
+        (
+            i,
+            size,
+            hit,
+            len(ids),
+            hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest(),
+            hit > 0,
+        )
         for i, (size, hit, ids) in plain_contamination(sample_texts(), items, 10).items()
     }
     assert any(row[-1] for row in expected)

@@ -33,7 +33,8 @@ def test_texts_of_one_shingle_do_not_agree_by_chance(spark):
 
 def test_equal_texts_agree_however_odd_or_long(spark):
     long = " ".join(prose(1, 200_000))
-    same = [(text, text) for text in [*ODD_TEXTS, *ODD_TEXTS, long]] + [(None, ""), ("A  b", "a\nB")]
+    same = [(text, text) for text in [*ODD_TEXTS, *ODD_TEXTS, long]]
+    same += [(None, ""), ("A  b", "a\nB")]
     assert set(estimates(spark, same)) == {1}
     assert max(estimates(spark, [(None, "x"), (long, long[:1000])])) < 0.1
     assert estimates(spark, []) == []

@@ -43,7 +43,9 @@ def test_close_languages_are_told_apart_within_their_family(spark):
 
     # The whole text counts, not its beginning, and nothing but the text.
     mixed = sentence("da", 0, 2_000) + " " + sentence("pt", 0, 100_000)
-    long, *others = identify(spark, identifier, [mixed, None, "", "12 -- 3.4 €", sentence("da", -1)])
+    long, *others = identify(
+        spark, identifier, [mixed, None, "", "12 -- 3.4 €", sentence("da", -1)]
+    )
     assert long.lang == "pt"
     assert others == [("und", "und", 0)] * 3 + found[:1]
     assert identify(spark, identifier, []) == []

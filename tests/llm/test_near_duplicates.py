@@ -28,7 +28,9 @@ def least_connected(sets, percent):
 
 def plain_groups(texts, percent):
     sets = {doc_id: set(map(hash, shingle_set(text))) for doc_id, text in texts.items()}
-    return {(i, len(sets[i]), least, i == least) for i, least in least_connected(sets, percent).items()}
+    return {
+        (i, len(sets[i]), least, i == least) for i, least in least_connected(sets, percent).items()
+    }
 
 
 def edited(words, seed, edits):
@@ -52,7 +54,8 @@ def test_pairs_at_the_threshold_chains_and_short_texts(spark):
         texts += [prose(seed, 104), prose(seed, 104)[: 88 + seed % 2]]
     texts += [prose("chain", 300)[start : start + 104] for start in range(0, 190, 8)]
     texts += [prose("long", 100_000), edited(prose("long", 100_000), 1, 500)]
-    texts = [" ".join(text) for text in texts] + ["A b", "a\nB", "a b c", "É", "é", "la " * 9, "la " * 90]
+    texts = [" ".join(text) for text in texts]
+    texts += ["A b", "a\nB", "a b c", "É", "é", "la " * 9, "la " * 90]
     rows, by_id = with_odd_rows(texts)
     assert set(near_duplicates(frame(spark, rows), 0.85).collect()) == plain_groups(by_id, 85)
 

@@ -44,7 +44,10 @@ def count_sequences(placed, capacity):
 def fewest_bins(lengths, capacity, rooms=()):
     if not lengths:
         return len(rooms)
-    options = [(*rooms[:i], room - lengths[0], *rooms[i + 1 :]) for i, room in enumerate((*rooms, capacity))]
+    options = [
+        (*rooms[:i], room - lengths[0], *rooms[i + 1 :])
+        for i, room in enumerate((*rooms, capacity))
+    ]
     return min(fewest_bins(lengths[1:], capacity, tuple(sorted(o))) for o in options if min(o) >= 0)
 
 
@@ -53,7 +56,8 @@ def fewest_bins(lengths, capacity, rooms=()):
 def test_the_optimum_lies_between_the_bound_and_best_fit(lengths, capacity):
     bins, offsets = best_fit_decreasing(np.array(lengths), capacity)
     assert max(offsets + lengths) <= capacity
-    assert lower_bound(np.array(lengths), capacity) <= fewest_bins(tuple(lengths), capacity) <= max(bins) + 1
+    optimum = fewest_bins(tuple(lengths), capacity)
+    assert lower_bound(np.array(lengths), capacity) <= optimum <= max(bins) + 1
 
 
 def test_the_bound_sees_more_than_the_total_length():
@@ -63,21 +67,28 @@ def test_the_bound_sees_more_than_the_total_length():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_sequences_hold_exactly_the_tokenizers_ids(spark, name):
-    parts = " ", "  ", "\n", "\xa0", "\u3000", "\x85", "'s", "'", "é", "語", "😀", "a", "7", ".", "<|endoftext|>"
+    parts = " ", "  ", "\n", "\xa0", "\u3000", "\x85"
+    parts += "'s", "'", "é", "語", "😀", "a", "7", ".", "<|endoftext|>"
     texts = ["".join(random.Random(seed).choices(parts, k=seed + 2)) for seed in range(150)]
     rows, by_id = with_odd_rows([*texts, " ".join(prose(1, 20_000))])
     packed = pack(token_pieces(frame(spark, rows), tokenizer_file(name), 32, 2), 32)
     placed = packed.collect()
     count_sequences(placed, 32)
-    assert sorted(row[:5] for row in placed) == sorted(plain_pieces(by_id, tokenizer_file(name), 32, 2))
+    assert sorted(row[:5] for row in placed) == sorted(
+        plain_pieces(by_id, tokenizer_file(name), 32, 2)
+    )
     whole = {row.sequence_id: row.ids for row in sequences(packed).collect()}
     assert all(whole[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in placed)
 
 
 def test_partitions_with_gaps_gain_by_exchanging_pieces(spark):
     chance = random.Random(1)
-    pieces = spark.createDataFrame([(n, 0, chance.randint(20, 50), "x") for n in range(1200)], PIECES)
-    alone, traded = (pack(pieces, 100, rounds, pieces_per_partition=75).collect() for rounds in (0, 3))
+    pieces = spark.createDataFrame(
+        [(n, 0, chance.randint(20, 50), "x") for n in range(1200)], PIECES
+    )
+    alone, traded = (
+        pack(pieces, 100, rounds, pieces_per_partition=75).collect() for rounds in (0, 3)
+    )
     assert sorted(row[:3] for row in alone) == sorted(row[:3] for row in traded)
     assert any(row.gap for row in alone)
     assert count_sequences(traded, 100) < count_sequences(alone, 100)

@@ -27,12 +27,16 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark):
         -8: " ".join(english[1200:]) * 5,
     }
     rows = [tuple(row.values()) for row in sample]
-    rows += [(i, text, None, None, None) for i, text in [*planted.items(), (-1, clean), (None, clean)]]
+    rows += [
+        (i, text, None, None, None) for i, text in [*planted.items(), (-1, clean), (None, clean)]
+    ]
     docs = spark.createDataFrame(rows, DOCUMENTS)
     columns, present = docs.dtypes, set(planted)
 
     for (_, stage), dropped in zip(corpus_pipeline.STAGES, ({-2, -3}, {-4}, {-6}, set())):
-        docs = store(stage(spark, docs.withColumns(dict.fromkeys(CLASHING, F.lit(0))), sample_folder()))
+        docs = store(
+            stage(spark, docs.withColumns(dict.fromkeys(CLASHING, F.lit(0))), sample_folder())
+        )
         kept, present = by_doc_id(docs), present - dropped
         assert docs.dtypes == columns
         assert {doc_id for doc_id in kept if doc_id < 0} == present
@@ -45,5 +49,7 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame(
+        [], "item_id long, text string"
+    ).write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -14,7 +14,15 @@ from mapstead.llm import reports
 from mapstead.llm.repeated_bytes import remove_repeated_bytes
 from mapstead.llm.repeated_words import COVERS, remove_repeated_words
 from mapstead.llm.suffix_array import suffix_array
-from tests.llm.corpus import by_doc_id, frame, prose, sample_folder, sample_texts, with_odd_rows, words
+from tests.llm.corpus import (
+    by_doc_id,
+    frame,
+    prose,
+    sample_folder,
+    sample_texts,
+    with_odd_rows,
+    words,
+)
 
 
 def cover(size, starts, width):
@@ -32,12 +40,16 @@ def runs(mask):
 def plain_repeated_bytes(texts, length):
     """Per id: (size, removed runs, kept bytes)."""
     data = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    windows = {i: [hash(d[at : at + length]) for at in range(len(d) - length + 1)] for i, d in data.items()}
+    windows = {
+        i: [hash(d[at : at + length]) for at in range(len(d) - length + 1)] for i, d in data.items()
+    }
     counts = Counter(window for own in windows.values() for window in own)
     found = {}
     for doc_id, own in windows.items():
         mask = cover(len(data[doc_id]), (at for at, w in enumerate(own) if counts[w] > 1), length)
-        found[doc_id] = len(mask), runs(mask), np.frombuffer(data[doc_id], np.uint8)[~mask].tobytes()
+        found[doc_id] = len(mask), runs(mask), np.frombuffer(
+            data[doc_id], np.uint8
+        )[~mask].tobytes()
     return found
 
 
@@ -70,7 +82,9 @@ def test_every_shift_is_a_difference_of_two_cover_positions(period):
 def assert_repeated_bytes(spark, texts, length, **options):
     rows, by_id = with_odd_rows(texts)
     found = by_doc_id(remove_repeated_bytes(frame(spark, rows), length, **options))
-    found = {i: (r.n_bytes, [tuple(span) for span in r.spans], bytes(r.kept)) for i, r in found.items()}
+    found = {
+        i: (r.n_bytes, [tuple(span) for span in r.spans], bytes(r.kept)) for i, r in found.items()
+    }
     assert found == plain_repeated_bytes(by_id, length)
 
 
@@ -80,7 +94,9 @@ def test_bytes_at_the_limit_overlapping_and_across_documents(spark):
 
     texts = [f"<{text(1, 200)}>", f"[{text(1, 200)}]", f"<{text(2, 199)}>", f"[{text(2, 199)}]"]
     texts += [text(3, 150), text(4, 150), text(3, 150) + text(4, 150), text(5, 199), text(5, 199)]
-    texts += ["y" * 200, "z" * 201, "uv" * 101, text(6, 70) * 4, "é" + text(7, 199), "©" + text(7, 199)]
+    texts += [
+        "y" * 200, "z" * 201, "uv" * 101, text(6, 70) * 4, "é" + text(7, 199), "©" + text(7, 199)
+    ]
     texts += [text(8, 300)[:220], text(8, 300)[60:], text(8, 300), text(9, 700_000) + text(9, 300)]
     assert_repeated_bytes(spark, [*texts, "q" * 40_000], 200)
 
@@ -91,7 +107,8 @@ def test_bytes_with_a_phrase_too_common_for_one_shard(spark, tight_limits):
     def noise(size):
         return "".join(chance.choices("abc", k=size))
 
-    texts = [f"{noise(9)}a common line{noise(9)}" for _ in range(40)] + ["r" * n for n in range(10, 40)]
+    texts = [f"{noise(9)}a common line{noise(9)}" for _ in range(40)]
+    texts += ["r" * n for n in range(10, 40)]
     assert_repeated_bytes(spark, texts + ["an exact copy of a text"] * 30, 16, shard_bytes=50)
 
 
@@ -107,7 +124,9 @@ def test_words_at_every_alignment_of_two_copies(spark):
     for pair in range(2 * 13 * 13):
         passage = prose(pair, 19 + pair % 2)
         for copy, shift in enumerate(divmod(pair // 2, 13)):
-            texts.append(" ".join([f"a{pair}-{copy}"] * shift + passage + [f"z{copy}"] * (pair % 3)))
+            texts.append(
+                " ".join([f"a{pair}-{copy}"] * shift + passage + [f"z{copy}"] * (pair % 3))
+            )
     long = prose("long", 120_000)
     texts += ["la " * 21, "\t".join(long + long[:25]), " ".join(long[500:540]).upper()]
     assert_repeated_words(spark, texts, 20)

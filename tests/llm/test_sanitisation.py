@@ -17,7 +17,8 @@ def digits(value):
 
 
 def luhn(value):
-    return sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits(value)[::-1])) % 10 == 0
+    weighted = (digit * (1 + place % 2) for place, digit in enumerate(digits(value)[::-1]))
+    return sum(sum(divmod(number, 10)) for number in weighted) % 10 == 0
 
 
 PLAIN_KINDS = {
@@ -38,7 +39,8 @@ def plain_identifiers(text):
 
 
 def test_identifiers_equal_a_plain_search(spark):
-    parts = "a", "@", "b.c", ".", ".", "_", " ", "-", "+1", "(", "1.2", "255", "256", "00", "😀", "4111", "1111"
+    parts = "a", "@", "b.c", ".", ".", "_", " ", "-", "+1", "("
+    parts += "1.2", "255", "256", "00", "😀", "4111", "1111"
     texts = ["".join(random.Random(seed).choices(parts, k=60)) for seed in range(400)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8 999.1.1.1.1 0000000000000000000001.2.3.4"]
     texts += ["😀 4111 1111-1111 1111, 4111111111111112, 4111 1111 1111 1111 1111", "7 " * 100_000]

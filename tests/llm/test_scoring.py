@@ -13,7 +13,15 @@ from mapstead.functions.ragged import offsets
 from mapstead.llm import reports
 from mapstead.llm.gru import END, Network
 from mapstead.llm.scoring import score_documents
-from tests.llm.corpus import by_doc_id, frame, lower, sample_folder, sample_texts, with_odd_rows, words
+from tests.llm.corpus import (
+    by_doc_id,
+    frame,
+    lower,
+    sample_folder,
+    sample_texts,
+    with_odd_rows,
+    words,
+)
 
 NETWORK = Network(np.array([0, 1, 4, 7]), hidden=3, window=4)
 PARAMETERS = np.random.default_rng(1).normal(0, 0.7, len(NETWORK.initial(np.ones(7))))
@@ -53,11 +61,15 @@ def test_the_next_symbols_probabilities_add_up_to_one():
 
 def test_windows_and_lanes_give_the_likelihood_of_each_text_read_alone():
     chance = np.random.default_rng(3)
-    texts = [[*chance.integers(1, 7, size), END] for size in [5000, 0, *chance.integers(0, 30, 700)]]
+    texts = [
+        [*chance.integers(1, 7, size), END] for size in [5000, 0, *chance.integers(0, 30, 700)]
+    ]
     weights, fresh = NETWORK.weights(PARAMETERS), np.zeros((3, 1))
     alone = [NETWORK.advance(weights, np.array([[END, *text]]).T, fresh)[0].sum() for text in texts]
     bounds = offsets([len(text) for text in texts])
-    assert NETWORK.log_likelihoods(PARAMETERS, np.concatenate(texts), bounds) == pytest.approx(alone)
+    assert NETWORK.log_likelihoods(
+        PARAMETERS, np.concatenate(texts), bounds
+    ) == pytest.approx(alone)
 
 
 def test_word_order_is_learned_and_counts_are_exact(spark, both_routes):

@@ -35,14 +35,20 @@ def test_the_longest_rule_decides(spark):
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(None, url, "x", "x") for url in expected] * 2, PAGES)
-    rules = spark.createDataFrame([*reports.URL_RULES, ("block", None, "/"), (None, "com", "")], RULES)
+    rules = spark.createDataFrame(
+        [*reports.URL_RULES, ("block", None, "/"), (None, "com", "")], RULES
+    )
     assert [row[1:] for row in judge_urls(pages, rules).collect()] == [*expected.values()] * 2
     assert judge_urls(pages.limit(0), rules).collect() == []
-    assert {row.verdict for row in judge_urls(pages, rules.limit(0), "block").collect()} == {"block"}
+    assert {
+        row.verdict for row in judge_urls(pages, rules.limit(0), "block").collect()
+    } == {"block"}
 
 
 def test_trie_and_join_agree_with_trying_every_rule(spark):
-    rules = [("allow", "a.b", ""), ("block", "b", "/x"), ("allow", "b", "/x/y"), ("block", "b", "/x/y")]
+    rules = [
+        ("allow", "a.b", ""), ("block", "b", "/x"), ("allow", "b", "/x/y"), ("block", "b", "/x/y")
+    ]
     rules += [("allow", "c.a.b", "/x/"), ("block", "a.b", "//"), ("allow", "b", "/xy")]
     hosts = "b", "a.b", "ca.b", "c.a.b", ".b", "b.", "", "a.b:80"
     paths = "", "/", "//", "/x", "/xyz", "/x/", "/x/y", "/x/yy/" + "z/" * 20_000
@@ -56,5 +62,7 @@ def test_trie_and_join_agree_with_trying_every_rule(spark):
 
 def test_report_on_realistic_pages(spark):
     assert set(reports.url_verdicts(spark, sample_folder()).collect()) == {
-        (page["page_id"], *plain_verdict(page["url"], reports.URL_RULES)) for page in sample_rows("pages")
+        (
+            page["page_id"], *plain_verdict(page["url"], reports.URL_RULES)
+        ) for page in sample_rows("pages")
     }
