@@ -8,6 +8,8 @@ null, further columns are dropped, texts of any length are processed whole, and
 rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from mapstead.llm.language import fit_identifier
 from mapstead.llm.near_duplicates import drop_near_duplicates
 from mapstead.llm.reports import packing_plan, table
 from mapstead.llm.sanitisation import sanitise
-from mapstead.workspace import store
+from mapstead.session import build_session
+from mapstead.workspace import new_folder
 
 # The columns of documents beside doc_id and text.
 DETAILS = "lang", "source", "n_chars"
@@ -66,9 +69,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, and return the packing plan."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, and return the packing plan.
+
+    Each stage's result is kept as ``<name>.parquet`` in ``output``, by default a new folder in the
+    cluster's shared one. The plan refers to the texts in ``pii.parquet``.
+    """
+    output = output or new_folder(spark, "corpus")
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}.parquet")
+        docs = table(spark, output, name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, or with spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result of every stage")
+    args = parser.parse_args()
+    run(build_session(), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()

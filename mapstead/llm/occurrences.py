@@ -94,8 +94,11 @@ def repeated_positions(
     size = ROWS_PER_TASK(spark)
     buckets = max(math.ceil(2 * expected / size), spark.sparkContext.defaultParallelism)
     deal = partial(_into_buckets, find=find, buckets=buckets, batch_size=size)
+    # In a fixed order, a task that is run again deals every occurrence to the same bucket as
+    # before.
     return (
-        documents.mapInArrow(deal, "bucket long, doc_ids binary, positions binary, keys binary")
+        documents.sortWithinPartitions("doc_id")
+        .mapInArrow(deal, "bucket long, doc_ids binary, positions binary, keys binary")
         .groupBy("bucket")
         .applyInArrow(
             lambda bucket: _repeats_in_bucket(bucket, with_earliest),

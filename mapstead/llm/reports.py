@@ -1,10 +1,12 @@
 """Each operator applied to a whole folder of tables, with its result digested to plain columns.
 
-The folder holds ``documents.parquet``, and ``pages.parquet`` and ``benchmark.parquet`` where
-needed. A report is small enough to keep and to compare between runs; the operators return the
-texts.
+The folder holds ``documents.parquet``, ``pages.parquet`` and ``benchmark.parquet``. A report is
+small enough to keep and to compare between runs; the operators return the texts. Where plain SQL
+can state a report, it stands beside it, in DuckDB's dialect.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,20 @@ def _held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 2, F.lit(False))
 
 
+def _lowered_sql(text: str) -> str:
+    return f"translate(coalesce({text}, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
+def _words_sql(text: str, separators: str = r"\x20\x09-\x0D") -> str:
+    return f"regexp_extract_all({text}, '[^{separators}]+')"
+
+
+def _runs_sql(size: str) -> str:
+    """DuckDB SQL for the list of all runs of that many ``words``."""
+    run = f"array_to_string(words[i + 1 : i + {size}], ' ')"
+    return f"[{run} FOR i IN range(len(words) - {size} + 1)]"
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language; a quarter is held out of the training."""
     documents = table(spark, folder, "documents")
@@ -78,6 +94,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(table(spark, folder, "pages"), rules)
 
 
+URL_VERDICTS_SQL = f"""
+    WITH rules(verdict, domain, prefix) AS (VALUES {", ".join(map(str, URL_RULES))}),
+    addresses AS (
+        SELECT page_id, {_lowered_sql("regexp_extract(url, '://([^/?#]*)', 1)")} AS host,
+               regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+        FROM pages)
+    SELECT page_id, host, path, domain || prefix AS rule, coalesce(verdict, 'allow') AS verdict
+    FROM addresses LEFT JOIN rules
+        ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+    QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""
+
+
 def likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under both language models; a seventh is held out."""
     scored = score_documents(table(spark, folder, "documents"), ~_held_out(7))
@@ -89,6 +117,25 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(table(spark, folder, "documents"), threshold=0.85)
 
 
+DUPLICATE_GROUPS_SQL = f"""
+    WITH RECURSIVE
+    texts AS (SELECT doc_id, {_words_sql(_lowered_sql("text"))} AS words FROM documents),
+    shingles AS (
+        SELECT DISTINCT doc_id, unnest({_runs_sql("least(5, len(words))")}) AS shingle
+        FROM texts WHERE len(words) > 0),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+    links AS (
+        SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+        GROUP BY one, other, a.size, b.size
+        HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+    reach(doc_id, reached) AS (
+        SELECT doc_id, doc_id FROM documents
+        UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
+    SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = reach.doc_id) AS n_shingles,
+           min(reached) AS component_id, doc_id = component_id AS kept
+    FROM reach GROUP BY doc_id"""
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of the documents goes in the training sequences, with its ids' checksum."""
     pieces = token_pieces(documents, tokenizer_file(), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
@@ -118,6 +165,22 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+REPEATED_WORDS_SQL = f"""
+    WITH texts AS (SELECT doc_id, {_words_sql("coalesce(text, '')")} AS words FROM documents),
+    windows AS (
+        SELECT doc_id, unnest({_runs_sql("20")}) AS run, unnest(range(1, len(words) - 18)) AS start
+        FROM texts),
+    later AS (FROM windows QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, start) > 1),
+    removed AS (SELECT DISTINCT doc_id, unnest(range(start, start + 20)) AS place FROM later),
+    kept AS (
+        SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+        FROM (SELECT doc_id, unnest(words) word, generate_subscripts(words, 1) place FROM texts)
+        ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id)
+    SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+           sha256(coalesce(text, '')) AS kept_sha256
+    FROM texts LEFT JOIN kept USING (doc_id)"""
+
+
 def contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's words and benchmark items in verbatim matches of 10 words or more."""
     documents, benchmark = table(spark, folder, "documents"), table(spark, folder, "benchmark")
@@ -131,6 +194,29 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
             "bigint(size(items)) AS n_items",
             "sha2(array_join(items, ','), 256) AS items_sha256",
             "n_hit > 0 AS contaminated",
-            "nvl(array_max(matches.length), 0) AS longest_match",
         )
     )
+
+
+_ALPHANUMERIC_WORDS = _words_sql(_lowered_sql("text"), r"\x00-\x2F\x3A-\x60\x7B-\x7F")
+
+CONTAMINATION_SQL = f"""
+    WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
+    items AS (
+        SELECT item_id::VARCHAR AS item, {_ALPHANUMERIC_WORDS} AS words, least(10, len(words)) size
+        FROM benchmark WHERE size > 0),
+    windows AS (SELECT DISTINCT item, unnest({_runs_sql("size")}) AS run FROM items),
+    runs AS (
+        SELECT doc_id, size, unnest({_runs_sql("size")}) AS run,
+               unnest(range(len(words) - size + 1)) AS start
+        FROM texts JOIN (SELECT DISTINCT size FROM items) ON size <= len(words)),
+    places AS (
+        SELECT doc_id, item, unnest(range(start, start + size)) AS place
+        FROM runs JOIN windows USING (run)),
+    hits AS (
+        SELECT doc_id, count(DISTINCT place) AS hit, count(DISTINCT item) AS found,
+               string_agg(DISTINCT item, ',' ORDER BY item) AS listed
+        FROM places GROUP BY doc_id)
+    SELECT doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(found, 0) AS n_items,
+           sha256(coalesce(listed, '')) AS items_sha256, n_hit > 0 AS contaminated
+    FROM texts LEFT JOIN hits USING (doc_id)"""

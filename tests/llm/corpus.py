@@ -61,8 +61,8 @@ def by_doc_id(result):
     return {row.doc_id: row for row in rows}
 
 
-def sample_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sample_folder(size="sf0.01"):
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
 def sample_rows(name):
