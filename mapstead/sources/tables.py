@@ -238,6 +238,8 @@ class StoredTable:
             self._point(name, version.parts, self.schema, self.description)
             if entry and not version.recent:
                 self._update_comments()
+        if entry and entry.tableType == "VIEW":
+            self._forget_earlier_entries(version)
         if properties := self._properties(version):
             pairs = ", ".join(f"'{key}' = ?" for key in properties)
             spark.sql(f"ALTER {kind} {name} SET TBLPROPERTIES ({pairs})", list(properties.values()))
@@ -271,8 +273,11 @@ class StoredTable:
             )
 
     def _register_view(self, version: Version) -> None:
-        """The view holds no join hint: Spark measures the changed keys each time it is read."""
-        rows, keys = (self.target.qualified(f"{self.name}_{part}") for part in ("rows", "changes"))
+        """Each version gets two new entries behind the view, so readers switch to both at once.
+
+        The view holds no join hint: Spark measures the changed keys each time it is read.
+        """
+        rows, keys = map(self.target.qualified, self._entries_behind(version))
         self._point(rows, version.parts, self.schema, f"All stored rows behind {self.name}.")
         self._point(keys, version.changes, self._change_schema(version), "Keys of changed rows.")
         self.spark.sql(
@@ -282,6 +287,16 @@ class StoredTable:
             {"description": self.description},
         )
 
+    def _entries_behind(self, version: Version) -> list[str]:
+        return [f"{self.name}__v{version.number}_{part}" for part in ("rows", "changes")]
+
+    def _forget_earlier_entries(self, version: Version) -> None:
+        """Take the entries behind earlier views out of the catalog. Their files stay."""
+        schema = quoted(self.target.catalog, self.target.schema)
+        for entry in self.spark.catalog.listTables(schema, f"{self.name}__v*"):
+            if entry.tableType == "EXTERNAL" and entry.name not in self._entries_behind(version):
+                self.spark.sql(f"DROP TABLE {self.target.qualified(entry.name)}")
+
     def _update_comments(self) -> None:
         """Bring the catalog's comments up to date if the declared wording has changed."""
         spark, name = self.spark, self.full_name

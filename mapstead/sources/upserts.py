@@ -108,9 +108,8 @@ class KeyedTable:
     def _holds_out(self) -> Column:
         """Whether the ``held`` record has the key of the ``offered`` one and is no older."""
         held, offered = (
-            ", ".join(
-                quoted(side, field.name) for field in self.order
-            ) for side in ("held", "offered")
+            ", ".join(quoted(side, field.name) for field in self.order)
+            for side in ("held", "offered")
         )
         same_key = (f"{quoted('held', name)} = {quoted('offered', name)}" for name in self.key)
         return F.expr(" AND ".join((*same_key, f"struct({held}) >= struct({offered})")))

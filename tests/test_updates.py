@@ -78,6 +78,7 @@ def test_merging_in_any_order_and_twice_changes_the_landed_table(spark, world, m
     for chosen in "delivery = 5", "delivery = 2", "true":
         updates.merge_deliveries(table, release, deliveries.where(chosen))
     assert base < set(table.read().inputFiles()), "the landed files were not rewritten"
+    assert len(spark.catalog.listTables(target.schema)) == 3, "the view and two entries behind it"
     assert "/*+" not in spark.sql(f"SHOW CREATE TABLE {table.full_name}").first()[0]
 
     expected = world.sql(updates.MERGE_BUILDING_DELIVERIES_SQL)
