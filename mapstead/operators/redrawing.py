@@ -54,13 +54,12 @@ def _pieces(edges: DataFrame) -> DataFrame:
 def _windings(pieces: DataFrame) -> DataFrame:
     """How often each ring winds around the ``left`` and the ``right`` of each distinct ``line``."""
     middles = (f"(edge.{axis}0 + edge.{axis}1) / 2 AS {axis}" for axis in "xy")
-    lines = pieces.selectExpr(
-        "shape", "edge AS line", *middles, f"{_strip('y')} AS strip"
-    ).distinct()
+    lines = pieces.selectExpr("shape", "edge AS line", *middles, f"{_strip('y')} AS strip")
     crossed_by_ray = """edge.y0 <= y AND y < edge.y1
         AND (edge.x0 - x) * (edge.y1 - y) > (edge.y0 - y) * (edge.x1 - x)"""
     return (
-        lines.join(_in_strips(pieces), ["shape", "strip"])
+        lines.distinct()
+        .join(_in_strips(pieces), ["shape", "strip"])
         .where(f"edge = line OR {crossed_by_ray}")
         .groupBy("shape", "line", "member", "ring", "is_hole")
         .agg(F.expr("sum(turn) AS left"), F.expr("sum(IF(edge = line, 0, turn)) AS right"))

@@ -56,9 +56,8 @@ def _shared_buildings(outlines: DataFrame, buildings: DataFrame) -> DataFrame:
         "outline", "subtype", "in_old", "in_new", "envelope AS bbox", "geometry"
     )
     holding = (
-        F.expr(
-            f"sort_array(collect_list(IF(in_{side}, outline, NULL))) AS {side}"
-        ) for side in RELEASES
+        F.expr(f"sort_array(collect_list(IF(in_{side}, outline, NULL))) AS {side}")
+        for side in RELEASES
     )
     return (
         spatial.PointLocator(shapes)

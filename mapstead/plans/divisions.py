@@ -81,16 +81,16 @@ def land_maritime_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Pair each division's land and maritime areas, and show the areas that lack a partner."""
     areas = inputs.rows(spark, source, DIVISION_AREAS).where(LAND_OR_MARITIME)
 
-    def of_class(rows: DataFrame, kind: str) -> DataFrame:
-        chosen = rows.where(F.col("class") == kind)
+    def of_class(kind: str) -> DataFrame:
+        chosen = areas.where(F.col("class") == kind)
         return chosen.selectExpr("division_id", f"id AS {kind}_id", f"bbox AS {kind}")
 
     # A full outer join cannot be salted, so the pairs and the single areas are found separately.
     key = ["division_id"]
-    pairs = Lookup(of_class(areas, "maritime")).join(of_class(areas, "land"), key)
-    singles = coastal_divisions(areas).join(areas, key, "left_anti")
-    for kind in DIVISION_CLASSES:
-        pairs = pairs.unionByName(of_class(singles, kind), allowMissingColumns=True)
+    pairs = Lookup(of_class("maritime")).join(of_class("land"), key)
+    own_side = (f"IF(class = '{kind}', id, NULL) AS {kind}_id" for kind in DIVISION_CLASSES)
+    singles = coastal_divisions(areas).join(areas, key, "left_anti").selectExpr(*key, *own_side)
+    pairs = pairs.unionByName(singles, allowMissingColumns=True)
     pairing = "IF(land_id IS NULL, 'maritime_only', IF(maritime_id IS NULL, 'land_only', 'both'))"
     comparable = boxes.is_valid("land") & boxes.is_valid("maritime")
     return pairs.select(

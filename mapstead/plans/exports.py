@@ -44,9 +44,8 @@ def land_custom_regions(
     regions = regions.where(boxes.is_valid("region"))
     members = grid.reaching(inputs.rows(spark, source, PLACES), "bbox", regions, "region")
     root = output or new_folder(spark, "regions")
-    written = write_extracts(
-        members, PLACES, "area_id", root, spread_like=store(members.select("bbox"))
-    )
+    member_boxes = store(members.select("bbox"))
+    written = write_extracts(members, PLACES, "area_id", root, spread_like=member_boxes)
     totals = written.groupBy("area_id").agg(F.count("*").alias("place_count"), *boxes.extremes())
     return regions.select("area_id").join(totals, "area_id", "left").fillna({"place_count": 0})
 

@@ -71,11 +71,8 @@ def _classified(rows: DataFrame, known: str, terms: Column) -> DataFrame:
     )
     score = F.log("rows") + F.col("evidence") - F.size("terms") * F.log(smoothed_total)
     order = [F.round(score, 9).desc(), "label"]
-    best = Lookup(
-        top_per_group(
-            labels.join(evidence, ["label"]), ["terms"], order, 1
-        ).select("terms", "label")
-    )
+    best = top_per_group(labels.join(evidence, ["label"]), ["terms"], order, 1)
+    best = Lookup(best.select("terms", "label"))
     predicted = F.coalesce("label", F.lit(labels.metrics["commonest"]))
     return best.join(examples, ["terms"], "left").select("id", "known", "is_holdout", predicted)
 

@@ -106,16 +106,14 @@ def repair_polygons(spark: SparkSession, source: Source) -> DataFrame:
         checked = with_column(rows, "defects", repair.polygon_defects("geometry"))
         return inputs.once(layer, checked.where("size(defects) > 0"))
 
-    mended = redrawn(
-        inputs.by_layer(faulty, SHAPED_LAYERS)
-    ).withColumnRenamed("geometry", "repaired")
+    mended = redrawn(inputs.by_layer(faulty, SHAPED_LAYERS))
     checks = F.struct(
         repair.polygon_defects("repaired").alias("remaining"),
         describe.profile("repaired").alias("result"),
         describe.polygon_area_m2("repaired").alias("area_m2"),
     )
     outcome = "nvl2(repaired, IF(size(remaining) = 0, 'repaired', 'still_faulty'), 'collapsed')"
-    return with_fields(mended, checks).selectExpr(
+    return with_fields(mended.withColumnRenamed("geometry", "repaired"), checks).selectExpr(
         "layer",
         "id",
         "array_join(defects, ',') AS defects",

@@ -257,9 +257,8 @@ def test_viewport_place_search(run):
 
 def test_water_tag_lookup(run):
     tags = {"natural": " water", "Width": "3", "width": None, "intermittent": "no"}
-    rows = [
-        row("a", source_tags=tags) | {"class": "lake"}
-    ] * 2 + [row("b", source_tags={}), row("c")]
+    lake = row("a", source_tags=tags) | {"class": "lake"}
+    rows = [lake, lake, row("b", source_tags={}), row("c")]
     expected = [("a", "lake", " water", None, "no", None, True, 4)]
     expected += [(key, None, None, None, None, None, False, 0) for key in "bc"]
     assert_rows(run(water.water_tag_lookup, raw_water=rows), expected)

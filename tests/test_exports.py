@@ -173,9 +173,8 @@ def test_a_crowded_tile_is_one_layer_with_all_its_features(spark, tmp_path):
     styles = [vector_tiles.Style("places", PLACES, "basic_category", 9, 9)]
     (row,) = vector_tiles.vector_tiles(spark, folder, styles, features_per_part=200).collect()
     assert len(read_message(row.tile)[3]) == 1
-    assert sorted(
-        (tags["id"], tags["kind"]) for _, tags, _ in read_tile(row.tile)
-    ) == sorted(kinds.items())
+    drawn = [(tags["id"], tags["kind"]) for _, tags, _ in read_tile(row.tile)]
+    assert sorted(drawn) == sorted(kinds.items())
 
 
 def test_a_coastal_view_at_the_last_zoom_finds_a_tile_in_every_tileset(spark, tmp_path):

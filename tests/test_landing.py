@@ -93,6 +93,7 @@ def test_a_missing_folder_stops_the_update_before_any_write(spark, release):
 def drifted(rows):
     return {
         ("missing_column", "version"): rows.drop("version"),
+        ("missing_column", "bbox"): rows.drop("bbox"),
         ("extra_column", "note"): rows.withColumn("note", F.lit("")),
         ("wrong_type", "version"): rows.withColumn("version", F.col("version").cast("long")),
         ("wrong_type", "names"): rows.withColumn("names", F.col("names").dropFields("rules")),
@@ -118,9 +119,7 @@ def test_one_drifted_file_among_intact_ones_is_refused(
 ):
     monkeypatch.setattr(releases, "_arrow_can_open", lambda folder: arrow_can_open)
     target, rows = Target.fresh(spark), inputs.rows(spark, world.folder, WATER)
-    for (problem, name), variant in (
-        drifted(rows) | {("missing_column", "bbox"): rows.drop("bbox")}
-    ).items():
+    for (problem, name), variant in drifted(rows).items():
         mixed = Release(f"{tmp_path}/a b", f"{problem}-{name}")
         variant.write.parquet(mixed.folder(WATER))
         (culprit,) = Path(mixed.folder(WATER)).glob("*.parquet")

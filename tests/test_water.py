@@ -159,9 +159,8 @@ def test_dissolving_keeps_enclosed_shores_and_counts_overlaps_once(spark, tmp_pa
     tiles = spark.createDataFrame(rows, "id string, geometry binary")
     bodies = ocean.dissolve(tiles, str(tmp_path)).drop("edge_count")
     assert_rows(bodies, [("t0", 6, 9.0, 20.0), ("t6", 1, 2.0, 6.0)])
-    assert sorted(
-        plain.shoelace(ring.paths[0]) for ring in written_bodies(tmp_path)["t0"]
-    ) == [-1, 1, 9]
+    rings = written_bodies(tmp_path)["t0"]
+    assert sorted(plain.shoelace(ring.paths[0]) for ring in rings) == [-1, 1, 9]
 
 
 def test_a_long_coast_is_one_ordered_ring_at_any_task_size(
