@@ -59,20 +59,17 @@ def test_longest_matches_are_located_and_their_documents_dropped(spark):
     texts = ["a b", *item[3:15]], [*item[5:25], "c"], ["d", *item[5:25]], item[:9]
     documents = frame(spark, [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)])
     benchmark = spark.createDataFrame([(7, " ".join(item))], ITEMS)
-    assert longest_matches(
-        find_contamination(documents, benchmark)
-    ).collect() == [("7", 20, 1, 0, 5)]
-    assert drop_contaminated(documents, benchmark, "host").collect() == [
-        (3, " ".join(item[:9]), "clash")
-    ]
+    found = find_contamination(documents, benchmark)
+    assert longest_matches(found).collect() == [("7", 20, 1, 0, 5)]
+    kept = drop_contaminated(documents, benchmark, "host")
+    assert kept.collect() == [(3, " ".join(item[:9]), "clash")]
 
 
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "a b")], ITEMS)
     assert find_contamination(frame(spark, []), benchmark).collect() == []
-    assert find_contamination(
-        frame(spark, [(1, "a b")]), benchmark.limit(0)
-    ).collect() == [(1, 2, [], 0)]
+    found = find_contamination(frame(spark, [(1, "a b")]), benchmark.limit(0))
+    assert found.collect() == [(1, 2, [], 0)]
 
 
 def test_report_on_realistic_documents(spark):

@@ -48,8 +48,6 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark):
 
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
-    spark.createDataFrame([], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame(
-        [], "item_id long, text string"
-    ).write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, schema in ("documents", DOCUMENTS), ("benchmark", "item_id long, text string"):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -47,9 +47,8 @@ def plain_repeated_bytes(texts, length):
     found = {}
     for doc_id, own in windows.items():
         mask = cover(len(data[doc_id]), (at for at, w in enumerate(own) if counts[w] > 1), length)
-        found[doc_id] = len(mask), runs(mask), np.frombuffer(
-            data[doc_id], np.uint8
-        )[~mask].tobytes()
+        kept = np.frombuffer(data[doc_id], np.uint8)[~mask]
+        found[doc_id] = len(mask), runs(mask), kept.tobytes()
     return found
 
 

@@ -67,9 +67,8 @@ def test_windows_and_lanes_give_the_likelihood_of_each_text_read_alone():
     weights, fresh = NETWORK.weights(PARAMETERS), np.zeros((3, 1))
     alone = [NETWORK.advance(weights, np.array([[END, *text]]).T, fresh)[0].sum() for text in texts]
     bounds = offsets([len(text) for text in texts])
-    assert NETWORK.log_likelihoods(
-        PARAMETERS, np.concatenate(texts), bounds
-    ) == pytest.approx(alone)
+    together = NETWORK.log_likelihoods(PARAMETERS, np.concatenate(texts), bounds)
+    assert together == pytest.approx(alone)
 
 
 def test_word_order_is_learned_and_counts_are_exact(spark, both_routes):

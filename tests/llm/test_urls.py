@@ -40,9 +40,8 @@ def test_the_longest_rule_decides(spark):
     )
     assert [row[1:] for row in judge_urls(pages, rules).collect()] == [*expected.values()] * 2
     assert judge_urls(pages.limit(0), rules).collect() == []
-    assert {
-        row.verdict for row in judge_urls(pages, rules.limit(0), "block").collect()
-    } == {"block"}
+    without_rules = judge_urls(pages, rules.limit(0), default="block")
+    assert {row.verdict for row in without_rules.collect()} == {"block"}
 
 
 def test_trie_and_join_agree_with_trying_every_rule(spark):
@@ -62,7 +61,6 @@ def test_trie_and_join_agree_with_trying_every_rule(spark):
 
 def test_report_on_realistic_pages(spark):
     assert set(reports.url_verdicts(spark, sample_folder()).collect()) == {
-        (
-            page["page_id"], *plain_verdict(page["url"], reports.URL_RULES)
-        ) for page in sample_rows("pages")
+        (page["page_id"], *plain_verdict(page["url"], reports.URL_RULES))
+        for page in sample_rows("pages")
     }
