@@ -10,8 +10,9 @@ shards, so the result is exact.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -35,8 +36,11 @@ SHARD_BYTES = 1 << 16
 # A minimizer with more text than this many shards hold is split up further.
 CROWDED_SHARDS = 4
 
-# Periodic text keeps one minimizer for ever; it is cut into segments of this many windows.
-SEGMENT_WINDOWS = 1 << 14
+# Periodic text keeps one minimizer for ever; it is cut at this many times the usual longest
+# segment.
+LONGEST_SEGMENTS = 128
+
+_SEGMENT = "doc_id long, start long, minimizer long, size long, text binary"
 
 
 class Segments(NamedTuple):
@@ -75,9 +79,9 @@ class Segmenter:
             least, reach = np.minimum(least[:-step], least[step:]), reach + step
 
         last_starts = texts.bounds[1:] - self.length
-        sizes = np.diff(texts.bounds)
-        row, part = ranges(np.zeros_like(sizes), -(-sizes // SEGMENT_WINDOWS))
-        forced = np.concatenate((texts.bounds[row] + part * SEGMENT_WINDOWS, last_starts + 1))
+        sizes, longest = np.diff(texts.bounds), LONGEST_SEGMENTS * self.choices
+        row, part = ranges(np.zeros_like(sizes), -(-sizes // longest))
+        forced = np.concatenate((texts.bounds[row] + part * longest, last_starts + 1))
         is_edge = np.append(changes(least), True)
         is_edge[np.clip(forced, 0, len(least))] = True
         edges = np.flatnonzero(is_edge)
@@ -145,38 +149,10 @@ def _repeats_in_shard(shard: pa.Table, length: int) -> pa.Table:
     )
 
 
-def _repeats_in_crowds(segments: DataFrame, segmenter: Segmenter, shard_bytes: int) -> DataFrame:
-    """Repeats among segments that are too many for a shard.
-
-    Equal segments are repeated as a whole and fold into one. The distinct ones then go through the
-    whole search again, as documents of their own with finer minimizers.
-    """
-    segments = segments.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    distinct = store(
-        segments.groupBy("digest", "text")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("doc_id", F.monotonically_increasing_id())
-    )
-    found = distinct.where("copies > 1").selectExpr("digest", "0L AS start", "length(text) AS end")
-    if segmenter.choices > 1:
-        partly = _repeats(distinct.select("doc_id", "text"), segmenter.finer(), shard_bytes)
-    else:
-        partly = _repeats_by_shard(
-            distinct.selectExpr("*", "0L AS start", f"xxhash64(left(text, {segmenter.length})) shard"),
-            segmenter.length,
-        )
-    single = distinct.where("copies = 1").select("doc_id", "digest")
-    found = found.unionByName(partly.join(single, "doc_id").drop("doc_id"))
+def _suffix_sorted(segments: DataFrame, shards: int, length: int) -> DataFrame:
+    shard = F.pmod(F.xxhash64("minimizer"), F.lit(shards)).alias("shard")
     return (
-        Lookup(found)
-        .join(segments.selectExpr("digest", "doc_id", "start AS shift"), ["digest"])
-        .selectExpr("doc_id", "start + shift AS start", "end + shift AS end")
-    )
-
-
-def _repeats_by_shard(segments: DataFrame, length: int) -> DataFrame:
-    return (
-        segments.select("shard", "doc_id", "start", "text")
+        segments.select(shard, "doc_id", "start", "text")
         .groupBy("shard")
         .applyInArrow(
             lambda shard: _repeats_in_shard(shard, length), "doc_id long, start long, end long"
@@ -184,32 +160,66 @@ def _repeats_by_shard(segments: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _repeats(documents: DataFrame, segmenter: Segmenter, shard_bytes: int) -> DataFrame:
-    """Ranges (``doc_id``, ``start``, ``end``) that together cover all repeated windows."""
-    expected = 2 * text_bytes(documents) / (segmenter.choices + 1)
-    shared = repeated_positions(documents, segmenter.minimizers, expected, with_earliest=True)
-    segments, total = store_observed(
-        Lookup(shared)
-        .join(documents, ["doc_id"])
-        .mapInArrow(
-            segmenter.extract, "doc_id long, start long, minimizer long, size long, text binary"
-        ),
-        bytes=F.expr("nvl(sum(size), 1)"),
-    )
-    shard = F.pmod(F.xxhash64("minimizer"), F.lit(math.ceil(total["bytes"] / shard_bytes)))
-    segments = segments.withColumn("shard", shard)
-    crowded = Lookup(
-        segments.groupBy("minimizer")
-        .agg(F.sum("size").alias("bytes"))
-        .where(F.col("bytes") > CROWDED_SHARDS * shard_bytes)
-        .select("minimizer")
-    )
-    if crowded.is_empty:
-        return _repeats_by_shard(segments, segmenter.length)
-    in_crowds, others = (crowded.join(segments, ["minimizer"], how) for how in ("semi", "anti"))
-    return _repeats_by_shard(others, segmenter.length).unionByName(
-        _repeats_in_crowds(in_crowds, segmenter, shard_bytes)
-    )
+def _per_document(repeats: DataFrame) -> DataFrame:
+    """Merge ranges (``doc_id``, ``start``, ``end``) into each document's maximal ``spans``."""
+    listed = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return listed.withColumn("spans", merge_spans("spans"))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Each step returns ranges (``doc_id``, ``start``, ``end``) that cover all repeated windows."""
+
+    segmenter: Segmenter
+    shard_bytes: int
+
+    def in_documents(self, documents: DataFrame) -> DataFrame:
+        """Cut out the segments whose minimizer is not unique, and search those."""
+        cutter = self.segmenter
+        expected = 2 * text_bytes(documents) / (cutter.choices + 1)
+        shared = repeated_positions(documents, cutter.minimizers, expected, with_earliest=True)
+        segments = Lookup(shared).join(documents, ["doc_id"]).mapInArrow(cutter.extract, _SEGMENT)
+        segments, total = store_observed(segments, bytes=F.expr("nvl(sum(size), 1)"))
+        shards = math.ceil(total["bytes"] / self.shard_bytes)
+        return self._in_segments(segments, shards, partial(self._in_crowds, shards=shards))
+
+    def _in_segments(self, segments: DataFrame, shards: int, if_crowded: Callable) -> DataFrame:
+        """Sort the segments in shards, but hand on those of minimizers that have too many."""
+        crowded = Lookup(
+            segments.groupBy("minimizer")
+            .agg(F.sum("size").alias("bytes"))
+            .where(F.col("bytes") > CROWDED_SHARDS * self.shard_bytes)
+            .select("minimizer")
+        )
+        if crowded.is_empty:
+            return _suffix_sorted(segments, shards, self.segmenter.length)
+        crowds, others = (crowded.join(segments, ["minimizer"], how) for how in ("semi", "anti"))
+        return _suffix_sorted(others, shards, self.segmenter.length).union(if_crowded(crowds))
+
+    def _in_crowds(self, segments: DataFrame, shards: int) -> DataFrame:
+        """Fold equal segments, which are repeated as a whole, and search the distinct ones."""
+        segments = segments.withColumn("digest", F.unhex(F.sha2("text", 256)))
+        distinct = store(
+            segments.groupBy("digest", "minimizer", "size", "text")
+            .agg(F.count("*").alias("copies"))
+            .selectExpr("*", "monotonically_increasing_id() AS doc_id", "0L AS start")
+        )
+        partly = self._in_segments(distinct, shards, partial(self._finer, shards=shards))
+        spans = "IF(copies > 1, array(struct(start, size AS end)), spans) AS spans"
+        found = distinct.join(_per_document(partly), "doc_id", "left").selectExpr("digest", spans)
+        return (
+            Lookup(found.where("spans IS NOT NULL"))
+            .join(segments.selectExpr("digest", "doc_id", "start AS shift"), ["digest"])
+            .select("doc_id", "shift", F.inline("spans"))
+            .selectExpr("doc_id", "start + shift AS start", "end + shift AS end")
+        )
+
+    def _finer(self, distinct: DataFrame, shards: int) -> DataFrame:
+        """Split a crowd of distinct segments up, as documents of their own, by finer minimizers."""
+        if self.segmenter.choices == 1:
+            return _suffix_sorted(distinct, shards, self.segmenter.length)
+        finer = _Search(self.segmenter.finer(), self.shard_bytes)
+        return finer.in_documents(distinct.select("doc_id", "text"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,14 +252,9 @@ def remove_repeated_bytes(
     if length < 1:
         raise ValueError("A repeated string needs at least one byte.")
     documents = distinct_documents(documents)
-    spans = (
-        _repeats(documents, Segmenter(length, math.ceil(length / 3)), shard_bytes)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        .withColumn("spans", merge_spans("spans"))
-    )
+    search = _Search(Segmenter(length, math.ceil(length / 3)), shard_bytes)
     return (
-        Lookup(spans)
+        Lookup(_per_document(search.in_documents(documents)))
         .join(documents, ["doc_id"], "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .mapInArrow(
