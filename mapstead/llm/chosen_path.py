@@ -15,17 +15,17 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from mapstead.functions.batch import LONG, batch_function
 from mapstead.functions.graphs import local_components
-from mapstead.functions.ragged import ranges, steps
+from mapstead.functions.ragged import STEP_ELEMENTS, ranges, steps
 from mapstead.llm.spans import flattened
 from mapstead.llm.text import Texts, mix
 from mapstead.operators.skew import Lookup
-from mapstead.settings import ROWS_PER_TASK
-from mapstead.workspace import store
+from mapstead.workspace import store, store_observed
 
 SKETCH_TOKENS = 128
 
@@ -35,6 +35,9 @@ TOKENS_PER_STEP = 4
 # The recall is planned for pairs that are this many steps from a small node; most need only one.
 PLANNED_STEPS = 3
 
+# A link between sets a and b or, with a node and a sketch, a set a that goes on from that node.
+_FOUND = pa.schema({"a": pa.int64(), "b": pa.int64(), "node": pa.int64(), "sketch": pa.binary()})
+
 _PERMUTATIONS = mix(np.arange(SKETCH_TOKENS)).astype(np.uint32) | 1
 
 
@@ -49,12 +52,6 @@ def _tokens(column: pa.Array) -> np.ndarray:
     return Texts.of(column).data.view(np.uint16).reshape(-1, SKETCH_TOKENS)
 
 
-@batch_function(LONG)
-def _distance(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-    """The number of places in which two sketches differ."""
-    return pa.array((_tokens(lefts) != _tokens(rights)).sum(axis=1))
-
-
 @dataclass(frozen=True)
 class Forest:
     """Trees that bring a pair of sets at the ``threshold`` together with probability ``recall``."""
@@ -88,88 +85,99 @@ class Forest:
         return 0
 
     def branch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The children (``node``, ``doc_id``) that each set goes to from its ``nodes``."""
+        """Send each member from its ``nodes`` to the children that its ``tokens`` choose."""
         for members in batches:
-            tokens = _tokens(members["sketch"])
+            tokens = _tokens(members["tokens"])
             row, node = flattened(members["nodes"])
             row = np.repeat(row, self.branches)
             branch = np.arange(self.branches, dtype=np.uint64)
             path = mix(mix(node.to_numpy())[:, None] + branch).ravel()
             for _ in range(TOKENS_PER_STEP):
                 path = mix(path + tokens[row, path % SKETCH_TOKENS])
-            doc_id = members["doc_id"].take(row)
-            yield pa.record_batch({"node": path.view(np.int64), "doc_id": doc_id})
-
-    def compare_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs among each small node's ``members`` whose sketches are within reach."""
-        for leaves in batches:
-            leaf, members = flattened(leaves["members"])
-            ids, sketch = members.flatten()
-            tokens, following = _tokens(sketch), np.arange(1, len(leaf) + 1)
-            partners = np.searchsorted(leaf, leaf, "right") - following
-            for step in steps(partners * SKETCH_TOKENS):
-                first, second = ranges(following[step], partners[step])
-                first += step.start
-                near = (tokens[first] != tokens[second]).sum(axis=1) <= self.reach
-                yield pa.record_batch({"a": ids.take(first[near]), "b": ids.take(second[near])})
-
-
-def _links_in_leaves(members: DataFrame, forest: Forest) -> DataFrame:
-    max_links = ROWS_PER_TASK(members.sparkSession)
-    return (
-        members.groupBy("node")
-        .agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
-        .select("members")
-        .mapInArrow(
-            lambda leaves: local_components(forest.compare_all(leaves), max_links),
-            "node long, component long",
+            children = members.drop_columns(["nodes", "tokens"]).take(row)
+            yield children.add_column(0, "node", pa.array(path.view(np.int64)))
+
+    def compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links among the ``members`` of small nodes and of parts of large ones; see ``_FOUND``."""
+        for nodes in batches:
+            is_small = nodes["pivot"].is_null()
+            for stars in local_components(self._compare_all(nodes.filter(is_small)), STEP_ELEMENTS):
+                yield _found(*stars.columns)
+            yield from self._compare_with_pivot(nodes.filter(pc.invert(is_small)))
+
+    def _compare_all(self, leaves: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        leaf, members = flattened(leaves["members"])
+        ids, sketch = members.flatten()
+        tokens, following = _tokens(sketch), np.arange(1, len(leaf) + 1)
+        partners = np.searchsorted(leaf, leaf, "right") - following
+        for step in steps(partners * SKETCH_TOKENS):
+            first, second = ranges(following[step], partners[step])
+            first += step.start
+            near = (tokens[first] != tokens[second]).sum(axis=1) <= self.reach
+            yield pa.record_batch({"a": ids.take(first[near]), "b": ids.take(second[near])})
+
+    def _compare_with_pivot(self, parts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Members within a radius of the pivot leave the tree, and the others go on.
+
+        By the triangle inequality, every partner of one that leaves is within ``reach`` beyond that
+        radius. All of those are linked to the pivot, so no pair is lost.
+        """
+        part, members = flattened(parts["members"])
+        ids, sketch = members.flatten()
+        tokens, pivots = _tokens(sketch), parts["pivot"].take(part)
+        distance = (tokens != tokens[ids.to_numpy() == pivots.to_numpy()][part]).sum(axis=1)
+        radius = ((1 - self.threshold) * SKETCH_TOKENS + self.reach) / 2
+        yield _found(ids, pivots).filter(distance <= radius + self.reach)
+        yield _found(ids, ids, parts["node"].take(part), sketch).filter(distance > radius)
+
+
+def _found(*columns: pa.Array) -> pa.RecordBatch:
+    nulls = (pa.nulls(len(columns[0]), kind) for kind in _FOUND.types[len(columns) :])
+    return pa.record_batch([*columns, *nulls], _FOUND)
+
+
+def _shared_nodes(children: DataFrame, sets: DataFrame, leaf_size: int) -> DataFrame:
+    """The ``members`` of each node with several. A large one comes in parts with its pivot."""
+    pivot = F.min_by("doc_id", F.xxhash64("doc_id", "node"))
+    nodes = (
+        children.groupBy("node")
+        .agg(F.count("*").alias("size"), pivot.alias("pivot"))
+        .where("size > 1")
+        .selectExpr(
+            "node",
+            f"ceil(size / {leaf_size}) AS parts",
+            f"IF(size > {leaf_size}, pivot, NULL) AS pivot",
         )
-        .toDF("a", "b")
     )
-
-
-def _peel(
-    members: DataFrame, pivots: DataFrame, sets: DataFrame, forest: Forest
-) -> tuple[DataFrame, DataFrame]:
-    """Take the members near each large node's pivot out: (links, the members that go on).
-
-    By the triangle inequality, every partner of a member that leaves is within ``reach`` of the
-    farthest one's distance from the pivot. All of those are linked to it, so no pair is lost.
-    """
-    pivots = Lookup(pivots.join(sets, "doc_id").selectExpr("node", "sketch AS pivot_sketch"))
-    measured = store(
-        pivots.join(members.join(sets, "doc_id"), ["node"]).select(
-            "node", "doc_id", "pivot", _distance("sketch", "pivot_sketch").alias("distance")
-        )
+    members = Lookup(nodes).join(children, ["node"])
+    if "sketch" not in members.columns:
+        members = members.join(sets, "doc_id")
+    parts = "IF(doc_id = pivot, sequence(0, parts - 1), array(pmod(xxhash64(doc_id), parts)))"
+    return (
+        members.withColumn("part", F.explode(F.expr(parts)))
+        .groupBy("node", "part", "pivot")
+        .agg(F.collect_list(F.struct("doc_id", "sketch")).alias("members"))
     )
-    leaving = F.col("distance") <= ((1 - forest.threshold) * SKETCH_TOKENS + forest.reach) / 2
-    radii = measured.where(leaving).groupBy("node").agg(F.max("distance").alias("radius"))
-    within_reach = F.col("distance") <= F.col("radius") + forest.reach
-    links = Lookup(radii).join(measured, ["node"], condition=within_reach)
-    staying = measured.where(~leaving).groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
-    return links.selectExpr("doc_id AS a", "pivot AS b"), staying.join(sets, "doc_id")
 
 
 def candidate_links(sets: DataFrame, forest: Forest) -> DataFrame:
     """Links (``a``, ``b``) that connect the similar ones of stored (``doc_id``, ``sketch``).
 
     They also connect some that are not. Their number is linear in the sets however alike these
-    are, because a node reports a spanning forest of its pairs.
+    are, because a node reports a spanning forest of its pairs. Nearly all sets are alone after the
+    first step, so that one moves only ids.
     """
-    found = []
-    members = sets.withColumn("nodes", F.lit(list(range(forest.trees))))
-    pivot = F.min_by("doc_id", F.xxhash64("doc_id", "node")).alias("pivot")
-    is_large = F.col("size") > forest.leaf_size
+    links = []
+    roots = F.lit(list(range(forest.trees))).alias("nodes")
+    members = sets.select(roots, F.col("sketch").alias("tokens"), "doc_id")
     while True:
-        children = store(members.mapInArrow(forest.branch, "node long, doc_id long"))
-        nodes = Lookup(
-            children.groupBy("node").agg(F.count("*").alias("size"), pivot).where("size > 1"),
-            large=F.count_if(is_large),
-        )
-        members = nodes.join(children, ["node"])
-        found.append(_links_in_leaves(members.where(~is_large).join(sets, "doc_id"), forest))
-        if not nodes.metrics["large"]:
-            return reduce(DataFrame.union, found)
-        pivots = nodes.rows.where(is_large).selectExpr("node", "pivot AS doc_id")
-        links, members = _peel(members.where(is_large), pivots, sets, forest)
-        found.append(links)
+        carried = members.drop("nodes", "tokens").schema.toDDL()
+        children = store(members.mapInArrow(forest.branch, f"node long, {carried}"))
+        found = _shared_nodes(children, sets, forest.leaf_size)
+        found = found.mapInArrow(forest.compare, from_arrow_schema(_FOUND))
+        found, count = store_observed(found, going_on=F.count("node"))
+        links.append(found.select("a", "b"))
+        if not count["going_on"]:
+            return reduce(DataFrame.union, links)
+        going_on = found.where("node IS NOT NULL")
+        members = going_on.selectExpr("array(node) nodes", "sketch tokens", "a doc_id", "sketch")

@@ -16,7 +16,7 @@ def distinct_documents(rows: DataFrame, *carried: str) -> DataFrame:
     rows = rows.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carried)
     rows = rows.where("doc_id IS NOT NULL")
     repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
+    if not repeated.count():
         return rows
     repeated = Lookup(repeated)
     folded = (

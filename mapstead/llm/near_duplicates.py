@@ -23,7 +23,7 @@ from mapstead.llm.corpus import distinct_documents
 from mapstead.llm.text import chunks, matrix_column, shingles
 from mapstead.operators.components import connected_components
 from mapstead.operators.skew import Lookup, with_group_totals
-from mapstead.workspace import store, store_observed
+from mapstead.workspace import store
 
 BLOCK_SHINGLES = 1 << 19
 
@@ -100,9 +100,8 @@ def linked_sets(elements: np.ndarray, bounds: np.ndarray, threshold: Fraction) -
     return label
 
 
-def _components(links: DataFrame, name: str) -> DataFrame:
-    links = links.where("a != b").withColumn("district", F.col("b"))
-    return connected_components(links).toDF("doc_id", name)
+def _components(links: DataFrame, name: str) -> Lookup:
+    return Lookup(connected_components(links).toDF("doc_id", name))
 
 
 def _dealt(blocks: str) -> Column:
@@ -117,49 +116,50 @@ class _Confirmation:
     width: int
     block_shingles: int
 
-    def components(self, candidates: DataFrame, documents: DataFrame) -> DataFrame:
-        """The exact ``component`` of the candidates (``doc_id``, ``group``) that have any link.
+    def components(self, candidates: DataFrame, documents: DataFrame) -> Lookup:
+        """The exact ``component`` of each linked candidate (``doc_id``, ``group``, ``weight``).
 
         Each task gets two consecutive blocks of a group, which is all of nearly every group. In a
         larger crowd of near copies, that chain already connects most members. Only the strays that
         it leaves outside the largest component must then meet every block.
         """
-        members, largest = store_observed(
-            with_group_totals(store(candidates), "group", self._blocks().alias("blocks")),
-            blocks=F.expr("nvl(max(blocks), 0)"),
-        )
-        texts = Lookup(members).join(documents, ["doc_id"]).withColumn("block", _dealt("blocks"))
-        chain = F.expr("explode(sequence(greatest(block - 1, 0), least(block, greatest(blocks - 2, 0))))")
-        links = self._compare(texts.withColumn("link", chain), "group", "link")
-        if largest["blocks"] <= 2:
-            return _components(links, "component")
-
-        chained = store(_components(links, "component"))
-        strays = self._strays(members.where("blocks > 2"), chained)
-        shifts = Lookup(strays.groupBy("group").agg(self._blocks().alias("shifts")))
-        if shifts.is_empty:
+        sizes = candidates.groupBy("group").agg(self._blocks(F.sum("weight")).alias("blocks"))
+        sizes = Lookup(sizes, most=F.expr("nvl(max(blocks), 0)"))
+        members = Lookup(sizes.join(candidates, ["group"]))
+        texts = members.join(documents, ["doc_id"]).withColumn("block", _dealt("blocks"))
+        chain = "explode(sequence(greatest(block - 1, 0), least(block, greatest(blocks - 2, 0))))"
+        links = self._compare(texts.withColumn("link", F.expr(chain)), "group", "link")
+        chained = _components(links, "component")
+        if sizes.metrics["most"] <= 2:
+            return chained
+
+        def placed(rows: DataFrame) -> DataFrame:
+            rows = chained.join(rows, ["doc_id"], "left")
+            return rows.withColumn("component", F.coalesce("component", "doc_id"))
+
+        divided = Lookup(self._with_strays(placed(members.rows.where("blocks > 2"))))
+        if divided.is_empty:
             return chained
-        texts = store(shifts.join(texts, ["group"]))
+        texts = store(placed(divided.join(texts, ["group"])))
         hosts = texts.withColumn("shift", F.expr("explode(sequence(0, shifts - 1))"))
-        visitors = (
-            texts.join(strays, "doc_id", "left_semi")
+        strays = (
+            texts.where("component != main")
             .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
             .withColumn("shift", _dealt("shifts"))
         )
-        links = self._compare(hosts.unionByName(visitors), "group", "block", "shift")
-        return _components(links.union(chained), "component")
+        links = self._compare(hosts.unionByName(strays), "group", "block", "shift")
+        return _components(links.union(chained.rows), "component")
 
-    def _blocks(self) -> Column:
-        return F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT) / self.block_shingles)
+    def _blocks(self, weight: Column) -> Column:
+        return F.ceil(weight / self.block_shingles)
 
-    @staticmethod
-    def _strays(members: DataFrame, components: DataFrame) -> DataFrame:
-        """The members outside the largest component of their group."""
-        members = members.join(components, "doc_id", "left")
-        members = store(members.withColumn("component", F.coalesce("component", "doc_id")))
-        main = F.expr("max(struct(count, component)).component AS main")
-        mains = Lookup(members.groupBy("group", "component").count().groupBy("group").agg(main))
-        return mains.join(members, ["group"], condition=F.expr("component != main"))
+    def _with_strays(self, members: DataFrame) -> DataFrame:
+        """The groups with members outside their ``main`` component, and the blocks those fill."""
+        main = F.max(F.struct("weight", "component"))
+        shifts = self._blocks(F.sum("weight") - main["weight"]).alias("shifts")
+        components = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+        groups = components.groupBy("group").agg(main["component"].alias("main"), shifts)
+        return groups.where("shifts > 0")
 
     def _compare(self, texts: DataFrame, *cell: str) -> DataFrame:
         width, threshold = self.width, self.threshold
@@ -215,9 +215,9 @@ def near_duplicates(
     originals = sketched.where("doc_id = original AND n_shingles > 0")
 
     links = candidate_links(originals.select("doc_id", "sketch"), Forest(threshold, recall))
-    candidates = _components(links, "group").join(originals.select("doc_id", "n_shingles"), "doc_id")
-    linked = store(exact.components(candidates, documents))
-    named = with_group_totals(linked, "component", F.min("doc_id").alias("least"))
+    weights = originals.select("doc_id", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"))
+    linked = exact.components(_components(links, "group").join(weights, ["doc_id"]), documents)
+    named = with_group_totals(linked.rows, "component", F.min("doc_id").alias("least"))
     return (
         Lookup(named.selectExpr("doc_id AS original", "least"))
         .join(sketched.drop("sketch"), ["original"], "left")
