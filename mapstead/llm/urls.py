@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mapstead.functions.batch import INT, batch_function, record
 from mapstead.operators.skew import Lookup
+from mapstead.settings import BROADCAST_BYTES
 
 # A rule as (length, verdict, text). Of those that fit, the greatest wins; "block" follows "allow".
 Rule = tuple[int, str, str]
@@ -17,6 +18,9 @@ Rule = tuple[int, str, str]
 # so they cannot be confused. Rules hang under _RULES, by what follows the last slash of their path.
 _RULES = ""
 
+# A trie of dictionaries takes about this many times the memory of its rules as rows.
+TRIE_EXPANSION = 6
+
 _URL = r"://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -118,7 +122,7 @@ def judge_urls(
             domain.alias("domain"), prefix.alias("prefix"), best.alias("best")
         )
     )
-    if rules.is_small:
+    if TRIE_EXPANSION * rules.metrics["size"] <= BROADCAST_BYTES(pages.sparkSession):
         matched = _match_in_trie(addresses, rules.rows)
     else:
         matched = _match_by_join(addresses, rules)
