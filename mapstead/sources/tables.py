@@ -333,7 +333,7 @@ class ClusteredTable(StoredTable):
     def scan_files(self, choose: Callable[[DataFrame], DataFrame]) -> PartialScan:
         """Read only the files whose rows of the manifest ``choose`` returns.
 
-        Their names go to the driver, as those of any scan do for Spark to plan it.
+        Their names are collected, as those of any scan must be for Spark to plan it.
         """
         version = self.versions.current()
         if not version.parts:
