@@ -1,10 +1,22 @@
 """Tables of documents: one row for each id, and their size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mapstead.operators.skew import Lookup
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4_000_000
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand text to Python a few megabytes at a time, unless it says otherwise.
+
+    Spark's default is 64 MB, of which each task holds several copies outside the JVM's heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
 
 def distinct_documents(rows: DataFrame, *carried: str) -> DataFrame:
     """One row for each non-null ``doc_id``, with its ``text`` and the ``carried`` columns.
@@ -12,6 +24,7 @@ def distinct_documents(rows: DataFrame, *carried: str) -> DataFrame:
     Of rows that share an id, the greatest in the order of these columns stays. Only the ids are
     read to find them, so a table without any is not shuffled.
     """
+    prefer_small_batches(rows.sparkSession)
     values = ["text", *carried]
     rows = rows.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *carried)
     rows = rows.where("doc_id IS NOT NULL")
