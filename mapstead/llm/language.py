@@ -6,7 +6,7 @@ of the second step see only two related languages, so they learn just what tells
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from mapstead.functions.batch import DOUBLE, batch_function, record
 from mapstead.functions.ragged import offsets, struct
 from mapstead.llm.text import Texts, binary_column, slices
 from mapstead.operators.skew import Lookup
+from mapstead.workspace import store
 
 UNDETERMINED = "und"
 
@@ -173,6 +174,28 @@ def _has_letter(text: Column | str) -> Column:
     return F.rlike(text, F.lit(r"\p{L}"))
 
 
+def _sample(documents: DataFrame, size: int) -> tuple[list[SparseRow], np.ndarray]:
+    """The features and languages of at most ``size`` labelled documents, in a fixed order."""
+    labelled = documents.select("doc_id", "text", "lang").where("lang IS NOT NULL")
+    counts = Lookup(labelled.groupBy("lang").count(), languages=F.count("*"))
+    share = size / max(counts.metrics["languages"], 1)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52) * F.col("count")
+    drawn = store(
+        counts.join(labelled, ["lang"])
+        .where((place < share) & _has_letter("text"))
+        .select(place.alias("place"), "lang", _sparse_features("text").alias("features"))
+        .selectExpr("place", "lang", "monotonically_increasing_id() AS row", "features.*")
+    )
+    first = drawn.orderBy("place", "lang").limit(size).select("row")
+    sample = drawn.join(F.broadcast(first), "row").toArrow()
+    order = pc.sort_indices(sample, [("place", "ascending"), ("lang", "ascending")]).to_numpy()
+    rows = [
+        (np.frombuffer(index.as_buffer(), np.uint16), np.frombuffer(values.as_buffer(), np.float32))
+        for index, values in zip(sample["indices"], sample["values"])
+    ]
+    return [rows[i] for i in order], np.array(sample["lang"].to_pylist(), object)[order]
+
+
 def fit_identifier(
     documents: DataFrame,
     sample_size: int = 6_000,
@@ -180,30 +203,12 @@ def fit_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` and the ``lang`` of at most ``sample_size`` documents.
 
-    The sample is drawn by a hash of ``doc_id`` and shared evenly among the languages. It goes
-    to the driver at up to 96 kB a document, typically a tenth of that. Rows without a language
+    The sample is drawn by a hash of ``doc_id`` and shared evenly among the languages. It is
+    collected, at up to 96 kB a document, typically a tenth of that. Rows without a language
     or a letter teach nothing. A language not listed in ``families`` is a family of its own.
     """
-    labelled = documents.select("doc_id", "text", "lang").where("lang IS NOT NULL")
-    sizes = Lookup(labelled.groupBy("lang").count(), languages=F.count("*"))
-    share = sample_size / max(sizes.metrics["languages"], 1)
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52) * F.col("count")
-    sample = (
-        sizes.join(labelled, ["lang"])
-        .where((place < share) & _has_letter("text"))
-        .select(place.alias("place"), "lang", _sparse_features("text").alias("features"))
-        .select("place", "lang", "features.*")
-        .orderBy("place", "lang", "values")
-        .limit(sample_size)
-        .toArrow()
-    )
-    indices, values = Texts.of(sample["indices"]), Texts.of(sample["values"])
-    rows = [
-        (indices.data.view(np.uint16)[start:end], values.data.view(np.float32)[start:end])
-        for start, end in pairwise(indices.bounds // 2)
-    ]
+    rows, language = _sample(documents, sample_size)
     family_of = {code: name for name, codes in families.items() for code in codes}
-    language = np.array(sample["lang"].to_pylist(), object)
     family = np.array([family_of.get(code, code) for code in language], object)
     within = {
         name: _OneVersusOne.fit(rows, language, np.unique(language[family == name]))
