@@ -110,9 +110,11 @@ class _Vocabulary:
 
 
 def _vocabulary(counts: DataFrame, all_words: int, texts: int, named_words: int) -> _Vocabulary:
-    """Words are common if no more than fit the broadcast limit can be that frequent."""
+    """The common words are the named ones, and those so frequent that all such fit a broadcast."""
     most = max(1, BROADCAST_BYTES(counts.sparkSession) // BYTES_PER_COMMON_WORD)
-    common = counts.where(F.col("seen") >= all_words / most).drop("seen").toArrow()
+    frequent = F.col("seen") >= all_words / most
+    to_name = counts.orderBy(F.desc("count"), "word").limit(named_words)
+    common = counts.where(frequent).union(to_name.where(~frequent)).drop("seen").toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
     word, spelling, count = (common[name].to_numpy() for name in ("word", "spelling", "count"))
     by_spelling = np.ones(SPELLINGS)
