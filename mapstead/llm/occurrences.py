@@ -13,7 +13,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mapstead.functions.ragged import changes, offsets
 from mapstead.llm.text import Texts, binary_column, chunks, gathered, mix
@@ -22,6 +21,8 @@ from mapstead.settings import ROWS_PER_TASK
 # The key of an occurrence that is already known to be a repeat. All other keys are made odd.
 _SETTLED = 0
 
+_PACKED = {"doc_ids": np.int64, "positions": np.int32, "keys": np.uint64}
+
 
 class Occurrences(NamedTuple):
     """Positions with two hashes of their content: ``route`` picks a bucket, ``key`` is compared.
@@ -44,6 +45,19 @@ def _sharing(doc_id: np.ndarray, position: np.ndarray, key: np.ndarray) -> np.nd
     return shared[np.lexsort((position[shared], doc_id[shared], key[shared]))]
 
 
+def _packed(route: np.ndarray, buckets: int, *arrays: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket that a route leads to, with its share of the ``_PACKED`` arrays."""
+    bucket = (mix(route) % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    bounds = np.append(np.flatnonzero(changes(bucket[order])), len(order))
+    shares = {name: binary_column(array[order], bounds) for name, array in zip(_PACKED, arrays)}
+    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]].astype(np.int64), **shares})
+
+
+def _unpacked(bucket: pa.Table) -> list[np.ndarray]:
+    return [Texts.of(bucket[name]).data.view(_PACKED[name]) for name in bucket.column_names[1:]]
+
+
 def _into_buckets(
     batches: Iterator[pa.RecordBatch], find: Callable, buckets: int, batch_size: int
 ) -> Iterator[pa.RecordBatch]:
@@ -53,27 +67,20 @@ def _into_buckets(
         shared = _sharing(doc_id, position, key)
         settled = shared[2:][key[shared[2:]] == key[shared[:-2]]]
         key[settled], route[settled] = _SETTLED, doc_id[settled]
-        bucket = (mix(route) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        bounds = np.append(np.flatnonzero(changes(bucket[order])), len(order))
-        yield pa.record_batch(
-            {
-                "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
-                "doc_ids": binary_column(doc_id[order], bounds),
-                "positions": binary_column(position[order].astype(np.int32), bounds),
-                "keys": binary_column(key[order], bounds),
-            }
-        )
+        yield _packed(route, buckets, doc_id, position.astype(np.int32), key)
 
 
-def _repeats_in_bucket(bucket: pa.Table, with_earliest: bool) -> pa.Table:
-    doc_id = Texts.of(bucket["doc_ids"]).data.view(np.int64)
-    position = Texts.of(bucket["positions"]).data.view(np.int32)
-    key = Texts.of(bucket["keys"]).data.view(np.uint64)
+def _repeats_in_bucket(bucket: pa.Table, buckets: int, with_earliest: bool) -> pa.Table:
+    """The repeats among a bucket's occurrences, dealt anew by document."""
+    doc_id, position, key = _unpacked(bucket)
     repeats = key == _SETTLED
     shared = _sharing(doc_id, position, key)
     repeats[shared if with_earliest else shared[~changes(key[shared])]] = True
-    doc_id, position = doc_id[repeats], position[repeats]
+    return pa.table(_packed(doc_id[repeats], buckets, doc_id[repeats], position[repeats]))
+
+
+def _per_document(bucket: pa.Table) -> pa.Table:
+    doc_id, position = _unpacked(bucket)
     documents, counts = np.unique(doc_id, return_counts=True)
     positions = pa.ListArray.from_arrays(offsets(counts), position[np.argsort(doc_id)])
     return pa.table({"doc_id": documents, "positions": positions})
@@ -101,9 +108,9 @@ def repeated_positions(
         .mapInArrow(deal, "bucket long, doc_ids binary, positions binary, keys binary")
         .groupBy("bucket")
         .applyInArrow(
-            lambda bucket: _repeats_in_bucket(bucket, with_earliest),
-            "doc_id long, positions array<int>",
+            lambda bucket: _repeats_in_bucket(bucket, buckets, with_earliest),
+            "bucket long, doc_ids binary, positions binary",
         )
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("positions")).alias("positions"))
+        .groupBy("bucket")
+        .applyInArrow(_per_document, "doc_id long, positions array<int>")
     )
