@@ -49,12 +49,28 @@ class _TextEncoder:
         return _ids(encoded), offsets([len(ids) for ids in encoded])
 
 
-class _WordEncoder(_TextEncoder):
-    """Gives the same ids several times faster, by encoding each distinct word only once.
+def _word_bounds(texts: Texts) -> np.ndarray:
+    """Places where a byte-level tokenizer starts afresh, whatever comes before and after.
 
-    A byte-level tokenizer always starts afresh at a space that follows a visible character, so a
-    text can be cut there.
+    It does so at white space after a visible character, after a lone line feed, and at a comma or
+    full stop after an ASCII letter. White space beyond ASCII begins with one of the bytes C2 and E1
+    to E3, so no such character counts as visible here.
     """
+    data = np.pad(texts.data, (3, 1))
+    third_last, second_last, last, this = data[:-3], data[1:-2], data[2:-1], data[3:]
+    after_visible = (last > ord(" ")) & (second_last != 0xC2) & (third_last - 0xE1 > 2)
+    visible = (this > ord(" ")) & (this != 0xC2) & (this - 0xE1 > 2)
+    ends_line = after_visible & (this == ord("\n"))
+    after_letter = (last | 0x20) - ord("a") < 26
+    is_bound = ends_line | after_visible & (this == ord(" "))
+    is_bound |= after_letter & ((this == ord(",")) | (this == ord(".")))
+    is_bound[1:] |= ends_line[:-1] & visible[1:]
+    is_bound[texts.bounds] = True
+    return np.flatnonzero(is_bound)
+
+
+class _WordEncoder(_TextEncoder):
+    """Gives the same ids several times faster, by encoding each distinct word only once."""
 
     def __init__(self, definition: str):
         super().__init__(definition)
@@ -75,22 +91,16 @@ class _WordEncoder(_TextEncoder):
             and not splitter["add_prefix_space"]
             and all(
                 token["content"].isascii()
-                and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
+                and set(token["content"]).isdisjoint(" \n,.")
+                and not (token["lstrip"] or token["rstrip"])
                 for token in settings["added_tokens"]
             )
         )
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = Texts.of(texts)
-        data = texts.data
-        is_cut = np.append(data == ord(" "), True)
-        # White space beyond ASCII has two bytes led by C2, or three led by E1, E2 or E3.
-        is_cut[1:] &= data > ord(" ")
-        is_cut[2:] &= data[:-1] != 0xC2
-        is_cut[3:] &= data[:-2] - 0xE1 > 2
-        is_cut[texts.bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        ids = self._encode_words(binary_column(data, cuts).view(pa.string()))
+        cuts = _word_bounds(texts)
+        ids = self._encode_words(binary_column(texts.data, cuts).view(pa.string()))
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
