@@ -4,19 +4,20 @@ import json
 import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from mapstead.functions.ragged import offsets, ranges
+from mapstead.functions.ragged import marked, offsets, ranges
 from mapstead.llm.corpus import distinct_documents
 from mapstead.llm.text import Texts, binary_column, chunks
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 
 # A task forgets the ids of the words it has seen when they take more memory than this.
 REMEMBERED_BYTES = 1 << 25
@@ -24,6 +25,8 @@ REMEMBERED_BYTES = 1 << 25
 # Words in one call of the tokenizer.
 WORDS_PER_CALL = 512
 
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
+
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -77,7 +80,7 @@ class _WordEncoder(_TextEncoder):
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._forget()
+        self.remembered: list[pa.RecordBatch] = []
 
     @staticmethod
     def suits(definition: str) -> bool:
@@ -100,25 +103,30 @@ class _WordEncoder(_TextEncoder):
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = Texts.of(texts)
         cuts = _word_bounds(texts)
-        ids = self._encode_words(binary_column(texts.data, cuts).view(pa.string()))
+        words = binary_column(texts.data, cuts).view(pa.string()).dictionary_encode()
+        ids = self._look_up(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        if self.words.nbytes + self.word_ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        known = len(self.words)
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        self.words, new = numbered.dictionary, numbered.dictionary[known:]
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, from those remembered or else from the tokenizer."""
+        if sum(part.nbytes for part in self.remembered) > REMEMBERED_BYTES:
+            self.remembered = []
+        known = pa.Table.from_batches(self.remembered, _WORD_IDS)
+        place = pc.index_in(known["word"], words)
+        recalled, place = known["ids"].filter(place.is_valid()), place.drop_null().to_numpy()
+        new = np.flatnonzero(~marked(place, len(words)))
+        self.remembered.append(self._encode(words.take(new)))
+        ids = pa.concat_arrays([*recalled.chunks, self.remembered[-1]["ids"]])
+        return ids.take(np.argsort(np.append(place, new)))
+
+    def _encode(self, words: pa.Array) -> pa.RecordBatch:
         encode = partial(
             self.tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False
         )
-        ids = _ids(encode([list(part)])[0].ids for part in batched(new.to_pylist(), WORDS_PER_CALL))
-        firsts = np.searchsorted(offsets(self.token_bytes[ids]), Texts.of(new).bounds)
-        self.word_ids = pa.concat_arrays([self.word_ids, pa.ListArray.from_arrays(firsts, ids)])
-        return self.word_ids.take(numbered.indices[known:])
-
-    def _forget(self) -> None:
-        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        calls = (words.slice(at, WORDS_PER_CALL) for at in range(0, len(words), WORDS_PER_CALL))
+        ids = _ids(encode([part.to_pylist()])[0].ids for part in calls)
+        firsts = np.searchsorted(offsets(self.token_bytes[ids]), Texts.of(words).bounds)
+        return pa.record_batch([words, pa.ListArray.from_arrays(firsts, ids)], _WORD_IDS)
 
 
 def _pieces(
@@ -128,6 +136,8 @@ def _pieces(
     for documents in chunks(batches, CHUNK_BYTES):
         encode = encode or new_encoder()
         ids, bounds = encode(documents["text"])
+        # Arrow would keep the memory of its word table for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         sizes = np.diff(bounds).astype(np.int64) + 1
         row, piece = ranges(np.zeros_like(sizes), -(-sizes // capacity))
         end = (sizes[row] - 1) % capacity + 1 + piece * capacity
