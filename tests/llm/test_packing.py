@@ -68,7 +68,7 @@ def test_the_bound_sees_more_than_the_total_length():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_sequences_hold_exactly_the_tokenizers_ids(spark, name):
     parts = " ", "  ", "\n", "\xa0", "\u3000", "\x85"
-    parts += "'s", "'", "é", "語", "😀", "a", "7", ".", "<|endoftext|>"
+    parts += "'s", "'", "é", "語", "😀", "a", "7", ".", ",", "<|endoftext|>"
     texts = ["".join(random.Random(seed).choices(parts, k=seed + 2)) for seed in range(150)]
     rows, by_id = with_odd_rows([*texts, " ".join(prose(1, 20_000))])
     packed = pack(token_pieces(frame(spark, rows), tokenizer_file(name), 32, 2), 32)
