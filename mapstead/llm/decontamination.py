@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from mapstead.functions.ragged import lists, ranges, steps, struct
 from mapstead.llm.corpus import distinct_documents, text_bytes
+from mapstead.llm.findings import Findings
 from mapstead.llm.suffix_array import suffix_array
 from mapstead.llm.text import Texts, Words, chunks, is_alphanumeric
-from mapstead.operators.skew import Lookup
 from mapstead.settings import BROADCAST_BYTES
 from mapstead.workspace import store
 
@@ -188,5 +188,5 @@ def drop_contaminated(
     """The documents in which :func:`find_contamination` finds nothing, with ``carried`` columns."""
     documents = distinct_documents(documents, *carried)
     found = _matches(documents.select("doc_id", "text"), benchmark, window)
-    contaminated = Lookup(found.where("size(matches) > 0").select("doc_id"))
-    return contaminated.join(documents, ["doc_id"], "left_anti")
+    contaminated = Findings(found.where("size(matches) > 0").select("doc_id"))
+    return contaminated.join(documents, "left_anti")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from mapstead.functions.ragged import changes, offsets, ranges
 from mapstead.llm.chosen_path import SKETCH_TOKENS, Forest, candidate_links, sketches
 from mapstead.llm.corpus import distinct_documents
+from mapstead.llm.findings import Findings
 from mapstead.llm.text import chunks, matrix_column, shingles
 from mapstead.operators.components import connected_components
 from mapstead.operators.skew import Lookup, with_group_totals
@@ -125,8 +126,8 @@ class _Confirmation:
         """
         sizes = candidates.groupBy("group").agg(self._blocks(F.sum("weight")).alias("blocks"))
         sizes = Lookup(sizes, most=F.expr("nvl(max(blocks), 0)"))
-        members = Lookup(sizes.join(candidates, ["group"]))
-        texts = members.join(documents, ["doc_id"]).withColumn("block", _dealt("blocks"))
+        members = Findings(sizes.join(candidates, ["group"]))
+        texts = members.join(documents).withColumn("block", _dealt("blocks"))
         chain = "explode(sequence(greatest(block - 1, 0), least(block, greatest(blocks - 2, 0))))"
         links = self._compare(texts.withColumn("link", F.expr(chain)), "group", "link")
         chained = _components(links, "component")
@@ -230,4 +231,4 @@ def drop_near_duplicates(documents: DataFrame, *carried: str, **options) -> Data
     """The documents that :func:`near_duplicates` keeps, with their ``carried`` columns."""
     documents = distinct_documents(documents, *carried)
     dropped = near_duplicates(documents, **options).where("NOT kept").select("doc_id")
-    return Lookup(dropped).join(documents, ["doc_id"], "left_anti")
+    return Findings(dropped).join(documents, "left_anti")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from mapstead.functions.ragged import changes, offsets, ranges, steps
 from mapstead.llm.corpus import distinct_documents, text_bytes
+from mapstead.llm.findings import Findings
 from mapstead.llm.occurrences import Occurrences, repeated_positions
 from mapstead.llm.spans import covered, flattened, merge_spans, merged
 from mapstead.llm.suffix_array import suffix_array
@@ -178,7 +179,7 @@ class _Search:
         cutter = self.segmenter
         expected = 2 * text_bytes(documents) / (cutter.choices + 1)
         shared = repeated_positions(documents, cutter.minimizers, expected, with_earliest=True)
-        segments = Lookup(shared).join(documents, ["doc_id"]).mapInArrow(cutter.extract, _SEGMENT)
+        segments = Findings(shared).join(documents).mapInArrow(cutter.extract, _SEGMENT)
         segments, total = store_observed(segments, bytes=F.expr("nvl(sum(size), 1)"))
         shards = math.ceil(total["bytes"] / self.shard_bytes)
         return self._in_segments(segments, shards, partial(self._in_crowds, shards=shards))
@@ -254,8 +255,8 @@ def remove_repeated_bytes(
     documents = distinct_documents(documents)
     search = _Search(Segmenter(length, math.ceil(length / 3)), shard_bytes)
     return (
-        Lookup(_per_document(search.in_documents(documents)))
-        .join(documents, ["doc_id"], "left")
+        Findings(_per_document(search.in_documents(documents)))
+        .join(documents, "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .mapInArrow(
             _cut,

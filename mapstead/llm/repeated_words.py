@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from mapstead.functions.batch import batch_function
 from mapstead.functions.ragged import marked, offsets, ranges
 from mapstead.llm.corpus import distinct_documents, text_bytes
+from mapstead.llm.findings import Findings
 from mapstead.llm.occurrences import Occurrences, repeated_positions
 from mapstead.llm.spans import SPANS, covered, flattened, span_column
 from mapstead.llm.text import RunHasher, Texts, Words, chunks
-from mapstead.operators.skew import Lookup
 
 # Perfect difference sets (Singer, 1938), which are the smallest covers, by their period.
 COVERS = {
@@ -98,12 +98,12 @@ def _repeated_spans(documents: DataFrame, window: int) -> DataFrame:
     anchors = share * text_bytes(documents) / BYTES_PER_WORD
     shared = repeated_positions(documents, anchoring.anchors, anchors, with_earliest=True)
     window_starts = _spans_around(anchoring.period - 1, 1)("positions")
-    anchored = Lookup(
+    anchored = Findings(
         shared.select("doc_id", window_starts.alias("anchored")),
         windows=F.expr("nvl(sum(aggregate(anchored, 0L, (n, s) -> n + s.end - s.start)), 0)"),
     )
     later = repeated_positions(
-        anchored.join(documents, ["doc_id"]),
+        anchored.join(documents),
         anchoring.extensions,
         anchored.metrics["windows"],
         with_earliest=False,
@@ -144,8 +144,8 @@ def remove_repeated_words(documents: DataFrame, window: int = 20) -> DataFrame:
         raise ValueError("A window needs at least one word.")
     documents = distinct_documents(documents)
     return (
-        Lookup(_repeated_spans(documents, window))
-        .join(documents, ["doc_id"], "left")
+        Findings(_repeated_spans(documents, window))
+        .join(documents, "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .mapInArrow(
             _cut,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from mapstead.functions.batch import with_column
 from mapstead.llm.corpus import distinct_documents
+from mapstead.llm.findings import Findings
 from mapstead.llm.personal_data import identifiers, matches, once, replaced, with_slicer
 from mapstead.operators.skew import Lookup
 from mapstead.workspace import store
@@ -171,8 +172,8 @@ def sanitise(documents: DataFrame, *carried: str, policy: Policy = Policy()) ->
     exposed = revealing.join(exposed, ["doc_id"], "left")
     spans = exposed.select("doc_id", _spans(policy).alias("_spans"))
     return (
-        Lookup(spans)
-        .join(documents, ["doc_id"], "left")
+        Findings(spans)
+        .join(documents, "left")
         .withColumn("text", replaced(F.col("text"), F.col("_spans")))
         .withColumn("spans", F.coalesce("_spans", F.array()))
         .drop("_spans")
