@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from mapstead.functions.batch import with_column
 from mapstead.functions.boxes import SIDES
 from mapstead.functions.curve import with_curve_position
-from mapstead.operators.ranking import top_per_group
-from mapstead.settings import ROWS_PER_FILE
+from mapstead.operators.ranking import top_per_group, with_ordinal
+from mapstead.settings import ROWS_PER_FILE, ROWS_PER_TASK
+from mapstead.workspace import store_observed
 
 # Boxes of over half a degree, and of over 16, are kept apart from smaller ones. One huge box would
 # otherwise stretch the envelope of an ordinary file, which could then never be skipped.
@@ -30,9 +31,8 @@ CURVE_BITS, HASH_BITS = 32, 19
 # Small tables are split to keep the cores busy, but not into files of fewer rows than this.
 SMALLEST_FILE_ROWS = 2_000
 
-# How many keys are sampled to find the files' limits: for each file, and in all.
+# How many keys are sampled for each file to find the files' limits.
 SAMPLES_PER_FILE = 200
-MAX_SAMPLES = 10_000_000
 
 # An optional column that tells exact copies of a row apart, so that they can fill several files.
 COPY_COLUMN = "_source_row"
@@ -66,6 +66,21 @@ def _with_map_key(rows: DataFrame) -> DataFrame:
     return on_curve.selectExpr("* EXCEPT (_curve)", f"{place} AS _map_key")
 
 
+def share_limits(keys: DataFrame, about: int, shares: int) -> list[int]:
+    """The keys at which equal shares of the distinct ones meet, for a column of ``about`` so many.
+
+    More keys than one task may hold are sorted by Spark, and only the limits are fetched.
+    """
+    if about <= ROWS_PER_TASK(keys.sparkSession):
+        distinct = np.unique(keys.toArrow()[0])
+        place = np.arange(1, len(distinct))
+        return distinct[1:][place * shares % len(distinct) < shares].tolist()
+    distinct, found = store_observed(keys.toDF("key").distinct(), keys=F.count("*"))
+    begins_share = f"place > 0 AND place * {shares} % {found['keys']} < {shares}"
+    limits = with_ordinal(distinct, ["key"], "place").where(begins_share).select("key")
+    return sorted(limits.toArrow()[0].to_pylist())
+
+
 @dataclass(frozen=True)
 class Clustering:
     """The map keys at which one file ends and the next begins."""
@@ -82,11 +97,10 @@ class Clustering:
         files = file_count(rows.sparkSession, row_count, min_files)
         if files == 1:
             return cls(())
-        fraction = min(files * SAMPLES_PER_FILE, MAX_SAMPLES, row_count) / row_count
-        sample = rows.sample(fraction, seed=1).selectExpr(*SIDES, "rand(2) AS id")
-        keys = _with_map_key(sample).select("_map_key").toArrow()["_map_key"]
-        shares = np.array_split(np.unique(keys), files)
-        return cls([float(share[0]) for share in shares[1:] if share.size])
+        wanted = min(files * SAMPLES_PER_FILE, row_count)
+        sample = rows.sample(wanted / row_count, seed=1).selectExpr(*SIDES, "rand(2) AS id")
+        keys = _with_map_key(sample).select("_map_key")
+        return cls([float(limit) for limit in share_limits(keys, wanted, files)])
 
     def arrange(
         self, rows: DataFrame, folder_key: str | None = None, each_id_once: bool = False

@@ -15,11 +15,11 @@ PAIRS_PER_ROW = 200
 # Sampled rows expected of a key that just fills a task.
 SAMPLES_PER_TASK = 5_000
 
-# Only this many keys, the heaviest, are split, so that their list is safe to broadcast.
-MAX_SPLIT_KEYS = 100_000
-
 WORD_BYTES = 8
 
+# What a slot and its two numbers of parts take in a broadcast.
+SLOT_BYTES = 6 * WORD_BYTES
+
 
 def _bytes_sql(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.StringType | T.BinaryType):
@@ -63,7 +63,14 @@ def join_on(
     return joined if condition is None else joined.where(condition)
 
 
-def _heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _slot_of_key(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:
+    """A hash that both sides agree on, with so few values that a row for each can be broadcast."""
+    keys = left.select(*on).union(right.select(*on)).schema
+    slots = max(1, BROADCAST_BYTES(left.sparkSession) // SLOT_BYTES)
+    return F.pmod(F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in keys)), F.lit(slots))
+
+
+def _heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keys too large for one task, with the number of parts to cut each side into."""
     max_rows = ROWS_PER_TASK(left.sparkSession)
     max_pairs = float(max_rows * PAIRS_PER_ROW)
@@ -77,15 +84,13 @@ def _heavy_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
             F.expr(f"greatest(1, count_if(_left) / {fraction}D) AS _lefts"),
             F.expr(f"greatest(1, count_if(NOT _left) / {fraction}D) AS _rights"),
         )
-        .withColumn("_chunk", F.expr(right_chunk if how == "inner" else "_rights"))
+        .withColumn("_chunk", F.expr(right_chunk))
         .selectExpr(
             *on,
             f"int(ceil(_lefts / least({max_rows}, ceil({max_pairs}D / _chunk)))) AS _left_parts",
             "int(ceil(_rights / _chunk)) AS _right_parts",
         )
         .where("_left_parts > 1 OR _right_parts > 1")
-        .orderBy(F.expr("bigint(_left_parts) * _right_parts").desc())
-        .limit(MAX_SPLIT_KEYS)
     )
 
 
@@ -96,25 +101,43 @@ def salted_join(
     how: str = "inner",
     condition: Column | None = None,
 ) -> DataFrame:
-    """A shuffled inner or left join that spreads each heavy key over many tasks.
+    """A shuffled inner, left, semi or anti join that spreads each heavy key over many tasks.
 
     A sample finds the heavy keys. Their rows are dealt into parts, and every part of one side is
     joined with every part of the other, so the sample affects the balance and never the result.
+    The numbers of parts are kept per hash slot, which bounds their list however many keys are
+    heavy; a light key in such a slot is merely split too.
     """
-    heavy, found = store_observed(_heavy_keys(left, right, on, how), keys=F.count("*"))
-    if not found["keys"]:
+    only_filters = how.endswith(("semi", "anti"))
+    if only_filters:
+        right = right.select(*on).distinct()
+    slot = _slot_of_key(left, right, on)
+    heavy, found = store_observed(
+        _heavy_keys(left, right.limit(0) if only_filters else right, on)
+        .groupBy(slot.alias("_key_slot"))
+        .agg(*(F.max(parts).alias(parts) for parts in ("_left_parts", "_right_parts"))),
+        right_parts=F.expr("nvl(max(_right_parts), 0)"),
+    )
+    if not found["right_parts"]:
         return join_on(left, right.hint("merge"), on, how, condition)
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(F.broadcast(heavy), list(on), "left").select(
+        slotted = rows.withColumn("_key_slot", slot)
+        return slotted.join(F.broadcast(heavy), "_key_slot", "left").select(
             *rows.columns,
             F.pmod(_row_hash(rows), F.expr(f"nvl({own}_parts, 1)")).cast("int").alias(own),
             F.expr(f"explode(sequence(0, nvl({other}_parts, 1) - 1)) AS {other}"),
         )
 
-    left, right = dealt(left, "_left", "_right"), dealt(right, "_right", "_left")
-    joined = join_on(left, right.hint("merge"), [*on, "_left", "_right"], how, condition)
-    return joined.drop("_left", "_right")
+    def joined(how: str) -> DataFrame:
+        sides = dealt(left, "_left", "_right"), dealt(right, "_right", "_left").hint("merge")
+        return join_on(*sides, [*on, "_left", "_right"], how, condition).drop("_left", "_right")
+
+    if how == "inner" or found["right_parts"] == 1:
+        return joined(how)
+    # No single part of a divided right side can tell that a row has no partner at all.
+    unmatched = salted_join(left, right, on, "left_anti")
+    return joined("inner").unionByName(unmatched, allowMissingColumns=True)
 
 
 class Lookup:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mapstead.functions.curve import with_curve_position
 from mapstead.model.layers import BUILDINGS, DIVISION_AREAS
 from mapstead.operators import grid, spatial
+from mapstead.operators.clustering import share_limits
 from mapstead.operators.components import connected_components
 from mapstead.operators.nearest import nearest_neighbours
 from mapstead.operators.proximity import neighbours_within
@@ -86,6 +87,34 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, tight_limits, payload):
     assert tasks.total() == 960 and max(tasks.values()) <= 960 / 4
 
 
+def test_a_left_join_spreads_a_key_that_is_hot_on_the_right(spark, tight_limits):
+    right = spark.range(0, 960, 1, 32).selectExpr("0L AS key", "id AS payload")
+    with configured(spark, {"spark.sql.shuffle.partitions": 32}):
+        joined = Lookup(right).join(spark.range(3).toDF("key"), ["key"], "left")
+        tasks = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert tasks.total() == 962 and max(tasks.values()) <= 960 / 4
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark, tight_limits):
+    left = spark.range(0, 40_000, 1, 4).selectExpr("int(nullif(id % 100, 7)) AS key", "id AS a")
+    right = spark.range(100).selectExpr("id AS key", "-id AS b")
+    with configured(spark, {"spark.sql.shuffle.partitions": 32}):
+        joined = Lookup(right).join(left, ["key"], "left")
+        rows = joined.select("key", "b", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 40_000 and all(row.key is None or row.b == -row.key for row in rows)
+    tasks = grouped((row.key, row.task) for row in rows)
+    assert len(tasks) == 100 and all(len(set(used)) > 3 for used in tasks.values())
+
+
+@pytest.mark.parametrize(
+    ("keys", "shares", "expected"),
+    [(100, 4, [25, 50, 75]), (10, 3, [4, 7]), (3, 8, [1, 2]), (1, 2, []), (0, 2, [])],
+)
+def test_file_limits_are_the_same_on_both_routes(spark, both_routes, keys, shares, expected):
+    twice = spark.range(keys).union(spark.range(keys))
+    assert share_limits(twice, 200, shares) == expected
+
+
 def test_components_of_long_chains_and_large_hubs(spark, both_routes):
     nodes = random.Random(4).sample(range(10_000), 300)
     links = [*pairwise(nodes[:150]), *((nodes[150], n) for n in nodes[151:280]), (nodes[299],) * 2]
