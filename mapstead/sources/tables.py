@@ -51,6 +51,9 @@ MANIFEST_COLUMNS = "file_name string, row_count bigint, " + ", ".join(
 # The folder of a file in the manifest.
 PART_OF_FILE = "regexp_replace(file_name, '/[^/]*$', '')"
 
+# The shard that a row's file belongs to. Files that fail a condition on it are not opened.
+SHARD_OF_FILE = f"try_cast(regexp_extract(_metadata.file_path, '/{SHARD}=([^/]*)') AS BIGINT)"
+
 
 def quoted(*names: str) -> str:
     """A multi-part SQL identifier."""
@@ -105,11 +108,6 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
 
-def shard_of_file() -> Column:
-    """The shard that a row's file belongs to. Files that fail a condition on it are not opened."""
-    return F.expr(f"try_cast(regexp_extract(_metadata.file_path, '/{SHARD}=([^/]*)') AS BIGINT)")
-
-
 def write_sharded(rows: DataFrame, shard: Column, folder: Folder) -> None:
     """Write one subfolder for each shard. A large shard is still shared among several tasks."""
     by_shard = rows.withColumn(SHARD, shard).hint("rebalance", SHARD)
@@ -158,7 +156,7 @@ class StoredTable:
     def read_shards(self, wanted: Callable[[Column], Column]) -> DataFrame:
         """The rows of the shards whose number is ``wanted``."""
         version = self.versions.current()
-        return self._rows(version, version.parts, wanted(shard_of_file()))
+        return self._rows(version, version.parts, wanted(F.expr(SHARD_OF_FILE)))
 
     def open(self, paths: Sequence[str], schema: StructType | str) -> DataFrame:
         """Read some of the table's folders or files as they are."""

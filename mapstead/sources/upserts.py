@@ -8,6 +8,8 @@ large for Spark to broadcast.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from operator import call
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,9 @@ from pyspark.sql.types import StructField, StructType
 from mapstead.operators.ranking import top_per_group
 from mapstead.operators.skew import Lookup
 from mapstead.settings import BROADCAST_BYTES, ROWS_PER_FILE
-from mapstead.sources.tables import SINCE, StoredTable, quoted, shard_of_file, write_sharded
+from mapstead.sources.tables import SHARD_OF_FILE, SINCE, StoredTable, quoted, write_sharded
 from mapstead.sources.versions import Batch
-from mapstead.workspace import store_observed
+from mapstead.workspace import run_together, store_observed
 
 # The folders of this many batches are merged into one.
 SETTLE_BATCHES = 16
@@ -74,9 +76,13 @@ class KeyedTable:
         rows, found = store_observed(rows, rows=F.count("*"))
         version, count = self.table.versions.current(), found["rows"]
         staying = rows if removed is None else rows.where(~removed)
-        part = self.table.write(staying.select(*self.table.schema.names), count)
         since = F.lit(self.table.versions.next_number())
-        changes = [*version.changes, self._write_keys(rows.withColumn(SINCE, since), count)]
+        writes = (
+            partial(self.table.write, staying.select(*self.table.schema.names), count),
+            partial(self._write_keys, rows.withColumn(SINCE, since), count),
+        )
+        part, keys = run_together(self.table.spark, call, writes)
+        changes = [*version.changes, keys]
         self.table.commit(replace(version.adding(batch, [part]), key=self.key, changes=changes))
         self._maintain(changes)
 
@@ -103,7 +109,9 @@ class KeyedTable:
         )
         sizes = [1 << bits for bits in range(SHARD_BITS + 1)]
         shards = {size + bits % size for bits in keys.metrics["hashes"] for size in sizes}
-        return keys.join(self.ledger().where(shard_of_file().isin(shards)), self.key, "left_semi")
+        # As SQL text the thousands of numbers reach the JVM in one call, not in one each.
+        wanted = f"{SHARD_OF_FILE} IN ({', '.join(map(str, shards)) or 'NULL'})"
+        return keys.join(self.ledger().where(wanted), self.key, "left_semi")
 
     def _holds_out(self) -> Column:
         """Whether the ``held`` record has the key of the ``offered`` one and is no older."""
