@@ -10,9 +10,11 @@ slot where the other side has partners for it. Of the cells two boxes share, onl
 south-west corner of their overlap reports the pair, so there are no repeats to remove.
 
 Slots in which one side is measured to be small are joined by broadcast, which typically covers
-countries and oceans. Only the others are shuffled, with busy cells salted.
+countries and oceans; there only the rows of crowded cells move, to be spread over all tasks. The
+other slots are shuffled, with busy cells salted.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
@@ -24,8 +26,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mapstead.functions import boxes, cells
-from mapstead.operators.skew import Lookup, join_on, row_bytes_sql, salted_join
-from mapstead.settings import BROADCAST_BYTES
+from mapstead.operators.skew import (
+    PAIRS_PER_ROW,
+    Lookup,
+    join_on,
+    row_bytes_sql,
+    salted_join,
+    spread_crowded,
+)
+from mapstead.settings import BROADCAST_BYTES, ROWS_PER_TASK
 from mapstead.workspace import store_observed
 
 # An index row's tier is its level, plus this offset if it is pinned to a single cell.
@@ -45,6 +54,9 @@ PROBE_BYTES = 256
 # which saves the pass that finds out their sizes.
 ANY_SIZE_SHARE = 1 / 8
 
+# Counters in the sketch that notices an index's fullest cell, if that holds 1% of it or more.
+TRACKED_CELLS = 256
+
 
 class Census(NamedTuple):
     """About how many bytes of probes each level has, and the longest side among their boxes."""
@@ -141,11 +153,15 @@ def _keyed(
 
 @dataclass(frozen=True)
 class BoxIndex:
-    """Stored rows with a valid ``box`` and a ``_tier``, and the bytes that each tier holds."""
+    """Stored rows with a valid ``box`` and a ``_tier``, and the bytes that each tier holds.
+
+    ``crowd`` is about how many rows begin in the fullest cell.
+    """
 
     rows: DataFrame
     box: str
     weights: Mapping[int, int]
+    crowd: int
 
     @classmethod
     def build(cls, rows: DataFrame, box: str) -> "BoxIndex":
@@ -162,12 +178,19 @@ class BoxIndex:
         )
         copies = f"IF(_tier >= {PINNED}, 1, ({east} - {west} + 1) * ({north} - {south} + 1))"
         weighed = rows.selectExpr(
-            "*", f"{tier} AS _tier", f"{row_bytes_sql(rows)} * {copies} AS _weight"
+            "*",
+            f"{tier} AS _tier",
+            f"{row_bytes_sql(rows)} * {copies} AS _weight",
+            f"xxhash64(_tier, {west}, {south}) AS _home",
         )
         sums = ", ".join(f"sum(IF(_tier = {tier}, _weight, 0))" for tier in TIERS)
-        stored, found = store_observed(weighed.drop("_level"), weights=F.expr(f"array({sums})"))
+        stored, found = store_observed(
+            weighed.drop("_level"),
+            weights=F.expr(f"array({sums})"),
+            crowd=F.expr(f"nvl(get(approx_top_k(_home, 1, {TRACKED_CELLS}), 0).count, 0)"),
+        )
         weights = {tier: weight for tier, weight in zip(TIERS, found["weights"]) if weight}
-        return cls(stored.drop("_weight"), box, weights)
+        return cls(stored.drop("_weight", "_home"), box, weights, found["crowd"])
 
     def join(
         self,
@@ -197,10 +220,15 @@ class BoxIndex:
         parts = []
         if index_sent or not (probes_sent or shuffled):
             left, right = sides(index_sent)
+            if self._crowd_outweighs_a_task(census):
+                left = spread_crowded(left, right, ["_cell"])
             parts.append(join_on(left, F.broadcast(right), ["_cell"], condition=match))
         if probes_sent:
             left, right = sides(probes_sent)
-            parts.append(Lookup(left.hint("rebalance")).join(right, ["_cell"], condition=match))
+            sent = Lookup(left.hint("rebalance"))
+            if sent.is_small:
+                right = spread_crowded(right, sent.rows, ["_cell"])
+            parts.append(sent.join(right, ["_cell"], condition=match))
         if shuffled:
             parts.append(salted_join(*sides(shuffled), ["_cell"], condition=match))
         pairs = reduce(DataFrame.unionByName, parts)
@@ -210,11 +238,17 @@ class BoxIndex:
         """The overlapping pairs among these rows, with ``other_`` before the second's columns."""
         probes = self.rows.drop("_tier")
         renamed = self.rows.withColumnsRenamed({name: f"other_{name}" for name in probes.columns})
-        others = BoxIndex(renamed, f"other_{self.box}", self.weights)
+        others = BoxIndex(renamed, f"other_{self.box}", self.weights, self.crowd)
         # As probes, the smallest rows have a level of their own. The finest tier has their bytes.
         census = Census({**self.weights, cells.POINT_LEVEL: 0})
         return others.join(probes, self.box, condition, census)
 
+    def _crowd_outweighs_a_task(self, census: Census | None) -> bool:
+        """Whether the fullest cell could have more pairs than one task should compare."""
+        probes = sum(census.weights.values()) / PROBE_BYTES if census else math.inf
+        max_pairs = PAIRS_PER_ROW * ROWS_PER_TASK(self.rows.sparkSession)
+        return self.crowd > PAIRS_PER_ROW and self.crowd * probes > max_pairs
+
     def _weight(self, slot: Slot) -> int:
         return sum(self.weights[tier] for tier in slot.index_tiers)
 

@@ -162,6 +162,21 @@ class Lookup:
         return salted_join(left, self.rows, on, how, condition)
 
 
+def spread_crowded(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Deal those rows over all tasks whose key has many ``partners``, which must fit a broadcast.
+
+    A broadcast join would leave all pairs of such a key to the few tasks that read its rows. Other
+    rows are not moved.
+    """
+    sizes = partners.groupBy(*on).count()
+    crowded = Lookup(sizes.where(F.col("count") > PAIRS_PER_ROW).select(*on))
+    if crowded.is_empty:
+        return rows
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowd = crowded.join(rows, on, "left_semi").withColumn("_lot", _row_hash(rows))
+    return crowded.join(rows, on, "left_anti").union(crowd.repartition(tasks, "_lot").drop("_lot"))
+
+
 def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     """Add aggregates of its group to each row, without gathering a group as a window would."""
     return Lookup(rows.groupBy(key).agg(*totals)).join(rows, [key])

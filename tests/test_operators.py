@@ -18,7 +18,7 @@ from mapstead.operators.proximity import neighbours_within
 from mapstead.operators.ranking import with_row_number
 from mapstead.operators.routing import outlet_distances
 from mapstead.operators.skew import Lookup
-from mapstead.settings import configured
+from mapstead.settings import ROWS_PER_TASK, configured
 from mapstead.sources import inputs
 from tests.support import plain
 from tests.support.tables import assert_rows, grouped, meeting_pairs
@@ -57,6 +57,19 @@ def test_box_join_finds_each_overlapping_pair_once(spark, both_routes):
     assert grid.box_join(left, "box", right.where("b < 0"), "window").count() == 0
 
 
+def test_a_crowded_cell_of_a_broadcast_index_is_spread_over_many_tasks(spark):
+    def piled(count, key, box):
+        x = "IF(id = 0, 5D, 1D)"
+        sides = f"struct({x} AS xmin, 1D AS ymin, {x} AS xmax, 1D AS ymax) AS {box}"
+        return spark.range(0, count, 1, 1).selectExpr(f"id AS {key}", sides)
+
+    with configured(spark, {ROWS_PER_TASK.key: 40, "spark.sql.shuffle.partitions": 16}):
+        pairs = grid.box_join(piled(321, "a", "box"), "box", piled(301, "b", "window"), "window")
+        rows = pairs.select("a", "b", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == len({row[:2] for row in rows}) == 1 + 320 * 300
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 4
+
+
 def test_shapes_meet_when_neither_side_can_be_broadcast(spark, world, tight_limits):
     buildings, areas = (
         inputs.rows(spark, world.folder, layer).selectExpr(
