@@ -83,7 +83,8 @@ AREA_TYPES = ("Polygon", "MultiPolygon")
 class Layer:
     """A set of features that is delivered as one folder and landed as one table.
 
-    ``has_copies`` says that the source may repeat a row; ids are unique otherwise.
+    ``has_copies`` says that the source may repeat a row; ids are unique otherwise. A layer that
+    ``is_detailed`` has shapes of so many vertices that rows say little about bytes.
     """
 
     name: str
@@ -93,6 +94,7 @@ class Layer:
     attributes: tuple[T.StructField, ...]
     geometry_types: tuple[str, ...]
     has_copies: bool = False
+    is_detailed: bool = False
 
     @property
     def description(self) -> str:
@@ -226,6 +228,7 @@ WATER = Layer(
     ),
     geometry_types=("Point", "LineString", *AREA_TYPES),
     has_copies=True,
+    is_detailed=True,
     attributes=(
         ID,
         NAMES,
@@ -250,6 +253,7 @@ DIVISION_AREAS = Layer(
         "Large areas overlap many others, so fewer files can be skipped than in other tables."
     ),
     geometry_types=AREA_TYPES,
+    is_detailed=True,
     attributes=(
         ID,
         column("country", TEXT, "Two-letter code (ISO 3166-1) of the country it is part of."),

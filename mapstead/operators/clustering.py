@@ -34,6 +34,9 @@ SMALLEST_FILE_ROWS = 2_000
 # How many keys are sampled for each file to find the files' limits.
 SAMPLES_PER_FILE = 200
 
+# A shape fills as much of a file as one more ordinary row for every so many bytes.
+ROW_BYTES = 512
+
 # An optional column that tells exact copies of a row apart, so that they can fill several files.
 COPY_COLUMN = "_source_row"
 
@@ -50,6 +53,16 @@ def file_count(spark: SparkSession, row_count: int, at_least: int = 1) -> int:
     return max(1, by_size, by_cores, min(at_least, row_count))
 
 
+def weighed_boxes(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Each row's box, repeated in proportion to its ``geometry``, and how many boxes that makes.
+
+    A clustering fitted to these gives its files about equal bytes instead of equal rows.
+    """
+    weight = f"1 + nvl(length(geometry), 0) DIV {ROW_BYTES} AS weight"
+    weighed, found = store_observed(rows.selectExpr(*SIDES, weight), total=F.sum("weight"))
+    return weighed.selectExpr(*SIDES, "explode(sequence(1, weight))"), found["total"] or 0
+
+
 def _row_hash_sql(rows: DataFrame) -> str:
     return f"xxhash64(id, {COPY_COLUMN})" if COPY_COLUMN in rows.columns else "xxhash64(id)"
 

@@ -23,7 +23,13 @@ from pyspark.sql.types import StructType
 from mapstead.functions import boxes
 from mapstead.model.drift import require_schema
 from mapstead.model.layers import Layer
-from mapstead.operators.clustering import COPY_COLUMN, Clustering, file_count, scattered
+from mapstead.operators.clustering import (
+    COPY_COLUMN,
+    Clustering,
+    file_count,
+    scattered,
+    weighed_boxes,
+)
 from mapstead.settings import ROWS_PER_FILE
 from mapstead.sources.folders import Folder
 from mapstead.sources.versions import Batch, Version, Versions
@@ -100,7 +106,9 @@ class Target:
 
     def table(self, layer: Layer, min_files: int = 1) -> "ClusteredTable":
         """The landed table of a layer, whether or not it exists yet."""
-        return ClusteredTable(self, layer.name, layer.table_schema, layer.description, min_files)
+        return ClusteredTable(
+            self, layer.name, layer.table_schema, layer.description, min_files, layer.is_detailed
+        )
 
 
 def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
@@ -318,9 +326,13 @@ class PartialScan(NamedTuple):
 
 @dataclass(frozen=True)
 class ClusteredTable(StoredTable):
-    """A table whose files are clustered by its box columns and listed with their envelopes."""
+    """A table whose files are clustered by its box columns and listed with their envelopes.
+
+    Files get equal numbers of rows or, at the price of measuring the geometry first, ``by_bytes``.
+    """
 
     min_files: int = 1
+    by_bytes: bool = False
 
     def manifest(self, parts: Sequence[str] | None = None) -> DataFrame:
         """One row per non-empty data file: ``file_name``, ``row_count`` and its envelope."""
@@ -347,9 +359,9 @@ class ClusteredTable(StoredTable):
         scan = self.scan_files(lambda files: files.where(boxes.overlap(boxes.FLAT, window.sql)))
         return scan._replace(rows=scan.rows.where(boxes.reaches(boxes.FLAT, window.sql)))
 
-    def arrange(self, rows: DataFrame, row_count: int) -> DataFrame:
-        """Divide rows into the partitions that become files."""
-        clustering = Clustering.fitted(rows, row_count, self.min_files)
+    def arrange(self, rows: DataFrame, load: DataFrame, load_rows: int) -> DataFrame:
+        """Divide rows into the partitions that become files, each with a share of the ``load``."""
+        clustering = Clustering.fitted(load, load_rows, self.min_files)
         return clustering.arrange(rows, BATCH if BATCH in rows.columns else None)
 
     def _properties(self, version: Version) -> dict[str, str]:
@@ -362,14 +374,17 @@ class ClusteredTable(StoredTable):
 
         Rows with a ``BATCH`` column get a subfolder for each of its values.
         """
-        row_count = rows.count() if row_count is None else row_count
+        if self.by_bytes:
+            load, load_rows = weighed_boxes(rows)
+        else:
+            load, load_rows = rows, rows.count() if row_count is None else row_count
         subfolders = BATCH if BATCH in rows.columns else None
-        self.arrange(rows, row_count).write.parquet(folder.path, partitionBy=subfolders)
+        self.arrange(rows, load, load_rows).write.parquet(folder.path, partitionBy=subfolders)
         file_name = F.regexp_extract("_metadata.file_path", f"{folder.name}/.*", 0)
         envelopes = (
             self.open([folder.name], self.schema)
             .select(file_name.alias("file_name"), *boxes.SIDES)
-            .coalesce(max(1, row_count // ROWS_PER_FILE(self.spark)))
+            .coalesce(max(1, load_rows // ROWS_PER_FILE(self.spark)))
             .groupBy("file_name")
             .agg(F.count("*").alias("row_count"), *boxes.extremes())
         )
@@ -379,5 +394,5 @@ class ClusteredTable(StoredTable):
 class ScatteredTable(ClusteredTable):
     """The same table laid out regardless of position, to measure what clustering gains."""
 
-    def arrange(self, rows: DataFrame, row_count: int) -> DataFrame:
-        return scattered(rows, file_count(self.spark, row_count, self.min_files))
+    def arrange(self, rows: DataFrame, load: DataFrame, load_rows: int) -> DataFrame:
+        return scattered(rows, file_count(self.spark, load_rows, self.min_files))

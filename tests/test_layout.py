@@ -9,6 +9,7 @@ import pytest
 from mapstead.functions.boxes import Box
 from mapstead.model.layers import BUILDINGS, WATER
 from mapstead.plans import landing, layout
+from mapstead.settings import ROWS_PER_FILE, configured
 from mapstead.sources import inputs
 from mapstead.sources.tables import ScatteredTable, Target
 from tests.support import plain
@@ -37,6 +38,21 @@ def test_the_manifest_lists_exactly_the_data_files(buildings):
     assert_rows(buildings.manifest(), expected, rel=0)
 
 
+def test_files_of_detailed_shapes_are_even_in_bytes(spark, tmp_path):
+    # Landing never looks into a geometry, so zeros of the right length stand in for one.
+    def lake(number):
+        x, size = number / 100, 50_000 if number < 80 else 100
+        box = dict(zip(SIDES, (x, 50, x, 50)))
+        return {"id": f"lake-{number}", "geometry": bytes(size), "bbox": box}
+
+    folder = write_tables(tmp_path, raw_water=[lake(number) for number in range(1_000)])
+    with configured(spark, {ROWS_PER_FILE.key: 1_000}):
+        water = landing.land_raw_tables(folder, Target.fresh(spark), [WATER]).table(WATER)
+    files = grouped(water.read().selectExpr("input_file_name()", "length(geometry)").collect())
+    assert sum(map(len, files.values())) == 1_000
+    assert len(files) >= 8 and max(map(sum, files.values())) < 750_000
+
+
 def test_file_envelope_manifest(spark, sample):
     files = grouped(
         (row[0], row) for row in layout.file_envelope_manifest(spark, sample.folder).collect()
