@@ -8,6 +8,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM does not compile longer methods, which Spark can generate for wide, nested rows.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # With one session, a class loader of its own only slows the compiling of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
