@@ -63,6 +63,14 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
         )
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for documents in chunks(batches):
+        elements, bounds = _shingle_sets(documents["text"], width)
+        row = np.repeat(np.arange(len(documents)), np.diff(bounds))
+        listed = documents.drop_columns("text").take(row)
+        yield listed.append_column("shingle", pa.array(elements.view(np.int64)))
+
+
 def _departures(elements: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(Set, element) for whatever a set has or lacks against the majority, ordered by set.
 
@@ -121,8 +129,8 @@ class _Confirmation:
         """The exact ``component`` of each linked candidate (``doc_id``, ``group``, ``weight``).
 
         Each task gets two consecutive blocks of a group, which is all of nearly every group. In a
-        larger crowd of near copies, that chain already connects most members. Only the strays that
-        it leaves outside the largest component must then meet every block.
+        larger crowd of near copies, that chain already connects most members. Only a group with
+        strays, members that it leaves outside the largest component, is searched further.
         """
         sizes = candidates.groupBy("group").agg(self._blocks(F.sum("weight")).alias("blocks"))
         sizes = Lookup(sizes, most=F.expr("nvl(max(blocks), 0)"))
@@ -141,26 +149,73 @@ class _Confirmation:
         divided = Lookup(self._with_strays(placed(members.rows.where("blocks > 2"))))
         if divided.is_empty:
             return chained
-        texts = store(placed(divided.join(texts, ["group"])))
-        hosts = texts.withColumn("shift", F.expr("explode(sequence(0, shifts - 1))"))
-        strays = (
-            texts.where("component != main")
-            .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-            .withColumn("shift", _dealt("shifts"))
-        )
-        links = self._compare(hosts.unionByName(strays), "group", "block", "shift")
+        links = self._missed_links(store(placed(divided.join(texts, ["group"]))))
         return _components(links.union(chained.rows), "component")
 
     def _blocks(self, weight: Column) -> Column:
         return F.ceil(weight / self.block_shingles)
 
     def _with_strays(self, members: DataFrame) -> DataFrame:
-        """The groups with members outside their ``main`` component, and the blocks those fill."""
-        main = F.max(F.struct("weight", "component"))
-        shifts = self._blocks(F.sum("weight") - main["weight"]).alias("shifts")
+        """The groups that have members outside their ``main`` component."""
+        main = F.max(F.struct("weight", "component"))["component"].alias("main")
         components = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
-        groups = components.groupBy("group").agg(main["component"].alias("main"), shifts)
-        return groups.where("shifts > 0")
+        groups = components.groupBy("group").agg(main, F.count("*").alias("components"))
+        return groups.where("components > 1").drop("components")
+
+    def _linkable(self, texts: DataFrame) -> DataFrame:
+        """The members that may have a link, and whether each is a ``stray`` and ``typical``.
+
+        A shingle that no other member has counts against every pair of its document, and a linked
+        pair can bear only so many of them. One of the two, a typical one, has at most half of that.
+        """
+        own = (
+            texts.select("group", "doc_id", "text")
+            .mapInArrow(
+                partial(_list_shingles, width=self.width), "group long, doc_id long, shingle long"
+            )
+            .groupBy("group", "shingle")
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+            .where("holders = 1")
+            .groupBy("doc_id")
+            .agg(F.count("*").alias("own"))
+        )
+        members = texts.selectExpr("doc_id", "group", "weight", "component != main AS stray")
+        against = F.col("own") * self.threshold.numerator
+        shared = F.col("weight") - DOCUMENT_WEIGHT - F.col("own")
+        bearable = shared * (self.threshold.denominator - self.threshold.numerator)
+        return (
+            members.join(own, "doc_id", "left")
+            .fillna({"own": 0})
+            .where(against <= bearable)
+            .withColumn("typical", 2 * against <= bearable)
+        )
+
+    def _missed_links(self, texts: DataFrame) -> DataFrame:
+        """Every link that the chain missed has a stray end and a typical one.
+
+        So only the rarer kind in a group must visit all its blocks. A crowd of near copies has few
+        strays, and documents that merely fill in one template have few typical ones among them.
+        """
+
+        def weight_of(kind: str) -> Column:
+            return F.sum(F.col(kind).cast("long") * F.col("weight"))
+
+        linkable = Findings(self._linkable(texts))
+        plans = linkable.rows.groupBy("group").agg(
+            self._blocks(F.sum("weight")).alias("blocks"),
+            self._blocks(F.least(weight_of("stray"), weight_of("typical"))).alias("shifts"),
+            (weight_of("stray") <= weight_of("typical")).alias("strays_visit"),
+        )
+        texts = linkable.join(texts.select("doc_id", "text"))
+        texts = Lookup(plans.where("shifts > 0")).join(texts, ["group"])
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            everywhere = F.expr(f"explode(sequence(0, {other}s - 1))")
+            return rows.withColumn(own, _dealt(f"{own}s")).withColumn(other, everywhere)
+
+        hosts = dealt(texts, "block", "shift")
+        visitors = dealt(texts.where("IF(strays_visit, stray, typical)"), "shift", "block")
+        return self._compare(hosts.unionByName(visitors), "group", "block", "shift")
 
     def _compare(self, texts: DataFrame, *cell: str) -> DataFrame:
         width, threshold = self.width, self.threshold

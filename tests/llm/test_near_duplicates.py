@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from mapstead.functions.ragged import offsets
 from mapstead.llm import reports
-from mapstead.llm.near_duplicates import linked_sets, near_duplicates
+from mapstead.llm.near_duplicates import _Confirmation, linked_sets, near_duplicates
 from tests.llm.corpus import frame, prose, sample_folder, sample_texts, shingle_set, with_odd_rows
 
 
@@ -70,6 +70,26 @@ def test_a_crowd_larger_than_a_block_loses_no_link(spark, tight_limits):
     assert set(found) == plain_groups(by_id, 80)
 
 
+def test_fillings_of_one_template_are_not_all_compared(spark, monkeypatch):
+    compared, compare = [], _Confirmation._compare
+
+    def counting(self, texts, *cell):
+        compared.append(texts.count())
+        return compare(self, texts, *cell)
+
+    monkeypatch.setattr(_Confirmation, "_compare", counting)
+    # Two fillings share 160 of 202 shingles, just too few. The six shorter ones share exactly
+    # enough with each other, 160 of 200.
+    template = prose("template", 164)
+    fillings = [[f"f{n}-{place}" for place in range(21 - (n < 6))] for n in range(600)]
+    fillings += [[*filling, "again"] for filling in fillings[100:104]]
+    rows, by_id = with_odd_rows([" ".join(template + filling) for filling in fillings])
+    found = near_duplicates(frame(spark, rows), block_shingles=6_000).collect()
+    assert set(found) == plain_groups(by_id, 80)
+    assert sum(not row.kept for row in found) == 5 + 4
+    assert sum(compared) < 5 * len(fillings)
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
 
