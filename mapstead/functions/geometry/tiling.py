@@ -1,16 +1,20 @@
 """Cutting a geometry into the drawing commands of the vector tiles in one block of tiles."""
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from mapstead.functions import ragged
-from mapstead.functions.batch import BINARY, INT, batch_function, record
+from mapstead.functions.batch import BINARY, INT, record
 from mapstead.functions.geometry import wkb
 from mapstead.functions.geometry.shapes import LINE, POINT, Shapes
 from mapstead.functions.geometry.simplify import simplify
 from mapstead.functions.mvt import EXTENT, joined, varints
+from mapstead.functions.portions import portions, row_bytes
 from mapstead.functions.tiles import MAX_LATITUDE
 
 # Tile units drawn beyond a tile's side, and units that simplifying may move a line.
@@ -23,6 +27,16 @@ CUT_TILES = (4, 1)
 # The drawing commands of the vector tile format.
 MOVE_TO, LINE_TO, CLOSE_PATH = 1, 2, 7
 
+DRAWING = record(tile_x=INT, tile_y=INT, vertex_count=INT, commands=BINARY)
+
+
+class _Pieces(NamedTuple):
+    """Shapes in tile units, each with the batch row it comes from and its north-western tile."""
+
+    shapes: Shapes
+    owner: np.ndarray
+    corner: np.ndarray
+
 
 def _clip(shapes: Shapes, axis: int, limit: np.ndarray, sign: int) -> Shapes:
     """Keep what lies above (``sign`` 1) or below (-1) each row's limit on one axis."""
@@ -73,35 +87,59 @@ def _commands(shapes: Shapes) -> pa.Array:
     return joined(row[vertex], varints(numbers[vertex, slot]), len(shapes))
 
 
-@batch_function(pa.list_(record(tile_x=INT, tile_y=INT, vertex_count=INT, commands=BINARY)))
-def tile_drawings(
-    geometry: pa.Array, zoom: pa.Array, block_x: pa.Array, block_y: pa.Array
-) -> pa.Array:
-    """A geometry's simplified, clipped and encoded drawing in each tile of a block that has one."""
-    shapes, tiles_across = wkb.decode(geometry), 2 ** zoom.to_numpy().astype(np.int64)
+def _cut(
+    pieces: Iterable[_Pieces], tiles_across: np.ndarray, axis: int, span: int, step: int
+) -> Iterator[_Pieces]:
+    """Cut pieces of ``span`` tiles on one axis into strips of ``step``, a few strips at a time."""
+    for shapes, owner, corner in pieces:
+        low, high = np.nan_to_num(shapes.envelopes[[axis, axis + 2]])
+        end = np.minimum(corner[axis] + span, tiles_across[owner]) - 1
+        first = np.maximum((low - BUFFER) // EXTENT, corner[axis]).astype(np.int64) // step
+        last = np.minimum((high + BUFFER) // EXTENT, end).astype(np.int64) // step
+        sources, parts = ragged.ranges(first, np.maximum(last - first + 1, 0) * shapes.usable)
+        for some in ragged.steps(shapes.vertex_counts[sources] * wkb.VERTEX_BYTES):
+            source, part = sources[some], parts[some]
+            strips = _clip(shapes.take(source), axis, part * step * EXTENT - BUFFER, 1)
+            strips = _clip(strips, axis, (part + 1) * step * EXTENT + BUFFER, -1)
+            strip_corner = corner[:, source]
+            strip_corner[axis] = part * step
+            yield _Pieces(strips, owner[source], strip_corner)
+
+
+def _tile_pieces(blocks: pa.RecordBatch) -> Iterable[_Pieces]:
+    """Each row's simplified geometry, clipped to every tile of its block that it may reach."""
+    shapes = wkb.decode(blocks["geometry"])
+    tiles_across = 2 ** blocks["zoom"].to_numpy().astype(np.int64)
     scale = np.repeat(tiles_across * EXTENT, shapes.vertex_counts)
     northing = np.arcsinh(np.tan(np.radians(np.clip(shapes.y, -MAX_LATITUDE, MAX_LATITUDE))))
     shapes = replace(shapes, x=(shapes.x + 180) / 360 * scale, y=(1 - northing / np.pi) / 2 * scale)
-    shapes, owner = simplify(shapes, TOLERANCE), np.arange(len(shapes))
 
-    corner, span = np.array((block_x.to_numpy(), block_y.to_numpy())) * BLOCK_TILES, BLOCK_TILES
-    for step in CUT_TILES:
+    corner = np.array((blocks["block_x"].to_numpy(), blocks["block_y"].to_numpy())) * BLOCK_TILES
+    pieces = [_Pieces(simplify(shapes, TOLERANCE), np.arange(len(shapes)), corner)]
+    for span, step in pairwise((BLOCK_TILES, *CUT_TILES)):
         for axis in 0, 1:
-            low, high = np.nan_to_num(shapes.envelopes[[axis, axis + 2]])
-            end = np.minimum(corner[axis] + span, tiles_across[owner]) - 1
-            first = np.maximum((low - BUFFER) // EXTENT, corner[axis]).astype(np.int64) // step
-            last = np.minimum((high + BUFFER) // EXTENT, end).astype(np.int64) // step
-            source, part = ragged.ranges(first, np.maximum(last - first + 1, 0) * shapes.usable)
-            shapes = _clip(shapes.take(source), axis, part * step * EXTENT - BUFFER, 1)
-            shapes = _clip(shapes, axis, (part + 1) * step * EXTENT + BUFFER, -1)
-            owner, corner = owner[source], corner[:, source]
-            corner[axis] = part * step
-        span = step
-
-    west, north = np.repeat(corner * EXTENT, shapes.vertex_counts, axis=1)
-    shapes = _drawable(replace(shapes, x=np.rint(shapes.x - west), y=np.rint(shapes.y - north)))
-    tile_x, tile_y, vertex_count = np.array((*corner, shapes.vertex_counts), dtype=np.int32)
-    drawings = ragged.struct(
-        tile_x=tile_x, tile_y=tile_y, vertex_count=vertex_count, commands=_commands(shapes)
-    )
-    return ragged.lists(owner[shapes.usable], drawings.filter(shapes.usable), len(geometry))
+            pieces = _cut(pieces, tiles_across, axis, span, step)
+    return pieces
+
+
+def tile_drawings(
+    batches: Iterable[pa.RecordBatch], carried: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """A geometry's simplified, clipped and encoded drawing in each tile of a block that has one.
+
+    Rows have a ``geometry``, ``zoom``, ``block_x`` and ``block_y``, and each ``DRAWING`` follows
+    their ``carried`` columns. A row can fill a thousand tiles, so drawings leave as they are made.
+    """
+    for blocks in portions(batches):
+        labels = blocks.select(carried)
+        label_bytes = row_bytes(labels)
+        for shapes, owner, corner in _tile_pieces(blocks):
+            west, north = np.repeat(corner * EXTENT, shapes.vertex_counts, axis=1)
+            x, y = np.rint(shapes.x - west), np.rint(shapes.y - north)
+            shapes = _drawable(replace(shapes, x=x, y=y))
+            numbers = np.array((*corner, shapes.vertex_counts), dtype=np.int32)
+            drawings = pa.record_batch([*numbers, _commands(shapes)], DRAWING.names)
+            drawings, owner = drawings.filter(shapes.usable), owner[shapes.usable]
+            for some in ragged.steps(label_bytes[owner]):
+                columns = [*labels.take(owner[some]).columns, *drawings[some].columns]
+                yield pa.record_batch(columns, [*carried, *DRAWING.names])

@@ -1,11 +1,16 @@
 """Framing drawings as the protocol buffer messages of a vector tile (MVT 2.1)."""
 
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from mapstead.functions import ragged
-from mapstead.functions.batch import BINARY, batch_function
+from mapstead.functions.batch import BINARY, LONG, record
+from mapstead.functions.portions import group_starts, whole_groups
 
 # Units along a tile's side.
 EXTENT = 4096
@@ -21,6 +26,8 @@ FORMAT_VERSION = b"\x02"
 
 PROPERTIES = ("id", "kind", "name")
 
+PART = record(drawings=LONG, vertices=LONG, encoded=BINARY)
+
 
 def varints(numbers: np.ndarray) -> pa.Array:
     """Each number below 2 ** 35 as bytes of seven bits, the lowest first."""
@@ -47,10 +54,10 @@ def _field(key: bytes, contents: pa.Array) -> pa.Array:
 
 
 def _tags_and_values(
-    layer: np.ndarray, features: pa.Array, first_value: np.ndarray
+    layer: np.ndarray, features: pa.RecordBatch, first_value: np.ndarray
 ) -> tuple[pa.Array, pa.Array]:
     """Each feature's tags, and each layer's table of the distinct values that these point into."""
-    texts = pa.concat_arrays([features.field(name) for name in PROPERTIES])
+    texts = pa.concat_arrays([features[name] for name in PROPERTIES])
     key, feature = np.divmod(np.flatnonzero(texts.is_valid()), len(features))
     texts = texts.drop_null()
     same, first = ragged.group_numbers(layer[feature], texts.dictionary_encode().indices.to_numpy())
@@ -65,33 +72,50 @@ def _tags_and_values(
     )
 
 
-@batch_function(BINARY)
-def encoded_features(feature_lists: pa.Array, first_value: pa.Array) -> pa.Array:
-    """Some of a layer's features, as structs with ``PROPERTIES``, ``dimension`` and ``commands``.
+def encoded_features(
+    batches: Iterable[pa.RecordBatch], key: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """The ``key`` and a ``PART`` of a layer for each run of features with an equal key.
 
-    Their distinct property values follow them, and take the layer's numbers from ``first_value``
-    on.
+    Features are rows with ``PROPERTIES``, ``dimension``, ``commands`` and ``vertex_count``. Their
+    distinct property values follow them, and take the layer's numbers from ``first_value`` on.
     """
-    layer, features = pc.list_parent_indices(feature_lists).to_numpy(), feature_lists.flatten()
-    tags, values = _tags_and_values(layer, features, first_value.to_numpy())
-    messages = _concat(
-        _field(FEATURE_TAGS, tags),
-        FEATURE_TYPE,
-        varints(features.field("dimension").to_numpy() + 1),
-        _field(FEATURE_GEOMETRY, features.field("commands")),
-    )
-    return _concat(joined(layer, _field(LAYER_FEATURE, messages), len(feature_lists)), values)
-
-
-@batch_function(BINARY)
-def encoded_tile(name: pa.Array, features: pa.Array) -> pa.Array:
-    """A tile with one layer, from all its :func:`encoded_features` one after the other."""
-    content = _concat(
-        LAYER_VERSION + FORMAT_VERSION,
-        _field(LAYER_NAME, name),
-        features,
-        b"".join(_field(LAYER_KEY, pa.array(PROPERTIES)).to_pylist()),
-        LAYER_EXTENT,
-        varints(np.full(len(name), EXTENT)),
+    for features in whole_groups(batches, key):
+        starts = group_starts(features, key)
+        sizes = np.diff(starts, append=len(features))
+        layer = np.repeat(np.arange(len(starts)), sizes)
+        tags, values = _tags_and_values(layer, features, features["first_value"].to_numpy()[starts])
+        messages = _concat(
+            _field(FEATURE_TAGS, tags),
+            FEATURE_TYPE,
+            varints(features["dimension"].to_numpy() + 1),
+            _field(FEATURE_GEOMETRY, features["commands"]),
+        )
+        encoded = _concat(joined(layer, _field(LAYER_FEATURE, messages), len(starts)), values)
+        vertices = np.add.reduceat(features["vertex_count"].to_numpy(), starts, dtype=np.int64)
+        columns = [*features.select(key).take(starts).columns, sizes, vertices, encoded]
+        yield pa.record_batch(columns, [*key, *PART.names])
+
+
+def _varint_column(number: Column) -> Column:
+    """Like :func:`varints`, for a column of integers."""
+    rests = F.array(*(F.shiftright(number, 7 * place) for place in range(5)))
+    rests = F.filter(rests, lambda rest, place: (rest > 0) | (place == 0))
+    data = F.transform(rests, lambda rest: F.when(rest > 127, rest % 128 + 128).otherwise(rest))
+    return F.unhex(F.array_join(F.transform(data, lambda byte: F.lpad(F.hex(byte), 2, "0")), ""))
+
+
+def encoded_tile(name: str, features: str) -> Column:
+    """A tile with one layer, from all its :func:`encoded_features` one after the other.
+
+    A tile can be of any size, so it is framed without passing through Python.
+    """
+    keys = b"".join(_field(LAYER_KEY, pa.array(PROPERTIES)).to_pylist())
+    tail = keys + LAYER_EXTENT + varints(np.array([EXTENT]))[0].as_py()
+    head = F.concat(
+        F.lit(LAYER_VERSION + FORMAT_VERSION + LAYER_NAME),
+        _varint_column(F.octet_length(name)),
+        F.col(name).cast("binary"),
     )
-    return _field(TILE_LAYER, content)
+    size = F.octet_length(head) + F.octet_length(features) + len(tail)
+    return F.concat(F.lit(TILE_LAYER), _varint_column(size), head, features, F.lit(tail))

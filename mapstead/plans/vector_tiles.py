@@ -8,14 +8,16 @@ bytes.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from mapstead.functions import mvt, tiles
-from mapstead.functions.geometry.tiling import BLOCK_TILES, BUFFER, tile_drawings
+from mapstead.functions.geometry.tiling import BLOCK_TILES, BUFFER, DRAWING, tile_drawings
 from mapstead.model.layers import BUILDINGS, DIVISION_AREAS, PLACES, WATER, Layer
 from mapstead.operators import spatial
 from mapstead.operators.skew import Lookup
@@ -86,8 +88,8 @@ def in_blocks(features: DataFrame) -> DataFrame:
 
 def drawings(blocks: DataFrame) -> DataFrame:
     """One row per feature and tile that shows it, from the rows of :func:`in_blocks`."""
-    per_tile = tile_drawings("geometry", "zoom", "block_x", "block_y")
-    return blocks.select(*CARRIED, F.inline(per_tile))
+    schema = T.StructType([*blocks.select(*CARRIED).schema, *from_arrow_type(DRAWING)])
+    return blocks.mapInArrow(partial(tile_drawings, carried=CARRIED), schema)
 
 
 def _first_values(crowded: DataFrame) -> DataFrame:
@@ -101,22 +103,22 @@ def _first_values(crowded: DataFrame) -> DataFrame:
 def encoded_tiles(drawn: DataFrame, features_per_part: int) -> DataFrame:
     """Group :func:`drawings` into one tile per layer and position, with all of its features.
 
-    A crowded tile is encoded by many tasks, in parts whose bytes are joined at the end.
+    A crowded tile is encoded by many tasks, in parts whose bytes are joined at the end. Drawings
+    reach Python as sorted rows, so a batch is no larger where the tiles are fuller.
     """
     drawn, key = store(drawn), [*TILE_KEY, "part"]
     parts = drawn.groupBy(*TILE_KEY).agg(F.ceil(F.count("*") / features_per_part).alias("parts"))
     drawn = Lookup(parts.where("parts > 1")).join(drawn, TILE_KEY, "left")
     drawn = drawn.withColumn("part", F.expr("pmod(xxhash64(id), nvl(parts, 1))"))
-    feature = F.struct(*mvt.PROPERTIES, "dimension", "commands")
-    listed = drawn.groupBy(*key).agg(
-        F.sort_array(F.collect_list(feature)).alias("features"),
-        F.count("*").alias("drawings"),
-        F.sum("vertex_count").alias("vertices"),
-    )
+    drawn = Lookup(_first_values(drawn.where("parts > 1"))).join(drawn, key, "left")
+    feature = [*mvt.PROPERTIES, "dimension", "commands"]
+    schema = T.StructType([*drawn.select(*key).schema, *from_arrow_type(mvt.PART)])
     return (
-        Lookup(_first_values(drawn.where("parts > 1")))
-        .join(listed, key, "left")
-        .withColumn("encoded", mvt.encoded_features("features", F.expr("nvl(first_value, 0)")))
+        drawn.selectExpr(*key, *feature, "vertex_count", "nvl(first_value, 0) AS first_value")
+        .repartition(*key)
+        # A sort is faster if its first column already tells most rows apart.
+        .sortWithinPartitions(*reversed(TILE_KEY), "part", *feature)
+        .mapInArrow(partial(mvt.encoded_features, key=key), schema)
         .groupBy(*TILE_KEY)
         .agg(
             F.sum("drawings").alias("feature_count"),

@@ -7,9 +7,13 @@ from itertools import batched
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 
+from mapstead.functions import mvt
+from mapstead.functions.geometry import tiling
 from mapstead.model.layers import BUILDINGS, PLACES
 from mapstead.plans import exports, vector_tiles
+from mapstead.settings import configured
 from tests.support import plain
 from tests.support.tables import grouped
 from tests.support.world import write_tables
@@ -177,6 +181,79 @@ def test_a_crowded_tile_is_one_layer_with_all_its_features(spark, tmp_path):
     assert sorted(drawn) == sorted(kinds.items())
 
 
+@pytest.fixture
+def sizes_of_calls(spark, monkeypatch):
+    """Lists how much a function is handed at each of its calls in the tasks."""
+
+    def watch(module, name, size):
+        sizes = spark.sparkContext.accumulator((), AddingAccumulatorParam(()))
+        function = getattr(module, name)
+
+        def measuring(*arguments):
+            sizes.add((size(*arguments),))
+            return function(*arguments)
+
+        monkeypatch.setattr(module, name, measuring)
+        return sizes
+
+    return watch
+
+
+def test_full_tiles_are_encoded_a_few_at_a_time(spark, sizes_of_calls):
+    encoded = sizes_of_calls(mvt, "_tags_and_values", lambda layer, *_: len(layer))
+    drawn = spark.range(60_000).selectExpr(
+        *("'places' AS layer", "9 AS zoom", "int(id % 40) AS tile_x", "0 AS tile_y"),
+        *("string(id) AS id", "'shop' AS kind", "string(NULL) AS name"),
+        *("0 AS dimension", "1 AS vertex_count", "X'090202' AS commands"),
+    )
+    with configured(spark, {"spark.sql.shuffle.partitions": 1}):
+        tiles = vector_tiles.encoded_tiles(drawn, vector_tiles.FEATURES_PER_PART).collect()
+    shown = [(int(tags["id"]), row.tile_x) for row in tiles for _, tags, _ in read_tile(row.tile)]
+    assert sorted(shown) == [(n, n % 40) for n in range(60_000)]
+    assert sum(encoded.value) == 60_000 and max(encoded.value) <= 12_000
+
+
+def test_a_vast_polygon_is_drawn_a_few_tiles_at_a_time(spark, sizes_of_calls):
+    drawn = sizes_of_calls(tiling, "_commands", len)
+    ocean = "ocean", "sea", None, None, 8, 8, plain.rectangle(-180, -85, 180, 85).wkb()
+    labels = "layer string, id string, kind string, name string"
+    rows = spark.createDataFrame([ocean], f"{labels}, min_zoom int, max_zoom int, geometry binary")
+    tiles = vector_tiles.drawings(vector_tiles.in_blocks(rows)).select("tile_x", "tile_y").collect()
+    assert sorted(tiles) == [(x, y) for x in range(256) for y in range(256)]
+    assert sum(drawn.value) == 256 * 256 and max(drawn.value) <= 15_000
+
+
+def test_tiles_are_the_same_wherever_a_batch_ends(spark, tmp_path, both_routes):
+    def place(n):
+        geometry = plain.point(1 + n % 3, 1 + n / 1e4).wkb()
+        return {"id": f"p{n}", "basic_category": f"kind{n % 7}", "geometry": geometry}
+
+    folder = write_tables(tmp_path, raw_places=[place(n) for n in range(200)])
+    styles = [vector_tiles.Style("places", PLACES, "basic_category", 8, 9)]
+    whole = vector_tiles.vector_tiles(spark, folder, styles, features_per_part=20).collect()
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        split = vector_tiles.vector_tiles(spark, folder, styles, features_per_part=20).collect()
+    assert sum(row.feature_count for row in whole) == 2 * 200
+    assert sorted(split) == sorted(whole)
+
+
+def test_shapes_too_small_to_draw_make_no_tile(spark, tmp_path):
+    rows = [{"id": "speck", "geometry": plain.rectangle(1, 1, 1.0001, 1.0001).wkb()}]
+    styles = [vector_tiles.Style("all", BUILDINGS, "class", 0, 0)]
+    tiles = vector_tiles.vector_tiles(spark, write_tables(tmp_path, raw_buildings=rows), styles)
+    assert tiles.collect() == []
+
+
+def test_a_tile_states_its_lengths_in_bytes_at_any_size(spark):
+    sizes = [*range(95, 130), *range(16_350, 16_390), 1 << 21]
+    names = ["", *("é" + "x" * size for size in sizes)]
+    rows = spark.createDataFrame([(name, b"\x12\x00") for name in names], ["name", "features"])
+    tiles = rows.select(mvt.encoded_tile("name", "features")).collect()
+    for name, (tile,) in zip(names, tiles, strict=True):
+        (layer,) = map(read_message, read_message(tile)[3])
+        assert (layer[1], layer[2], layer[5]) == ([name.encode()], [b""], [4096])
+
+
 def test_a_coastal_view_at_the_last_zoom_finds_a_tile_in_every_tileset(spark, tmp_path):
     def feature(size, **values):
         return {
