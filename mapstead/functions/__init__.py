@@ -5,4 +5,6 @@ import sys
 from pyspark import cloudpickle
 
 # Batch functions travel with the query plan, so executors need no copy of this package.
+# Modules that they name travel whole, which one cannot once a batch function in it has been used.
+# So from a module with batch functions, import single names.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

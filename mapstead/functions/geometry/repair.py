@@ -5,8 +5,9 @@ import pyarrow as pa
 
 from mapstead.functions import ragged
 from mapstead.functions.batch import BINARY, BOOLEAN, DOUBLE, LONG, batch_function, record
-from mapstead.functions.geometry import rings, segments, wkb
+from mapstead.functions.geometry import segments, wkb
 from mapstead.functions.geometry.describe import EDGE
+from mapstead.functions.geometry.rings import enclosures
 from mapstead.functions.geometry.shapes import Edges, Shapes
 
 DEFECTS = ("open_ring", "collapsed_ring", "crossing", "self_contact", "misplaced_ring")
@@ -30,7 +31,7 @@ def _read(geometry: pa.Array) -> tuple[Shapes, np.ndarray]:
     retraced = met.start_in_line & met.end_in_line & shared
     severing = (shapes.member[e.path] == shapes.member[f.path]) & _meet_twice(e, f)
 
-    inner, outer = rings.enclosures(shapes)
+    inner, outer = enclosures(shapes)
     depth = np.bincount(inner, minlength=len(shapes.size))
     in_own_shell = (shapes.member[inner] == shapes.member[outer]) & ~shapes.hole[outer]
     stray_hole = shapes.hole & ~ragged.marked(inner[in_own_shell], len(shapes.size))

@@ -6,7 +6,10 @@ from fractions import Fraction
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from mapstead.functions.geometry.repair import polygon_defects
+from mapstead.functions.geometry.rings import polygon_from_edges
 from mapstead.plans import shapes
 from tests.support import plain
 from tests.support.tables import LAYER_NAMES, assert_rows
@@ -164,3 +167,11 @@ def test_repair_polygons_keeps_the_intended_ground(spark, tmp_path):
         shape = plain.parse(row.geometry)[1]
         found[row.id] = row.defects, [len(member) for member in shape.members], plain.size(shape)
     assert found == {name: case[1:] for name, case in FAULTY.items()}
+
+
+def test_defects_can_be_found_after_a_polygon_was_assembled(spark):
+    polygon_from_edges("edges")
+    # Declared anew, since Spark serializes each batch function only at its first use.
+    defects = F.arrow_udf(polygon_defects.func, polygon_defects.returnType)
+    rows = spark.createDataFrame([(FAULTY["bow tie"][0].wkb(),)], "geometry binary")
+    assert rows.select(defects("geometry")).first()[0] == ["crossing"]
